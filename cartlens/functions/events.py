@@ -15,16 +15,18 @@ FUNNEL_STEPS = ("view_item", "add_to_cart", "begin_checkout", PURCHASE)
 TRACKED_EVENTS = ("session_start", *FUNNEL_STEPS)
 
 # The mediums that decide a channel by themselves, and the markers of direct traffic.
-CHANNEL_MEDIUMS = {
-    "Organic Search": ("organic",),
-    "Paid Search": ("cpc", "ppc", "paidsearch"),
-    "Email": ("email",),
-    "Referral": ("referral",),
-    "Affiliate": ("affiliate",),
+MEDIUM_CHANNELS = {
+    "organic": "Organic Search",
+    "cpc": "Paid Search",
+    "ppc": "Paid Search",
+    "paidsearch": "Paid Search",
+    "email": "Email",
+    "referral": "Referral",
+    "affiliate": "Affiliate",
 }
 DIRECT_SOURCE = "(direct)"
 DIRECT_MEDIUM = "(none)"
-CHANNELS = (*CHANNEL_MEDIUMS, "Direct", "Other")
+CHANNELS = (*dict.fromkeys(MEDIUM_CHANNELS.values()), "Direct", "Other")
 
 EVENT_BITS = {name: 1 << position for position, name in enumerate(TRACKED_EVENTS)}
 
@@ -56,11 +58,9 @@ def source_medium(source: str = "source", medium: str = "medium") -> Column:
 
 def channel_group(source: str = "source", medium: str = "medium") -> Column:
     """The marketing channel. A known medium outranks the markers of direct traffic."""
-    channel_of_medium = [
-        F.when(F.col(medium).isin(*mediums), channel) for channel, mediums in CHANNEL_MEDIUMS.items()
-    ]
-    is_direct = (F.col(source) == DIRECT_SOURCE) | (F.col(medium) == DIRECT_MEDIUM)
-    return F.coalesce(*channel_of_medium, F.when(is_direct, "Direct").otherwise("Other"))
+    by_medium = " ".join(f"WHEN {medium} = '{value}' THEN '{name}'" for value, name in MEDIUM_CHANNELS.items())
+    is_direct = f"{source} = '{DIRECT_SOURCE}' OR {medium} = '{DIRECT_MEDIUM}'"
+    return F.expr(f"CASE {by_medium} WHEN {is_direct} THEN 'Direct' ELSE 'Other' END")
 
 
 def user_type(is_first_date: Column) -> Column:
@@ -75,14 +75,14 @@ def is_purchase() -> Column:
 
 def step_bit() -> Column:
     """The bit of ``event_name`` in a ``steps`` mask, 0 for untracked events. Masks merge by OR."""
-    bits = [F.when(F.col("event_name") == name, bit) for name, bit in EVENT_BITS.items()]
-    return F.coalesce(*bits, F.lit(0))
+    bits = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in EVENT_BITS.items())
+    return F.expr(f"CASE event_name {bits} ELSE 0 END")
 
 
 def has_steps(*names: str) -> Column:
     """Whether the ``steps`` mask holds all the named events; true when none is named."""
     wanted = sum(EVENT_BITS[name] for name in names)
-    return F.col("steps").bitwiseAND(wanted) == wanted
+    return F.expr(f"steps & {wanted} = {wanted}")
 
 
 def time_slice(minutes: int = 10) -> Column:

@@ -83,21 +83,28 @@ def poisson_totals(
         yield pa.record_batch({group: [key] * (draws + 1), "draw": np.arange(draws + 1), **dict(zip(totals, values))})
 
 
-def ridge_logit(cells: pa.Table, unpenalized: str, penalty: float) -> pa.Table:
-    """Newton's method on cells of ``trials``, ``successes`` and equally many active ``terms``."""
+def ridge_logit(cells: pa.Table, penalty: float) -> pa.Table:
+    """Newton's method on cells of ``trials``, ``successes`` and ``terms``: the intercept, then one per factor.
+
+    Raising all of a factor's coefficients and lowering the intercept changes no prediction, so
+    only the penalty decides that direction: at the optimum each factor sums to 0. Against billions
+    of trials the penalty would drown in rounding, so that known sum is enforced with their weight.
+    """
     encoded = cells["terms"].combine_chunks().flatten().dictionary_encode()
     terms = encoded.dictionary.to_pylist()
     size = len(terms)
     active = encoded.indices.to_numpy().astype(np.int64).reshape(cells.num_rows, -1).T
     trials, successes = (cells[name].to_numpy().astype(float) for name in ("trials", "successes"))
-    ridge = np.array([0.0 if term == unpenalized else penalty for term in terms])
 
-    coefficients = np.where(ridge == 0, np.log(successes.sum() / (trials - successes).sum()), 0.0)
+    in_factor = np.array([np.bincount(codes, minlength=size) > 0 for codes in active[1:]], dtype=float)
+    ridge = penalty * in_factor.sum(axis=0)
+    coefficients = np.zeros(size)
+    coefficients[active[0, 0]] = np.log(successes.sum() / (trials - successes).sum())
     for _ in range(_MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-coefficients[active].sum(axis=0)))
         excess, weight = trials * chance - successes, trials * chance * (1 - chance)
         gradient = ridge * coefficients + sum(np.bincount(codes, excess, size) for codes in active)
-        curvature = np.diag(ridge).ravel()
+        curvature = (np.diag(ridge) + weight.sum() / size * in_factor.T @ in_factor).ravel()
         for codes in active:
             curvature += np.bincount((codes * size + active).ravel(), np.tile(weight, len(active)), size * size)
         step = np.linalg.solve(curvature.reshape(size, size), gradient)

@@ -67,6 +67,11 @@ def step_delta(metric: Column, current: Column, previous: Column) -> Column:
     return F.coalesce(metric_change(metric, current, previous), current - previous)
 
 
+def is_close(value: Column, target: Column, tolerance: float) -> Column:
+    """Whether two sums agree to within a share of the target, or of 1 if the target is smaller."""
+    return F.abs(value - target) <= tolerance * F.greatest(F.abs(target), F.lit(1.0))
+
+
 def comparable_money(amount: Column | str) -> Column:
     """An amount for ranking, cut to six places so that summation order cannot decide a tie."""
     return F.round(amount, 6)

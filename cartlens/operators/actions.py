@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.events import or_not_set
-from cartlens.functions.measures import comparable_figure
-from cartlens.operators.diagnosis import SEGMENT_DIMENSIONS, segment_cvr_change
+from cartlens.functions.measures import comparable_figure, mart_ratios
 from cartlens.operators.events import SEGMENT
-from cartlens.operators.funnel import CUMULATIVE_CHAIN, LINKS, compare_funnel_links
-from cartlens.operators.reshape import SIDES, difference, one_row_each, sides_of
+from cartlens.operators.funnel import CUMULATIVE_CHAIN, LINKS
+from cartlens.operators.reshape import SIDES, compare_periods, difference, one_row_each, sides_of
 from cartlens.periods import Comparison
 
+DIMENSIONS = (*SEGMENT, "source_medium")
+
 # What to look at when conversion fell at a funnel link, or within one value of a dimension.
 CHECKS = {
     "session_to_view": "Check landing pages, navigation and site search: fewer visits reach a product.",
@@ -30,69 +31,58 @@ CHECKS = {
 # A fall of this many standard errors arises by chance about once in forty comparisons.
 CLEAR_Z_SCORE = -1.96
 
+_COUNTS = ("sessions", "converting", "buying")
 
-def _looked_up(key: str, table: Mapping[object, str]) -> Column:
-    return F.coalesce(*[F.when(F.col(key) == name, text) for name, text in table.items()])
 
+def _candidates() -> Column:
+    """Every rate that a row of the funnel counts towards, with its :data:`_COUNTS`."""
 
-def _funnel_findings(segment_funnel: DataFrame, months: Comparison) -> DataFrame:
-    """Each link for the whole shop and for each segment, with the orders that its change cost.
+    def candidate(area: str, segment: Column | str, subject: str, *counts: str) -> dict[str, object]:
+        named = {name: F.col(count) for name, count in zip(_COUNTS, counts)}
+        return {"area": area, "segment": segment, "subject": subject, "action": CHECKS[subject], **named}
 
-    A session lost at a link is worth the chance it had, in the previous month, of going on to buy.
-    """
-    label = F.concat_ws(" | ", *[or_not_set(name) for name in SEGMENT])
-    scopes = one_row_each(
-        [{"area": "funnel_step", "segment": "All traffic"}, {"area": "segment_step", "segment": label}]
-    )
-    links = compare_funnel_links(segment_funnel.select("month", *CUMULATIVE_CHAIN, scopes), months, ["area", "segment"])
-    completed = F.min("previous_converting").over(Window.partitionBy("area", "segment"))
-    lost_sessions = -F.col("point_change") * F.col("current_entering")
-    return links.select(
-        "area",
-        "segment",
-        _looked_up("step_no", dict(enumerate(LINKS, start=1))).alias("subject"),
-        *[F.col(f"{side}_entering").alias(f"{side}_sessions") for side in SIDES],
-        *sides_of("rate"),
-        (lost_sessions * F.try_divide(completed, "previous_converting")).alias("orders_lost"),
-    )
-
-
-def _segment_findings(segments: DataFrame, months: Comparison) -> DataFrame:
-    """Each value of each dimension, with the orders that its change in conversion cost."""
-    return segment_cvr_change(segments, months, {name: (name,) for name in SEGMENT_DIMENSIONS}).select(
-        F.lit("segment").alias("area"),
-        or_not_set("segment").alias("segment"),
-        F.col("breakdown").alias("subject"),
-        *sides_of("sessions"),
-        *[F.col(f"{side}_cvr").alias(f"{side}_rate") for side in SIDES],
-        (-F.col("order_impact")).alias("orders_lost"),
-    )
+    scopes = {"funnel_step": "All traffic", "segment_step": F.concat_ws(" | ", *map(or_not_set, SEGMENT))}
+    links = [
+        candidate(area, segment, link, before, after, CUMULATIVE_CHAIN[-1])
+        for area, segment in scopes.items()
+        for link, (before, after) in zip(LINKS, pairwise(CUMULATIVE_CHAIN))
+    ]
+    conversions = [
+        candidate("segment", or_not_set(name), name, "sessions", "purchase_sessions", "purchase_sessions")
+        for name in DIMENSIONS
+    ]
+    return one_row_each([*links, *conversions])
 
 
 def _z_score() -> Column:
     """The change of a rate in standard errors, by the pooled two-proportion test."""
-    (current_rate, previous_rate), (current, previous) = sides_of("rate"), sides_of("sessions")
-    pooled = F.try_divide(current_rate * current + previous_rate * previous, current + previous)
-    variance = pooled * (1 - pooled)
-    return F.try_divide(difference("rate"), F.sqrt(F.try_divide(variance, current) + F.try_divide(variance, previous)))
+    current, previous = sides_of("sessions")
+    pooled = F.try_divide(F.col("current_converting") + F.col("previous_converting"), current + previous)
+    variance = F.try_divide(pooled * (1 - pooled), current) + F.try_divide(pooled * (1 - pooled), previous)
+    return F.try_divide(difference("rate"), F.sqrt(variance))
 
 
-def action_list(segment_funnel: DataFrame, segments: DataFrame, months: Comparison, top: int = 5) -> DataFrame:
+def action_list(funnel: DataFrame, months: Comparison, top: int = 5) -> DataFrame:
     """The ``top`` findings that cost the most orders in each area, each with what to check.
 
-    The areas are the shop's ``funnel_step``s, whole ``segment``s, and ``segment_step``s, where
-    the two meet. They look at the same lost orders from different sides, so ``orders_lost`` ranks
-    the findings of an area but does not add up. ``evidence`` is ``weak`` where the fall is within
-    what chance alone would give.
+    Takes the monthly funnel by :data:`DIMENSIONS`. The areas are the shop's ``funnel_step``s,
+    whole ``segment``s, and ``segment_step``s, where the two meet. A session lost at a step is
+    worth the chance it had, in the previous month, of going on to buy. The areas see the same
+    lost orders from different sides, so ``orders_lost`` ranks findings but does not add up.
+    ``evidence`` is ``weak`` where the fall is within what chance alone would give.
     """
-    findings = _funnel_findings(segment_funnel, months).unionByName(_segment_findings(segments, months))
+    keys = ["area", "subject", "segment", "action"]
+    rates = {f"{side}_rate": (f"{side}_converting", f"{side}_sessions") for side in SIDES}
+    lost_sessions = -difference("rate") * F.col("current_sessions")
     cost = comparable_figure("orders_lost")
     costliest_first = Window.partitionBy("area").orderBy(cost.desc(), "subject", "segment")
     return (
-        findings.where(cost > 0)
-        .withColumn("priority", F.row_number().over(costliest_first))
+        compare_periods(funnel.select("month", _candidates()), "month", months, _COUNTS, keys)
+        .withColumns(mart_ratios(rates))
+        .withColumn("orders_lost", lost_sessions * F.try_divide("previous_buying", "previous_converting"))
+        .where(cost > 0)
+        .withColumns({"priority": F.row_number().over(costliest_first), "z_score": _z_score()})
         .where(F.col("priority") <= top)
-        .withColumn("z_score", _z_score())
         .select(
             "area",
             "priority",
@@ -104,6 +94,6 @@ def action_list(segment_funnel: DataFrame, segments: DataFrame, months: Comparis
             "orders_lost",
             "z_score",
             F.when(F.col("z_score") <= CLEAR_Z_SCORE, "clear").otherwise("weak").alias("evidence"),
-            _looked_up("subject", CHECKS).alias("action"),
+            "action",
         )
     )

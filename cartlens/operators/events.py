@@ -68,8 +68,11 @@ def flatten_events(log: DataFrame, dates: DateRange, keep: Sequence[str] = ()) -
     - its share of the ``TALLIES``. ``revenue`` is the amount of a purchase and 0 for any other
       event, so a sum is null only over nothing but purchases without an amount.
     """
+    # Every date that passes the filter is real. The fallback only tells the optimizer so, which
+    # would otherwise convert the text once more for a null check ahead of each join on the date.
+    day = F.coalesce(date_of_digits(F.col("event_date")), F.lit(dates.start))
     flat = within(log, dates).select(
-        date_of_digits(F.col("event_date")).alias("event_dt"),
+        day.alias("event_dt"),
         "event_timestamp",
         "event_name",
         USER,
@@ -125,7 +128,7 @@ def first_dates(activity: DataFrame) -> DataFrame:
 
 
 def segmented_visits(activity: DataFrame) -> DataFrame:
-    """Visits with their ``channel_group`` and ``user_type``.
+    """Visits with their ``source_medium``, ``channel_group`` and ``user_type``.
 
     A user is new for the whole of their first date in ``activity``. The first dates are matched
     by user *and* date, which spreads a very busy user over the calendar and leaves a plain
@@ -135,6 +138,6 @@ def segmented_visits(activity: DataFrame) -> DataFrame:
     return (
         summarize_visits(activity)
         .join(debuts, [USER, "event_dt"], "left")
-        .withColumns({"channel_group": channel_group(), "user_type": user_type(F.col("is_first_date"))})
+        .withColumns({**traffic_labels(), "user_type": user_type(F.col("is_first_date"))})
         .drop("is_first_date")
     )

@@ -20,6 +20,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartlens.functions.dates import week_start
 from cartlens.functions.events import FUNNEL_STEPS, PURCHASE, TRACKED_EVENTS, has_steps, session_key, time_slice
 from cartlens.functions.measures import comparable_figure, mart_ratios
 from cartlens.operators.events import (
@@ -73,6 +74,11 @@ def with_cumulative_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns({**_rates(CUMULATIVE_CHAIN), "funnel_completion_rate": completion})
 
 
+def with_independent_rates(counts: DataFrame) -> DataFrame:
+    """Add the rates of the independent funnel to its counts."""
+    return counts.withColumns(_rates(INDEPENDENT_CHAIN))
+
+
 def cumulative_funnel(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cumulative step counts and rates, from one row per session and value of ``by``."""
     counts = [F.count_if(condition).alias(name) for name, condition in cumulative_conditions().items()]
@@ -82,8 +88,7 @@ def cumulative_funnel(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
 def independent_funnel(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Independent step counts and rates, from one row per session and value of ``by``."""
     counts = [F.count_if(has_steps(step)).alias(name) for step, name in zip(FUNNEL_STEPS, INDEPENDENT_CHAIN[1:])]
-    totals = sessions.groupBy(*by).agg(F.count("*").alias("sessions"), *counts)
-    return totals.withColumns(_rates(INDEPENDENT_CHAIN))
+    return with_independent_rates(sessions.groupBy(*by).agg(F.count("*").alias("sessions"), *counts))
 
 
 def sessions_by_entry(visits: DataFrame, period: str, dimensions: Sequence[str]) -> DataFrame:
@@ -129,6 +134,17 @@ def monthly_funnel(activity: DataFrame) -> DataFrame:
     return cumulative_funnel(sessions, ["month"]).select(*MARTS["monthly_funnel_mart"].columns)
 
 
+def weekly_funnel(daily: DataFrame, by: Sequence[str] = ("channel_group", "device_category")) -> DataFrame:
+    """The daily funnel mart summed to weeks, to show when a step began to fall, and where.
+
+    A step with more sessions than the one before it means lost events: ``has_lost_events``.
+    """
+    sums = [F.sum(name).alias(name) for name in INDEPENDENT_CHAIN]
+    overtakes = [F.col(after) > F.col(before) for before, after in pairwise(INDEPENDENT_CHAIN)]
+    weeks = daily.groupBy(week_start("date").alias("week_start"), *by).agg(*sums)
+    return with_independent_rates(weeks).withColumn("has_lost_events", reduce(or_, overtakes))
+
+
 def funnel_dropoff(funnel: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
     """One row per link of a cumulative funnel: the sessions that enter, pass and leave it."""
     links = one_row_each(
@@ -166,10 +182,10 @@ def funnel_step_change(funnel: DataFrame, months: Comparison) -> DataFrame:
     )
 
 
-def segment_funnel(activity: DataFrame) -> DataFrame:
+def segment_funnel(activity: DataFrame, dimensions: Sequence[str] = SEGMENT) -> DataFrame:
     """The cumulative funnel per month and entry segment. Segments add up to the monthly mart."""
-    sessions = sessions_by_entry(with_month(segmented_visits(activity)), "month", SEGMENT)
-    return cumulative_funnel(sessions, ["month", *SEGMENT])
+    sessions = sessions_by_entry(with_month(segmented_visits(activity)), "month", dimensions)
+    return cumulative_funnel(sessions, ["month", *dimensions])
 
 
 def compare_funnel_links(funnel: DataFrame, months: Comparison, by: Sequence[str] = ()) -> DataFrame:

@@ -23,17 +23,7 @@ from cartlens.functions.measures import (
     mart_ratios,
     metric_change,
 )
-from cartlens.operators.events import (
-    SEGMENT,
-    SESSION,
-    TALLIES,
-    TRAFFIC,
-    USER,
-    merged_activity,
-    segmented_visits,
-    traffic_labels,
-    with_month,
-)
+from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, merged_activity, traffic_labels, with_month
 from cartlens.operators.reshape import compare_consecutive, compare_periods, one_row_each, sides_of
 from cartlens.periods import Comparison
 from cartlens.sources.schemas import MARTS
@@ -44,24 +34,39 @@ def _per_session(activity: DataFrame, by: Sequence[str]) -> DataFrame:
     return activity.groupBy(*SESSION, *by).agg(*merged_activity())
 
 
-def _per_user(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Events without a user form one more row, with a null user."""
-    return sessions.groupBy(USER, *by).agg(
+def _session_counts() -> list[Column]:
+    return [
         F.count("session_number").alias("sessions"),
         F.count(F.when(has_steps(PURCHASE), F.col("session_number"))).alias("purchase_sessions"),
-        *merged_activity(),
-    )
+    ]
+
+
+def _per_user(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Events without a user form one more row, with a null user."""
+    return sessions.groupBy(USER, *by).agg(*_session_counts(), *merged_activity())
 
 
 def _per_group(users: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``revenue_terms`` counts the non-null terms of the revenue sum, which is null without any."""
     counts = users.groupBy(*by).agg(
         F.count(USER).alias("users"),
         F.count(F.when(has_steps(PURCHASE), F.col(USER))).alias("purchasers"),
         *[F.sum(name).alias(name) for name in ("sessions", "purchase_sessions", *TALLIES)],
+        F.count("revenue").alias("revenue_terms"),
     )
     return with_orders_and_ratios(counts)
 
 
+def _with_user_type(users: DataFrame) -> DataFrame:
+    """Type rows that are one per user, date and segment.
+
+    At this grain even the busiest user has no more rows than the segment mart, so a window finds
+    the first dates, and the events need not be read again or joined.
+    """
+    first_date = F.min("event_dt").over(Window.partitionBy(USER))
+    return users.withColumn("user_type", user_type(F.isnotnull(USER) & (F.col("event_dt") == first_date)))
+
+
 def with_orders_and_ratios(counts: DataFrame) -> DataFrame:
     """Complete the four distinct counts and revenue to the ten KPI measures.
 
@@ -72,7 +77,7 @@ def with_orders_and_ratios(counts: DataFrame) -> DataFrame:
 
 
 def exact_kpis(activity: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ten KPI measures, ``event_count`` and ``purchase_events`` per value of ``by``."""
+    """The ten KPI measures, the ``TALLIES`` and ``revenue_terms`` per value of ``by``."""
     return _per_group(_per_user(_per_session(activity, by), by), by)
 
 
@@ -86,40 +91,39 @@ def monthly_kpis(activity: DataFrame) -> DataFrame:
     return exact_kpis(with_month(activity), ["month"]).select("month", *KPI_MEASURES)
 
 
-def segment_kpis(activity: DataFrame) -> DataFrame:
+def segment_kpis(activity: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The daily segment mart: KPIs per date, device, source, medium and user type.
 
     Every event counts under its own device and source, so a session can appear in several rows.
-    First dates are found after the reduction to users, when even the busiest user has no more
-    rows than the mart itself, so the events are read once and never joined.
+    ``extra`` names further columns of :func:`exact_kpis` to keep.
     """
     by = ["event_dt", *TRAFFIC]
-    users = _per_user(_per_session(activity, by), by)
-    first_date = F.min("event_dt").over(Window.partitionBy(USER))
-    is_first_date = F.col(USER).isNotNull() & (F.col("event_dt") == first_date)
+    users = _with_user_type(_per_user(_per_session(activity, by), by))
     return (
-        _per_group(users.withColumn("user_type", user_type(is_first_date)), [*by, "user_type"])
+        _per_group(users, [*by, "user_type"])
         .withColumns({"date": F.col("event_dt"), **traffic_labels()})
-        .select(*MARTS["daily_segment_mart"].columns)
+        .select(*MARTS["daily_segment_mart"].columns, *extra)
     )
 
 
-def kpi_cube(activity: DataFrame) -> DataFrame:
-    """Exact monthly KPIs for every combination of channel, device and user type filters.
-
-    A dimension that is not filtered is null. ``rollup_level`` adds 4, 2 and 1 for an unfiltered
-    channel, device and user type, which tells "all devices" from "unknown device".
-    """
-    subsets = [
-        [name for bit, name in zip((4, 2, 1), SEGMENT) if not level & bit] for level in range(8)
-    ]
-    sessions = (
-        with_month(segmented_visits(activity))
-        .groupingSets([[*SESSION, "month", *subset] for subset in subsets], *SESSION, "month", *SEGMENT)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *merged_activity())
+def daily_session_sums(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sessions, orders and revenue per date and ``by``: a daily mart less the cost of counting users."""
+    keys = ["event_dt", *by]
+    return (
+        _per_session(activity, keys)
+        .groupBy(F.col("event_dt").alias("date"), *by)
+        .agg(*_session_counts(), F.sum("revenue").alias("revenue"))
+        .withColumn("orders", F.col("purchase_sessions"))
     )
-    by = ["month", "rollup_level", *SEGMENT]
-    return _per_group(_per_user(sessions, by), by).select(*by, *KPI_MEASURES)
+
+
+def segment_revenue(activity: DataFrame) -> DataFrame:
+    """The rows of the daily segment mart with revenue only, for which sessions need not be read."""
+    by = ["event_dt", *TRAFFIC]
+    revenue = F.sum("revenue").alias("revenue")
+    users = _with_user_type(activity.groupBy(USER, *by).agg(revenue))
+    totals = users.groupBy(*by, "user_type").agg(revenue)
+    return totals.withColumnRenamed("event_dt", "date").withColumns(traffic_labels())
 
 
 def _change_column(metric: str, benchmark: str) -> Column:
@@ -185,57 +189,3 @@ def compare_exact_kpis(activity: DataFrame, periods: Comparison) -> DataFrame:
         .select(rows)
         .withColumn("change", metric_change(F.col("metric"), *sides_of("value")))
     )
-
-
-def rolling_kpis(activity: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
-    """Exact distinct counts and conversion over trailing windows, for every date with events.
-
-    In any window, a user or session is counted at its latest active day. That day stays the
-    latest until the next active one, so each active day needs only its distance to the next.
-    Active days are tallied by date and distance first, and only that calendar-sized table is
-    spread over the windows; the events are not copied once per window day.
-    """
-    longest = max(window_days)
-    active_days = activity.groupingSets(
-        [[*SESSION, "event_dt"], [USER, "event_dt"]], *SESSION, "event_dt"
-    ).agg((F.grouping("session_number") == 0).alias("is_session"), F.bit_or("steps").alias("steps"))
-
-    later_days = (
-        Window.partitionBy(*SESSION, "is_session")
-        .orderBy(F.desc("event_dt"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_known = F.when(F.col("is_session"), F.isnotnull("session_number")).otherwise(F.isnotnull(USER))
-
-    def days_as_latest(counts: Column) -> Column:
-        next_day = F.min(F.when(counts, F.col("event_dt"))).over(later_days)
-        return F.when(counts, F.least(F.datediff(next_day, "event_dt"), F.lit(longest))).otherwise(0)
-
-    tallies = (
-        active_days.withColumns(
-            {"seen_for": days_as_latest(is_known), "bought_for": days_as_latest(is_known & has_steps(PURCHASE))}
-        )
-        .groupBy("event_dt", "is_session", "seen_for", "bought_for")
-        .count()
-    )
-    windows = tallies.withColumn("window_days", F.explode(F.lit(list(window_days)))).withColumn(
-        "age", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1))
-    )
-
-    def members(kind: Column, lasts: str) -> Column:
-        return F.sum(F.when(kind & (F.col("age") < F.col(lasts)), F.col("count")).otherwise(0))
-
-    is_session = F.col("is_session")
-    return (
-        windows.groupBy(F.date_add("event_dt", "age").alias("date"), "window_days")
-        .agg(
-            F.min("age").alias("days_since_events"),
-            members(is_session, "seen_for").alias("sessions"),
-            members(~is_session, "seen_for").alias("users"),
-            members(~is_session, "bought_for").alias("purchasers"),
-            members(is_session, "bought_for").alias("purchase_sessions"),
-        )
-        .where(F.col("days_since_events") == 0)
-        .drop("days_since_events")
-        .withColumns(mart_ratios({name: KPI_RATIOS[name] for name in ("session_cvr", "user_cvr")}))
-    )

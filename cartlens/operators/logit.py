@@ -35,7 +35,7 @@ def _term(factor: str) -> Column:
 
 def _fit_by_newton(cells: DataFrame, penalty: float) -> DataFrame:
     def fit(table):
-        return kernels.ridge_logit(table, INTERCEPT, penalty)
+        return kernels.ridge_logit(table, penalty)
 
     return cells.select("terms", "trials", "successes").groupBy().applyInArrow(fit, _COEFFICIENTS)
 
@@ -97,10 +97,14 @@ def fit_logit(
 
 
 def with_score(rows: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add ``score``, the chance of success under a stored model. An unseen value has no effect."""
-    scored = rows.withColumns({INTERCEPT: F.lit(None), "log_odds": F.lit(0.0)})
+    """Add ``score``, the chance of success under a stored model.
+
+    A value that the model has not seen has no effect, so an empty model gives even odds.
+    """
+    intercept = model.where(F.col("dimension") == INTERCEPT).first()
+    scored = rows.withColumn("log_odds", F.lit(intercept.coefficient if intercept else 0.0))
     coefficients = model.select(F.concat_ws("=", "dimension", "value").alias("term"), "coefficient")
-    for name in (*factors, INTERCEPT):
+    for name in factors:
         scored = (
             scored.withColumn("term", _term(name))
             .join(coefficients, "term", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.dates import month_start
+from cartlens.functions.dates import compact_date, month_start
 from cartlens.functions.events import (
     NOT_SET,
     PURCHASE,
@@ -17,11 +17,33 @@ from cartlens.functions.events import (
     session_key,
 )
 from cartlens.functions.measures import or_zero
-from cartlens.operators.events import SESSION, TRAFFIC, USER, in_sessions, summarize_visits, with_month
+from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, in_sessions, summarize_visits, with_month
 from cartlens.operators.reshape import one_row_each
 from cartlens.periods import DateRange
 
 
+def event_date_status(log: DataFrame, dates: DateRange) -> DataFrame:
+    """All nested events by the state of their date. Only those ``in_range`` reach a mart or a check."""
+    text, day = F.col("event_date"), F.col("day")
+    status = (
+        F.when(dates.contains("day"), "in_range")
+        .when(day.isNotNull(), F.when(day < dates.start, "before_range").otherwise("after_range"))
+        .when(text.isNull() | (text == ""), "missing")
+        .when(text.rlike(r"\A[0-9]{8}\z"), "impossible")
+        .otherwise("misspelled")
+    )
+    spellings = log.groupBy(text).agg(
+        F.count("*").alias("event_count"),
+        F.count_if(is_purchase()).alias("purchase_events"),
+        or_zero(F.sum(F.when(is_purchase(), F.col("ecommerce.purchase_revenue")))).alias("revenue"),
+    )
+    return (
+        spellings.withColumn("day", compact_date(text))
+        .groupBy(status.alias("status"))
+        .agg(*[F.sum(name).alias(name) for name in TALLIES], F.min(text).alias("example"))
+    )
+
+
 def missing_identifiers(events: DataFrame) -> DataFrame:
     """One row: how many events cannot be counted towards a user or towards a session."""
     return events.agg(
@@ -202,3 +224,32 @@ def split_sessions(activity: DataFrame) -> DataFrame:
             F.count_distinct(F.when(has_steps(PURCHASE), day)).alias("purchase_date_count"),
         )
     )
+
+
+def late_event_impact(on_time: DataFrame, late: DataFrame) -> DataFrame:
+    """Per date, sessions, orders and revenue as first ``reported`` and as ``restated`` with late events.
+
+    Late steps of a session that was already counted add no session, and may or may not add an order.
+    """
+    is_on_time = F.col("is_on_time")
+    sessions = (
+        on_time.withColumn("is_on_time", F.lit(True))
+        .unionByName(late.withColumn("is_on_time", F.lit(False)))
+        .groupBy(*SESSION, "event_dt")
+        .agg(
+            F.count_if(~is_on_time).alias("late_events"),
+            F.bool_or(F.when(is_on_time, is_purchase())).alias("reported_purchase"),
+            F.bool_or(is_purchase()).alias("restated_purchase"),
+            F.sum(F.when(is_on_time, F.col("revenue"))).alias("reported_revenue"),
+            F.sum("revenue").alias("restated_revenue"),
+        )
+    )
+    figures = []
+    for version in ("reported", "restated"):
+        bought = F.when(F.isnotnull("session_number"), F.col(f"{version}_purchase"))
+        figures += [
+            F.count(bought).alias(f"{version}_sessions"),
+            F.count_if(bought).alias(f"{version}_orders"),
+            or_zero(F.sum(f"{version}_revenue")).alias(f"{version}_revenue"),
+        ]
+    return sessions.groupBy(F.col("event_dt").alias("date")).agg(F.sum("late_events").alias("late_events"), *figures)

@@ -17,6 +17,7 @@ from cartlens.functions.measures import (
     CARD_METRICS,
     TREND_METRICS,
     comparable_money,
+    is_close,
     metric_change,
     or_zero,
     ratio_or_zero,
@@ -65,6 +66,32 @@ def monthly_rollup_with_drift(daily: DataFrame, monthly: DataFrame) -> DataFrame
     )
 
 
+def export_consistency(lines: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per shop and month, whether its three files tell the same revenue, and the holes in its days.
+
+    Takes the lines of all three files. A dashboard mixes them on one page, so cards, charts and
+    segment list contradict each other wherever ``revenue_agrees`` is false.
+    """
+
+    def of_file(mart: str, value: Column) -> Column:
+        return F.when(F.col("mart") == mart, value)
+
+    revenue = or_zero("revenue")
+    day_bit = F.expr("shiftleft(1L, day(period))")
+    days = or_zero(F.bit_count(F.bit_or(of_file("daily_kpi", day_bit))))
+    months = lines.groupBy("shop_id", month_start("period").alias("month")).agg(
+        (F.dayofmonth(F.last_day(F.min("period"))) - days).alias("missing_days"),
+        (F.count_if(F.col("mart") == "daily_kpi") - days).alias("repeated_days"),
+        F.min_by(revenue, of_file("monthly_kpi", F.col("line_no"))).alias("monthly_revenue"),
+        F.sum(of_file("daily_kpi", revenue)).alias("daily_revenue"),
+        F.sum(of_file("daily_segment", revenue)).alias("segment_revenue"),
+    )
+    daily, segments = (
+        is_close(F.col(name), F.col("monthly_revenue"), tolerance) for name in ("daily_revenue", "segment_revenue")
+    )
+    return months.withColumn("revenue_agrees", (daily & segments).eqNullSafe(True))
+
+
 def _as_figures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: or_zero(name).cast("double") for name in measures})
 

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_start
-from cartlens.functions.measures import KPI_SUMS, or_zero
+from cartlens.functions.measures import KPI_SUMS, is_close, or_zero
 from cartlens.operators.events import with_month
 from cartlens.operators.kpi import exact_kpis
+from cartlens.operators.reshape import one_row_each, union_all
+
+# Monthly totals that several marts reach by different routes, and the marts that must agree on each.
+SHARED_TOTALS = {
+    "revenue": ("revenue", ("daily_kpi_mart", "daily_segment_mart", "monthly_kpi_mart")),
+    "summed_daily_sessions": ("sessions", ("daily_kpi_mart", "daily_funnel_mart")),
+    "summed_daily_orders": ("purchase_sessions", ("daily_kpi_mart", "daily_funnel_mart")),
+    "monthly_sessions": ("sessions", ("monthly_kpi_mart", "monthly_funnel_mart")),
+    "monthly_orders": ("purchase_sessions", ("monthly_kpi_mart", "monthly_funnel_mart")),
+}
 
 
 def _monthly_sums(daily: DataFrame) -> DataFrame:
@@ -97,6 +107,37 @@ def revenue_identity(mart: DataFrame, grain: Sequence[str], tolerance: float = 1
         "purchase_sessions",
         revenue,
         rebuilt.alias("rebuilt_revenue"),
-        (F.abs(revenue - rebuilt) <= tolerance * F.greatest(F.abs(revenue), F.lit(1.0))).alias("identity_holds"),
+        is_close(rebuilt, revenue, tolerance).alias("identity_holds"),
         ((F.col("purchase_sessions") == 0) & (or_zero(revenue) != 0)).alias("revenue_without_order"),
     )
+
+
+def marts_agree(marts: Mapping[str, DataFrame], tolerance: float = 1e-12) -> DataFrame:
+    """Per month and :data:`SHARED_TOTALS` entry, the lowest and highest figure of its marts.
+
+    ``agrees`` is false if they differ or a mart lacks the month, as after a build that was cut short.
+    """
+
+    def claims(name: str) -> DataFrame:
+        mart = marts[name]
+        totals = one_row_each(
+            {"total": total, "expected_marts": len(names), "figure": or_zero(column).cast("double")}
+            for total, (column, names) in SHARED_TOTALS.items()
+            if name in names
+        )
+        return mart.select(month_start(mart.columns[0]).alias("month"), F.lit(name).alias("mart"), totals)
+
+    by = ["month", "total", "expected_marts"]
+    is_equal = is_close(F.min("figure"), F.max("figure"), tolerance)
+    return (
+        union_all(map(claims, sorted({name for _, names in SHARED_TOTALS.values() for name in names})))
+        .groupBy(*by, "mart")
+        .agg(F.sum("figure").alias("figure"))
+        .groupBy(*by)
+        .agg(
+            F.min("figure").alias("lowest"),
+            F.max("figure").alias("highest"),
+            (is_equal & (F.count("*") == F.col("expected_marts"))).alias("agrees"),
+        )
+        .drop("expected_marts")
+    )

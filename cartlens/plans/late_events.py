@@ -2,99 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_label
-from cartlens.operators.events import USER, first_dates, flatten_events, summarize_visits
+from cartlens.operators import kpi, restate
+from cartlens.operators.events import USER, flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans.marts import SCORECARD, VISIT_MARTS, build_scorecard
 from cartlens.plans.parallel import for_each
+from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
-from cartlens.sources.schemas import MARTS, VISIT
-from cartlens.sources.tables import SHARD, AppendTable
+from cartlens.sources.schemas import VISIT
+from cartlens.sources.tables import SHARD, AppendTable, SnapshotTable, Version
 
-
-def _changed_dates(merged: DataFrame, fresh: DataFrame) -> tuple[set[date], set[date]]:
-    """The dates that fresh visits fall on, and the dates on which they end a user's being new.
-
-    Only distinct dates are collected, so at most twice the days of the range.
-    """
-    fresh_first = first_dates(fresh).withColumnRenamed("event_dt", "fresh_first")
-    dethroned = (
-        first_dates(merged).join(fresh_first, USER).where(F.col("fresh_first") < F.col("event_dt"))
-    )
-    flagged = fresh.select("event_dt", F.lit(True).alias("is_fresh")).union(dethroned.select("event_dt", F.lit(False)))
-    rows = flagged.distinct().collect()
-    return {row.event_dt for row in rows if row.is_fresh}, {row.event_dt for row in rows if not row.is_fresh}
+# The files of the segment mart keep one more column than readers see, for restating its revenue.
+_COMPUTE = {**VISIT_MARTS, "daily_segment_mart": partial(kpi.segment_kpis, extra=["revenue_terms"])}
+_RESTATE = {
+    "daily_kpi_mart": restate.restate_kpis,
+    "daily_funnel_mart": restate.restate_daily_funnel,
+    "daily_segment_mart": restate.restate_segments,
+    "monthly_kpi_mart": restate.restate_kpis,
+    "monthly_funnel_mart": restate.restate_monthly_funnel,
+}
 
 
 class IncrementalMarts:
-    """The six marts under ``output``, with the visits they were built from.
+    """The six marts under ``output``, with the visits they were built from. No other job may write there.
 
-    Distinct counts cannot be added to, so each batch is reduced to visits and kept. Visits merge
-    without loss, and the periods that a batch changes are recounted from them: the log is never
-    read again, and the rows of all other periods are carried over.
+    Distinct counts cannot simply be added to, so each batch is reduced to visits and kept. A later
+    batch looks up the earlier visits of its own users and replaces what those users contributed to
+    the marts. The log is never read again, and no other user is counted again.
     """
 
     def __init__(self, spark: SparkSession, dates: DateRange, months: Comparison, output: str) -> None:
-        self._dates, self._months = dates, months
+        self._spark, self._dates, self._months = spark, dates, months
         self._visits = AppendTable(spark, f"{output}/visits", VISIT)
         self.marts = MartStore(spark, output)
 
     def apply(self, events: DataFrame, batch_id: str) -> None:
         """Count a batch of nested events once. The first batch is normally the whole log.
 
-        Submitting a ``batch_id`` again adds nothing, but completes any work that a stop cut short.
+        Submitting a ``batch_id`` again adds nothing. Any call completes work that a stop cut short.
         """
+        # The scorecard is written last, so its label names the last batch that all marts contain.
+        finished = self.marts.table(SCORECARD).current_label()
+        if finished and not self._visits.holds(finished):
+            raise ValueError(f"the marts under {self.marts.root} were written by another job")
         if not self._visits.holds(batch_id):
             visits = summarize_visits(flatten_events(events, self._dates))
             self._visits.append(visits.withColumn(SHARD, month_label("event_dt")), batch_id)
-        self._catch_up()
 
-    def _catch_up(self) -> None:
-        """The scorecard is written last, so its label is the last batch that all marts contain."""
         batches = self._visits.versions()
-        labels = [batch.label for batch in batches]
-        finished = self.marts.table(SCORECARD).current_label()
-        if finished == labels[-1]:
-            return
-
-        if finished in labels:
-            done = labels.index(finished) + 1
-            merged, fresh = self._visits.read(versions=batches[:done]), self._visits.read(versions=batches[done:])
-            changed = _changed_dates(merged, fresh)
-        else:
-            changed = None
-
-        def bring_up_to_date(name: str) -> None:
-            rows = self._updated(name, *changed) if changed else VISIT_MARTS[name](self._visits.read())
-            self.marts.write(name, rows, labels[-1])
-
-        for_each(self.marts.spark, bring_up_to_date, VISIT_MARTS)
-        build_scorecard(self.marts, self._months, labels[-1])
-
-    def _updated(self, name: str, fresh_dates: set[date], retyped_dates: set[date]) -> DataFrame:
-        """The stored mart with the rows of its changed periods recounted."""
-        if MARTS[name].period == "month":
-            periods = {day.replace(day=1) for day in fresh_dates}
-            visits = self._visits_in_months_of(periods)
-        elif "user_type" in MARTS[name].grain:
-            periods = fresh_dates | retyped_dates
-            # Who is new depends on the other dates too; each user's first one stands in for them.
-            elsewhere = first_dates(self._visits.read().where(~F.col("event_dt").isin(periods)))
-            visits = self._visits_on(periods).unionByName(elsewhere, allowMissingColumns=True)
-        else:
-            periods = fresh_dates
-            visits = self._visits_on(periods)
-        is_changed = F.col(MARTS[name].period).isin(periods)
-        return self.marts.read(name).where(~is_changed).unionByName(VISIT_MARTS[name](visits).where(is_changed))
-
-    def _visits_in_months_of(self, days: Collection[date]) -> DataFrame:
-        return self._visits.read({day.isoformat()[:7] for day in days})
-
-    def _visits_on(self, days: set[date]) -> DataFrame:
-        return self._visits_in_months_of(days).where(F.col("event_dt").isin(days))
+        done = [batch.label for batch in batches].index(finished) + 1 if finished else 0
+        for position, batch in enumerate(batches[done:], start=done):
+            if position == 0:
+                self._build(batch)
+            else:
+                self._merge(batches[:position], batch)
+            build_scorecard(self.marts, self._months, batch.label)
+
+    def _build(self, batch: Version) -> None:
+        visits = self._visits.read(versions=[batch])
+        self._write_marts(lambda name: _COMPUTE[name](visits), batch.label)
+
+    def _merge(self, earlier: Sequence[Version], batch: Version) -> None:
+        fresh = self._visits.read(versions=[batch])
+        with Scratch(self._spark, "late") as scratch:
+            # Staged, so that Spark knows its size, and can split the visits of a very busy user.
+            users = scratch.stage(fresh.select(F.col(USER).alias("changed")).distinct())
+            is_changed = F.col(USER).eqNullSafe(F.col("changed"))
+            known = scratch.stage(self._visits.read(versions=earlier).join(users, is_changed, "left_semi"))
+
+            def restated(name: str) -> DataFrame:
+                before, after = _COMPUTE[name](known), _COMPUTE[name](known.unionByName(fresh))
+                stored = SnapshotTable(self._spark, self.marts.table(name).path, after.schema).read()
+                return _RESTATE[name](stored, before, after).select(*after.columns)
+
+            self._write_marts(restated, batch.label)
+
+    def _write_marts(self, rows_of: Callable[[str], DataFrame], label: str) -> None:
+        """Skips the marts that an interrupted call had finished, since restating twice would count twice."""
+        behind = [name for name in VISIT_MARTS if self.marts.table(name).current_label() != label]
+        for_each(self._spark, lambda name: self.marts.table(name).replace(rows_of(name), label), behind)

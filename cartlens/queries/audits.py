@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import profile, quality, validation
+from cartlens.operators.events import flatten_events
 from cartlens.periods import DateRange
 from cartlens.plans import audits
 from cartlens.queries import inputs
@@ -54,6 +55,11 @@ def channel_mapping(spark: SparkSession, data_dir: str, dates: DateRange = SEASO
     return profile.channel_mapping(inputs.events(spark, data_dir, dates))
 
 
+def dq_event_dates(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
+    """The events and revenue that no mart counts because their date is unusable or out of range."""
+    return quality.event_date_status(inputs.event_log(spark, data_dir), dates)
+
+
 def dq_missing_identifiers(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """How many events lack a user or a session."""
     return quality.missing_identifiers(inputs.events(spark, data_dir, dates))
@@ -99,6 +105,12 @@ def split_sessions(spark: SparkSession, data_dir: str, dates: DateRange = SEASON
     return quality.split_sessions(inputs.events(spark, data_dir, dates))
 
 
+def late_event_impact(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
+    """How far late events move each day's sessions, orders and revenue from what was first reported."""
+    late = flatten_events(inputs.table(spark, data_dir, "late_events"), dates)
+    return quality.late_event_impact(inputs.events(spark, data_dir, dates), late)
+
+
 def validate_mart_summary(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Row count, date span and plain totals of the daily mart."""
     return validation.mart_summary(inputs.daily_kpis(spark, data_dir, dates))

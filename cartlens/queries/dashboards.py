@@ -8,7 +8,7 @@ from cartlens.operators import kpi, operations, shop_pages, trends
 from cartlens.periods import Comparison, DateRange
 from cartlens.queries import inputs
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
-from cartlens.sources.shop_exports import EXPORTED_MARTS, shop_mart
+from cartlens.sources.shop_exports import EXPORTED_MARTS, all_shop_marts, shop_mart
 
 
 def _operations_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,14 @@ def segment_daily_series(spark: SparkSession, data_dir: str, dates: DateRange =
 
 def daily_trend(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The daily chart of each saved selection: exact if unfiltered, else summed from segments."""
-    events = inputs.events(spark, data_dir, dates)
-    return operations.daily_trend(kpi.daily_kpis(events), kpi.segment_kpis(events), _operations_views(spark, data_dir))
+    visits, views = inputs.visits(spark, data_dir, dates), _operations_views(spark, data_dir)
+    return operations.daily_trend(kpi.daily_kpis(visits), kpi.segment_kpis(visits), views)
 
 
 def kpi_context(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The KPIs of each saved selection in its month and in the month before."""
-    events = inputs.events(spark, data_dir, dates)
-    return operations.kpi_context(kpi.monthly_kpis(events), kpi.segment_kpis(events), _operations_views(spark, data_dir))
+    visits, views = inputs.visits(spark, data_dir, dates), _operations_views(spark, data_dir)
+    return operations.kpi_context(kpi.monthly_kpis(visits), kpi.segment_kpis(visits), views)
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -58,32 +58,32 @@ def kpi_decomposition(spark: SparkSession, data_dir: str, dates: DateRange = SEA
 
 def segment_risk(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The six segments with the worst revenue change within each saved selection."""
-    return operations.segment_risk(inputs.segment_kpis(spark, data_dir, dates), _operations_views(spark, data_dir))
+    return operations.segment_risk(inputs.segment_revenue(spark, data_dir, dates), _operations_views(spark, data_dir))
 
 
 def dimension_values(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The values that the dashboard filters can offer."""
-    return operations.dimension_values(inputs.segment_kpis(spark, data_dir, dates))
+    return operations.dimension_values(inputs.segment_revenue(spark, data_dir, dates))
 
 
 def period_totals(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The totals over the period of each saved trend selection."""
-    return trends.period_totals(inputs.daily_kpis(spark, data_dir, dates), _trend_views(spark, data_dir))
+    return trends.period_totals(inputs.daily_sums(spark, data_dir, dates), _trend_views(spark, data_dir))
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Mean daily revenue by weekday for each saved trend selection."""
-    return trends.weekday_seasonality(inputs.daily_kpis(spark, data_dir, dates), _trend_views(spark, data_dir))
+    return trends.weekday_seasonality(inputs.daily_sums(spark, data_dir, dates), _trend_views(spark, data_dir))
 
 
 def kpi_trend(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The series of each saved trend selection by day, week or month, with its moving average."""
-    return trends.kpi_trend(inputs.daily_kpis(spark, data_dir, dates), _trend_views(spark, data_dir))
+    return trends.kpi_trend(inputs.daily_sums(spark, data_dir, dates), _trend_views(spark, data_dir))
 
 
 def period_detail(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Four metrics and their changes for the clicked period of each saved trend selection."""
-    return trends.period_detail(inputs.daily_kpis(spark, data_dir, dates), _trend_views(spark, data_dir))
+    return trends.period_detail(inputs.daily_sums(spark, data_dir, dates), _trend_views(spark, data_dir))
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,8 @@ def operations_dashboard(spark: SparkSession, data_dir: str, months: Comparison
 def trend_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend page of every shop: totals, revenue line, extremes, latest day and weekdays."""
     return shop_pages.trend_page(shop_mart(_exports(spark, data_dir), "daily_kpi"))
+
+
+def export_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shop's three exports agree on each month's revenue, and which lack or repeat days."""
+    return shop_pages.export_consistency(all_shop_marts(_exports(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import actions, conversion_models, diagnosis, funnel, intervals, kpi, products, sketches
+from cartlens.operators import actions, conversion_models, diagnosis, funnel, intervals, products, sketches
 from cartlens.operators.events import SEGMENT
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans.diagnosis import DIAGNOSED_MARTS, diagnose
@@ -28,13 +28,13 @@ def diagnosis_action_list(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
     """What to check first: the funnel and segment findings that cost the most orders."""
-    events = inputs.events(spark, data_dir, dates)
-    return actions.action_list(funnel.segment_funnel(events), kpi.segment_kpis(events), months)
+    segments = funnel.segment_funnel(inputs.events(spark, data_dir, dates), actions.DIMENSIONS)
+    return actions.action_list(segments, months)
 
 
 def revenue_factor_attribution(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Each channel's monthly revenue change, split into sessions, conversion and order value."""
-    return diagnosis.revenue_factor_attribution(inputs.segment_kpis(spark, data_dir, dates))
+    return diagnosis.revenue_factor_attribution(inputs.traffic_sums(spark, data_dir, dates))
 
 
 def kpi_change_intervals(spark: SparkSession, data_dir: str, months: Comparison = LATEST_MONTHS) -> DataFrame:
@@ -57,6 +57,11 @@ def funnel_dropoff(spark: SparkSession, data_dir: str, dates: DateRange = SEASON
     return funnel.funnel_dropoff(funnel.monthly_funnel(inputs.events(spark, data_dir, dates)))
 
 
+def weekly_funnel_trend(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
+    """The funnel's step rates per week, channel and device, which dates the start of a fall."""
+    return funnel.weekly_funnel(funnel.daily_funnel(inputs.visits(spark, data_dir, dates)))
+
+
 def funnel_step_change(spark: SparkSession, data_dir: str, months: Comparison = LATEST_MONTHS) -> DataFrame:
     """The funnel steps ranked by the fall of their conversion rate."""
     return funnel.funnel_step_change(funnel.monthly_funnel(inputs.events(spark, data_dir, months.span)), months)
@@ -92,8 +97,8 @@ def segment_drilldown_path(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
     """For each channel, the chain of filters that leads to its largest revenue loss."""
-    marts = inputs.new_mart_store("daily_segment_mart", inputs.segment_kpis(spark, data_dir, dates))
-    return diagnosis.segment_drilldown_path(marts.read("daily_segment_mart"), months)
+    segments = Scratch(spark, "drilldown").stage(inputs.segment_revenue(spark, data_dir, dates))
+    return diagnosis.segment_drilldown_path(segments, months)
 
 
 def conversion_driver_model(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:

@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, which the tests hold the Spark plans to.
 
 Each file in ``sql/`` is named for what it computes and is written for clarity, not for speed. A
-line ``-- uses: a, b`` lets it read the files ``a.sql`` and ``b.sql`` as tables.
+line ``-- uses: a, b`` lets it read the files ``a.sql`` and ``b.sql`` as tables. ``a as b`` puts
+``a.sql`` in the place of ``b.sql`` for everything that is named after it.
 """
 
 from __future__ import annotations
@@ -18,17 +19,19 @@ def has_sql(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def _with_dependencies(name: str) -> dict[str, str]:
-    """The text of a statement and of all that it uses, each after its own dependencies."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    found: dict[str, str] = {}
-    for names in _USES.findall(text):
-        for used in names.split(", "):
-            found.update(_with_dependencies(used))
-    return {**found, name: text}
+def _define(entry: str, tables: dict[str, str]) -> None:
+    """Add a statement to ``tables`` after everything that it uses, unless its name is taken."""
+    file, _, alias = entry.partition(" as ")
+    text = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8")
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            _define(used, tables)
+    tables.setdefault(alias or file, text)
 
 
 def standalone_sql(name: str) -> str:
     """A statement that needs nothing but the input tables, registered under their names."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    tables: dict[str, str] = {}
+    _define(name, tables)
+    definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cartlens.operators import kpi
-from cartlens.operators.events import flatten_events
+from cartlens.operators.events import TRAFFIC, flatten_events, summarize_visits, traffic_labels
 from cartlens.periods import Comparison, DateRange
 from cartlens.sources import schemas
 from cartlens.sources.files import Scratch
@@ -28,9 +27,14 @@ TABLES = {
 }
 
 
-def table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """One of :data:`TABLES`, with its declared schema or the given part of it."""
-    return spark.read.schema(schema or TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES`, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,11 @@ def events(spark: SparkSession, data_dir: str, dates: DateRange, keep: Sequence[
     return flatten_events(event_log(spark, data_dir), dates, keep)
 
 
+def visits(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The visits of a date range. Two KPI marts built on them in one plan share the scan of the log."""
+    return summarize_visits(events(spark, data_dir, dates))
+
+
 def daily_kpis(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
     """The rows of the daily KPI mart, computed from the log."""
     return kpi.daily_kpis(events(spark, data_dir, dates))
@@ -53,6 +62,21 @@ def segment_kpis(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFr
     return kpi.segment_kpis(events(spark, data_dir, dates))
 
 
+def daily_sums(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The daily KPI mart for reports that need no user counts."""
+    return kpi.daily_session_sums(events(spark, data_dir, dates))
+
+
+def traffic_sums(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The daily segment mart for reports that need neither user counts nor user types."""
+    return kpi.daily_session_sums(events(spark, data_dir, dates), TRAFFIC).withColumns(traffic_labels())
+
+
+def segment_revenue(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The daily segment mart for reports that need no counts at all."""
+    return kpi.segment_revenue(events(spark, data_dir, dates))
+
+
 def new_output(spark: SparkSession, purpose: str) -> str:
     """An unused folder for what a query stores."""
     return Scratch(spark, purpose).new_folder()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import funnel, kpi
-from cartlens.operators.events import summarize_visits
 from cartlens.operators.reshape import union_all
-from cartlens.operators.validation import control_totals
+from cartlens.operators.validation import control_totals, marts_agree
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import marts as mart_jobs
 from cartlens.plans.late_events import IncrementalMarts
@@ -30,7 +29,7 @@ def daily_kpi_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON
 
 def daily_funnel_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Sessions with each funnel step, counted independently, per date, device and traffic source."""
-    return _stored("daily_funnel_mart", funnel.daily_funnel(summarize_visits(inputs.events(spark, data_dir, dates))))
+    return _stored("daily_funnel_mart", funnel.daily_funnel(inputs.visits(spark, data_dir, dates)))
 
 
 def daily_segment_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -72,6 +71,14 @@ def build_marts(
     )
 
 
+def validate_marts_agree(
+    spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
+) -> DataFrame:
+    """Build the marts and check that they agree with each other on revenue, sessions and orders."""
+    marts = _built(spark, data_dir, dates, months)
+    return marts_agree({name: marts.read(name) for name in MARTS})
+
+
 def export_marts_csv(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:

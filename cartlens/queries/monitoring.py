@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import kpi, monitoring, series, sketches
+from cartlens.operators import kpi, monitoring, overlapping, series, sketches
 from cartlens.operators.events import TRAFFIC
 from cartlens.periods import Comparison, DateRange
 from cartlens.queries import inputs
@@ -50,12 +50,12 @@ def weekly_kpi_change(spark: SparkSession, data_dir: str, dates: DateRange = SEA
 
 def rolling_distinct_kpis(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Exact users, sessions and conversion over the trailing 7 and 28 days of every date."""
-    return kpi.rolling_kpis(inputs.events(spark, data_dir, dates))
+    return overlapping.rolling_kpis(inputs.events(spark, data_dir, dates))
 
 
 def exact_kpi_cube(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Exact monthly KPIs for every combination of dashboard filters."""
-    return kpi.kpi_cube(inputs.events(spark, data_dir, dates))
+    return overlapping.kpi_cube(inputs.events(spark, data_dir, dates))
 
 
 def approx_period_distincts(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -68,7 +68,7 @@ def approx_period_distincts(spark: SparkSession, data_dir: str, dates: DateRange
 
 def daily_kpi_anomalies(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The days on which a channel's revenue, sessions or conversion left its recent range."""
-    return monitoring.daily_anomalies(inputs.segment_kpis(spark, data_dir, dates))
+    return monitoring.daily_anomalies(inputs.traffic_sums(spark, data_dir, dates))
 
 
 def daily_sessions_forecast(
@@ -76,4 +76,4 @@ def daily_sessions_forecast(
 ) -> DataFrame:
     """Each channel's sessions in the last two weeks, as forecast from the days before them."""
     history = DateRange(dates.start, dates.end - timedelta(horizon_days))
-    return monitoring.sessions_forecast(inputs.segment_kpis(spark, data_dir, dates), history, horizon_days)
+    return monitoring.sessions_forecast(inputs.traffic_sums(spark, data_dir, dates), history, horizon_days)

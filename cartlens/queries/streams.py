@@ -2,79 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cartlens.periods import DateRange
 from cartlens.queries import inputs
 from cartlens.queries.inputs import SEASON
 from cartlens.sources.feed import FeedStore, daily_intake
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import Scratch, make_folder
 from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import CORE_EVENT, FEED_LINE
 from cartlens.streaming import alerts, ingest, marts, visitors
-from cartlens.streaming.runner import deliver
+from cartlens.streaming.runner import read_folder_stream, replay
 
-# The tables that a replay delivers, in order, and the number of batches that each is cut into.
-_FEED = {"event_feed": 3}
-_LOG = {"shop_events": 3}
-_LOG_THEN_LATE_EVENTS = {"shop_events": 2, "late_events": 1}
+BATCHES = 3
 
+Job = Callable[[DataFrame], StreamingQuery]
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    deliveries: Mapping[str, int],
-    job: Callable[[DataFrame], StreamingQuery],
-    schema: StructType = CORE_EVENT,
-) -> None:
-    """Deliver each table to one inbox and let the job catch up, resuming from its checkpoint."""
-    with Scratch(spark, "inbox") as scratch:
-        inbox = scratch.new_folder()
-        for name, batches in deliveries.items():
-            job(deliver(inputs.table(spark, data_dir, name, schema), inbox, batches)).awaitTermination()
+_SESSION_EVENT = ("event_date", "event_name", "user_pseudo_id", "event_params")
+
+
+def _replay_log(spark: SparkSession, data_dir: str, needed: Sequence[str], job: Job) -> None:
+    """Run a job over the event log, of which it reads the ``needed`` columns."""
+    with Scratch(spark, "replay") as scratch:
+        log = replay(spark, inputs.table_path(data_dir, "shop_events"), CORE_EVENT, BATCHES, scratch, needed)
+        job(log).awaitTermination()
+
+
+def _replay_log_then_late_events(spark: SparkSession, data_dir: str, needed: Sequence[str], job: Job) -> None:
+    """Run a job over the log, deliver the late events, and resume the job from its checkpoint."""
+    with Scratch(spark, "replay") as scratch:
+        inbox = make_folder(spark, scratch.new_folder())
+        log = replay(spark, inputs.table_path(data_dir, "shop_events"), CORE_EVENT, BATCHES - 1, scratch, needed)
+        stream = log.unionByName(read_folder_stream(spark, inbox, CORE_EVENT))
+        job(stream).awaitTermination()
+        inputs.table(spark, data_dir, "late_events").select(*needed).write.parquet(inbox, mode="append")
+        job(stream).awaitTermination()
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON feed as a stream, and count the stored lines per status and day."""
     store = FeedStore(spark, inputs.new_output(spark, "feed"))
-    _replay(spark, data_dir, _FEED, lambda lines: ingest.ingest_feed(lines, store), FEED_LINE)
+    with Scratch(spark, "replay") as scratch:
+        lines = replay(spark, inputs.table_path(data_dir, "event_feed"), FEED_LINE, BATCHES, scratch)
+        ingest.ingest_feed(lines, store).awaitTermination()
     return daily_intake(store.lines())
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The daily KPI mart, kept exact batch by batch."""
     store = MartStore(spark, inputs.new_output(spark, "marts"))
-    _replay(spark, data_dir, _LOG, lambda log: marts.keep_daily_kpis(log, dates, store))
+    needed = (*_SESSION_EVENT, "ecommerce")
+    _replay_log(spark, data_dir, needed, lambda log: marts.keep_daily_kpis(log, dates, store))
     return store.read("daily_kpi_mart")
 
 
 def stream_monthly_funnel(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The monthly funnel mart, kept exact while steps of a session arrive weeks apart."""
     store = MartStore(spark, inputs.new_output(spark, "marts"))
-    _replay(spark, data_dir, _LOG_THEN_LATE_EVENTS, lambda log: marts.keep_monthly_funnel(log, dates, store))
+    _replay_log_then_late_events(
+        spark, data_dir, _SESSION_EVENT, lambda log: marts.keep_monthly_funnel(log, dates, store)
+    )
     return store.read("monthly_funnel_mart")
 
 
 def stream_new_returning_users(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """New and returning users per date, with earlier days corrected as older events arrive."""
     table = visitors.user_counts_table(spark, inputs.new_output(spark, "users"))
-    _replay(spark, data_dir, _LOG_THEN_LATE_EVENTS, lambda log: visitors.keep_user_counts(log, dates, table))
+    needed = ("event_date", "user_pseudo_id")
+    _replay_log_then_late_events(spark, data_dir, needed, lambda log: visitors.keep_user_counts(log, dates, table))
     return table.read()
 
 
 def stream_duplicate_transactions(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """An alert per transaction id that turned up on a second purchase."""
     table = alerts.duplicate_alerts_table(spark, inputs.new_output(spark, "alerts"))
-    _replay(spark, data_dir, _LOG, lambda log: alerts.watch_duplicate_transactions(log, dates, table))
+    needed = ("event_date", "event_name", "ecommerce")
+    _replay_log(spark, data_dir, needed, lambda log: alerts.watch_duplicate_transactions(log, dates, table))
     return table.read()
 
 
 def stream_abandoned_checkouts(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The checkouts that no purchase followed within 30 minutes."""
-    checkouts = alerts.CheckoutWatch(spark, inputs.new_output(spark, "checkouts"))
-    _replay(spark, data_dir, _LOG, lambda log: checkouts.watch(log, dates))
-    return checkouts.abandoned()
+    store = alerts.CheckoutStore(spark, inputs.new_output(spark, "checkouts"))
+    needed = (*_SESSION_EVENT, "event_timestamp")
+    _replay_log(spark, data_dir, needed, lambda log: alerts.watch_checkouts(log, dates, store))
+    return store.abandoned()

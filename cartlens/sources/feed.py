@@ -11,7 +11,7 @@ from cartlens.functions.events import SESSION_PARAMETER, event_param, is_purchas
 from cartlens.functions.measures import or_zero
 from cartlens.periods import DateRange
 from cartlens.sources.event_log import QUARANTINE, daily_shard
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import cached
 from cartlens.sources.schemas import EVENT, INTEGER, TEXT, struct
 from cartlens.sources.tables import SHARD, UNLABELLED, AppendTable
 
@@ -101,12 +101,15 @@ class FeedStore:
         the shards that this load touches are checked, however long the history is.
         """
         parsed = parse_feed(lines.select("line_id", "payload").distinct()).withColumn(SHARD, daily_shard())
-        with Scratch(self.table.spark, "feed") as scratch:
-            if self.table.versions():
-                parsed = scratch.stage(parsed)
-                days = {row[SHARD] for row in parsed.select(SHARD).distinct().collect()}
-                parsed = parsed.join(self.table.read(days), "line_id", "left_anti")
-            self.table.append(parsed.hint("rebalance", SHARD), label)
+        if not self.table.versions():
+            self._append(parsed, label)
+            return
+        with cached(parsed):
+            days = {row[SHARD] for row in parsed.select(SHARD).distinct().collect()}
+            self._append(parsed.join(self.table.read(days), "line_id", "left_anti"), label)
+
+    def _append(self, parsed: DataFrame, label: str) -> None:
+        self.table.append(parsed.hint("rebalance", SHARD), label)
 
     def lines(self) -> DataFrame:
         """Every stored line, with its status and nested event columns."""

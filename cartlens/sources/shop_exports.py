@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField
 
 from cartlens.functions.dates import iso_date, iso_month
 from cartlens.operators.reshape import union_all
-from cartlens.sources.schemas import DATE, INTEGER, MARTS, REAL, Mart
+from cartlens.sources.schemas import DATE, INTEGER, MARTS, REAL, TEXT, Mart
 
 EXPORTED_MARTS = ("daily_kpi", "monthly_kpi", "daily_segment")
 
@@ -24,16 +24,15 @@ _COUNT = r"\A *[0-9]{1,18} *\z"
 _DECIMAL = r"\A *-?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)? *\z"
 
 
-def _typed_cell(cell: Column, field: StructField) -> Column:
-    """The cell as a value of the field's type; null if it is empty or does not fit."""
+def _typed_cell(field: StructField) -> Column:
+    """The text column of a field as a value of its type; null if it is empty or does not fit."""
+    cell = field.name
     if field.dataType == DATE:
-        return iso_date(cell) if field.name == "date" else iso_month(cell)
-    if field.dataType == INTEGER:
-        return F.when(cell.rlike(_COUNT), cell.try_cast(INTEGER))
-    if field.dataType == REAL:
-        number = cell.try_cast(REAL)
-        return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
-    return F.when(cell != "", cell)
+        return iso_date(F.col(cell)) if cell == "date" else iso_month(F.col(cell))
+    if field.dataType == TEXT:
+        return F.expr(f"nullif({cell}, '')")
+    pattern = _COUNT if field.dataType == INTEGER else _DECIMAL
+    return F.expr(f"try_cast(IF({cell} RLIKE r'{pattern}', {cell}, NULL) AS {field.dataType.simpleString()})")
 
 
 def parse_mart_csv(files: DataFrame, text: str, mart: Mart, keep: Sequence[str]) -> DataFrame:
@@ -43,21 +42,25 @@ def parse_mart_csv(files: DataFrame, text: str, mart: Mart, keep: Sequence[str])
     columns. Lines without a valid period are skipped; no other flaw costs more than its cell.
     Of two columns with the same name, the later one counts.
     """
-    split = files.select(*keep, F.split(F.btrim(text, F.lit(_ASCII_SPACE)), r"\r?\n").alias("lines"))
-    headed = split.withColumn("names", F.reverse(F.split(F.get("lines", 0), ",")))
-    from_right = [F.array_position("names", name) for name in mart.columns]
-    places = [F.when(rank > 0, F.size("names") - rank).cast("int") for rank in from_right]
-    lines = (
-        headed.withColumn("places", F.array(*places))
-        .select(*keep, "places", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = F.split(F.btrim(text, F.lit(_ASCII_SPACE)), r"\r?\n")
+    grids = files.select(*keep, F.transform(lines, lambda line: F.split(line, ",")).alias("grid"))
+
+    def place_of(name: Column) -> Column:
+        from_right = F.array_position(F.reverse(F.get("grid", 0)), name)
+        return F.when(from_right > 0, F.size(F.get("grid", 0)) - from_right).cast("int")
+
+    cells = (
+        grids.withColumn("places", F.transform(F.lit(mart.columns), place_of))
+        .select(*keep, "places", F.posexplode_outer("grid").alias("line_no", "cells"))
         .where(F.col("line_no") > 0)
-        .withColumn("cells", F.split("line", ","))
+        .selectExpr(*keep, "line_no", *[f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(mart.columns)])
+    )
+    reals = [field.name for field in mart.schema if field.dataType == REAL]
+    return (
+        cells.withColumns({field.name: _typed_cell(field) for field in mart.schema})
+        .withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in reals})
+        .where(F.isnotnull(mart.period))
     )
-    values = [
-        _typed_cell(F.get("cells", F.get("places", index)), field).alias(field.name)
-        for index, field in enumerate(mart.schema)
-    ]
-    return lines.select(*keep, "line_no", *values).where(F.col(mart.period).isNotNull())
 
 
 def read_mart_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

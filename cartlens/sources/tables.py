@@ -24,8 +24,13 @@ SHARD = "shard"
 UNLABELLED = "write"
 
 _NUMBER_DIGITS = 9
-_VERSION_FOLDERS = "[0-9]" * _NUMBER_DIGITS + "_*"
-_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
+    return label
 
 
 class Version(NamedTuple):
@@ -52,15 +57,15 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = glob(self.spark, f"{self.path}/{_VERSION_FOLDERS}/_SUCCESS")
+        markers = glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/_SUCCESS")
         return [Version.at(marker.rsplit("/", 1)[0]) for marker in markers]
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return bool(glob(self.spark, f"{self.path}/{_ANY_NUMBER}_{_checked(label)}/_SUCCESS"))
 
     def _next_number(self) -> int:
-        started = glob(self.spark, f"{self.path}/{_VERSION_FOLDERS}")
+        started = glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*")
         return Version.at(started[-1]).number + 1 if started else 1
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -71,9 +76,7 @@ class Table:
         return self.spark.read.format("parquet")
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        folder = f"{self.path}/{self._next_number():0{_NUMBER_DIGITS}d}_{label}"
+        folder = f"{self.path}/{self._next_number():0{_NUMBER_DIGITS}d}_{_checked(label)}"
         self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -81,9 +84,15 @@ class Table:
             return self._reader().load(list(folders), schema=self.schema)
         return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _shard_folders(self, version: Version, shards: Collection[str] | None) -> Mapping[str, str]:
-        found = {path.rsplit("=", 1)[1]: path for path in glob(self.spark, f"{version.folder}/{SHARD}=*")}
-        return {shard: path for shard, path in found.items() if shards is None or shard in shards}
+    def _shard_folders(self, versions: Sequence[Version], shards: Collection[str] | None) -> list[tuple[str, str]]:
+        """Name and folder of the wanted shards in the given writes, oldest write first."""
+        parents = {version.folder for version in versions}
+        found = [path.rpartition(f"/{SHARD}=") for path in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/{SHARD}=*")]
+        return [
+            (shard, parent + prefix + shard)
+            for parent, prefix, shard in found
+            if parent in parents and (shards is None or shard in shards)
+        ]
 
 
 class SnapshotTable(Table):
@@ -105,6 +114,11 @@ class SnapshotTable(Table):
             raise FileNotFoundError(f"no finished write under {self.path}")
         return versions[-1].folder
 
+    def superseded_folders(self) -> list[str]:
+        """The writes, finished or not, that no new reader will open, for a retention job to expire."""
+        current = self.current_folder()
+        return [folder for folder in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*") if folder < current]
+
     def read(self) -> DataFrame:
         """The rows of the newest finished write."""
         return self._load([self.current_folder()])
@@ -123,10 +137,13 @@ class ShardedTable(Table):
 
     def current_folders(self, shards: Collection[str] | None = None) -> list[str]:
         """The newest folder of each of the named shards that exists, or of every shard."""
-        newest: dict[str, str] = {}
-        for version in self.versions():
-            newest.update(self._shard_folders(version, shards))
-        return list(newest.values())
+        return list(dict(self._shard_folders(self.versions(), shards)).values())
+
+    def superseded_folders(self) -> list[str]:
+        """The shard folders that no new reader will open, for a retention job to expire."""
+        stored = self._shard_folders(self.versions(), None)
+        newest = dict(stored)
+        return [folder for shard, folder in stored if folder != newest[shard]]
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The rows of the named shards. Files of other shards are neither listed nor opened."""
@@ -140,18 +157,10 @@ class AppendTable(Table):
         """Add ``rows`` to the shards that their ``shard`` column names."""
         self._write(rows, label)
 
-    def folders(
-        self, shards: Collection[str] | None = None, versions: Sequence[Version] | None = None
-    ) -> list[str]:
-        """The folders of the named shards in the given writes; by default of all."""
-        versions = self.versions() if versions is None else versions
-        return [path for version in versions for path in self._shard_folders(version, shards).values()]
-
-    def read(
-        self, shards: Collection[str] | None = None, versions: Sequence[Version] | None = None
-    ) -> DataFrame:
+    def read(self, shards: Collection[str] | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows that the given writes added to the named shards; by default all."""
-        return self._load(self.folders(shards, versions))
+        stored = self._shard_folders(self.versions() if versions is None else versions, shards)
+        return self._load([folder for _shard, folder in stored])
 
 
 class UpsertTable(Table):

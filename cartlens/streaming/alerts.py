@@ -11,9 +11,9 @@ from cartlens.operators.events import SESSION, flatten_events, in_sessions
 from cartlens.operators.quality import transaction_totals
 from cartlens.operators.reshape import records
 from cartlens.periods import DateRange
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import cached
 from cartlens.sources.schemas import DATE, FLAG, INTEGER, REAL, TEXT, struct
-from cartlens.sources.tables import SHARD, ShardedTable, UpsertTable
+from cartlens.sources.tables import SHARD, UNLABELLED, ShardedTable, UpsertTable
 from cartlens.streaming.runner import start
 
 DUPLICATE_ALERT = struct(
@@ -30,9 +30,9 @@ _CHECKOUT_RECORD = struct(
     next_purchase=INTEGER,
     is_abandoned=FLAG,
 )
-_MINUTES_PER_DAY = 24 * 60
-# Days are mapped onto a year of shards, so that even absurd timestamps cannot multiply them.
-_DAY_SHARDS = 366
+_MINUTES_PER_WEEK = 7 * 24 * 60
+# Weeks share shards after ten years, so that even absurd timestamps cannot multiply the shards.
+_WEEK_SHARDS = 520
 
 
 def duplicate_alerts_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -48,7 +48,7 @@ def watch_duplicate_transactions(
     return start(repeated, alerts, alerts.upsert, interval)
 
 
-class CheckoutWatch:
+class CheckoutStore:
     """The checkouts that no purchase of the same session follows within ``minutes``.
 
     A checkout is listed as soon as it is seen and withdrawn when its purchase arrives, however
@@ -58,16 +58,21 @@ class CheckoutWatch:
     """
 
     def __init__(self, spark: SparkSession, path: str, minutes: int = 30) -> None:
-        self._table = ShardedTable(spark, path, _CHECKOUT_RECORD)
+        self.table = ShardedTable(spark, path, _CHECKOUT_RECORD)
         self._minutes = minutes
 
-    def watch(self, log: DataFrame, dates: DateRange, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of nested events. A batch rewrites only the days it has events for."""
-        return start(self._records(flatten_events(log, dates)), self._table, self._store_batch, interval)
+    def add(self, events: DataFrame, label: str = UNLABELLED) -> None:
+        """Take in flat events, rewriting only the weeks they fall in. Repeats change nothing."""
+        week = F.floor(F.col("slice") * self._minutes / _MINUTES_PER_WEEK)
+        shard = F.pmod(week, F.lit(_WEEK_SHARDS)).cast("string").alias(SHARD)
+        with cached(self._records(_checkout_events(events))) as fresh:
+            touched = {row[SHARD] for row in fresh.select(shard).distinct().collect()}
+            known = self.table.read(touched).drop("is_abandoned")
+            self.table.replace_shards(self._judged(known.unionByName(fresh)).select("*", shard), label)
 
     def abandoned(self) -> DataFrame:
         """The checkouts that are abandoned by all that has arrived so far."""
-        stored = self._table.read().where("is_abandoned")
+        stored = self.table.read().where("is_abandoned")
         return stored.select(session_key().alias("session_id"), "checkout_timestamp", "event_dt")
 
     def _records(self, events: DataFrame) -> DataFrame:
@@ -76,19 +81,8 @@ class CheckoutWatch:
         blank = {"slice": here, "checkout_timestamp": None, "last_purchase": None, "next_purchase": None}
         of_purchase = records([{**blank, "last_purchase": time}, {**blank, "slice": here - 1, "next_purchase": time}])
         of_checkout = records([{**blank, "checkout_timestamp": time}])
-        return (
-            in_sessions(events.where(F.col("event_name").isin("begin_checkout", PURCHASE) & time.isNotNull()))
-            .select(*SESSION, "event_dt", F.inline_outer(F.when(is_purchase(), of_purchase).otherwise(of_checkout)))
-        )
-
-    def _store_batch(self, batch: DataFrame, label: str) -> None:
-        day = F.floor(F.col("slice") * self._minutes / _MINUTES_PER_DAY)
-        shard = F.pmod(day, F.lit(_DAY_SHARDS)).cast("string").alias(SHARD)
-        with Scratch(self._table.spark, "checkouts") as scratch:
-            fresh = scratch.stage(batch)
-            touched = {row[SHARD] for row in fresh.select(shard).distinct().collect()}
-            known = self._table.read(touched).drop("is_abandoned")
-            self._table.replace_shards(self._judged(known.unionByName(fresh)).select("*", shard), label)
+        own_records = F.when(is_purchase(), of_purchase).otherwise(of_checkout)
+        return events.select(*SESSION, "event_dt", F.inline(own_records))
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         """Merge the records to one per checkout and one per slice with purchases, and flag them."""
@@ -106,3 +100,15 @@ class CheckoutWatch:
             )
             .withColumn("is_abandoned", time.isNotNull() & ~is_completed.eqNullSafe(True))
         )
+
+
+def _checkout_events(events: DataFrame) -> DataFrame:
+    is_relevant = F.col("event_name").isin("begin_checkout", PURCHASE) & F.isnotnull("event_timestamp")
+    return in_sessions(events.where(is_relevant)).select(*SESSION, "event_dt", "event_name", "event_timestamp")
+
+
+def watch_checkouts(
+    log: DataFrame, dates: DateRange, store: CheckoutStore, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the abandoned checkouts current. The store is the only state."""
+    return start(_checkout_events(flatten_events(log, dates)), store.table, store.add, interval)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import glob
+from cartlens.sources.files import Scratch
 from cartlens.sources.tables import Table
 
 # No event is ever too late, so state is never evicted. RocksDB keeps it on disk rather than on the
@@ -20,8 +20,12 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Small row groups let many tasks share the few files of a replayed batch.
+_REPLAY_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def read_folder_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -31,18 +35,21 @@ def read_folder_stream(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def deliver(table: DataFrame, inbox: str, batches: int) -> DataFrame:
-    """Add a stored table to ``inbox`` and return the inbox as a stream that takes it in ``batches``.
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int, scratch: Scratch, needed: Sequence[str] = ("*",)
+) -> DataFrame:
+    """A stored Parquet table as a stream of about ``batches`` batches, to fill a job with history.
 
-    This replays history through a streaming job, which has no other way to fill its state. The
-    copy needs no shuffle and holds only the columns of ``table``.
+    A batch is made of whole files. A table with enough files is streamed where it lies. Of any
+    other, the ``needed`` columns are first cut into files in ``scratch``, in their stored order.
     """
-    spark = table.sparkSession
-    rows_per_batch = math.ceil(table.count() / batches)
-    earlier_files = len(glob(spark, f"{inbox}/*.parquet"))
-    table.write.option("maxRecordsPerFile", rows_per_batch).parquet(inbox, mode="append")
-    new_files = len(glob(spark, f"{inbox}/*.parquet")) - earlier_files
-    return read_folder_stream(spark, inbox, table.schema, math.ceil(new_files / batches))
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = scratch.new_folder()
+        sizes = {"maxRecordsPerFile": math.ceil(table.count() / batches), "parquet.block.size": _REPLAY_ROW_GROUP_BYTES}
+        table.select(*needed).write.options(**sizes).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return read_folder_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 @contextmanager

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,29 +27,49 @@ def user_counts_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, USER_COUNTS)
 
 
-def _increments(batch: DataFrame) -> DataFrame:
-    """A user adds to each newly active date, and their being new moves if the first date does."""
-    keys = before_and_after(batch, _KEYS, _COUNTERS, F.first("active_dates", ignorenulls=True).alias("active_dates"))
-    users = keys.groupBy(USER).agg(
-        F.first("active_dates", ignorenulls=True).alias("active_dates"),
-        F.collect_list(F.when(began("event_count"), F.col("day"))).alias("added_dates"),
-    )
-    firsts = users.select(
-        "added_dates",
-        F.array_min("active_dates").alias("first_date"),
-        F.array_min(F.array_except("active_dates", "added_dates")).alias("former_first_date"),
-    )
+class _DayBits:
+    """A set of days of a range as one bit per day, in as many integer columns as it takes."""
+
+    _WIDTH = 62
 
-    def is_date(name: str) -> Column:
-        return F.col("date").eqNullSafe(F.col(name)).cast("long")
+    def __init__(self, dates: DateRange) -> None:
+        self._first_days = {f"days_{number}": day for number, day in enumerate(dates.days()[:: self._WIDTH])}
+        self.columns = list(self._first_days)
 
-    new_users = is_date("first_date") - is_date("former_first_date")
-    active_users = 1 - is_date("former_first_date")
-    return (
-        firsts.withColumn("date", F.explode(F.concat("added_dates", F.array("former_first_date"))))
-        .where(F.isnotnull("date"))
-        .select("date", new_users.alias("new_users"), (active_users - new_users).alias("returning_users"))
+    def bit(self, day: str, column: str) -> Column:
+        """The bit of the date in ``day`` within one of the columns; 0 if it belongs to another."""
+        offset = f"datediff({day}, DATE '{self._first_days[column]}')"
+        return F.expr(f"IF({offset} BETWEEN 0 AND {self._WIDTH - 1}, shiftleft(1L, {offset}), 0L)")
+
+    def earliest(self, words: Sequence[Column]) -> Column:
+        """The first day of the set with the given column values; null if it is empty."""
+        lowest_bits = [
+            F.when(word != 0, F.date_add(F.lit(first_day), F.bit_count(word.bitwiseAND(-word) - 1)))
+            for word, first_day in zip(words, self._first_days.values())
+        ]
+        return F.coalesce(*lowest_bits)
+
+
+def _increments(batch: DataFrame, days: _DayBits) -> DataFrame:
+    """A user returns on each newly active date, except that being new moves with their first date."""
+    keys = before_and_after(batch, _KEYS, _COUNTERS, *[F.bit_or(name).alias(name) for name in days.columns])
+    is_user_row = F.isnull("day")
+    of_user = Window.partitionBy(USER)
+    added = [F.bit_or(days.bit("day", name)).over(of_user) for name in days.columns]
+    firsts = keys.where(is_user_row | began("event_count")).select(
+        "day",
+        days.earliest([F.col(name) for name in days.columns]).alias("first_date"),
+        *[F.col(name).bitwiseAND(F.bitwise_not(bits)).alias(name) for name, bits in zip(days.columns, added)],
+    )
+    former_first_date = days.earliest([F.col(name) for name in days.columns])
+    changes = one_row_each(
+        [
+            {"date": F.col("day"), "new_users": 0, "returning_users": 1},
+            {"date": F.col("first_date"), "new_users": 1, "returning_users": -1},
+            {"date": former_first_date, "new_users": -1, "returning_users": 1},
+        ]
     )
+    return firsts.select(changes).where(F.isnotnull("date"))
 
 
 def keep_user_counts(
@@ -56,13 +78,14 @@ def keep_user_counts(
     """Keep the counts of new and returning users per date current.
 
     The state has a counter per user and date, which shows the dates that a batch adds, and one
-    more row per user with the set of their dates, which is no longer than ``dates``.
+    more row per user, with a null ``day``, that holds the set of all their dates.
     """
-    roles = one_row_each([{"day": F.col("event_dt"), "active_date": None}, {"day": None, "active_date": F.col("event_dt")}])
+    days = _DayBits(dates)
+    roles = one_row_each([{"day": F.col("event_dt"), "member": None}, {"day": None, "member": F.col("event_dt")}])
     rows = flatten_events(log, dates).where(F.isnotnull(USER)).select(USER, *_COUNTERS, roles)
-    stream = running_counters(rows, _KEYS, _COUNTERS, F.collect_set("active_date").alias("active_dates"))
+    day_sets = [F.bit_or(days.bit("member", name)).alias(name) for name in days.columns]
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        table.replace(add_increments(table.read_or_empty(), _increments(batch), "date"), label)
+        table.replace(add_increments(table.read_or_empty(), _increments(batch, days), "date"), label)
 
-    return start(stream, table, store_batch, interval)
+    return start(running_counters(rows, _KEYS, _COUNTERS, *day_sets), table, store_batch, interval)
