@@ -30,18 +30,21 @@ def month_label(day: str) -> Column:
     return F.substring(F.col(day).cast("string"), 1, 7)
 
 
-def date_of_digits(text: Column) -> Column:
-    """The date that eight digits spell as ``yyyyMMdd``; null if there is no such day.
+def date_of_digits(text: str) -> Column:
+    """The date in a ``yyyyMMdd`` column that is known to hold real days; see :func:`compact_date`.
 
-    A cast is several times cheaper than parsing with a pattern. It does not check that the text
-    is eight digits; :func:`compact_date` does.
+    This runs on every event, and arithmetic is many times cheaper than parsing with a pattern.
+    Other text gives a meaningless date or null, but never an error.
     """
-    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+    number = f"try_cast({text} AS INT)"
+    months_since_1970 = f"int(({number} div 10000 - 1970) * 12 + {number} div 100 % 100 - 1)"
+    return F.expr(f"date_add(add_months(DATE '1970-01-01', {months_since_1970}), {number} % 100 - 1)")
 
 
 def compact_date(text: Column) -> Column:
     """A calendar day written exactly as ``yyyyMMdd``; null for any other text."""
-    return F.when(text.rlike(_YEAR + r"[0-9]{4}\z"), date_of_digits(text))
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(_YEAR + r"[0-9]{4}\z"), dashed.try_cast("date"))
 
 
 def iso_date(text: Column) -> Column:

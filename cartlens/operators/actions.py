@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.events import or_not_set
 from cartlens.functions.measures import comparable_figure, mart_ratios
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SEGMENT
 from cartlens.operators.funnel import CUMULATIVE_CHAIN, LINKS
-from cartlens.operators.reshape import SIDES, compare_periods, difference, one_row_each, sides_of
+from cartlens.operators.reshape import SIDES, compare_periods, difference, sides_of
 from cartlens.periods import Comparison
 
 DIMENSIONS = (*SEGMENT, "source_medium")

@@ -18,7 +18,7 @@ def _with_leader(arcs: DataFrame, node: str, neighbour: str, seed: int) -> DataF
     from one candidate per salt, and the join back is spread over the same salts.
     """
     salted = arcs.withColumn("salt", F.pmod(F.xxhash64(neighbour), F.lit(_SALTS)))
-    ranked = [F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("id")) for name in (node, neighbour)]
+    ranked = [F.expr(f"struct(xxhash64({seed}, {name}) AS draw, {name} AS id)") for name in (node, neighbour)]
     leaders = (
         salted.groupBy(node, "salt")
         .agg(F.min(F.least(*ranked)).alias("best"))

@@ -12,8 +12,17 @@ from cartlens.operators.logit import fit_logit, with_score
 from cartlens.periods import DateRange
 from cartlens.sources.files import Scratch
 
-# Sources have a long tail; hashing them into this many buckets bounds the size of the model.
-SOURCE_BUCKETS = 512
+PROPENSITY_FACTORS = (
+    "device_bucket",
+    "channel_group",
+    "source_bucket",
+    "visit_days",
+    "cart_days",
+    "purchase_days",
+    "days_away",
+)
+# Devices and sources are free text; hashing each into this many buckets bounds the size of the model.
+TEXT_BUCKETS = 512
 # Equal to a prior that a single value rarely changes the odds by more than a factor of two.
 PROPENSITY_PENALTY = 10.0
 
@@ -37,6 +46,10 @@ def _doubling_band(count: Column) -> Column:
     return F.when(count > 0, F.least(F.floor(F.log2(count + 0.5)), F.lit(4)))
 
 
+def _text_bucket(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(TEXT_BUCKETS))
+
+
 def _user_histories(activity: DataFrame) -> DataFrame:
     """For each user and active date, what was known about the user from earlier dates."""
     earlier = Window.partitionBy(USER).orderBy("event_dt").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,9 +81,9 @@ def _session_starts(events: DataFrame) -> DataFrame:
             *SESSION,
             F.col("entry.event_dt").alias("start_date"),
             "purchase_date",
-            "entry.device_category",
+            _text_bucket("entry.device_category").alias("device_bucket"),
             channel_group("entry.source", "entry.medium").alias("channel_group"),
-            F.pmod(F.xxhash64("entry.source", "entry.medium"), F.lit(SOURCE_BUCKETS)).alias("source_bucket"),
+            _text_bucket("entry.source", "entry.medium").alias("source_bucket"),
         )
     )
 
@@ -83,14 +96,13 @@ def purchase_propensity(events: DataFrame, scored: DateRange, scratch: Scratch)
     scores, the shop converts worse. Purchases in ``scored`` never reach the model, not even
     those of sessions that began before it.
     """
-    factors = ["device_category", "channel_group", "source_bucket", "visit_days", "cart_days", "purchase_days", "days_away"]
     sessions = scratch.stage(_session_starts(events).join(_user_histories(events), [USER, "start_date"]))
 
     bought_in_time = F.when(F.col("purchase_date") < scored.start, 1).otherwise(0)
     training = sessions.where(F.col("start_date") < scored.start).withColumns(
         {"trials": F.lit(1), "successes": bought_in_time}
     )
-    model = scratch.stage(fit_logit(training, factors, scratch, PROPENSITY_PENALTY))
-    return with_score(sessions.where(scored.contains("start_date")), model, factors).select(
+    model = scratch.stage(fit_logit(training, PROPENSITY_FACTORS, scratch, PROPENSITY_PENALTY))
+    return with_score(sessions.where(scored.contains("start_date")), model, PROPENSITY_FACTORS).select(
         session_key().alias("session_id"), "start_date", F.isnotnull("purchase_date").alias("purchased"), "score"
     )

@@ -15,6 +15,7 @@ from cartlens.functions.measures import (
     mart_ratios,
     relative_change,
 )
+from cartlens.functions.rows import one_row_each, records, union_all
 from cartlens.operators.events import SEGMENT
 from cartlens.operators.funnel import LINK_RATES
 from cartlens.operators.reshape import (
@@ -22,10 +23,7 @@ from cartlens.operators.reshape import (
     compare_consecutive,
     compare_periods,
     difference,
-    one_row_each,
-    records,
     sides_of,
-    union_all,
     zero_where_absent,
 )
 from cartlens.periods import Comparison
@@ -74,7 +72,8 @@ def revenue_drop_diagnosis(
     )
     is_relative = F.col("level").isin(*relative_levels)
     change = F.when(is_relative, relative_change(*sides_of("value"))).otherwise(difference("value"))
-    ranked = F.struct(comparable_figure("change").alias("rank_key"), "finding", "previous_value", "current_value", "change")
+    rank_key = comparable_figure("change").alias("rank_key")
+    ranked = F.struct(rank_key, "finding", "previous_value", "current_value", "change")
     return (
         candidates.withColumn("change", change)
         .where(F.isnotnull("change"))
@@ -92,8 +91,9 @@ def segment_cvr_change(
 
     ``order_impact`` is the change times current sessions: the orders that conversion won or lost.
     """
+    no_subsegment = F.lit(None).cast("string")
     cells = one_row_each(
-        {"breakdown": name, "segment": F.col(first), "subsegment": F.col(*second) if second else F.lit(None).cast("string")}
+        {"breakdown": name, "segment": F.col(first), "subsegment": F.col(*second) if second else no_subsegment}
         for name, (first, *second) in breakdowns.items()
     )
     keys = ["breakdown", "segment", "subsegment"]
@@ -160,19 +160,20 @@ def cvr_mix_rate_split(segments: DataFrame, months: Comparison, by: Sequence[str
         segments.groupBy(side.alias("side"), *by)
         .agg(*[F.sum(name).alias(name) for name in _CONVERSION_COUNTS])
         .where(F.isnotnull("side") & (F.col("sessions") > 0))
+        .withColumn("cvr", F.col("purchase_sessions") / F.col("sessions"))
     )
-    in_both_months = cells.withColumn("of_side", F.explode(F.lit(list(SIDES))))
-    is_own = F.col("side") == F.col("of_side")
-    own_sessions = F.when(is_own, F.col("sessions")).otherwise(0)
-    shares = in_both_months.withColumns(
-        {
-            "share": F.try_divide(own_sessions, F.sum(own_sessions).over(Window.partitionBy("of_side"))),
-            "cvr": F.col("purchase_sessions") / F.col("sessions"),
-        }
-    )
-    split = shares.groupBy(*by).agg(
-        *[F.sum(F.when(F.col("of_side") == name, F.col("share"))).alias(f"{name}_share") for name in SIDES],
-        *[F.max_by("cvr", F.col("side") == name).alias(f"{name}_cvr") for name in SIDES],
+    # Each cell also stands in the other month with no sessions. Its share there is 0, or null if
+    # that month has no sessions at all, which leaves nothing to split.
+    own_sessions = F.when(F.col("side") == F.col("share_side"), F.col("sessions")).otherwise(0)
+    month_sessions = F.sum(own_sessions).over(Window.partitionBy("share_side"))
+    split = (
+        cells.withColumn("share_side", F.explode(F.lit(list(SIDES))))
+        .withColumn("share", F.try_divide(own_sessions, month_sessions))
+        .groupBy(*by)
+        .agg(
+            *[F.sum(F.when(F.col("share_side") == name, F.col("share"))).alias(f"{name}_share") for name in SIDES],
+            *[F.max_by("cvr", F.col("side") == name).alias(f"{name}_cvr") for name in SIDES],
+        )
     )
 
     def mean(measure: str) -> Column:
@@ -190,7 +191,8 @@ def segment_drilldown_path(
     """From each channel, add one filter at a time, always the one with the largest revenue loss.
 
     The path ends when no filter shows a loss or every dimension is used. Each step is one pass
-    over the revenue per segment; the paths so far are one row per channel.
+    over the revenue per segment; the paths so far, which are broadcast, are one row for each of
+    the seven channels.
     """
     sums = [f"{side}_revenue" for side in SIDES]
     compared = compare_periods(segments, "date", months, ["revenue"], ["channel_group", *dimensions])
@@ -206,7 +208,7 @@ def segment_drilldown_path(
     paths = first_steps.select("channel_group", F.array("step").alias("path"))
     for depth in range(1, len(dimensions)):
         candidates = (
-            cells.join(paths, "channel_group")
+            cells.join(F.broadcast(paths), "channel_group")
             .withColumn("open", F.array_except("filters", "path.filter"))
             .where(F.size("open") == len(dimensions) - depth)
             .withColumn("filter", F.explode_outer("open"))

@@ -70,7 +70,7 @@ def flatten_events(log: DataFrame, dates: DateRange, keep: Sequence[str] = ()) -
     """
     # Every date that passes the filter is real. The fallback only tells the optimizer so, which
     # would otherwise convert the text once more for a null check ahead of each join on the date.
-    day = F.coalesce(date_of_digits(F.col("event_date")), F.lit(dates.start))
+    day = F.coalesce(date_of_digits("event_date"), F.lit(dates.start))
     flat = within(log, dates).select(
         day.alias("event_dt"),
         "event_timestamp",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import week_start
 from cartlens.functions.events import FUNNEL_STEPS, PURCHASE, TRACKED_EVENTS, has_steps, session_key, time_slice
 from cartlens.functions.measures import comparable_figure, mart_ratios
+from cartlens.functions.rows import one_row_each, records
 from cartlens.operators.events import (
     SEGMENT,
     SESSION,
@@ -34,14 +35,7 @@ from cartlens.operators.events import (
     traffic_labels,
     with_month,
 )
-from cartlens.operators.reshape import (
-    SIDES,
-    compare_periods,
-    difference,
-    one_row_each,
-    records,
-    zero_where_absent,
-)
+from cartlens.operators.reshape import SIDES, compare_periods, difference, zero_where_absent
 from cartlens.periods import Comparison
 from cartlens.sources.schemas import MARTS
 

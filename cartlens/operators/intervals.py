@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cartlens.functions import kernels
 from cartlens.functions.events import PURCHASE, has_steps
 from cartlens.functions.measures import KPI_RATIOS, comparable_figure, or_zero
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, in_sessions, merged_activity, with_month
-from cartlens.operators.reshape import SIDES, compare_periods, difference, one_row_each
+from cartlens.operators.reshape import SIDES, compare_periods, difference
 from cartlens.periods import Comparison
 
 _METRICS = ("session_cvr", "aov", "revenue_per_session")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import kernels
 from cartlens.functions.events import PURCHASE, is_purchase, time_slice
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, in_sessions, with_month
-from cartlens.operators.reshape import one_row_each
 from cartlens.sources.files import Scratch
 
 _STATE = ("month", "event_name")

@@ -23,8 +23,9 @@ from cartlens.functions.measures import (
     mart_ratios,
     metric_change,
 )
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, merged_activity, traffic_labels, with_month
-from cartlens.operators.reshape import compare_consecutive, compare_periods, one_row_each, sides_of
+from cartlens.operators.reshape import compare_consecutive, compare_periods, sides_of
 from cartlens.periods import Comparison
 from cartlens.sources.schemas import MARTS
 

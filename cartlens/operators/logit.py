@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import kernels
 from cartlens.functions.measures import or_zero
-from cartlens.operators.reshape import one_row_each
+from cartlens.functions.rows import one_row_each
 from cartlens.sources.files import Scratch
 
 INTERCEPT = "intercept"

@@ -25,18 +25,11 @@ from cartlens.functions.measures import (
     or_zero,
     ratio_or_zero,
 )
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SEGMENT
-from cartlens.operators.reshape import (
-    compare_consecutive,
-    difference,
-    one_row_each,
-    sides_of,
-    sum_measures,
-    zero_where_absent,
-)
+from cartlens.operators.reshape import compare_consecutive, difference, sides_of, sum_measures, zero_where_absent
 from cartlens.periods import DateRange
-
-ALL = "All"
+from cartlens.sources.schemas import ALL
 
 _SERIES_SUMS = ("sessions", "purchase_sessions", "orders", "revenue")
 _SERIES_MEASURES = (*_SERIES_SUMS, "session_cvr", "aov", "revenue_per_session")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.events import PURCHASE, has_steps, session_key
 from cartlens.functions.measures import KPI_MEASURES, KPI_RATIOS, mart_ratios, or_zero
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SEGMENT, SESSION, USER, segmented_visits, with_month
 from cartlens.operators.kpi import with_orders_and_ratios
-from cartlens.operators.reshape import one_row_each
 
 
 def kpi_cube(activity: DataFrame) -> DataFrame:

@@ -72,6 +72,6 @@ def shard_contents(log: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("first_timestamp"),
             F.max("event_timestamp").alias("last_timestamp"),
         )
-        .select(date_of_digits(F.col("event_date")).alias("event_dt"), "*")
+        .select(date_of_digits("event_date").alias("event_dt"), "*")
         .drop("event_date")
     )

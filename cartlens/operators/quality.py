@@ -17,8 +17,8 @@ from cartlens.functions.events import (
     session_key,
 )
 from cartlens.functions.measures import or_zero
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, in_sessions, summarize_visits, with_month
-from cartlens.operators.reshape import one_row_each
 from cartlens.periods import DateRange
 
 

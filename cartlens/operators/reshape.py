@@ -1,34 +1,19 @@
-"""Reshaping that many reports share. Each function reads its input once and needs no join."""
+"""Rollups and period comparisons that many reports share. Each function reads its input once and needs no join."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import or_zero, report_ratios
+from cartlens.functions.rows import one_row_each
 from cartlens.periods import Comparison
 
 SIDES = ("previous", "current")
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name; a column that a part lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def records(rows: Iterable[Mapping[str, object]]) -> Column:
-    """An array with one struct per mapping of field name to column or constant."""
-    return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows])
-
-
-def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
-    """For ``select``: turns each input row into the given fixed list of output rows."""
-    return F.inline(records(rows))
-
-
 def sum_measures(mart: DataFrame, by: Sequence[Column | str], sums: Sequence[str]) -> DataFrame:
     """Roll mart rows up: ``day_count``, the sums, and the ratios of those sums.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import POINT_METRICS, TREND_METRICS, comparable_figure, or_zero, step_delta
-from cartlens.operators.reshape import one_row_each
+from cartlens.functions.rows import one_row_each
 
 MOVING_AVERAGE_POINTS = 7
 
@@ -64,16 +64,15 @@ def period_delta(series: DataFrame, by: Sequence[str] = (), period: str = "date"
     return paired.withColumns({"delta": step_delta(metric, F.col("value"), previous), "delta_kind": kind})
 
 
-def landmark_points(order: str, value: str, *carried: str) -> dict[str, Column]:
-    """Aggregates for the ``latest``, ``high`` and ``low`` point; the earliest wins a tie.
+def landmark_points(order: str, height: Column, *carried: str) -> dict[str, Column]:
+    """Aggregates for the ``latest`` point and the ``high`` and ``low`` one; the earliest wins a tie.
 
-    Each is a struct that has the fields ``order``, ``value`` and ``carried``.
+    Each is a struct that has the fields ``order`` and ``carried``.
     """
-    figure = comparable_figure(value)
     return {
-        "latest": F.max(F.struct(order, value, *carried)),
-        "high": F.min(F.struct((-figure).alias("rank_key"), order, value, *carried)),
-        "low": F.min(F.struct(figure.alias("rank_key"), order, value, *carried)),
+        "latest": F.max(F.struct(order, *carried)),
+        "high": F.min(F.struct((-height).alias("rank_key"), order, *carried)),
+        "low": F.min(F.struct(height.alias("rank_key"), order, *carried)),
     }
 
 
@@ -81,7 +80,7 @@ def series_extremes(series: DataFrame, by: Sequence[str] = (), period: str = "da
     """Date and value of the last, the highest and the lowest point of each series and metric."""
     columns = [
         point[field].alias(f"{name}_{suffix}")
-        for name, point in landmark_points(period, "value").items()
+        for name, point in landmark_points(period, comparable_figure("value"), "value").items()
         for field, suffix in ((period, "date"), ("value", "value"))
     ]
     return series.groupBy(*by, "metric").agg(*columns)

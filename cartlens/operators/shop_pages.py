@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.dates import WEEKDAY_NAMES, month_start, week_of_month, week_start
+from cartlens.functions.dates import WEEKDAY_NAMES, month_start
 from cartlens.functions.measures import (
     CARD_METRICS,
     TREND_METRICS,
@@ -23,19 +23,11 @@ from cartlens.functions.measures import (
     ratio_or_zero,
     step_delta,
 )
+from cartlens.functions.rows import one_row_each, records, union_all
 from cartlens.operators.events import SEGMENT
-from cartlens.operators.reshape import (
-    compare_periods,
-    difference,
-    one_row_each,
-    records,
-    sides_of,
-    sum_measures,
-    union_all,
-    zero_where_absent,
-)
+from cartlens.operators.reshape import compare_periods, difference, sides_of, zero_where_absent
 from cartlens.operators.series import MOVING_AVERAGE_POINTS, landmark_points
-from cartlens.operators.trends import ROLLUP_COLUMNS, ROLLUP_SUMS
+from cartlens.operators.trends import ROLLUP_SUMS, monthly_rollup
 from cartlens.periods import Comparison
 
 
@@ -44,18 +36,6 @@ def first_line_per_month(monthly: DataFrame, measures: Sequence[str]) -> DataFra
     return monthly.groupBy("shop_id", "month").agg(*[F.min_by(name, "line_no").alias(name) for name in measures])
 
 
-def weekly_rollup(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Daily KPI rows summed to weeks that start on Monday. Incomplete weeks stay."""
-    weeks = sum_measures(daily, [*by, week_start("date").alias("week_start")], ROLLUP_SUMS)
-    return weeks.select(*by, "week_start", week_of_month("week_start").alias("week_of_month"), *ROLLUP_COLUMNS)
-
-
-def monthly_rollup(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Daily KPI rows summed to months. The counts exceed exact ones by sessions that span days."""
-    months = sum_measures(daily, [*by, month_start("date").alias("month")], ROLLUP_SUMS)
-    return months.select(*by, "month", *ROLLUP_COLUMNS)
-
-
 def monthly_rollup_with_drift(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each shop's :func:`monthly_rollup`, and how far it lies from the shop's exact session count."""
     exact = first_line_per_month(monthly, ["sessions"]).withColumnRenamed("sessions", "exact_sessions")
@@ -108,7 +88,8 @@ def _kpi_cards(monthly: DataFrame, months: Comparison) -> DataFrame:
         _entry("card", position, name, F.col(f"current_{name}"), change=metric_change(F.lit(name), *sides_of(name)))
         for position, name in enumerate(CARD_METRICS, start=1)
     )
-    return compare_periods(lines, "month", months, CARD_METRICS, ["shop_id"]).where("has_current").select("shop_id", cards)
+    compared = compare_periods(lines, "month", months, CARD_METRICS, ["shop_id"])
+    return compared.where("has_current").select("shop_id", cards)
 
 
 def _daily_charts(daily: DataFrame, months: Comparison) -> DataFrame:
@@ -156,6 +137,7 @@ def _trend_figures(daily: DataFrame) -> DataFrame:
         f"mean_{name}": or_zero(F.avg(F.when(F.col("weekday") == index, F.col("revenue"))).over(whole))
         for index, name in enumerate(WEEKDAY_NAMES)
     }
+    landmarks = landmark_points("line_no", F.col("revenue"), "revenue", "date")
     figures = _as_figures(daily, [*ROLLUP_SUMS, "session_cvr", "aov"]).withColumn("weekday", F.weekday("date"))
     return figures.withColumns(
         {
@@ -163,7 +145,7 @@ def _trend_figures(daily: DataFrame) -> DataFrame:
             "ma": F.avg("revenue").over(trailing),
             **{f"previous_{name}": F.lag(name).over(in_order) for name in TREND_METRICS},
             **{f"total_{name}": F.sum(name).over(whole) for name in ROLLUP_SUMS},
-            **{name: point.over(whole) for name, point in landmark_points("line_no", "revenue", "date").items()},
+            **{name: point.over(whole) for name, point in landmarks.items()},
             **weekday_means,
         }
     )

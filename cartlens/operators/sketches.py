@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import month_start, week_start
 from cartlens.functions.events import CHANNELS, is_purchase
 from cartlens.functions.measures import or_zero
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, USER, in_sessions, with_month
-from cartlens.operators.operations import ALL
-from cartlens.operators.reshape import one_row_each
 from cartlens.periods import DateRange
+from cartlens.sources.schemas import ALL
 
 SKETCHED_COUNTS = ("sessions", "users", "purchasers", "purchase_sessions")
 
@@ -85,7 +85,8 @@ def channel_overlap(sketches: DataFrame) -> DataFrame:
         monthly.select("month", pairs)
         .withColumn("either_users", estimate(F.hll_union("a", "b")))
         .where(F.isnotnull("a") & F.isnotnull("b"))
-        .select("month", "channel_a", "channel_b", "either_users", F.least(shared, "either_users").alias("shared_users"))
+        .withColumn("shared_users", F.least(shared, "either_users"))
+        .drop("a", "b")
     )
 
 

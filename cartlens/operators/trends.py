@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.dates import WEEKDAY_NAMES, month_label, month_start, week_start
+from cartlens.functions.dates import WEEKDAY_NAMES, month_label, month_start, week_of_month, week_start
 from cartlens.functions.measures import or_zero, ratio_or_zero
-from cartlens.operators.operations import ALL
-from cartlens.operators.reshape import one_row_each, sum_measures
+from cartlens.functions.rows import one_row_each
+from cartlens.operators.reshape import sum_measures
 from cartlens.operators.series import metric_series, moving_average, period_delta
 from cartlens.periods import DateRange
+from cartlens.sources.schemas import ALL
 
 ROLLUP_SUMS = ("sessions", "orders", "purchase_sessions", "revenue")
 ROLLUP_COLUMNS = ("day_count", *ROLLUP_SUMS, "session_cvr", "aov")
@@ -50,6 +51,18 @@ def filter_month(daily: DataFrame, month: date | None = None) -> DataFrame:
     return daily.where(DateRange.month_of(month).contains("date")) if month else daily
 
 
+def weekly_rollup(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Daily KPI rows summed to weeks that start on Monday. Incomplete weeks stay."""
+    weeks = sum_measures(daily, [*by, week_start("date").alias("week_start")], ROLLUP_SUMS)
+    return weeks.select(*by, "week_start", week_of_month("week_start").alias("week_of_month"), *ROLLUP_COLUMNS)
+
+
+def monthly_rollup(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Daily KPI rows summed to months. The counts exceed exact ones by sessions that span days."""
+    months = sum_measures(daily, [*by, month_start("date").alias("month")], ROLLUP_SUMS)
+    return months.select(*by, "month", *ROLLUP_COLUMNS)
+
+
 def _under_each_month_filter(daily: DataFrame) -> DataFrame:
     return daily.withColumn("report_month", F.explode(F.array(F.lit(ALL), month_label("date"))))
 
@@ -112,5 +125,6 @@ def period_detail(daily: DataFrame, views: DataFrame) -> DataFrame:
         .join(views.drop("metric"), list(_SERIES))
         .withColumn("choice", F.row_number().over(preferred))
         .where(F.col("choice") == 1)
-        .select("view_id", "metric", period, "value", "previous_value", "delta", "delta_kind", benchmark.alias("benchmark"))
+        .withColumn("benchmark", benchmark)
+        .select("view_id", "metric", period, "value", "previous_value", "delta", "delta_kind", "benchmark")
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_start
 from cartlens.functions.measures import KPI_SUMS, is_close, or_zero
+from cartlens.functions.rows import one_row_each, union_all
 from cartlens.operators.events import with_month
 from cartlens.operators.kpi import exact_kpis
-from cartlens.operators.reshape import one_row_each, union_all
 
 # Monthly totals that several marts reach by different routes, and the marts that must agree on each.
 SHARED_TOTALS = {

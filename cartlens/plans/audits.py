@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.rows import one_row_each, union_all
 from cartlens.operators import profile, quality, validation
 from cartlens.operators.events import SESSION, flatten_events
-from cartlens.operators.reshape import one_row_each, union_all
 from cartlens.periods import DateRange
 from cartlens.plans.parallel import for_each
 from cartlens.sources.files import Scratch

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.dates import month_label
 from cartlens.operators import kpi, restate
 from cartlens.operators.events import USER, flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
@@ -17,7 +16,7 @@ from cartlens.plans.parallel import for_each
 from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import VISIT
-from cartlens.sources.tables import SHARD, AppendTable, SnapshotTable, Version
+from cartlens.sources.tables import AppendTable, SnapshotTable, Version
 
 # The files of the segment mart keep one more column than readers see, for restating its revenue.
 _COMPUTE = {**VISIT_MARTS, "daily_segment_mart": partial(kpi.segment_kpis, extra=["revenue_terms"])}
@@ -53,8 +52,7 @@ class IncrementalMarts:
         if finished and not self._visits.holds(finished):
             raise ValueError(f"the marts under {self.marts.root} were written by another job")
         if not self._visits.holds(batch_id):
-            visits = summarize_visits(flatten_events(events, self._dates))
-            self._visits.append(visits.withColumn(SHARD, month_label("event_dt")), batch_id)
+            self._visits.append(summarize_visits(flatten_events(events, self._dates)), batch_id)
 
         batches = self._visits.versions()
         done = [batch.label for batch in batches].index(finished) + 1 if finished else 0
@@ -66,16 +64,16 @@ class IncrementalMarts:
             build_scorecard(self.marts, self._months, batch.label)
 
     def _build(self, batch: Version) -> None:
-        visits = self._visits.read(versions=[batch])
+        visits = self._visits.read_writes([batch])
         self._write_marts(lambda name: _COMPUTE[name](visits), batch.label)
 
     def _merge(self, earlier: Sequence[Version], batch: Version) -> None:
-        fresh = self._visits.read(versions=[batch])
+        fresh = self._visits.read_writes([batch])
         with Scratch(self._spark, "late") as scratch:
             # Staged, so that Spark knows its size, and can split the visits of a very busy user.
             users = scratch.stage(fresh.select(F.col(USER).alias("changed")).distinct())
             is_changed = F.col(USER).eqNullSafe(F.col("changed"))
-            known = scratch.stage(self._visits.read(versions=earlier).join(users, is_changed, "left_semi"))
+            known = scratch.stage(self._visits.read_writes(earlier).join(users, is_changed, "left_semi"))
 
             def restated(name: str) -> DataFrame:
                 before, after = _COMPUTE[name](known), _COMPUTE[name](known.unionByName(fresh))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from cartlens.operators import funnel, kpi
-from cartlens.operators.events import flatten_events, summarize_visits
+from cartlens.operators.events import SESSION, flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans.parallel import for_each
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import cached
 from cartlens.sources.marts import CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import UNLABELLED
 
+logger = logging.getLogger(__name__)
+
 # The marts that are computed from visits. The sixth, the scorecard, is computed from a mart.
 VISIT_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "daily_kpi_mart": kpi.daily_kpis,
@@ -34,9 +37,15 @@ def build_scorecard(marts: MartStore, months: Comparison, label: str = UNLABELLE
 def build_from_events(
     log: DataFrame, dates: DateRange, marts: MartStore, names: Collection[str], label: str = UNLABELLED
 ) -> None:
-    """Replace the named :data:`VISIT_MARTS`, with a single pass over the log for all of them."""
-    with Scratch(marts.spark, "visits") as scratch:
-        visits = scratch.stage(summarize_visits(flatten_events(log, dates)))
+    """Replace the named :data:`VISIT_MARTS`, with a single pass over the log for all of them.
+
+    Every mart first groups by session. The visits are therefore cached partitioned by session,
+    which spares each mart that shuffle; a session has at most one visit per date and segment.
+    """
+    with cached(summarize_visits(flatten_events(log, dates)).repartition(*SESSION)) as visits:
+        # Counting fills the cache before the marts compete for it.
+        visit_count = visits.count()
+        logger.info("building %s from %d visits", ", ".join(names), visit_count)
         for_each(marts.spark, lambda name: marts.write(name, VISIT_MARTS[name](visits), label), names)
 
 

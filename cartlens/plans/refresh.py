@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.reshape import union_all
+from cartlens.functions.rows import union_all
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import audits
 from cartlens.plans.marts import build_marts, export_marts

@@ -88,7 +88,7 @@ def period_detail(spark: SparkSession, data_dir: str, dates: DateRange = SEASON)
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's exported daily KPIs summed to weeks."""
-    return shop_pages.weekly_rollup(shop_mart(_exports(spark, data_dir), "daily_kpi"), ["shop_id"])
+    return trends.weekly_rollup(shop_mart(_exports(spark, data_dir), "daily_kpi"), ["shop_id"])
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

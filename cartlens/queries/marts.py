@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.rows import union_all
 from cartlens.operators import funnel, kpi
-from cartlens.operators.reshape import union_all
 from cartlens.operators.validation import control_totals, marts_agree
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import marts as mart_jobs

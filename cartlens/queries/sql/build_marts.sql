@@ -17,7 +17,9 @@ FROM (
     SELECT 'monthly_kpi_mart', count(*), min(month), max(month), sum(sessions), sum(purchase_sessions), sum(revenue)
     FROM monthly_kpi_mart
     UNION ALL
-    SELECT 'current_month_kpi_mart', count(*), min(current_month), max(current_month), sum(sessions), sum(orders), sum(revenue)
+    SELECT
+        'current_month_kpi_mart', count(*), min(current_month), max(current_month),
+        sum(sessions), sum(orders), sum(revenue)
     FROM current_month_kpi_mart
     UNION ALL
     SELECT 'monthly_funnel_mart', count(*), min(month), max(month), sum(sessions), sum(purchase_sessions), NULL

@@ -2,7 +2,7 @@
 WITH lines AS (
     SELECT DISTINCT line_id, CASE WHEN json_valid(payload) THEN payload END AS body FROM event_feed
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         body ->> '$.event_date' AS day,
@@ -26,9 +26,9 @@ accepted AS (
         body ->> '$.traffic_source.source' AS source,
         (body ->> '$.ecommerce.purchase_revenue')::DOUBLE AS purchase_revenue,
         coalesce(json_array_length(body, '$.items'), 0)::INT AS item_count
-    FROM judged
+    FROM classified
     WHERE status = 'accepted'
 )
 SELECT line_id, status, accepted.* EXCLUDE (line_id)
-FROM judged
+FROM classified
 LEFT JOIN accepted USING (line_id)

@@ -4,7 +4,9 @@ WITH files AS (
         shop_id, mart,
         regexp_split_to_array(regexp_replace(body, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), '\r?\n') AS lines
     FROM dashboard_exports UNPIVOT (
-        body FOR mart IN (daily_kpi_csv AS daily_kpi, monthly_kpi_csv AS monthly_kpi, daily_segment_csv AS daily_segment)
+        body FOR mart IN (
+            daily_kpi_csv AS daily_kpi, monthly_kpi_csv AS monthly_kpi, daily_segment_csv AS daily_segment
+        )
     )
 ),
 numbered AS (

@@ -12,6 +12,8 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles, splits skewed ones and picks broadcasts by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs run many similar stages; a larger cache spares compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

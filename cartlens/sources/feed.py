@@ -70,8 +70,8 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
         "purchase_revenue": F.col("ecommerce.purchase_revenue"),
         "item_count": or_zero(F.array_size("items.quantity")),
     }
-    is_accepted = F.col("status") == ACCEPTED
-    return parsed.select("line_id", "status", *[F.when(is_accepted, value).alias(name) for name, value in fields.items()])
+    if_accepted = [F.when(F.col("status") == ACCEPTED, value).alias(name) for name, value in fields.items()]
+    return parsed.select("line_id", "status", *if_accepted)
 
 
 def daily_intake(parsed: DataFrame) -> DataFrame:
@@ -106,19 +106,19 @@ class FeedStore:
             return
         with cached(parsed):
             days = {row[SHARD] for row in parsed.select(SHARD).distinct().collect()}
-            self._append(parsed.join(self.table.read(days), "line_id", "left_anti"), label)
+            self._append(parsed.join(self.table.read_shards(days), "line_id", "left_anti"), label)
 
     def _append(self, parsed: DataFrame, label: str) -> None:
         self.table.append(parsed.hint("rebalance", SHARD), label)
 
     def lines(self) -> DataFrame:
         """Every stored line, with its status and nested event columns."""
-        return self.table.read()
+        return self.table.read_shards()
 
     def scan(self, dates: DateRange) -> DataFrame:
         """The accepted events of the given days, in the shape of the event log."""
-        return self.table.read(set(dates.shard_names())).select(*EVENT.fieldNames())
+        return self.table.read_shards(set(dates.shard_names())).select(*EVENT.fieldNames())
 
     def quarantined(self) -> DataFrame:
         """The rejected lines, with the reason and the payload as delivered."""
-        return self.table.read([QUARANTINE]).select("line_id", F.col("status").alias("reason"), "payload")
+        return self.table.read_shards([QUARANTINE]).select("line_id", F.col("status").alias("reason"), "payload")

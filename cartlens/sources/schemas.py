@@ -65,6 +65,9 @@ VISIT = struct(
 
 FEED_LINE = struct(line_id=INTEGER, received_at=TimestampType(), payload=TEXT)
 SHOP_EXPORT = struct(shop_id=INTEGER, daily_kpi_csv=TEXT, monthly_kpi_csv=TEXT, daily_segment_csv=TEXT)
+
+# The value of a filter, in a saved view, that lets everything pass.
+ALL = "All"
 OPERATIONS_VIEW = struct(
     view_id=INTEGER, report_month=TEXT, channel_group=TEXT, device_category=TEXT, user_type=TEXT
 )

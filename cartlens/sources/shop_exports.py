@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cartlens.functions.dates import iso_date, iso_month
-from cartlens.operators.reshape import union_all
+from cartlens.functions.rows import union_all
 from cartlens.sources.schemas import DATE, INTEGER, MARTS, REAL, TEXT, Mart
 
 EXPORTED_MARTS = ("daily_kpi", "monthly_kpi", "daily_segment")
@@ -42,7 +42,7 @@ def parse_mart_csv(files: DataFrame, text: str, mart: Mart, keep: Sequence[str])
     columns. Lines without a valid period are skipped; no other flaw costs more than its cell.
     Of two columns with the same name, the later one counts.
     """
-    lines = F.split(F.btrim(text, F.lit(_ASCII_SPACE)), r"\r?\n")
+    lines = F.split(F.replace(F.btrim(text, F.lit(_ASCII_SPACE)), F.lit("\r\n"), F.lit("\n")), "\n")
     grids = files.select(*keep, F.transform(lines, lambda line: F.split(line, ",")).alias("grid"))
 
     def place_of(name: Column) -> Column:

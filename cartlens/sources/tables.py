@@ -11,7 +11,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -84,15 +84,15 @@ class Table:
             return self._reader().load(list(folders), schema=self.schema)
         return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _shard_folders(self, versions: Sequence[Version], shards: Collection[str] | None) -> list[tuple[str, str]]:
-        """Name and folder of the wanted shards in the given writes, oldest write first."""
-        parents = {version.folder for version in versions}
-        found = [path.rpartition(f"/{SHARD}=") for path in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/{SHARD}=*")]
-        return [
-            (shard, parent + prefix + shard)
-            for parent, prefix, shard in found
-            if parent in parents and (shards is None or shard in shards)
-        ]
+    def _shard_folders(self, shards: Collection[str] | None = None) -> list[tuple[str, str]]:
+        """Name and folder of the wanted shards in every finished write, oldest write first."""
+        finished = {version.folder for version in self.versions()}
+        found = []
+        for folder in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/{SHARD}=*"):
+            write, shard = folder.rsplit(f"/{SHARD}=", 1)
+            if write in finished and (shards is None or shard in shards):
+                found.append((shard, folder))
+        return found
 
 
 class SnapshotTable(Table):
@@ -137,11 +137,11 @@ class ShardedTable(Table):
 
     def current_folders(self, shards: Collection[str] | None = None) -> list[str]:
         """The newest folder of each of the named shards that exists, or of every shard."""
-        return list(dict(self._shard_folders(self.versions(), shards)).values())
+        return list(dict(self._shard_folders(shards)).values())
 
     def superseded_folders(self) -> list[str]:
         """The shard folders that no new reader will open, for a retention job to expire."""
-        stored = self._shard_folders(self.versions(), None)
+        stored = self._shard_folders()
         newest = dict(stored)
         return [folder for shard, folder in stored if folder != newest[shard]]
 
@@ -151,16 +151,19 @@ class ShardedTable(Table):
 
 
 class AppendTable(Table):
-    """A sharded table to which each write adds rows."""
+    """A table to which each write adds rows, in shards if they have a ``shard`` column."""
 
     def append(self, rows: DataFrame, label: str = UNLABELLED) -> None:
-        """Add ``rows`` to the shards that their ``shard`` column names."""
+        """Add ``rows`` to the table."""
         self._write(rows, label)
 
-    def read(self, shards: Collection[str] | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The rows that the given writes added to the named shards; by default all."""
-        stored = self._shard_folders(self.versions() if versions is None else versions, shards)
-        return self._load([folder for _shard, folder in stored])
+    def read_writes(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that the given writes added to a table without shards."""
+        return self._load([version.folder for version in versions])
+
+    def read_shards(self, shards: Collection[str] | None = None) -> DataFrame:
+        """The rows of the named shards, or of every shard."""
+        return self._load([folder for _shard, folder in self._shard_folders(shards)])
 
 
 class UpsertTable(Table):

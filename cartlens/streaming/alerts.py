@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.events import MICROS_PER_MINUTE, PURCHASE, is_purchase, session_key, time_slice
+from cartlens.functions.rows import records
 from cartlens.operators.events import SESSION, flatten_events, in_sessions
 from cartlens.operators.quality import transaction_totals
-from cartlens.operators.reshape import records
 from cartlens.periods import DateRange
 from cartlens.sources.files import cached
 from cartlens.sources.schemas import DATE, FLAG, INTEGER, REAL, TEXT, struct
@@ -68,7 +68,7 @@ class CheckoutStore:
         with cached(self._records(_checkout_events(events))) as fresh:
             touched = {row[SHARD] for row in fresh.select(shard).distinct().collect()}
             known = self.table.read(touched).drop("is_abandoned")
-            self.table.replace_shards(self._judged(known.unionByName(fresh)).select("*", shard), label)
+            self.table.replace_shards(self._flagged(known.unionByName(fresh)).select("*", shard), label)
 
     def abandoned(self) -> DataFrame:
         """The checkouts that are abandoned by all that has arrived so far."""
@@ -84,7 +84,7 @@ class CheckoutStore:
         own_records = F.when(is_purchase(), of_purchase).otherwise(of_checkout)
         return events.select(*SESSION, "event_dt", F.inline(own_records))
 
-    def _judged(self, rows: DataFrame) -> DataFrame:
+    def _flagged(self, rows: DataFrame) -> DataFrame:
         """Merge the records to one per checkout and one per slice with purchases, and flag them."""
         in_slice = Window.partitionBy(*SESSION, "slice")
         time = F.col("checkout_timestamp")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.events import EVENT_BITS, FUNNEL_STEPS, has_steps
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import SESSION, USER, flatten_events, in_sessions, with_month
 from cartlens.operators.funnel import cumulative_conditions, with_cumulative_rates
 from cartlens.operators.kpi import with_orders_and_ratios
-from cartlens.operators.reshape import one_row_each
 from cartlens.periods import DateRange
 from cartlens.sources.marts import MartStore
 from cartlens.streaming.increments import add_increments, before_and_after, began, running_counters

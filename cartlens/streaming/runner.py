@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import Scratch, is_local
 from cartlens.sources.tables import Table
 
 # No event is ever too late, so state is never evicted. RocksDB keeps it on disk rather than on the
@@ -52,6 +52,13 @@ def replay(
     return read_folder_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged at run time, so one machine gets no more than it has cores."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as the block lasts."""
@@ -85,5 +92,5 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store_once)
-    with _unless_configured(stream.sparkSession, _STATE_SETTINGS):
+    with _unless_configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{table.path}/_checkpoint")

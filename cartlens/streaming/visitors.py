@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.functions.rows import one_row_each
 from cartlens.operators.events import USER, flatten_events
-from cartlens.operators.reshape import one_row_each
 from cartlens.periods import DateRange
 from cartlens.sources.schemas import DATE, INTEGER, struct
 from cartlens.sources.tables import SnapshotTable

@@ -10,7 +10,8 @@ from datetime import date, datetime, timezone
 from itertools import product
 from random import Random
 
-from cartlens.sources.schemas import MARTS
+from cartlens.functions.measures import TREND_METRICS
+from cartlens.sources.schemas import MARTS, OPERATIONS_VIEW, TREND_VIEW
 from tests.shop import event, micros, session_param
 
 DAYS = ["20201031", "20201101", "20201102", "20201130", "20201231", "20210131", "20210201"] + [
@@ -20,7 +21,7 @@ BAD_DAYS = [None, "", "20201131", "2020-12-01", "202012011", "2020121", " 202012
 NAMES = ["session_start", "page_view", *["view_item", "add_to_cart", "begin_checkout", "purchase"] * 3]
 ODD_NAMES = [None, "", "Purchase", "purchase "]
 CLOCKS = ["00:00", "09:29", "09:30", "09:31", "09:59", "10:00", "10:01", "10:30", "23:59"]
-DEVICES = ["desktop", "desktop", "mobile", "mobile", None, "", "All", "～", "\U0001f4f1"]
+DEVICES = ["desktop", "desktop", "mobile", "mobile", None, "", "All", "\uff5e", "\U0001f4f1"]
 TRAFFIC = [
     ("search", "organic"),
     ("search", "organic"),
@@ -150,7 +151,7 @@ def messy_tables(seed: int, sessions: int = 400) -> dict[str, list[dict]]:
     deliveries = [datetime(2021, month, 20, tzinfo=timezone.utc) for month in (1, 2)]
     months = ["2020-11", "2020-12", "2021-01", "2021-02", "2021-1", "All"]
     operations = product(months, ["All", "Other", "other"], ["All", "mobile", ""], ["All", "New"])
-    trends = product(months, ["daily", "weekly", "monthly", "Daily"], ["revenue", "sessions", "session_cvr", "aov", "x"])
+    trends = product(months, ["daily", "weekly", "monthly", "Daily"], [*TREND_METRICS, "orders"])
     clicks = [None, date(2020, 11, 30), date(2020, 12, 1), date(2021, 1, 4), date(2021, 1, 20)]
     files = ("daily_kpi", "monthly_kpi", "daily_segment")
     return {
@@ -160,12 +161,6 @@ def messy_tables(seed: int, sessions: int = 400) -> dict[str, list[dict]]:
         "dashboard_exports": [
             {"shop_id": shop, **{f"{name}_csv": _csv_file(rng, f"{name}_mart") for name in files}} for shop in range(40)
         ],
-        "operations_views": [
-            dict(zip(("view_id", "report_month", "channel_group", "device_category", "user_type"), (number, *view)))
-            for number, view in enumerate(operations)
-        ],
-        "trend_views": [
-            {"view_id": number, **dict(zip(("report_month", "grain", "metric"), view)), "selected_date": rng.choice(clicks)}
-            for number, view in enumerate(trends)
-        ],
+        "operations_views": [dict(zip(OPERATIONS_VIEW.names, (n, *view))) for n, view in enumerate(operations)],
+        "trend_views": [dict(zip(TREND_VIEW.names, (n, *view, rng.choice(clicks)))) for n, view in enumerate(trends)],
     }

@@ -24,7 +24,9 @@ from tests.compare import assert_same_rows
 from tests.shop import frame, sql_rows
 
 CELL_SCHEMA = "a string, b string, trials long, successes long"
-CELLS = [("x", "p", 900, 90), ("x", None, 400, 10), (None, "p", 300, 60), ("", "", 5, 0), ("y", "", 2, 2), ("z", "q", 0, 0)]
+COMMON_CELLS = [("x", "p", 900, 90), ("x", None, 400, 10), (None, "p", 300, 60)]
+RARE_CELLS = [("", "", 5, 0), ("y", "", 2, 2), ("z", "q", 0, 0)]
+CELLS = COMMON_CELLS + RARE_CELLS
 
 
 def largest_gradient(cells, factors, coefficients) -> float:
@@ -60,7 +62,7 @@ def test_conversion_odds_minimize_the_penalized_loss(spark, request, data):
 
 
 def test_the_fit_stays_exact_with_trillions_of_trials(spark):
-    cells = [(a, b, trials * 10**10, successes * 10**10) for a, b, trials, successes in CELLS[:3]] + CELLS[3:]
+    cells = [(a, b, trials * 10**10, successes * 10**10) for a, b, trials, successes in COMMON_CELLS] + RARE_CELLS
     coefficients = fitted(spark, cells)
     assert largest_gradient(cells, "ab", coefficients) < 1e-9
     for factor in "ab":
@@ -76,13 +78,16 @@ def test_no_model_without_both_outcomes(spark):
 
 
 def test_unseen_values_score_as_the_rest_of_their_row(spark):
-    model = frame(spark, [("intercept", None, -1.0), ("a", None, 1.0)], "dimension string, value string, coefficient double")
+    coefficients = [("intercept", None, -1.0), ("a", None, 1.0)]
+    model = frame(spark, coefficients, "dimension string, value string, coefficient double")
     scores = with_score(frame(spark, [(None,), ("unseen",)], "a string"), model, ["a"])
     assert dict(scores.collect()) == pytest.approx({None: 0.5, "unseen": 1 / (1 + math.e)})
 
 
 def sessions_of(data_dir: str) -> list[tuple]:
-    question = "SELECT session_id, min(event_dt), bool_or(is_purchase) FROM result WHERE session_id IS NOT NULL GROUP BY 1"
+    question = """
+        SELECT session_id, min(event_dt), bool_or(is_purchase) FROM result WHERE session_id IS NOT NULL GROUP BY 1
+    """
     return sql_rows(data_dir, "season_events", question)
 
 
@@ -130,8 +135,10 @@ def test_the_forecast_learns_weekdays_and_ignores_an_outage_and_the_future(spark
     history = DateRange.ending(date(2021, 1, 17), 56)
     pattern = [1100, 1100, 1050, 1000, 1000, 850, 900]
     rows = [("Email", day, pattern[day.weekday()]) for day in history.days() if day != date(2021, 1, 13)]
-    rows += [("Email", history.end + timedelta(2), 10**6), ("Other", history.end + timedelta(1), 5), ("Direct", history.start, 0)]
-    forecast = sessions_forecast(frame(spark, rows, "channel_group string, date date, sessions long"), history).collect()
+    rows += [("Direct", history.start, 0)]
+    future = [("Email", history.end + timedelta(2), 10**6), ("Other", history.end + timedelta(1), 5)]
+    mart = frame(spark, rows + future, "channel_group string, date date, sessions long")
+    forecast = sessions_forecast(mart, history).collect()
 
     assert Counter(row.channel_group for row in forecast) == {"Email": 14, "Direct": 14}
     for row in forecast:

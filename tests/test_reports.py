@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from cartlens.operators import actions, diagnosis, monitoring, operations, series, shop_pages, trends
+from cartlens.operators import actions, diagnosis, monitoring, operations, series, trends
 from cartlens.operators.funnel import CUMULATIVE_CHAIN
 from cartlens.queries.inputs import LATEST_MONTHS
 from tests.compare import assert_same_rows
@@ -49,14 +49,14 @@ def test_the_earliest_extreme_wins_even_against_rounding_noise(spark):
 def test_weeks_start_on_monday_even_before_the_first_row(spark):
     daily = frame(spark, [(date(2020, 11, 1), 4, 1, 1, 8.0), (date(2020, 11, 2), 0, 0, 0, None)], DAILY)
     assert_same_rows(
-        shop_pages.weekly_rollup(daily).collect(),
+        trends.weekly_rollup(daily).collect(),
         [(date(2020, 10, 26), 4, 1, 4, 1, 1, 8.0, 0.25, 8.0), (date(2020, 11, 2), 1, 1, 0, 0, 0, 0.0, 0.0, 0.0)],
     )
 
 
 def test_an_overflowing_count_does_not_fail_the_rollup(spark):
     daily = frame(spark, [(DECEMBER, 10**18 - 1, 1, 1, 2.0)] * 10, DAILY)
-    assert shop_pages.monthly_rollup(daily).select("sessions", "revenue").first() == (None, 20.0)
+    assert trends.monthly_rollup(daily).select("sessions", "revenue").first() == (None, 20.0)
 
 
 def test_an_ad_hoc_trend_cuts_weeks_at_the_edge_of_its_month(spark):
@@ -124,11 +124,8 @@ def test_the_action_list_finds_a_broken_mobile_payment(spark):
         (JANUARY, None): (3, 0, 0, 0, 0),
     }
     columns = [f"{name} string" for name in actions.DIMENSIONS] + [f"{name} long" for name in CUMULATIVE_CHAIN]
-    funnel = frame(
-        spark,
-        [(month, "Email", device, "New", "letter / email", *chain, chain[-1]) for (month, device), chain in chains.items()],
-        f"month date, {', '.join(columns)}, purchase_sessions long",
-    )
+    rows = [(month, "Email", device, "New", "a / b", *chain, chain[-1]) for (month, device), chain in chains.items()]
+    funnel = frame(spark, rows, f"month date, {', '.join(columns)}, purchase_sessions long")
     found = {(row.area, row.priority): row for row in actions.action_list(funnel, LATEST_MONTHS).collect()}
 
     first, second = found["segment_step", 1], found["segment_step", 2]

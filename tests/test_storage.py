@@ -55,7 +55,8 @@ def test_a_label_cannot_escape_the_table(spark, tmp_path):
 
 
 def test_the_newest_row_of_a_key_wins(spark, tmp_path):
-    first, second = (frame(spark, rows, "k string, v long") for rows in ([("a", 9), (None, 1), ("b", 1)], [("a", None)]))
+    first = frame(spark, [("a", 9), (None, 1), ("b", 1)], "k string, v long")
+    second = frame(spark, [("a", None)], first.schema)
     table = UpsertTable(spark, str(tmp_path), first.schema, ["k"])
     assert table.read().isEmpty()
     table.upsert(first)
@@ -83,7 +84,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a/"}, sparkContext=context)) == "hdfs:///a"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///shared"
 
 
 def test_shards_and_quarantine_hold_the_log_unchanged_however_often_it_is_stored(spark, messy_dir, tmp_path):
@@ -113,9 +115,10 @@ def test_only_one_whole_json_object_is_accepted(spark):
     # The broken payloads are made up for the test.
     malformed = [None, " ", "null", "7", '"text"', "[]", f"[{good}]", good[:-1], good.replace('"', "'"), '{"a": NaN}']
     malformed += [good + tail for tail in (" x", good, "," + good, "]", "}", ",", ',{"event_name":"0"}]')]
+    undated = ["{}", '{"Event_Date": "20210203"}', f'{{"inner": {good}}}', good.replace("03", "30")]
     expected = {
         **dict.fromkeys([*malformed, '{"a": 1,}', '{"a": "line\nbreak"}'], "malformed"),
-        **dict.fromkeys(["{}", '{"Event_Date": "20210203"}', f'{{"inner": {good}}}', good.replace("03", "30")], "bad_date"),
+        **dict.fromkeys(undated, "bad_date"),
         **dict.fromkeys([good, f"\r\n {good}\t", '{"event_d\\u0061te": "20210203", "items": [null]}'], "accepted"),
     }
     statuses = parse_feed(frame(spark, list(enumerate(expected)), LINES)).orderBy("line_id").select("status").collect()
@@ -142,8 +145,8 @@ def test_a_line_is_stored_once_but_equal_payloads_all_count(spark, tmp_path):
 def test_a_csv_export_loses_nothing_and_other_tools_can_read_it(spark, tmp_path):
     name = "daily_segment_mart"
     # Awkward text, made up for the test.
-    texts = [None, "", " ", '""', '"', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", " x\t", "#", "null", "한글\U0001f4f1"]
-    texts += ["\x00", "﻿", "\x85 ", '" a "', "a\rb"]
+    texts = [None, "", " ", '""', '"', '" a "', "a,b", "\\", '\\"', " x\t", "#", "null"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\x00", "﻿", "\x85 ", "한글\U0001f4f1"]
     numbers = (2**63 - 1, 0, 0, 0, None, 0.1 + 0.2, 1e-300, None, -1.7976931348623157e308, 1 / 3)
     rows = [(date(2021, 1, 31 - n), *[text] * 6, *numbers) for n, text in enumerate(texts)]
     exports = CsvMartStore(spark, str(tmp_path))
@@ -163,6 +166,6 @@ def test_a_csv_export_loses_nothing_and_other_tools_can_read_it(spark, tmp_path)
 def test_dashboard_files_may_differ_in_column_order_and_month_format(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"month,sessions,revenue\r\n2020-11,3,1.5\r\n")
     (tmp_path / "b.csv").write_bytes(b"revenue,note,month\n\nn/a,x,2020-11-01\n")
-    rows = read_mart_csv(spark, str(tmp_path), "monthly_kpi_mart").orderBy("file")
-    november = date(2020, 11, 1)
-    assert rows.select("line_no", "month", "sessions", "revenue").collect() == [(1, november, 3, 1.5), (2, november, None, None)]
+    lines = read_mart_csv(spark, str(tmp_path), "monthly_kpi_mart").orderBy("file")
+    rows = lines.select("line_no", "month", "sessions", "revenue").collect()
+    assert rows == [(1, date(2020, 11, 1), 3, 1.5), (2, date(2020, 11, 1), None, None)]
