@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import or_zero
@@ -16,8 +16,8 @@ from cartlens.periods import DateRange
 MIN_BASELINE_DAYS = 7
 FLAT_STDDEV = 1e-6
 
-# The weight of a day in the level of a forecast halves with every week of age.
-LEVEL_HALF_LIFE_DAYS = 7
+# By what share the true level of a series is taken to move per day, and a single day to stray from it.
+LEVEL_DRIFT, DAY_NOISE = 0.02, 0.06
 # Outages and campaigns are clipped to this many Poisson deviations plus this share of a typical day.
 CLIP_DEVIATIONS, CLIP_SHARE = 3.0, 0.2
 # Sessions' worth of belief that a weekday is average, which keeps thin series from chasing noise.
@@ -70,43 +70,58 @@ def _sessions_on_every_day(mart: DataFrame, by: Sequence[str], history: DateRang
     )
 
 
+def _with_weekday_factor(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From ``known`` sessions, add ``clipped`` ones and each weekday's ``factor``.
+
+    Days are clipped to a band around the median of their fortnight, so that an outage or a
+    campaign does not pass for a pattern.
+    """
+    fortnight = Window.partitionBy(*by).orderBy("date").rowsBetween(-7, 6)
+    weekday = Window.partitionBy(*by, F.weekday("date"))
+    is_known, typical = F.isnotnull("known"), F.col("typical")
+    margin = CLIP_DEVIATIONS * F.sqrt(typical + 1) + CLIP_SHARE * typical
+    seen, expected = (or_zero(F.sum(name).over(weekday)) + WEEKDAY_PRIOR_SESSIONS for name in ("clipped", "expected"))
+    return (
+        days.withColumn("typical", F.percentile("known", 0.5).over(fortnight))
+        .withColumn("clipped", F.when(is_known, F.least(F.greatest("known", typical - margin), typical + margin)))
+        .withColumn("expected", F.when(is_known, F.avg("clipped").over(fortnight)))
+        .withColumn("factor", seen / expected)
+    )
+
+
+def _with_level(days: DataFrame, by: Sequence[str], last_known: date) -> DataFrame:
+    """Add ``level``, the exponentially weighted mean of the clipped days without their weekday factor.
+
+    As in a steady-state Kalman filter, the past fades by the ratio of drift to noise: a busy
+    series follows its last few days, and a thin one, whose counts are noisy, looks further back.
+    """
+    series = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    noise = F.sqrt(1 / (F.avg("clipped").over(series) + 1) + DAY_NOISE**2)
+    age = F.when(F.isnotnull("known"), F.datediff(F.lit(last_known), "date"))
+    sessions, factors = (F.sum(F.col("weight") * F.col(name)).over(series) for name in ("clipped", "factor"))
+    return days.withColumn("weight", F.exp(-age * LEVEL_DRIFT / noise)).withColumn("level", sessions / factors)
+
+
 def sessions_forecast(
     mart: DataFrame, history: DateRange, horizon_days: int = 14, by: Sequence[str] = ("channel_group",)
 ) -> DataFrame:
     """Forecast daily sessions after ``history`` as a recent level times a weekday factor.
 
-    Days are first clipped to a band around the median of their fortnight, so that an outage or a
-    campaign moves neither part. Beside the forecast stand the actual sessions and the naive
-    forecast, the same weekday of the last week of ``history``. Only ``history`` is learned from.
+    Only ``history`` is learned from. Beside the forecast stand the actual sessions and the naive
+    forecast, which repeats the last week of ``history``.
     """
     span = DateRange(history.start, history.end + timedelta(horizon_days))
-    series = Window.partitionBy(*by)
-    weekday = Window.partitionBy(*by, F.weekday("date"))
-    fortnight = series.orderBy("date").rowsBetween(-7, 6)
-
-    def learned(value: Column) -> Column:
-        return F.when(history.contains("date"), value)
-
-    sessions, typical = F.col("sessions"), F.col("typical")
-    margin = CLIP_DEVIATIONS * F.sqrt(typical + 1) + CLIP_SHARE * typical
-    factor = (F.sum("clipped").over(weekday) + WEEKDAY_PRIOR_SESSIONS) / (
-        F.sum("expected").over(weekday) + WEEKDAY_PRIOR_SESSIONS
-    )
-    weight = learned(F.pow(F.lit(0.5), F.datediff(F.lit(history.end), "date") / LEVEL_HALF_LIFE_DAYS))
-    whole = series.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = F.sum(weight * F.col("clipped")).over(whole) / F.sum(weight * F.col("factor")).over(whole)
+    is_known = history.contains("date")
+    same_weekday = Window.partitionBy(*by, F.weekday("date"))
+    days = _sessions_on_every_day(mart, by, history, span).withColumn("known", F.when(is_known, F.col("sessions")))
     return (
-        _sessions_on_every_day(mart, by, history, span)
-        .withColumn("typical", F.percentile(learned(sessions), 0.5).over(fortnight))
-        .withColumn("clipped", learned(F.least(F.greatest(sessions, typical - margin), typical + margin)))
-        .withColumn("expected", learned(F.avg("clipped").over(fortnight)))
-        .withColumns(
-            {
-                "factor": F.coalesce(factor, F.lit(1.0)),
-                "naive_sessions": or_zero(F.max_by(sessions, learned(F.col("date"))).over(weekday)),
-            }
+        _with_level(_with_weekday_factor(days, by), by, history.end)
+        .select(
+            *by,
+            "date",
+            F.col("sessions").alias("actual_sessions"),
+            or_zero(F.max_by("known", F.when(is_known, F.col("date"))).over(same_weekday)).alias("naive_sessions"),
+            F.round(F.col("level") * F.col("factor"), 6).alias("forecast_sessions"),
         )
-        .withColumn("forecast_sessions", F.round(level * F.col("factor"), 6))
-        .where(F.col("date") > history.end)
-        .select(*by, "date", sessions.alias("actual_sessions"), "naive_sessions", "forecast_sessions")
+        .where(~is_known)
     )

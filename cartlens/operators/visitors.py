@@ -95,8 +95,9 @@ def linked_visitors(events: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("event_dt").alias("first_seen"))
     )
     browsers = sign_ins.groupBy(USER).agg(F.min("first_seen").alias("first_seen"))
-    components = connected_components(_browser_links(sign_ins, scratch), scratch)
-    members = scratch.stage(browsers.join(components.withColumnRenamed("node", USER), USER))
+    with Scratch(events.sparkSession, "graph") as graph:
+        components = connected_components(_browser_links(sign_ins, graph), graph)
+        members = scratch.stage(browsers.join(components.withColumnRenamed("node", USER), USER))
 
     group_first_seen = F.coalesce("group_first_seen", "first_seen")
     return browsers.join(_with_group_figures(members).drop("first_seen"), USER, "left").select(

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.sources.tables import SnapshotTable
+from cartlens.streaming.runner import BATCH_LABEL
+
 
 def running_counters(stream: DataFrame, keys: Sequence[str], counters: Sequence[str], *more: Column) -> DataFrame:
     """The stream's own rows together with the running totals of the keys that they change.
@@ -42,7 +45,12 @@ def began(counter: str) -> Column:
     return (F.col(f"{counter}_before") == 0) & (F.col(f"{counter}_after") > 0)
 
 
-def add_increments(stored: DataFrame, increments: DataFrame, period: str) -> DataFrame:
-    """Upsert by addition: new periods are inserted, changed ones updated, the others carried over."""
+def add_increments(table: SnapshotTable, increments: DataFrame, period: str) -> DataFrame:
+    """Upsert by addition: new periods are inserted, changed ones updated, the others carried over.
+
+    The state knows nothing of the members behind another job's rows, so adding to those is refused.
+    """
+    if not (table.current_label() or BATCH_LABEL).startswith(BATCH_LABEL):
+        raise ValueError(f"{table.path} was written by another job; a stream needs a table of its own")
     sums = [F.sum(name).alias(name) for name in increments.columns if name != period]
-    return stored.select(*increments.columns).unionByName(increments).groupBy(period).agg(*sums)
+    return table.read_or_empty().select(*increments.columns).unionByName(increments).groupBy(period).agg(*sums)

@@ -44,7 +44,7 @@ def keep_daily_kpis(log: DataFrame, dates: DateRange, marts: MartStore, interval
         increments = before_and_after(batch, keys, counters, F.sum("revenue").alias("revenue")).select(
             "date", "revenue", *[is_new.cast("long").alias(count) for count, is_new in newcomers.items()]
         )
-        counts = add_increments(marts.table(name).read_or_empty(), increments, "date")
+        counts = add_increments(marts.table(name), increments, "date")
         marts.write(name, with_orders_and_ratios(counts), label)
 
     return start(running_counters(rows, keys, counters), marts.table(name), store_batch, interval)
@@ -82,7 +82,7 @@ def keep_monthly_funnel(
             for count, qualifies in cumulative_conditions().items()
         ]
         increments = before_and_after(batch, keys, counters).select("month", corrections).select("month", *weights)
-        counts = add_increments(marts.table(name).read_or_empty(), increments, "month")
+        counts = add_increments(marts.table(name), increments, "month")
         marts.write(name, with_cumulative_rates(counts), label)
 
     return start(running_counters(rows, keys, counters), marts.table(name), store_batch, interval)

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from cartlens.sources.files import Scratch, is_local
 from cartlens.sources.tables import Table
 
+BATCH_LABEL = "stream-batch-"
+
 # No event is ever too late, so state is never evicted. RocksDB keeps it on disk rather than on the
 # heap, and with a changelog a batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -83,7 +85,7 @@ def start(
     """
 
     def store_once(rows: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"{BATCH_LABEL}{batch_id}"
         if table.holds(label):
             # Spark commits the state of a batch only when its rows are consumed.
             rows.write.format("noop").mode("append").save()

@@ -86,6 +86,6 @@ def keep_user_counts(
     day_sets = [F.bit_or(days.bit("member", name)).alias(name) for name in days.columns]
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        table.replace(add_increments(table.read_or_empty(), _increments(batch, days), "date"), label)
+        table.replace(add_increments(table, _increments(batch, days), "date"), label)
 
     return start(running_counters(rows, _KEYS, _COUNTERS, *day_sets), table, store_batch, interval)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartlens.queries.inputs import SEASON
 from cartlens.sources.feed import FeedStore, daily_intake
@@ -15,10 +16,10 @@ from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import CORE_EVENT, EVENT, FEED_LINE
 from cartlens.streaming import alerts, ingest, marts, visitors
-from cartlens.streaming.runner import read_folder_stream, replay
+from cartlens.streaming.runner import BATCH_LABEL, read_folder_stream, replay
 from tests.compare import assert_same_rows
 from tests.messy_shop import messy_tables
-from tests.shop import arrow_table, event, flat, micros, sql_rows, write_tables
+from tests.shop import arrow_table, event, flat, frame, micros, sql_rows, write_tables
 from tests.stops import stopped_after_write
 
 # Each job with the way to open its table and to read the result from it.
@@ -56,7 +57,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path,
     def catch_up() -> None:
         job(read_folder_stream(spark, inbox, CORE_EVENT, files_per_batch=1), SEASON, table).awaitTermination()
 
-    with stopped_after_write("", "batch-1"):
+    with stopped_after_write("", f"{BATCH_LABEL}1"):
         catch_up()
     catch_up()
     assert_same_rows(result_of(table).collect(), sql_rows(write_tables(tmp_path, shop_events=events), name))
@@ -70,7 +71,7 @@ def test_the_feed_is_stored_once_across_batches_and_a_stop(spark, tmp_path):
     def catch_up() -> None:
         ingest.ingest_feed(read_folder_stream(spark, inbox, FEED_LINE, files_per_batch=1), store).awaitTermination()
 
-    with stopped_after_write("store", "batch-1"):
+    with stopped_after_write("store", f"{BATCH_LABEL}1"):
         catch_up()
     catch_up()
     expected = sql_rows(write_tables(tmp_path, event_feed=lines), "stream_event_ingest")
@@ -95,6 +96,14 @@ def test_a_running_job_corrects_the_former_first_date(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_does_not_add_to_the_counts_of_another_job(spark, tmp_path):
+    table = visitors.user_counts_table(spark, str(tmp_path / "table"))
+    table.replace(frame(spark, [(date(2021, 1, 20), 1, 0)], table.schema))
+    stream = read_folder_stream(spark, deliver(tmp_path / "inbox", [event("20210120")]), CORE_EVENT)
+    with pytest.raises(StreamingQueryException, match="another job"):
+        visitors.keep_user_counts(stream, SEASON, table).awaitTermination()
+
+
 def test_a_late_purchase_withdraws_the_checkouts_of_the_half_hour_before_it(spark, tmp_path):
     bought, half_hour = micros("20201203", "00:10"), 30 * 60_000_000
     offsets = [-half_hour - 1, -half_hour, -1, 0, 1]
