@@ -24,6 +24,27 @@ _COUNT = r"\A *[0-9]{1,18} *\z"
 _DECIMAL = r"\A *-?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)? *\z"
 
 
+def _cells_by_name(files: DataFrame, text: str, names: list[str], keep: Sequence[str]) -> DataFrame:
+    """One row per line after the header, with a text column per name; null without such a cell."""
+    lines = F.split(F.replace(F.btrim(text, F.lit(_ASCII_SPACE)), F.lit("\r\n"), F.lit("\n")), "\n")
+
+    def place_in_header(name: Column) -> Column:
+        from_right = F.array_position(F.reverse("header"), name)
+        return F.when(from_right > 0, F.size("header") - from_right).cast("int")
+
+    picked = ", ".join(f"get(cells, get(places, {number})) AS {name}" for number, name in enumerate(names))
+    return (
+        files.select(*keep, lines.alias("lines"))
+        .withColumn("header", F.split(F.get("lines", 0), ","))
+        .withColumn("places", F.transform(F.lit(names), place_in_header))
+        .select(*keep, "places", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where(F.col("line_no") > 0)
+        .withColumn("cells", F.split("line", ","))
+        # Filters stop at a generator. Below a plain projection they would split each line again.
+        .selectExpr(*keep, "line_no", f"inline_outer(array(struct({picked})))")
+    )
+
+
 def _typed_cell(field: StructField) -> Column:
     """The text column of a field as a value of its type; null if it is empty or does not fit."""
     cell = field.name
@@ -42,22 +63,10 @@ def parse_mart_csv(files: DataFrame, text: str, mart: Mart, keep: Sequence[str])
     columns. Lines without a valid period are skipped; no other flaw costs more than its cell.
     Of two columns with the same name, the later one counts.
     """
-    lines = F.split(F.replace(F.btrim(text, F.lit(_ASCII_SPACE)), F.lit("\r\n"), F.lit("\n")), "\n")
-    grids = files.select(*keep, F.transform(lines, lambda line: F.split(line, ",")).alias("grid"))
-
-    def place_of(name: Column) -> Column:
-        from_right = F.array_position(F.reverse(F.get("grid", 0)), name)
-        return F.when(from_right > 0, F.size(F.get("grid", 0)) - from_right).cast("int")
-
-    cells = (
-        grids.withColumn("places", F.transform(F.lit(mart.columns), place_of))
-        .select(*keep, "places", F.posexplode_outer("grid").alias("line_no", "cells"))
-        .where(F.col("line_no") > 0)
-        .selectExpr(*keep, "line_no", *[f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(mart.columns)])
-    )
     reals = [field.name for field in mart.schema if field.dataType == REAL]
     return (
-        cells.withColumns({field.name: _typed_cell(field) for field in mart.schema})
+        _cells_by_name(files, text, mart.columns, keep)
+        .withColumns({field.name: _typed_cell(field) for field in mart.schema})
         .withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in reals})
         .where(F.isnotnull(mart.period))
     )

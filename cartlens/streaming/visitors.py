@@ -51,7 +51,11 @@ class _DayBits:
 
 
 def _increments(batch: DataFrame, days: _DayBits) -> DataFrame:
-    """A user returns on each newly active date, except that being new moves with their first date."""
+    """A user returns on each newly active date, except that being new moves with their first date.
+
+    The former first date is the earliest of the user's dates without those that this batch added.
+    If it has not moved, the two corrections cancel.
+    """
     keys = before_and_after(batch, _KEYS, _COUNTERS, *[F.bit_or(name).alias(name) for name in days.columns])
     is_user_row = F.isnull("day")
     of_user = Window.partitionBy(USER)
@@ -78,7 +82,8 @@ def keep_user_counts(
     """Keep the counts of new and returning users per date current.
 
     The state has a counter per user and date, which shows the dates that a batch adds, and one
-    more row per user, with a null ``day``, that holds the set of all their dates.
+    more row per user, with a null ``day``, that holds the set of all their dates. That set is laid
+    out by ``dates``, so a resumed job must be given the same range.
     """
     days = _DayBits(dates)
     roles = one_row_each([{"day": F.col("event_dt"), "member": None}, {"day": None, "member": F.col("event_dt")}])

@@ -87,3 +87,10 @@ def sql_rows(data_dir: str, name: str, question: str = "SELECT * FROM result") -
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         database.execute(f"CREATE VIEW result AS {standalone_sql(name)}")
         return database.sql(question).fetchall()
+
+
+def sql_columns(data_dir: str, name: str) -> list[tuple[str, str]]:
+    """The columns of the library's statement ``name``, with their types as Spark calls them."""
+    spark_names = {"VARCHAR": "string", "INTEGER": "int"}
+    described = sql_rows(data_dir, name, "SELECT column_name, column_type FROM (DESCRIBE result)")
+    return [(column, spark_names.get(kind, kind.lower())) for column, kind in described]
