@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cartlens.functions import kernels
 from cartlens.sources.files import Scratch
 
+# The largest graph that one task finishes: about a second of work.
+MAX_TASK_EDGES = 200_000
+
 _SALTS = 256
 
 
@@ -41,7 +44,7 @@ def _contract(edges: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame,
     return merges, scratch.stage(remaining)
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, max_task_edges: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Label each ``node`` of the undirected string ``edges`` (``a``, ``b``) with its ``component``.
 
     Each pass draws a fresh order of the nodes and shrinks the graph by a constant factor in

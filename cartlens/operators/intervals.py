@@ -19,14 +19,9 @@ _METRICS = ("session_cvr", "aov", "revenue_per_session")
 _TOTALS = ("sessions", "purchase_sessions", "revenue")
 
 
-def _outcome_counts(activity: DataFrame, months: Comparison) -> DataFrame:
+def _outcome_counts(activity: DataFrame) -> DataFrame:
     """How many sessions of each month had each outcome: no purchase, or an order of some value."""
-    sessions = (
-        with_month(in_sessions(activity))
-        .where(months.previous.contains("month") | months.current.contains("month"))
-        .groupBy(*SESSION, "month")
-        .agg(*merged_activity())
-    )
+    sessions = with_month(in_sessions(activity)).groupBy(*SESSION, "month").agg(*merged_activity())
     order_value = F.when(has_steps(PURCHASE), comparable_figure(or_zero("revenue")))
     return (
         sessions.withColumn("order_value", order_value)
@@ -50,7 +45,7 @@ def kpi_change_intervals(
     Each outcome seeds its own numbers, so neither partitioning nor a retried task changes them.
     No rows unless both months have an order.
     """
-    outcomes = _outcome_counts(activity, months).select(
+    outcomes = _outcome_counts(activity).select(
         "month", F.xxhash64(F.lit(seed), "month", "order_value").alias("seed"), *_TOTALS
     )
     redrawn = outcomes.mapInArrow(

@@ -45,7 +45,9 @@ def compare_periods(
     and ``has_previous`` and ``has_current``. Without ``by`` there is always exactly one row.
     """
     sides = {"previous": comparison.previous.contains(period), "current": comparison.current.contains(period)}
-    return _side_by_side(rows.where(sides["previous"] | sides["current"]), sides, measures, by)
+    compared = _side_by_side(rows, sides, measures, by)
+    # Filtering the rows instead would be pushed down to the events, and derive their dates again.
+    return compared.where(F.col("has_previous") | F.col("has_current")) if by else compared
 
 
 def compare_consecutive(

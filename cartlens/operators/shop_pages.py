@@ -104,7 +104,8 @@ def _daily_charts(daily: DataFrame, months: Comparison) -> DataFrame:
 
 
 def _segments_at_risk(segments: DataFrame, months: Comparison, top: int) -> DataFrame:
-    labelled = segments.withColumn("segment", F.array_join(F.array(*SEGMENT), "|", null_replacement=""))
+    label = F.array_join(F.array(*SEGMENT), "|", null_replacement="")
+    labelled = segments.where(months.span.contains("date")).withColumn("segment", label)
     compared = compare_periods(labelled, "date", months, ["revenue"], ["shop_id", "segment"])
     loss = difference("revenue")
     worst_first = Window.partitionBy("shop_id").orderBy(comparable_money(loss), "segment")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import week_start
 from cartlens.functions.events import PURCHASE, has_steps
 from cartlens.functions.measures import or_zero
-from cartlens.operators.components import connected_components
+from cartlens.operators.components import MAX_TASK_EDGES, connected_components
 from cartlens.operators.events import USER, merged_activity
 from cartlens.sources.files import Scratch
 
@@ -83,7 +83,7 @@ def _with_group_figures(members: DataFrame) -> DataFrame:
     return salted.join(groups, ["component", "salt"]).drop("component", "salt")
 
 
-def linked_visitors(events: DataFrame, scratch: Scratch) -> DataFrame:
+def linked_visitors(events: DataFrame, scratch: Scratch, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Group the browser ids that are connected by chains of shared accounts.
 
     Needs flat events with ``user_id`` kept. ``seen_before`` marks a browser that the marts count
@@ -96,7 +96,7 @@ def linked_visitors(events: DataFrame, scratch: Scratch) -> DataFrame:
     )
     browsers = sign_ins.groupBy(USER).agg(F.min("first_seen").alias("first_seen"))
     with Scratch(events.sparkSession, "graph") as graph:
-        components = connected_components(_browser_links(sign_ins, graph), graph)
+        components = connected_components(_browser_links(sign_ins, graph), graph, max_task_edges)
         members = scratch.stage(browsers.join(components.withColumnRenamed("node", USER), USER))
 
     group_first_seen = F.coalesce("group_first_seen", "first_seen")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import kpi, restate
 from cartlens.operators.events import USER, flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
-from cartlens.plans.marts import SCORECARD, VISIT_MARTS, build_scorecard
+from cartlens.plans.marts import SCORECARD, VISIT_MARTS, build_scorecard, shared_by_session
 from cartlens.plans.parallel import for_each
 from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
@@ -64,23 +64,24 @@ class IncrementalMarts:
             build_scorecard(self.marts, self._months, batch.label)
 
     def _build(self, batch: Version) -> None:
-        visits = self._visits.read_writes([batch])
-        self._write_marts(lambda name: _COMPUTE[name](visits), batch.label)
+        with shared_by_session(self._visits.read_writes([batch])) as visits:
+            self._write_marts(lambda name: _COMPUTE[name](visits), batch.label)
 
     def _merge(self, earlier: Sequence[Version], batch: Version) -> None:
-        fresh = self._visits.read_writes([batch])
+        fresh = self._visits.read_writes([batch]).withColumn("was_counted", F.lit(False))
+        counted = self._visits.read_writes(earlier).withColumn("was_counted", F.lit(True))
         with Scratch(self._spark, "late") as scratch:
-            # Staged, so that Spark knows its size, and can split the visits of a very busy user.
+            # Staged, so that Spark knows its size: few users are broadcast and no history is shuffled.
             users = scratch.stage(fresh.select(F.col(USER).alias("changed")).distinct())
-            is_changed = F.col(USER).eqNullSafe(F.col("changed"))
-            known = scratch.stage(self._visits.read_writes(earlier).join(users, is_changed, "left_semi"))
-
-            def restated(name: str) -> DataFrame:
-                before, after = _COMPUTE[name](known), _COMPUTE[name](known.unionByName(fresh))
-                stored = SnapshotTable(self._spark, self.marts.table(name).path, after.schema).read()
-                return _RESTATE[name](stored, before, after).select(*after.columns)
-
-            self._write_marts(restated, batch.label)
+            history = counted.join(users, F.col(USER).eqNullSafe(F.col("changed")), "left_semi")
+            with shared_by_session(history.unionByName(fresh)) as visits:
+                self._write_marts(lambda name: self._restated(name, visits), batch.label)
+
+    def _restated(self, name: str, visits: DataFrame) -> DataFrame:
+        """A stored mart, corrected by all the visits of the changed users."""
+        before, after = _COMPUTE[name](visits.where("was_counted")), _COMPUTE[name](visits)
+        stored = SnapshotTable(self._spark, self.marts.table(name).path, after.schema).read()
+        return _RESTATE[name](stored, before, after).select(*after.columns)
 
     def _write_marts(self, rows_of: Callable[[str], DataFrame], label: str) -> None:
         """Skips the marts that an interrupted call had finished, since restating twice would count twice."""

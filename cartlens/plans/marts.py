@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -34,18 +35,25 @@ def build_scorecard(marts: MartStore, months: Comparison, label: str = UNLABELLE
     marts.write(SCORECARD, kpi.month_scorecard(marts.read("monthly_kpi_mart"), months), label)
 
 
-def build_from_events(
-    log: DataFrame, dates: DateRange, marts: MartStore, names: Collection[str], label: str = UNLABELLED
-) -> None:
-    """Replace the named :data:`VISIT_MARTS`, with a single pass over the log for all of them.
+@contextmanager
+def shared_by_session(visits: DataFrame) -> Iterator[DataFrame]:
+    """Compute visits once for several marts, for the length of a block.
 
-    Every mart first groups by session. The visits are therefore cached partitioned by session,
-    which spares each mart that shuffle; a session has at most one visit per date and segment.
+    Every mart first groups by session, so caching the visits partitioned by session spares each
+    of them that shuffle. Even an endless session has only one visit per date and segment.
     """
-    with cached(summarize_visits(flatten_events(log, dates)).repartition(*SESSION)) as visits:
+    with cached(visits.repartition(*SESSION)) as shared:
         # Counting fills the cache before the marts compete for it.
-        visit_count = visits.count()
-        logger.info("building %s from %d visits", ", ".join(names), visit_count)
+        visit_count = shared.count()
+        logger.info("computing marts from %d visits", visit_count)
+        yield shared
+
+
+def build_from_events(
+    log: DataFrame, dates: DateRange, marts: MartStore, names: Collection[str], label: str = UNLABELLED
+) -> None:
+    """Replace the named :data:`VISIT_MARTS`, with a single pass over the log for all of them."""
+    with shared_by_session(summarize_visits(flatten_events(log, dates))) as visits:
         for_each(marts.spark, lambda name: marts.write(name, VISIT_MARTS[name](visits), label), names)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import funnel, journeys, kpi, overlapping, quality, visitors
 from cartlens.operators.events import flatten_events
+from cartlens.plans.late_events import IncrementalMarts
 from cartlens.queries import audits, dashboards, inputs
-from cartlens.queries.inputs import SEASON
+from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.event_log import read_event_log
 from cartlens.sources.files import Scratch
+from cartlens.sources.tables import SHARD, ShardedTable
 from tests.shop import event, log_of, micros
 
 HOT_ROWS = 60_000
@@ -85,8 +89,11 @@ def hot_log(spark, shape: str) -> DataFrame:
     )
 
 
-def most_rows_shuffled_to_a_task(spark, job_group: str) -> float:
-    context = spark.sparkContext
+def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> float:
+    context, job_group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", job_group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     maximum = context._gateway.new_array(context._jvm.double, 1)
     maximum[0] = 1.0
@@ -112,14 +119,55 @@ def most_rows_shuffled_to_a_task(spark, job_group: str) -> float:
         (quality.split_sessions, "session"),
     ],
 )
-def test_no_task_receives_a_hot_group_whole(unaided, request, operator, shape):
-    unaided.sparkContext.setLocalProperty("spark.jobGroup.id", request.node.name)
-    operator(flatten_events(hot_log(unaided, shape), SEASON)).collect()
-    assert most_rows_shuffled_to_a_task(unaided, request.node.name) < HOT_ROWS / 3
+def test_no_task_receives_a_hot_group_whole(unaided, operator, shape):
+    result = operator(flatten_events(hot_log(unaided, shape), SEASON))
+    assert most_rows_shuffled_to_a_task(unaided, result.collect) < HOT_ROWS / 3
 
 
-def test_one_account_on_every_browser_makes_one_group_without_making_pairs(spark):
-    events = flatten_events(hot_log(spark, "account"), SEASON, keep=["user_id"])
-    with Scratch(spark, "test") as scratch:
-        groups = visitors.linked_visitors(events, scratch).groupBy("group_id", "group_size").count()
-        assert groups.collect() == [("0", HOT_ROWS, HOT_ROWS)]
+def test_the_measure_notices_a_hot_group(unaided):
+    gathered = hot_log(unaided, "session").repartition("user_pseudo_id").select("event_timestamp")
+    assert most_rows_shuffled_to_a_task(unaided, gathered.collect) == HOT_ROWS
+
+
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that broadcasts nothing and treats a few kilobytes as a skewed partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # A graph pass shuffles three rows per event; an even share of those must be under the tests' bound.
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    return session
+
+
+@pytest.mark.parametrize("operator", [overlapping.kpi_cube, funnel.segment_funnel])
+def test_the_join_to_first_dates_splits_a_user_with_all_sessions(splitting, operator):
+    result = operator(flatten_events(hot_log(splitting, "user"), SEASON))
+    assert most_rows_shuffled_to_a_task(splitting, result.collect) < HOT_ROWS / 3
+
+
+def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
+    events = flatten_events(hot_log(splitting, "account"), SEASON, keep=["user_id"])
+
+    def link() -> None:
+        with Scratch(splitting, "test") as scratch:
+            linked = visitors.linked_visitors(events, scratch, max_task_edges=100)
+            assert linked.groupBy("group_id", "group_size").count().collect() == [("0", HOT_ROWS, HOT_ROWS)]
+
+    assert most_rows_shuffled_to_a_task(splitting, link) < HOT_ROWS / 3
+
+
+def test_a_late_event_of_the_busiest_user_does_not_gather_their_history(splitting, tmp_path):
+    log = hot_log(splitting, "user")
+    job = IncrementalMarts(splitting, SEASON, LATEST_MONTHS, str(tmp_path))
+    job.apply(log, "log")
+    late = log_of(splitting, [event("20201101", user="1")])
+    assert most_rows_shuffled_to_a_task(splitting, lambda: job.apply(late, "late")) < HOT_ROWS / 3
+
+
+def test_one_day_with_all_events_is_written_by_several_tasks(splitting, tmp_path):
+    rows = hot_log(splitting, "session").withColumn(SHARD, F.col("event_date"))
+    table = ShardedTable(splitting, str(tmp_path))
+    assert most_rows_shuffled_to_a_task(splitting, lambda: table.replace_shards(rows)) < HOT_ROWS / 3
