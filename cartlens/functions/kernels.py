@@ -77,7 +77,7 @@ def poisson_totals(
         for row in batch.to_pylist():
             taken = np.random.default_rng(row["seed"] % 2**64).poisson(row[count], draws + 1)
             taken[ORIGINAL_SAMPLE] = row[count]
-            share = np.outer([row[name] for name in totals], taken / row[count])
+            share = np.outer([row[name] / row[count] for name in totals], taken)
             sums[row[group]] = sums.get(row[group], 0.0) + share
     for key, values in sums.items():
         yield pa.record_batch({group: [key] * (draws + 1), "draw": np.arange(draws + 1), **dict(zip(totals, values))})

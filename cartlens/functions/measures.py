@@ -73,10 +73,10 @@ def is_close(value: Column, target: Column, tolerance: float) -> Column:
 
 
 def comparable_money(amount: Column | str) -> Column:
-    """An amount for ranking, cut to six places so that summation order cannot decide a tie."""
+    """An amount rounded to six places, so that summation order cannot tell two equal ones apart."""
     return F.round(amount, 6)
 
 
 def comparable_figure(figure: Column | str) -> Column:
-    """A rate or change for ranking, cut to nine places so that summation order cannot decide a tie."""
+    """A rate or change rounded to nine places, so that summation order cannot tell two equal ones apart."""
     return F.round(figure, 9)

@@ -211,37 +211,38 @@ def _with_earliest_passes(events: DataFrame, group: WindowSpec, first_steps: Seq
     return events
 
 
+def _step_moments(events: DataFrame) -> DataFrame:
+    """The distinct steps and times of each session and month. Other events only keep their month present."""
+    is_step = F.col("event_name").isin(*FUNNEL_STEPS)
+    of_steps = [F.when(is_step, F.col(name)).alias(name) for name in (*SESSION, "steps", "event_timestamp")]
+    return with_month(in_sessions(events)).select(*of_steps, "month").distinct()
+
+
+def _thinned(moments: DataFrame) -> DataFrame:
+    """Drop the moments that no walk through the funnel would use, one time slice at a time.
+
+    At whichever step a walk enters a slice, it uses only the earliest fitting events, which makes
+    at most ten per slice. Moments without a time stay, since they count for the unordered funnels.
+    """
+    steps = range(len(FUNNEL_STEPS))
+    time = F.col("event_timestamp")
+    is_used = [time == F.col(f"passed_{first}_{step}") for step in steps for first in range(step + 1)]
+    in_slice = Window.partitionBy(*SESSION, "month", "slice")
+    walked = _with_earliest_passes(moments.withColumn("slice", time_slice()), in_slice, steps)
+    return walked.where(reduce(or_, is_used, time.isNull())).select(*moments.columns)
+
+
 def compare_funnel_definitions(events: DataFrame) -> DataFrame:
     """Per month and step, the sessions that reach it under each of the three definitions.
 
-    A session may be too long for one task, so it is first thinned slice by slice. At whichever
-    step a walk through the funnel enters a slice, it uses only the earliest fitting events, at
-    most ten in all. The walk over the whole session then sees just those.
+    A session may be too long for one task, so it is thinned before it is walked as a whole.
     """
-    steps = range(len(FUNNEL_STEPS))
     session = [*SESSION, "month"]
-    is_step = F.col("event_name").isin(*FUNNEL_STEPS)
-    moments = (
-        with_month(in_sessions(events))
-        .select(
-            *session,
-            F.when(is_step, F.col("steps")).otherwise(0).alias("steps"),
-            F.when(is_step, F.col("event_timestamp")).alias("event_timestamp"),
-        )
-        .distinct()
-    )
-
-    time = F.col("event_timestamp")
-    used = [time == F.col(f"passed_{first}_{step}") for step in steps for first in range(step + 1)]
-    thinned = (
-        _with_earliest_passes(moments.withColumn("slice", time_slice()), Window.partitionBy(*session, "slice"), steps)
-        .where(reduce(or_, used, time.isNull()))
-        .select(*moments.columns)
-    )
+    passes = [F.min(f"passed_0_{step}").alias(f"passed_{step}") for step in range(len(FUNNEL_STEPS))]
     sessions = (
-        _with_earliest_passes(thinned, Window.partitionBy(*session), [0])
+        _with_earliest_passes(_thinned(_step_moments(events)), Window.partitionBy(*session), [0])
         .groupBy(*session)
-        .agg(F.bit_or("steps").alias("steps"), *[F.min(f"passed_0_{step}").alias(f"passed_{step}") for step in steps])
+        .agg(F.bit_or("steps").alias("steps"), *passes)
     )
     counts = records(
         {

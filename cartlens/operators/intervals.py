@@ -73,7 +73,7 @@ def kpi_change_intervals(
             "previous_value",
             "current_value",
             difference("value").alias("change"),
-            F.get("bounds", 0).alias("lower_bound"),
-            F.get("bounds", 1).alias("upper_bound"),
+            comparable_figure(F.get("bounds", 0)).alias("lower_bound"),
+            comparable_figure(F.get("bounds", 1)).alias("upper_bound"),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +16,11 @@ _STATE = ("month", "event_name")
 _UNDECIDED_LIMIT = 1e-12
 
 
-def event_moves(events: DataFrame) -> DataFrame:
-    """Per month, the ``moves`` from each ``event_name`` to each ``next_name``; null is leaving.
+def _slice_summaries(events: DataFrame) -> DataFrame:
+    """Per session, month and time slice: its ``first_name``, ``has_purchase`` and ``moves`` before one.
 
-    A session is followed up to its first purchase of the month, and events with the same time
-    are taken in the order of their names. Copies of an event are counted before the shuffle, and
-    a session is ordered one time slice at a time. A second window, over one row per slice, then
-    connects the slices, so no task ever sorts a whole session.
+    A move has the number of times that it led ``onward`` to ``next_name``, which is null at the
+    end of the slice, and the ``repeats`` that led from one copy of an event to the next.
     """
     session = [*SESSION, "month"]
     in_slice = Window.partitionBy(*session, "slice").orderBy("event_timestamp", "event_name")
@@ -43,13 +42,22 @@ def event_moves(events: DataFrame) -> DataFrame:
     )
     # A slice's list has one entry per pair of event names, however many events the slice holds.
     move = F.struct("event_name", "next_name", "onward", "repeats")
-    slices = slice_moves.groupBy(*session, "slice").agg(
+    return slice_moves.groupBy(*session, "slice").agg(
         F.min_by("event_name", "place").alias("first_name"),
         F.bool_or("has_bought").alias("has_purchase"),
         F.collect_list(F.when(~F.col("has_bought"), move)).alias("moves"),
     )
 
-    in_session = Window.partitionBy(*session).orderBy("slice")
+
+def event_moves(events: DataFrame) -> DataFrame:
+    """Per month, the ``moves`` from each ``event_name`` to each ``next_name``; null is leaving.
+
+    A session is followed up to its first purchase of the month, and events with the same time
+    are taken in the order of their names. Copies of an event are counted before the shuffle, and
+    a session is ordered one time slice at a time. A second window, over one row per slice, then
+    connects the slices, so no task ever sorts a whole session.
+    """
+    in_session = Window.partitionBy(*SESSION, "month").orderBy("slice")
     earlier_purchases = F.count_if("has_purchase").over(in_session.rowsBetween(Window.unboundedPreceding, -1))
     targets = one_row_each(
         [
@@ -58,7 +66,8 @@ def event_moves(events: DataFrame) -> DataFrame:
         ]
     )
     return (
-        slices.withColumns({"next_slice_name": F.lead("first_name").over(in_session), "bought": earlier_purchases})
+        _slice_summaries(events)
+        .withColumns({"next_slice_name": F.lead("first_name").over(in_session), "bought": earlier_purchases})
         .where(F.col("bought") == 0)
         .select("month", "next_slice_name", F.inline("moves"))
         .select(*_STATE, targets)
@@ -71,7 +80,7 @@ def event_moves(events: DataFrame) -> DataFrame:
 def _solve_directly(moves: DataFrame) -> DataFrame:
     """Solve each month's linear system in a task."""
 
-    def solve(month_moves):
+    def solve(month_moves: pa.Table) -> pa.Table:
         return kernels.absorption_chances(month_moves, PURCHASE)
 
     return moves.groupBy("month").applyInArrow(solve, "month date, event_name string, purchase_chance double")

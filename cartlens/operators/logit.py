@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ def _term(factor: str) -> Column:
 
 
 def _fit_by_newton(cells: DataFrame, penalty: float) -> DataFrame:
-    def fit(table):
+    def fit(table: pa.Table) -> pa.Table:
         return kernels.ridge_logit(table, penalty)
 
     return cells.select("terms", "trials", "successes").groupBy().applyInArrow(fit, _COEFFICIENTS)

@@ -3,11 +3,9 @@
 WITH months AS (
     SELECT
         date_trunc('month', date)::DATE AS month, channel_group, coalesce(sum(revenue), 0) AS total,
-        [
-            sum(sessions),
-            sum(purchase_sessions) / nullif(sum(sessions), 0),
-            total / nullif(sum(purchase_sessions), 0)
-        ] AS factors
+        CASE WHEN sum(purchase_sessions) > 0
+            THEN [sum(sessions), sum(purchase_sessions) / sum(sessions), total / sum(purchase_sessions)]
+        END AS factors
     FROM daily_segment_mart
     GROUP BY 1, 2
 ),

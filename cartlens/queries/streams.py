@@ -38,7 +38,8 @@ def _replay_log_then_late_events(spark: SparkSession, data_dir: str, needed: Seq
         log = replay(spark, inputs.table_path(data_dir, "shop_events"), CORE_EVENT, BATCHES - 1, scratch, needed)
         stream = log.unionByName(read_folder_stream(spark, inbox, CORE_EVENT))
         job(stream).awaitTermination()
-        inputs.table(spark, data_dir, "late_events").select(*needed).write.parquet(inbox, mode="append")
+        late = spark.read.schema(CORE_EVENT).parquet(inputs.table_path(data_dir, "late_events"))
+        late.select(*needed).write.parquet(inbox, mode="append")
         job(stream).awaitTermination()
 
 

@@ -40,7 +40,7 @@ def read_folder_stream(
 def replay(
     spark: SparkSession, path: str, schema: StructType, batches: int, scratch: Scratch, needed: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to fill a job with history.
+    """A stored Parquet table as a stream of at least ``batches`` batches, to fill a job with history.
 
     A batch is made of whole files. A table with enough files is streamed where it lies. Of any
     other, the ``needed`` columns are first cut into files in ``scratch``, in their stored order.
@@ -51,7 +51,7 @@ def replay(
         sizes = {"maxRecordsPerFile": math.ceil(table.count() / batches), "parquet.block.size": _REPLAY_ROW_GROUP_BYTES}
         table.select(*needed).write.options(**sizes).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    return read_folder_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    return read_folder_stream(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from cartlens.cli import main
-from cartlens.sources.marts import CsvMartStore
-from tests.shop import event, write_tables
+from cartlens.sources.marts import CsvMartStore, MartStore
+from cartlens.sources.schemas import FEED_LINE
+from tests.shop import arrow_table, event, write_tables
 
 EVENTS = [
     event("20230228", "purchase", "A", amount=80.0),
@@ -29,6 +33,17 @@ def test_shard_build_export_and_diagnose(spark, tmp_path, capsys):
     assert "|device_category|desktop|80.0|0.0|-80.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_ingest_a_feed_and_merge_it_into_marts(spark, tmp_path):
+    inbox, feed, marts = (tmp_path / name for name in ("inbox", "feed", "marts"))
+    inbox.mkdir()
+    lines = [{"line_id": number, "payload": json.dumps(row)} for number, row in enumerate(EVENTS)]
+    pq.write_table(arrow_table(lines + lines, FEED_LINE), inbox / "lines.parquet")
+
+    main(["ingest", "--inbox", str(inbox), "--output", str(feed)])
+    main(["merge", "--events", str(feed), "--layout", "feed", *SPRING, "--output", str(marts), "--batch-id", "first"])
+    assert sorted(row.revenue for row in MartStore(spark, str(marts)).read("monthly_kpi_mart").collect()) == [25, 100]
+
+
 def test_a_query_takes_other_dates(spark, tmp_path):
     result = str(tmp_path / "result")
     main(["query", "profile_coverage", "--data", write_tables(tmp_path, shop_events=EVENTS), *SPRING, "--save", result])

@@ -14,7 +14,6 @@ from cartlens.queries.diagnosis import approx_order_value_quantiles, kpi_change_
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.queries.monitoring import approx_period_distincts
 from cartlens.queries.visitors import approx_channel_overlap
-from tests.compare import assert_same_rows
 from tests.shop import event, flat, sql_rows
 
 
@@ -108,7 +107,7 @@ def test_intervals_do_not_depend_on_partitioning(spark, sample_dir):
         intervals.kpi_change_intervals(inputs.events(session, sample_dir, SEASON), LATEST_MONTHS).collect()
         for session in (spark, scattered)
     ]
-    assert_same_rows(*results)
+    assert sorted(results[0]) == sorted(results[1])
 
 
 def test_no_intervals_for_a_month_without_orders(spark):

@@ -98,6 +98,12 @@ def test_an_ordered_funnel_may_use_later_copies_of_its_steps(spark):
     assert [row.ordered_sessions for row in funnel.compare_funnel_definitions(flat(spark, rows)).collect()] == [2] * 4
 
 
+def test_a_month_whose_sessions_took_no_step_has_a_funnel_of_zeros(spark):
+    rows = [event("20201201"), event("20210101", "view_item", session=None)]
+    counts = funnel.compare_funnel_definitions(flat(spark, rows)).drop("step_no", "event_name")
+    assert counts.collect() == [(DECEMBER, 0, 0, 0)] * 4
+
+
 def test_scorecard_takes_any_two_months_and_needs_both(events):
     monthly = kpi.monthly_kpis(events)
     card = kpi.month_scorecard(monthly, LATEST_MONTHS).first()

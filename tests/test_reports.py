@@ -107,6 +107,12 @@ def test_a_pure_shift_of_traffic_is_all_mix_and_all_conversion(spark):
     assert (effects.sessions_effect, effects.cvr_effect, effects.aov_effect) == pytest.approx((0, -240, 0))
 
 
+def test_nothing_is_attributed_when_a_month_has_no_orders(spark):
+    rows = [(DECEMBER, "Email", "mobile", "New", 3, 0, 0.0), (JANUARY, "Email", "mobile", "New", 4, 1, 99.0)]
+    effects = diagnosis.revenue_factor_attribution(segment_rows(spark, rows))
+    assert effects.collect() == [(JANUARY, "Email", 0.0, 99.0, None, None, None)]
+
+
 def test_anomalies_need_a_baseline_that_is_long_enough_and_not_flat(spark):
     revenues = [10.0, 12.0] * 4 + [11.0, 0.0, 90.0]
     rows = [(DECEMBER + timedelta(n), "Email", "mobile", "New", 5, 1, revenue) for n, revenue in enumerate(revenues)]

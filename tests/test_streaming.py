@@ -119,8 +119,8 @@ def test_a_late_purchase_withdraws_the_checkouts_of_the_half_hour_before_it(spar
     assert open_offsets() == [-half_hour - 1, 1]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_comes_in_several_batches_however_the_table_is_stored(spark, tmp_path, files):
+@pytest.mark.parametrize(("files", "expected"), [(1, [4, 4, 4]), (4, [3, 3, 3, 3]), (6, [4, 4, 4])])
+def test_a_replay_comes_in_several_batches_however_the_table_is_stored(spark, tmp_path, files, expected):
     events = [event("20201201", session=number) for number in range(12)]
     path = deliver(tmp_path / "table", *[events[start::files] for start in range(files)])
     sizes = []
@@ -128,4 +128,4 @@ def test_a_replay_comes_in_several_batches_however_the_table_is_stored(spark, tm
         writer = replay(spark, path, CORE_EVENT, 3, scratch).writeStream.trigger(availableNow=True)
         writer = writer.foreachBatch(lambda rows, _number: sizes.append(rows.count()))
         writer.start(checkpointLocation=scratch.new_folder()).awaitTermination()
-    assert sizes == [4, 4, 4]
+    assert sizes == expected
