@@ -12,7 +12,7 @@ from cartlens.operators import funnel, kpi
 from cartlens.operators.events import SESSION, flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans.parallel import for_each
-from cartlens.sources.files import cached
+from cartlens.session import cached
 from cartlens.sources.marts import CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import UNLABELLED

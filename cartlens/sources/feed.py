@@ -10,8 +10,8 @@ from cartlens.functions.dates import compact_date
 from cartlens.functions.events import SESSION_PARAMETER, event_param, is_purchase, session_key
 from cartlens.functions.measures import or_zero
 from cartlens.periods import DateRange
+from cartlens.session import cached
 from cartlens.sources.event_log import QUARANTINE, daily_shard
-from cartlens.sources.files import cached
 from cartlens.sources.schemas import EVENT, INTEGER, TEXT, struct
 from cartlens.sources.tables import SHARD, UNLABELLED, AppendTable
 

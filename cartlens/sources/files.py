@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,11 +31,6 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -51,15 +46,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Scratch:
     """A new, uniquely named working folder inside the shared folder.
 

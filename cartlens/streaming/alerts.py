@@ -11,7 +11,7 @@ from cartlens.functions.rows import records
 from cartlens.operators.events import SESSION, flatten_events, in_sessions
 from cartlens.operators.quality import transaction_totals
 from cartlens.periods import DateRange
-from cartlens.sources.files import cached
+from cartlens.session import cached
 from cartlens.sources.schemas import DATE, FLAG, INTEGER, REAL, TEXT, struct
 from cartlens.sources.tables import SHARD, UNLABELLED, ShardedTable, UpsertTable
 from cartlens.streaming.runner import start

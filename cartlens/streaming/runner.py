@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import Scratch, is_local
+from cartlens.session import is_local, unless_configured
+from cartlens.sources.files import Scratch
 from cartlens.sources.tables import Table
 
 BATCH_LABEL = "stream-batch-"
@@ -61,19 +61,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as the block lasts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(
     stream: DataFrame, table: Table, store_batch: Callable[[DataFrame, str], None], interval: str | None
 ) -> StreamingQuery:
@@ -94,5 +81,5 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store_once)
-    with _unless_configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
+    with unless_configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{table.path}/_checkpoint")

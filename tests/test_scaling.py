@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import funnel, journeys, kpi, overlapping, quality, visitors
 from cartlens.operators.events import flatten_events
 from cartlens.plans.late_events import IncrementalMarts
+from cartlens.plans.marts import shared_by_session
 from cartlens.queries import audits, dashboards, inputs
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.event_log import read_event_log
@@ -58,6 +59,16 @@ def test_two_marts_in_one_report_share_one_scan(spark, sample_dir, query):
     assert final_plan.count("FileScan parquet [event_date") == 1
 
 
+def test_shared_visits_fit_their_size_and_spare_the_shuffle_by_session(spark, sample_dir):
+    generous = spark.newSession()
+    generous.conf.set("spark.sql.shuffle.partitions", "200")
+    with shared_by_session(inputs.visits(generous, sample_dir, SEASON)) as visits:
+        assert visits.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        plan = funnel.monthly_funnel(visits)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan.split("InMemoryRelation")[0]) == ["month"]
+    assert not visits.storageLevel.useMemory
+
+
 @pytest.fixture(scope="module")
 def unaided(spark):
     """A session in which nothing is broadcast or rebalanced at run time, as if every table were huge."""
