@@ -31,6 +31,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def total_bytes(docs: DataFrame) -> int:
+    """The size of all texts, from which an operator works out how many tasks it needs."""
+    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` of ``chosen``.
 

@@ -19,6 +19,8 @@ from cartlens.sources.files import Scratch, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_TASKS = 100_000
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: weakref.WeakSet = weakref.WeakSet()
 
@@ -68,8 +70,8 @@ def map_column(spark: SparkSession, column: Column, function: Callable[[pa.Array
 
 
 def spread(rows: DataFrame, key: str, groups: int) -> DataFrame:
-    """Give each value of ``key``, from 0 to ``groups`` - 1, a task of its own."""
-    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(groups, key)
+    """Deal the values of ``key``, from 0 to ``groups`` - 1, evenly: a task for each, or a few per task if many."""
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(min(max(groups, 1), MAX_TASKS), key)
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:

@@ -123,7 +123,10 @@ def write_token_files(
     with Scratch(spark, "token-files") as scratch:
         shards = scratch.stage(map_batches(ordered, _write_shards, f"place long, {_SHARD}", *settings))
         in_order = Window.orderBy("place")
-        numbered = {"shard": F.row_number().over(in_order) - 1, "start": F.sum("n_tokens").over(in_order) - shards.n_tokens}
+        numbered = {
+            "shard": F.row_number().over(in_order) - 1,
+            "start": F.sum("n_tokens").over(in_order) - F.col("n_tokens"),
+        }
         shards.withColumns(numbered).drop("place").write.parquet(f"{folder}/manifest")
 
 
@@ -155,6 +158,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers. Each shard is read by a task of its own.
     """
     manifest = read_manifest(spark, folder)
-    shards = spread(manifest, "shard", max(manifest.count(), 1))
+    shards = spread(manifest, "shard", manifest.count())
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_batches(shards, _read_shards, schema, qualified(spark, folder))
