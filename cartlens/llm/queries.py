@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.llm.corpus import in_fold
+from cartlens.llm.decontamination import contamination_report, find_leaks
+from cartlens.llm.exact_dedup import find_exact_duplicates
+from cartlens.llm.html_extraction import extract_main_text
+from cartlens.llm.language_id import identify_languages, train_language_model
+from cartlens.llm.ngram_model import score_texts, train_ngram_model
 from cartlens.llm.packing import pack_pieces, token_pieces
+from cartlens.llm.simhash import find_near_duplicates
+from cartlens.llm.substring_dedup import remove_repeated_passages
 from cartlens.llm.token_counts import count_prefix_tokens
 from cartlens.llm.token_files import read_token_files, write_token_files
 from cartlens.sources.files import Scratch
@@ -21,6 +29,61 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a copy or a paraphrase of a benchmark item, and of which."""
+    docs = table(spark, data_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, table(spark, data_dir, "benchmark")))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many have the same text and which of them stays."""
+    return find_exact_duplicates(table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id that it reaches in steps of at most 4 bits."""
+    return find_near_duplicates(table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(2, 4)
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model that has not seen the seventh marked ``held_out``."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = train_ngram_model(docs.where(~held_out), Scratch(spark, "ngram-model").new_folder())
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 100 bytes that also start earlier, and a digest of the rest."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(table(spark, data_dir, "pages"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = token_pieces(docs, SEQUENCE_TOKENS, SEQUENCE_END_ID)
