@@ -28,12 +28,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
-def write_arrays(folder: str, stem: str, arrays: Arrays) -> str:
+def write_arrays(folder: str, stem: str, arrays: Mapping[str, np.ndarray | bytes]) -> str:
     """Write a new file into ``folder`` and return its name.
 
     Each call makes up a new name, so two attempts at one task never meet. Callers list the names
     in a table that Spark commits; files that no table lists are never read.
     """
+    arrays = {name: np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data for name, data in arrays.items()}
     index, offset = {}, 0
     for name, array in arrays.items():
         index[name] = (array.dtype.str, array.size, offset)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_CODEC = pa.Codec("zstd")
+_LEAST_COMPRESSED_ROWS = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -14,7 +16,7 @@ _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 
@@ -111,23 +113,31 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def pack_columns(*columns: np.ndarray) -> bytes:
-    """Equally long integer columns as one value for a shuffle: byte planes, without those that are all zero."""
+    """Equally long integer columns as one value for a shuffle or a file.
+
+    Each column is cut into the planes of its bytes, less those that are all zero. The planes differ
+    widely in how much they vary, so each is compressed on its own.
+    """
     columns = [np.ascontiguousarray(column).astype("<u8") for column in columns]
-    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    planes = [column.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for column, width in zip(columns, widths)]
-    return b"".join([bytes([len(widths), *widths]), *planes])
-
-
-def unpack_columns(packed: Iterable[bytes]) -> np.ndarray:
-    """The columns of one or more packed values, concatenated, as the rows of a signed 64-bit matrix."""
-    parts = []
-    for value in packed:
-        widths = list(value[1 : 1 + value[0]])
-        parts.append((widths, np.frombuffer(value, np.uint8, offset=1 + len(widths)).reshape(sum(widths), -1)))
-    bounds = offsets_of([planes.shape[1] for _widths, planes in parts])
-    columns = np.zeros((len(parts[0][0]), bounds[-1], 8), np.uint8)
-    for (widths, planes), start, stop in zip(parts, bounds, bounds[1:]):
-        places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
-        for (column, byte), plane in zip(places, planes):
-            columns[column, start:stop, byte] = plane
-    return columns.view("<i8")[:, :, 0]
+    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    planes = [column.view(np.uint8)[byte::8].copy() for column, width in zip(columns, widths) for byte in range(width)]
+    if len(columns[0]) >= _LEAST_COMPRESSED_ROWS:
+        planes = [min(plane, _CODEC.compress(plane), key=len) for plane in planes]
+    header = np.array([len(columns[0]), len(columns), *widths, *map(len, planes)], "<u4")
+    return b"".join([header, *planes])
+
+
+def unpack_columns(packed: Sequence[bytes | np.ndarray], columns_if_none: int = 0) -> np.ndarray:
+    """The columns of any number of packed values, concatenated, as the rows of a signed 64-bit matrix."""
+    shapes = [np.frombuffer(value, "<u4", 2).tolist() for value in packed]
+    bounds = offsets_of([rows for rows, _columns in shapes])
+    matrix = np.zeros((shapes[0][1] if shapes else columns_if_none, bounds[-1], 8), np.uint8)
+    for value, (rows, columns), first in zip(packed, shapes, bounds):
+        widths = np.frombuffer(value, "<u4", columns, 8).tolist()
+        places = [(column, byte) for column, width in enumerate(widths) for byte in range(width)]
+        start = 4 * (2 + columns + len(places))
+        for (column, byte), size in zip(places, np.frombuffer(value, "<u4", len(places), 8 + 4 * columns).tolist()):
+            plane, start = memoryview(value)[start : start + size], start + size
+            plane = plane if size == rows else _CODEC.decompress(plane, rows)
+            matrix[column, first : first + rows, byte] = np.frombuffer(plane, np.uint8)
+    return matrix.view("<i8")[:, :, 0]

@@ -1,10 +1,10 @@
 """Training an n-gram language model on a whole corpus, and scoring texts with it.
 
-The model is a folder of memory-mapped files: a vocabulary cut into ranges of word hashes, and the
-trie of :mod:`cartlens.llm.ngram_trie` cut by a hash of each n-gram's first two words, which spreads
-even the commonest word over all shards. Tasks count before they shuffle and send each shard one
-packed row. Every n-gram is kept. Scoring shuffles nothing, and touches only the pages that it
-needs; for that the folder should be on a file system that the executors mount.
+The model is a folder of memory-mapped shards: a vocabulary cut by word hash, and the trie of
+:mod:`cartlens.llm.ngram_trie` cut by a hash of each n-gram's first two words, which spreads even the
+commonest word over all shards. Every n-gram is kept, so the model grows with the corpus, and no task
+ever opens more than its own shard. Blocks of text (:mod:`cartlens.llm.blocks`) send the shards their
+*distinct* words and n-grams instead, to be counted in training and to be looked up in scoring.
 
 A token is a run of bytes between ASCII white space, with A to Z in lower case, and is known by a
 64-bit hash. An end token follows each text, and is also the context of a text's first word.
@@ -13,9 +13,9 @@ A token is a run of bytes between ASCII white space, with A to Z in lower case,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.array_files import map_arrays, write_arrays
+from cartlens.llm.array_files import Arrays, map_arrays, write_arrays
 from cartlens.llm.arrays import (
     groups_of,
     offsets_of,
@@ -36,253 +36,281 @@ from cartlens.llm.arrays import (
     starts_run,
     unpack_columns,
 )
+from cartlens.llm.blocks import (
+    LISTING,
+    PARCEL_LIST,
+    PARCELS,
+    Blocks,
+    block_bytes_for,
+    file_row,
+    id_arrays,
+    numbered_blocks,
+    parcel_rows,
+    stored_ids,
+)
 from cartlens.llm.corpus import doc_id, total_bytes, whole_text
-from cartlens.llm.ngram_trie import TrieShard, build_trie, dequantise, lexical_order, quantise
-from cartlens.llm.tasks import Batches, column_values, map_batches, map_groups, spread, text_slices
+from cartlens.llm.ngram_trie import NO_WORD, TrieShard, build_trie, code_book, lexical_order
+from cartlens.llm.tasks import Batches, column_values, freeing_shuffles, map_batches, map_groups, spread
 from cartlens.llm.words import literal_words
-from cartlens.sources.files import Scratch, exists, qualified
+from cartlens.sources.files import Scratch, exists, literal, qualified
 
 _END = np.uint64(0)
-_SLICE_BYTES = 4 << 20
-_PARCEL = "shard long, parcel binary"
-_FILE = "shard long, file string, words long, tokens long"
+# A trie shard gets the tokens of about one block, and a vocabulary shard the distinct words of several.
+_BYTES_PER_TOKEN = 6
+_BLOCKS_PER_VOCABULARY_SHARD = 6
+_GRAMS_AT_ONCE = 1_500_000
+_SHARD_FILE = f"shard long, file string, words long, tokens long, {PARCEL_LIST}"
 _MANIFEST = (
-    "order int, discount double, bits int, tokens long, first_ids array<long>, "
-    "vocabulary_files array<string>, trie_files array<string>, leftover_files array<string>"
+    "order int, discount double, bits int, words long, tokens long, "
+    "vocabulary_files array<string>, follower_files array<string>, trie_files array<string>"
 )
 
-_mapped = lru_cache(maxsize=8_192)(map_arrays)
-
 
-@dataclass(frozen=True)
-class NgramModel:
-    """The names of a model's files. A word's id is its position in the vocabulary files, taken in a row."""
+class NgramModel(NamedTuple):
+    """A stored model: its settings, its numbers of distinct and of all training tokens, and its files."""
 
     folder: str
     order: int
     discount: float
     bits: int
+    words: int
     tokens: int
-    first_ids: np.ndarray
-    vocabulary_files: tuple[str, ...]
-    trie_files: tuple[str, ...] = ()
-    leftover_files: tuple[str, ...] = ()
-
-    @property
-    def words(self) -> int:
-        """The number of distinct training tokens, which is also the id of every other token."""
-        return int(self.first_ids[-1])
-
-    def arrays(self, file: str) -> dict[str, np.ndarray]:
-        """The content of one of the model's files, mapped once per worker."""
-        return _mapped(f"{self.folder}/{file}")
-
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of each word hash."""
-        ids = np.full(len(hashes), self.words)
-        for shard, rows in groups_of(share_of(hashes, len(self.vocabulary_files))):
-            found = positions_in(self.arrays(self.vocabulary_files[shard])["hashes"], hashes[rows])
-            ids[rows[found >= 0]] = self.first_ids[shard] + found[found >= 0]
-        return ids
-
-    def locate(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per vocabulary shard: which of the ``ids`` it holds, and where."""
-        for shard, rows in groups_of(np.searchsorted(self.first_ids, ids, side="right") - 1):
-            if shard < len(self.vocabulary_files):
-                yield shard, rows, ids[rows] - self.first_ids[shard]
-
-    def counts_of(self, ids: np.ndarray) -> np.ndarray:
-        """How often each word occurs in the training texts."""
-        counts = np.zeros(len(ids), np.int64)
-        for shard, rows, positions in self.locate(ids):
-            counts[rows] = self.arrays(self.vocabulary_files[shard])["counts"][positions]
-        return counts
-
-    def leftovers_of(self, ids: np.ndarray) -> np.ndarray:
-        """The mass that each word, as a context, leaves to the word frequencies."""
-        leftovers = np.ones(len(ids))
-        for shard, rows, positions in self.locate(ids):
-            leftovers[rows] = dequantise(self.arrays(self.leftover_files[shard])["leftovers"], self.bits, positions)
-        return leftovers
-
-
-def _token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """An end token, then each text's words and its end; and where each text starts after that first token."""
-    words, offsets = literal_words(texts)
-    return np.insert(words, offsets, _END), offsets + np.arange(len(offsets))
-
-
-def _grams(ids: np.ndarray, is_end: np.ndarray, model: NgramModel) -> np.ndarray:
-    """The n-gram that starts at each position but the last, cut off after the end of its text."""
-    grams = np.full((model.order, len(ids) - 1), model.words)
-    grams[0], grams[1] = ids[:-1], ids[1:]
-    for row in range(2, model.order):
-        grams[row, :-1] = np.where(is_end[1:-1], model.words, grams[row - 1, 1:])
-    return grams
-
-
-def _trie_shards(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Per shard, the positions of its n-grams in sorted order."""
-    order = lexical_order(grams)
-    for shard, rows in groups_of(share_of(scramble(scramble(grams[0]) + grams[1].view(np.uint64)), shards)[order]):
-        yield shard, order[rows]
-
-
-def _parcels(parcels: dict[int, bytes]) -> pa.RecordBatch:
-    columns = {"shard": pa.array(list(parcels), pa.int64()), "parcel": pa.array(list(parcels.values()), pa.binary())}
-    return pa.record_batch(columns)
+    vocabulary_files: list[str]
+    follower_files: list[str]
+    trie_files: list[str]
+
+
+def _cut_blocks(batches: Batches, folder: str, block_bytes: int, shards: int) -> Batches:
+    """Store tokens as codes into the block's distinct words, the end token first, and send those words out."""
+    for block, batch in numbered_blocks(batches, block_bytes):
+        words, offsets = literal_words(batch["text"])
+        codes, hashes = pd.factorize(np.insert(words, offsets, _END))
+        counts, dealt = np.bincount(codes[1:]), list(groups_of(share_of(hashes, shards)))
+        arrays = {
+            **id_arrays(batch["doc_id"]),
+            "offsets": offsets + np.arange(len(offsets)),
+            "codes": pack_columns(codes),
+            "sent": np.concatenate([rows for _shard, rows in dealt]).astype(np.uint32),
+        }
+        parcels = [(shard, block, pack_columns(hashes[rows], counts[rows])) for shard, rows in dealt]
+        yield file_row(parcels, block=block, file=write_arrays(folder, "block", arrays))
 
 
 def _received(batches: Batches, columns: int) -> np.ndarray:
-    parcels = [parcel for (parcel,) in column_values(batches, "parcel") if parcel]
-    return unpack_columns(parcels) if parcels else np.zeros((columns, 0), np.int64)
+    return unpack_columns([parcel for (parcel,) in column_values(batches, "parcel") if parcel], columns)
 
 
-def _deliver(parcels: DataFrame, shards: int) -> DataFrame:
-    """Bring each shard's parcels together. A blank one makes sure that every shard is written."""
-    blanks = parcels.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))
-    return spread(parcels.union(blanks), "shard", shards)
+def _write_vocabulary(shard: int, batches: Batches, folder: str) -> Batches:
+    """Words are ranked by frequency, so that common words get small ids, which take fewer bits."""
+    hashes, counts = _received(batches, 2)
+    hashes, positions = np.unique(hashes, return_inverse=True)
+    totals = np.bincount(positions, counts).astype(np.int64)
+    by_rank = np.argsort(-totals, kind="stable")
+    arrays = {"hashes": hashes, "ranks": np.argsort(by_rank).astype(np.uint32), "counts": totals[by_rank]}
+    file = write_arrays(folder, f"vocabulary-{shard:06d}", arrays)
+    yield file_row(shard=shard, file=file, words=len(hashes), tokens=int(totals.sum()))
 
 
-def _file_row(shard: int, file: str, words: int = 0, tokens: int = 0) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "file": [file], "words": [words], "tokens": [tokens]})
+def _look_up_words(shard: int, batches: Batches, model: NgramModel) -> Batches:
+    """Answer with each word's id, count and number of distinct followers; all are 0 for an unknown word."""
+    vocabulary = map_arrays(f"{model.folder}/{model.vocabulary_files[shard]}")
+    if model.follower_files:
+        vocabulary |= map_arrays(f"{model.folder}/{model.follower_files[shard]}")
+    for block, parcel in column_values(batches, "block", "parcel"):
+        found = positions_in(vocabulary["hashes"], unpack_columns([parcel])[0])
+        ranks, answers = vocabulary["ranks"][found[found >= 0]].astype(np.int64), np.zeros((3, len(found)), np.int64)
+        answers[:2, found >= 0] = 1 + shard + ranks * len(model.vocabulary_files), vocabulary["counts"][ranks]
+        if model.follower_files:
+            answers[2, found >= 0] = vocabulary["followers"][ranks]
+        yield parcel_rows([(shard, block, pack_columns(*answers))])
 
 
-def _count_words(batches: Batches, shards: int) -> Batches:
-    for batch in text_slices(batches, 2 * _SLICE_BYTES):
-        hashes, counts = np.unique(_token_stream(batch["text"])[0][1:], return_counts=True)
-        dealt = groups_of(share_of(hashes, shards))
-        yield _parcels({shard: pack_columns(hashes[rows], counts[rows]) for shard, rows in dealt})
+def _store_words(block: int, arrays: dict[str, np.ndarray], parcels: list[bytes], folder: str) -> Batches:
+    arrays["words"] = pack_columns(*unpack_columns(parcels)[:, np.argsort(arrays.pop("sent"))])
+    yield file_row(block=block, file=write_arrays(folder, "block", arrays))
 
 
-def _write_vocabulary(shard: int, batches: Batches, folder: str) -> Batches:
-    hashes, counts = _received(batches, 2)
-    hashes, positions = np.unique(hashes.astype(np.uint64), return_inverse=True)
-    totals = np.bincount(positions, counts).astype(np.int64)
-    file = write_arrays(folder, f"vocabulary-{shard:06d}", {"hashes": hashes, "counts": totals})
-    yield _file_row(shard, file, len(hashes), int(totals.sum()))
+def _distinct_grams(arrays: Arrays, order: int, shards: int) -> Iterator[tuple]:
+    """Per trie shard: a block's distinct n-grams in sorted order, their counts, and where they all start.
 
+    An n-gram starts at every token but the last, and is cut off after the end of its text.
+    """
+    (codes,), ids = unpack_columns([arrays["codes"]]), unpack_columns([arrays["words"]])[0]
+    grams = np.full((order, len(codes) - 1), NO_WORD)
+    grams[0], grams[1] = ids[codes[:-1]], ids[codes[1:]]
+    for row in range(2, order):
+        grams[row, :-1] = np.where(codes[1:-1] == 0, NO_WORD, grams[row - 1, 1:])
+
+    in_order = lexical_order(grams)
+    for shard, own in groups_of(share_of(scramble(scramble(grams[0]) + grams[1].view(np.uint64)), shards)[in_order]):
+        listed = grams.take(in_order[own], axis=1)
+        bounds = run_bounds(*listed)
+        yield shard, listed.take(bounds[:-1], axis=1), np.diff(bounds), in_order[own]
 
-def _count_grams(batches: Batches, shared: Broadcast, shards: int) -> Batches:
-    model = shared.value
-    for batch in text_slices(batches, _SLICE_BYTES):
-        stream, _offsets = _token_stream(batch["text"])
-        codes, distinct = pd.factorize(stream)
-        grams, parcels = _grams(model.ids_of(distinct)[codes], stream == _END, model), {}
-        for shard, rows in _trie_shards(grams, shards):
-            own = grams.take(rows, axis=1)
-            bounds = run_bounds(*own)
-            parcels[shard] = pack_columns(*own.take(bounds[:-1], axis=1), np.diff(bounds))
-        yield _parcels(parcels)
+
+def _send_grams(block: int, arrays: Arrays, _parcels: list[bytes], order: int, shards: int) -> Batches:
+    dealt = _distinct_grams(arrays, order, shards)
+    yield parcel_rows((shard, block, pack_columns(*grams, counts)) for shard, grams, counts, _starts in dealt)
 
 
 def _write_trie(shard: int, batches: Batches, shared: Broadcast) -> Batches:
-    """Also emits, for the vocabulary shards, how many distinct followers their words have here."""
+    """Also tells the vocabulary shards how many distinct followers their words have here."""
     model = shared.value
     rows = _received(batches, model.order + 1)
     rows = rows.take(lexical_order(rows[:-1]), axis=1)
-    firsts = rows[0][starts_run(rows[0])]
-    settings = (model.counts_of(firsts), model.words, model.discount, model.bits)
-    arrays, followers = build_trie(rows[:-1], rows[-1], *settings)
-    parcels = {owner: pack_columns(places, followers[own]) for owner, own, places in model.locate(firsts)}
-    listed = pa.ListArray.from_arrays([0, len(parcels)], _parcels(parcels).to_struct_array())
-    yield _file_row(shard, write_arrays(model.folder, f"trie-{shard:06d}", arrays)).append_column("parcels", listed)
+    arrays, followers = build_trie(rows[:-1], rows[-1], model.tokens, model.discount, model.bits)
+    ranks, owners = np.divmod(rows[0][starts_run(rows[0])] - 1, len(model.vocabulary_files))
+    parcels = [(owner, shard, pack_columns(ranks[own], followers[own])) for owner, own in groups_of(owners)]
+    file = write_arrays(model.folder, f"trie-{shard:06d}", arrays)
+    yield file_row(parcels, shard=shard, file=file, words=len(ranks), tokens=int(rows[-1].sum()))
+
+
+def _write_followers(shard: int, batches: Batches, folder: str) -> Batches:
+    followers = np.bincount(*_received(batches, 2)).astype(np.int64)
+    file = write_arrays(folder, f"followers-{shard:06d}", {"followers": followers})
+    yield file_row(shard=shard, file=file, words=len(followers), tokens=0)
+
+
+def _look_up_grams(shard: int, batches: Batches, model: NgramModel) -> Batches:
+    """Answer with the codes of each n-gram. Many blocks' questions are sorted together and share their searches."""
+    trie = TrieShard(map_arrays(f"{model.folder}/{model.trie_files[shard]}"), model.order, model.bits)
+
+    def answers(asked: dict[int, np.ndarray]) -> pa.RecordBatch:
+        grams = np.hstack(list(asked.values()))
+        in_order, codes = lexical_order(grams), np.empty((2 * model.order - 3, grams.shape[1]), np.uint16)
+        codes[:, in_order] = trie.look_up(grams.take(in_order, axis=1))
+        parts = np.hsplit(codes, offsets_of([own.shape[1] for own in asked.values()])[1:-1])
+        return parcel_rows((shard, block, pack_columns(*part)) for block, part in zip(asked, parts))
+
+    waiting, size = {}, 0
+    for block, parcel in column_values(batches, "block", "parcel"):
+        if size >= _GRAMS_AT_ONCE:
+            yield answers(waiting)
+            waiting, size = {}, 0
+        waiting[block] = unpack_columns([parcel])[:-1]
+        size += waiting[block].shape[1]
+    yield answers(waiting)
+
+
+def _score_block(_block: int, arrays: Arrays, parcels: list[bytes], shared: Broadcast) -> Batches:
+    model, offsets = shared.value, arrays["offsets"]
+    found, book = np.empty((2 * model.order - 3, offsets[-1]), np.uint16), code_book(model.bits)
+    for (*_asked, counts, starts), parcel in zip(_distinct_grams(arrays, model.order, len(model.trie_files)), parcels):
+        found[:, starts] = unpack_columns([parcel]).repeat(counts, axis=1)
+
+    (codes,), (_ids, counts, followers) = unpack_columns([arrays["codes"]]), unpack_columns([arrays["words"]])
+    contexts, tokens = codes[:-1], codes[1:]
+    frequencies = (counts + 1) / (model.tokens + model.words + 1)
+    leftovers = np.where(counts, model.discount * followers / counts.clip(1), 1)
+    chances = book[found[0]] * (model.tokens / counts.clip(1))[contexts] + leftovers[contexts] * frequencies[tokens]
+    for skip, (leftover, share) in enumerate(zip(found[1::2], found[2::2]), start=1):
+        chances[skip:] = book[share[:-skip]] + book[leftover[:-skip]] * chances[skip:]
+    yield pa.record_batch(
+        {
+            "doc_id": stored_ids(arrays),
+            "n_tokens": np.diff(offsets),
+            "n_known": np.add.reduceat((counts > 0)[tokens], offsets[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(frequencies)[tokens], offsets[:-1]),
+            "score": np.add.reduceat(np.log10(chances.clip(max=1)), offsets[:-1]),
+        }
+    )
+
+
+def _answer(copy: int, batches: Batches, look_up: Callable, shared: Broadcast, shards: int) -> Batches:
+    return look_up(copy % shards, batches, shared.value)
+
+
+def _ask(questions: DataFrame, look_up: Callable, shared: Broadcast, shards: int, tasks: int) -> DataFrame:
+    """Have each parcel answered from its shard. If the texts far outweigh the model, several tasks map each shard."""
+    copies = max(tasks // shards, 1)
+    owner = F.col("owner") + shards * F.pmod(F.xxhash64("block"), F.lit(copies))
+    dealt = spread(questions.withColumn("owner", owner), "owner", shards * copies)
+    return map_groups(dealt, "owner", _answer, PARCELS, look_up, shared, shards)
+
+
+def _write_shards(parcels: DataFrame, shards: int, write: Callable, *arguments: object) -> DataFrame:
+    """Bring each shard's parcels to its writer. A blank one makes sure that every shard is written."""
+    blanks = parcels.sparkSession.range(shards).toDF("owner")
+    dealt = spread(parcels.unionByName(blanks, allowMissingColumns=True), "owner", shards)
+    return map_groups(dealt, "owner", write, _SHARD_FILE, *arguments)
 
 
-def _write_leftovers(shard: int, batches: Batches, shared: Broadcast) -> Batches:
-    model = shared.value
-    counts = model.arrays(model.vocabulary_files[shard])["counts"]
-    followers = np.bincount(*_received(batches, 2), len(counts))
-    arrays = {"leftovers": quantise(model.discount * followers / counts, model.bits)}
-    yield _file_row(shard, write_arrays(model.folder, f"leftovers-{shard:06d}", arrays))
+def _listed(files: DataFrame) -> dict[str, list]:
+    return files.drop("parcels").toArrow().sort_by("shard").to_pydict()
 
 
-def _listed(files: DataFrame) -> dict[str, list]:
-    return files.select("shard", "file", "words", "tokens").toArrow().sort_by("shard").to_pydict()
+@contextmanager
+def _word_blocks(texts: DataFrame, block_bytes: int, vocabulary_shards: int) -> Iterator[Blocks]:
+    with Scratch(texts.sparkSession, "words") as scratch:
+        folder = qualified(texts.sparkSession, scratch.new_folder())
+        listing = map_batches(texts, _cut_blocks, LISTING, folder, block_bytes, vocabulary_shards)
+        yield Blocks(scratch.stage(listing), folder)
+
+
+def _with_word_ids(blocks: Blocks, shared: Broadcast, scratch: Scratch) -> Blocks:
+    """The same blocks, with what the vocabulary knows about their words."""
+    sizes = len(shared.value.vocabulary_files), blocks.count // _BLOCKS_PER_VOCABULARY_SHARD
+    answers = _ask(blocks.parcels(), _look_up_words, shared, *sizes)
+    folder = qualified(answers.sparkSession, scratch.new_folder())
+    return Blocks(scratch.stage(blocks.deliver(answers, _store_words, LISTING, folder)), folder)
 
 
 def train_ngram_model(
-    docs: DataFrame, folder: str, order: int = 3, discount: float = 0.75, bits: int = 10, shard_tokens: int = 1_200_000
+    docs: DataFrame, folder: str, order: int = 3, discount: float = 0.75, bits: int = 10, block_bytes: int | None = None
 ) -> NgramModel:
     """Count all n-grams of all rows of ``docs`` into a model in ``folder``, which must not hold one yet.
 
-    A probability takes ``bits`` bits, and a task builds the trie of about ``shard_tokens`` tokens. A
-    null or empty text is one end token, repeats count each time, and ids are not read. An empty
-    table gives a model to which every token is unknown.
+    A probability takes ``bits`` bits. A task holds the tokens of about ``block_bytes`` of text, or of
+    one longer text. A null or empty text is one end token, repeats count each time, and ids are not
+    read. An empty table gives a model to which every token is unknown.
     """
-    if order < 2 or not 0 < discount < 1 or not 1 <= bits <= 16:
-        raise ValueError("the order must be at least 2, the discount between 0 and 1, and bits from 1 to 16")
+    if order < 2 or not 0 < discount < 1 or not 2 <= bits <= 16:
+        raise ValueError("the order must be at least 2, the discount between 0 and 1, and bits from 2 to 16")
     spark = docs.sparkSession
-    folder, texts = qualified(spark, folder), docs.select(whole_text())
+    folder, texts = qualified(spark, folder), docs.select(F.lit(0).cast("long").alias("doc_id"), whole_text())
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a model")
-
-    # After counting, a task sends about one word for every 40 bytes that it read.
-    word_shards = max(math.ceil(total_bytes(texts) / 40 / shard_tokens), 1)
-    counted = _deliver(map_batches(texts, _count_words, _PARCEL, word_shards), word_shards)
-    listed = _listed(map_groups(counted, "shard", _write_vocabulary, _FILE, folder))
-    sizes = (sum(listed["tokens"]), offsets_of(listed["words"]))
-    model = NgramModel(folder, order, discount, bits, *sizes, tuple(listed["file"]))
-
-    shared, shards = spark.sparkContext.broadcast(model), max(math.ceil(model.tokens / shard_tokens), 1)
-    grams = _deliver(map_batches(texts, _count_grams, _PARCEL, shared, shards), shards)
-    with Scratch(spark, "ngrams") as scratch:
-        schema = f"{_FILE}, parcels array<struct<shard: long, parcel: binary>>"
-        tries = scratch.stage(map_groups(grams, "shard", _write_trie, schema, shared))
-        followers = _deliver(tries.select(F.inline("parcels")), word_shards)
-        leftovers = map_groups(followers, "shard", _write_leftovers, _FILE, shared)
-        files = {"trie_files": _listed(tries)["file"], "leftover_files": _listed(leftovers)["file"]}
-
-    row = (order, discount, bits, model.tokens, model.first_ids.tolist(), listed["file"], *files.values())
-    spark.createDataFrame([row], _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
-    return load_ngram_model(spark, folder)
+    size = total_bytes(texts)
+    block_bytes = block_bytes or block_bytes_for(size)
+    word_shards = max(math.ceil(size / block_bytes / _BLOCKS_PER_VOCABULARY_SHARD), 1)
+
+    with freeing_shuffles(spark), Scratch(spark, "ngrams") as scratch:
+        with _word_blocks(texts, block_bytes, word_shards) as blocks:
+            listed = _listed(_write_shards(blocks.parcels(), word_shards, _write_vocabulary, folder))
+            sizes = sum(listed["words"]), sum(listed["tokens"])
+            model = NgramModel(folder, order, discount, bits, *sizes, listed["file"], [], [])
+            shared = spark.sparkContext.broadcast(model)
+            blocks = _with_word_ids(blocks, shared, scratch)
+
+        shards = max(math.ceil(model.tokens * _BYTES_PER_TOKEN / block_bytes), 1)
+        grams = blocks.deliver(None, _send_grams, PARCELS, order, shards)
+        tries = scratch.stage(_write_shards(grams, shards, _write_trie, shared))
+        followers = _write_shards(tries.select(F.inline("parcels")), word_shards, _write_followers, folder)
+        model = model._replace(follower_files=_listed(followers)["file"], trie_files=_listed(tries)["file"])
+    spark.createDataFrame([model[1:]], _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
+    return model
 
 
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that :func:`train_ngram_model` left in ``folder``."""
-    *settings, first_ids, vocabulary, tries, leftovers = spark.read.parquet(f"{folder}/manifest").first()
-    files = map(tuple, (vocabulary, tries, leftovers))
-    return NgramModel(qualified(spark, folder), *settings, np.array(first_ids), *files)
+    return NgramModel(qualified(spark, folder), *spark.read.parquet(f"{literal(folder)}/manifest").first())
 
 
-def _score(batches: Batches, shared: Broadcast) -> Batches:
-    model = shared.value
-    for batch in text_slices(batches, _SLICE_BYTES):
-        stream, offsets = _token_stream(batch["text"])
-        codes, distinct = pd.factorize(stream)
-        ids = model.ids_of(distinct)
-        grams = _grams(ids[codes], stream == _END, model)
-        shares, leftovers = np.empty(grams[1:].shape), np.empty(grams.shape)
-        leftovers[0] = model.leftovers_of(ids)[codes[:-1]]
-        for shard, rows in _trie_shards(grams, len(model.trie_files)):
-            trie = TrieShard(model.arrays(model.trie_files[shard]), model.order, model.bits)
-            shares[:, rows], leftovers[1:, rows] = trie.look_up(grams.take(rows, axis=1))
-
-        counts = model.counts_of(ids)[codes[1:]]
-        chances = (counts + 1) / (model.tokens + model.words + 1)
-        base = np.add.reduceat(np.log10(chances), offsets[:-1])
-        for skip in range(min(model.order - 1, len(chances))):
-            starts = slice(len(chances) - skip)
-            chances[skip:] = shares[skip, starts] + leftovers[skip, starts] * chances[skip:]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "n_known": np.add.reduceat(counts > 0, offsets[:-1], dtype=np.int64),
-                "base_score": base,
-                "score": np.add.reduceat(np.log10(chances.clip(max=1)), offsets[:-1]),
-            }
-        )
-
-
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the lowest
     order alone: word frequencies with one added to each, and one entry for all unknown words. A
     null or empty text is one end token. Ids are only passed on, so repeats and null ids need no rule.
     """
+    spark, texts = docs.sparkSession, docs.select(doc_id(), whole_text())
+    shared, shards = spark.sparkContext.broadcast(model), len(model.trie_files)
+    block_bytes = block_bytes or block_bytes_for(total_bytes(texts))
+    with freeing_shuffles(spark), _word_blocks(texts, block_bytes, len(model.vocabulary_files)) as blocks:
+        blocks = _with_word_ids(blocks, shared, Scratch(spark, "scoring"))
+
+    questions = blocks.deliver(None, _send_grams, PARCELS, model.order, shards)
+    answers = _ask(questions, _look_up_grams, shared, shards, blocks.count)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scores = map_batches(docs.select(doc_id(), whole_text()), _score, schema, shared)
+    scores = blocks.deliver(answers, _score_block, schema, shared)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

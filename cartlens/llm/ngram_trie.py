@@ -5,7 +5,8 @@ plus the last value before its group, which makes a whole level one ascending se
 pointers give each context its group, and finding a word there is one successor search.
 
 A node also has two quantised numbers for interpolated absolute discounting: its discounted share
-of its context, and the mass that it leaves to shorter contexts when it is a context itself.
+of its context, and the mass that it leaves to shorter contexts when it is a context itself. The
+pairs that start with one word lie in many shards, so theirs is a share of the whole corpus instead.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ from cartlens.llm.array_files import Arrays, nested, section
 from cartlens.llm.arrays import offsets_of, starts_run
 from cartlens.llm.elias_fano import EliasFano, pack_fields, read_fields
 
+# The id of an unknown word, and of what follows the end of a text.
+NO_WORD = 0
 # The codes are evenly spaced over this many powers of ten below 1.
-DECADES = 14
+DECADES = 15
 
 
-def quantise(probabilities: np.ndarray, bits: int) -> np.ndarray:
-    """Probabilities as packed codes of ``bits`` bits."""
-    largest = (1 << bits) - 1
-    return pack_fields(np.rint(-np.log10(probabilities) * largest / DECADES).clip(0, largest), bits)
+def code_book(bits: int) -> np.ndarray:
+    """The probability that each code stands for. The first is 1 and the last is 0."""
+    return np.append(np.logspace(0, -DECADES, (1 << bits) - 1), 0)
 
 
-def dequantise(codes: np.ndarray, bits: int, positions: np.ndarray) -> np.ndarray:
-    """The probabilities at some positions of what :func:`quantise` made."""
-    return np.logspace(0, -DECADES, 1 << bits)[read_fields(codes, bits, positions).view(np.int64)]
+def quantise(probabilities: np.ndarray, bits: int) -> np.ndarray:
+    """Probabilities above 0 as packed codes of ``bits`` bits."""
+    steps = (1 << bits) - 2
+    return pack_fields(np.rint(-np.log10(probabilities) * steps / DECADES).clip(0, steps), bits)
 
 
 def lexical_order(grams: np.ndarray) -> np.ndarray:
@@ -47,18 +50,17 @@ def lexical_order(grams: np.ndarray) -> np.ndarray:
 
 
 def build_trie(
-    grams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, no_word: int, discount: float, bits: int
+    grams: np.ndarray, counts: np.ndarray, tokens: int, discount: float, bits: int
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The arrays of a shard, and the number of distinct followers that each first word has in it.
 
-    The columns of ``grams`` are sorted, and ``no_word`` fills those that reach past the end of a
-    text. ``word_counts`` has the corpus count of each distinct first word.
+    The columns of ``grams`` are sorted and may repeat. ``tokens`` is the size of the whole corpus.
     """
     is_new = starts_run(grams[0])
     arrays = nested("words1", elias_fano.encode(grams[0][is_new], searchable=True))
-    totals, followers = word_counts, None
+    totals, followers = np.full(is_new.sum(), tokens), None
     for level in range(2, len(grams) + 1):
-        reaches = grams[level - 1] != no_word
+        reaches = grams[level - 1] != NO_WORD
         parents, grams, counts = np.cumsum(is_new)[reaches] - 1, grams[:, reaches], counts[reaches]
         is_new = starts_run(parents, grams[level - 1])
         parents, words = parents[is_new], grams[level - 1][is_new] + 1
@@ -97,19 +99,20 @@ class TrieShard:
         position, is_equal = self._words[level].successor(self._words[level].at(begin)[context] + words + 1)
         return np.where(is_equal & (position <= end[context]), position - 1, -1)
 
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shares and leftovers of the first 2, 3, ... words of each column; 0 and 1 where unseen.
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The codes of each column's first two words, first three words, and so on: share, leftover, ..., share.
 
-        Neighbouring columns with the same beginning share their searches, so sorted columns are fastest.
+        What is unseen has no share and leaves everything over. Neighbouring columns with the same
+        beginning share their searches, so sorted columns are fastest.
         """
-        shares, leftovers = np.zeros(grams[1:].shape), np.ones(grams[1:].shape)
-        found, parents = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
+        found, parents, rows = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64), []
         for level, row in enumerate(grams, start=1):
             words = row[found]
             is_new = starts_run(parents, words)
             nodes = self._children(level, parents[is_new], words[is_new])[np.cumsum(is_new) - 1]
             found, parents = found[nodes >= 0], nodes[nodes >= 0]
-            for name, values in (("shares", shares), ("leftovers", leftovers)):
-                if (codes := self._arrays.get(f"{name}{level}")) is not None:
-                    values[level - 2, found] = dequantise(codes, self._bits, parents)
-        return shares, leftovers
+            for name, if_unseen in ((f"shares{level}", (1 << self._bits) - 1), (f"leftovers{level}", 0)):
+                if name in self._arrays:
+                    rows.append(np.full(grams.shape[1], if_unseen, np.uint16))
+                    rows[-1][found] = read_fields(self._arrays[name], self._bits, parents)
+        return np.array(rows)

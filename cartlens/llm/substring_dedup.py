@@ -14,16 +14,15 @@ No whole text is ever shuffled. Hashes only choose and route suffixes; equality
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm import suffix_runs
-from cartlens.llm.array_files import map_arrays, write_arrays
+from cartlens.llm.array_files import Arrays, write_arrays
 from cartlens.llm.arrays import (
     binary_array,
     groups_of,
@@ -36,56 +35,60 @@ from cartlens.llm.arrays import (
     text_bytes,
     unpack_columns,
 )
+from cartlens.llm.blocks import (
+    LISTING,
+    PARCELS,
+    Blocks,
+    block_bytes_for,
+    file_row,
+    id_arrays,
+    numbered_blocks,
+    parcel_rows,
+    stored_ids,
+)
 from cartlens.llm.corpus import doc_id, text_hash, total_bytes, whole_text
 from cartlens.llm.suffix_runs import FARTHEST, NEAREST, OFFSET, PLACE, Suffixes
-from cartlens.llm.tasks import MAX_TASKS, Batches, column_values, map_batches, map_groups, spread, text_slices
+from cartlens.llm.tasks import Batches, column_values, map_batches, map_groups, spread
 from cartlens.sources.files import Scratch, qualified
 
 MAX_WINDOW = 1_000
 
 _CODEC = "zstd"
 _SUFFIXES_AT_ONCE = 50_000
-_LAST_ID = np.iinfo(np.int64).max
-_TO_BLOCK = "block long, parcel binary"
-_TO_MERGER = "merger long, header binary, tails binary, contexts binary"
+_RUNS = "owner long, header binary, tails binary, contexts binary"
 
 
 def _store_blocks(batches: Batches, folder: str, window: int, block_bytes: int, mergers: int) -> Batches:
     """Also emits each block's distinct leading bytes with their counts, as a merger's number and 32 bits of hash."""
-    for number, batch in enumerate(text_slices(batches, block_bytes)):
+    for block, batch in numbered_blocks(batches, block_bytes):
         rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
         data, offsets = text_bytes(rows["text"].combine_chunks())
         anchors = suffix_runs.find_anchors(data, offsets, window)
         hashes = hash_spans(data, anchors[0], np.full(anchors.shape[1], suffix_runs.core_length(window)))
         cores = share_of(hashes, mergers) << 32 | hashes.astype(np.uint32)
         arrays = {
-            "doc_ids": rows["doc_id"].fill_null(_LAST_ID).to_numpy(),
-            "has_no_id": rows["doc_id"].is_null().to_numpy(),
+            **id_arrays(rows["doc_id"]),
             "text_hashes": rows["text_hash"].to_numpy(),
             "repeats": rows["count_all"].to_numpy(),
             "offsets": offsets,
-            "text": np.frombuffer(pa.compress(pa.py_buffer(data), _CODEC), np.uint8),
-            "anchors": np.frombuffer(pack_columns(*anchors, cores), np.uint8),
+            "text": pa.compress(data, _CODEC, asbytes=True),
+            "anchors": pack_columns(*anchors, cores),
         }
         distinct, counts = np.unique(cores, return_counts=True)
-        census = [(merger, pack_columns(distinct[own], counts[own])) for merger, own in groups_of(distinct >> 32)]
-        yield pa.record_batch(
-            {
-                "block": [number << 24 | TaskContext.get().partitionId()],
-                "file": [write_arrays(folder, "block", arrays)],
-                "census": pa.array([census], pa.list_(pa.struct({"merger": pa.int64(), "parcel": pa.binary()}))),
-            }
-        )
-
-
-def _to_blocks(blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    parcels = {block: pack_columns(*(column[own] for column in columns)) for block, own in groups_of(blocks)}
-    return pa.record_batch(
-        {"block": pa.array(list(parcels), pa.int64()), "parcel": pa.array(list(parcels.values()), pa.binary())}
-    )
+        census = [(owner, block, pack_columns(distinct[own], counts[own])) for owner, own in groups_of(distinct >> 32)]
+        yield file_row(census, block=block, file=write_arrays(folder, "block", arrays))
+
+
+def _block_text(arrays: Arrays) -> np.ndarray:
+    return np.frombuffer(pa.decompress(arrays["text"], int(arrays["offsets"][-1]), _CODEC), np.uint8)
+
+
+def _to_blocks(owner: int, blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    dealt = groups_of(blocks)
+    return parcel_rows((owner, block, pack_columns(*(column[own] for column in columns))) for block, own in dealt)
 
 
-def _take_census(_merger: int, batches: Batches, hot_suffixes: int) -> Batches:
+def _take_census(owner: int, batches: Batches, hot_suffixes: int) -> Batches:
     """Tell each block which of its leading bytes occur more than once, and which are too common for one task."""
     blocks, packed = zip(*column_values(batches, "block", "parcel"))
     parcels = [unpack_columns([parcel]) for parcel in packed]
@@ -93,16 +96,7 @@ def _take_census(_merger: int, batches: Batches, hot_suffixes: int) -> Batches:
     group = np.unique(cores, return_inverse=True)[1]
     totals = np.bincount(group, counts)[group]
     senders = np.repeat(blocks, [parcel.shape[1] for parcel in parcels])
-    yield _to_blocks(senders[totals > 1], cores[totals > 1], totals[totals > 1] > hot_suffixes)
-
-
-def _open_block(batches: Batches, folder: str) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """A block's arrays, its text, and the two columns of the parcels sent to it."""
-    files, parcels = zip(*column_values(batches, "file", "parcel"))
-    arrays = map_arrays(f"{folder}/{next(filter(None, files))}")
-    data = pa.decompress(pa.py_buffer(arrays["text"]), int(arrays["offsets"][-1]), _CODEC)
-    received = unpack_columns(filter(None, parcels)) if any(parcels) else np.zeros((2, 0), np.int64)
-    return arrays, np.frombuffer(data, np.uint8), received
+    yield _to_blocks(owner, senders[totals > 1], cores[totals > 1], totals[totals > 1] > hot_suffixes)
 
 
 def _merged_spans(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +130,14 @@ def _open_suffixes(
 
 
 def _to_mergers(rows: list[tuple]) -> pa.RecordBatch:
-    kind = pa.struct({"merger": pa.int64(), **dict.fromkeys(("header", "tails", "contexts"), pa.binary())})
+    kind = pa.struct({"owner": pa.int64(), **dict.fromkeys(("header", "tails", "contexts"), pa.binary())})
     return pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
 
-def _send_runs(block: int, batches: Batches, folder: str, window: int, mergers: int) -> Batches:
+def _send_runs(block: int, arrays: Arrays, census: list[bytes], window: int, mergers: int) -> Batches:
     """A row without ``tails`` carries the spans that the block has settled itself."""
-    arrays, data, (repeated, is_hot) = _open_block(batches, folder)
-    *anchors, cores = unpack_columns([arrays["anchors"].tobytes()])
+    data, (repeated, is_hot) = _block_text(arrays), unpack_columns(census, 2)
+    *anchors, cores = unpack_columns([arrays["anchors"]])
     offsets, order = arrays["offsets"], np.argsort(repeated)
     found = positions_in(repeated[order], cores)
     anchors, is_hot = np.array(anchors)[:, found >= 0], is_hot[order][found[found >= 0]]
@@ -165,11 +159,11 @@ def _send_runs(block: int, batches: Batches, folder: str, window: int, mergers:
                 yield _to_mergers([(merger, *sent.take(own).front_coded()) for merger, own in dealt])
 
 
-def _merge(_merger: int, batches: Batches, window: int) -> Batches:
+def _merge(owner: int, batches: Batches, window: int) -> Batches:
     runs = []
     for header, tails, contexts in column_values(batches, "header", "tails", "contexts"):
         if tails is None:
-            yield _to_blocks(*unpack_columns([header]))
+            yield _to_blocks(owner, *unpack_columns([header]))
         else:
             runs.append(suffix_runs.read_run(header, tails, contexts, window))
     if not runs:
@@ -181,7 +175,7 @@ def _merge(_merger: int, batches: Batches, window: int) -> Batches:
     def spans(rows: list[int], shares: list[int]) -> pa.RecordBatch:
         own = facts[:, rows]
         is_later = suffix_runs.later_windows(np.array(shares), befores[rows], own, window)
-        return _to_blocks(*suffix_runs.covered_spans(is_later, own, window))
+        return _to_blocks(owner, *suffix_runs.covered_spans(is_later, own, window))
 
     rows, shares, core = [], [], suffix_runs.core_length(window)
     for run, shared in suffix_runs.merge_runs(streams):
@@ -194,10 +188,9 @@ def _merge(_merger: int, batches: Batches, window: int) -> Batches:
     yield spans(rows, shares)
 
 
-def _cut_block(_block: int, batches: Batches, folder: str) -> Batches:
-    arrays, data, reported = _open_block(batches, folder)
-    offsets = arrays["offsets"]
-    starts, stops = _merged_spans(*reported, offsets)
+def _cut_block(_block: int, arrays: Arrays, reported: list[bytes]) -> Batches:
+    data, offsets = _block_text(arrays), arrays["offsets"]
+    starts, stops = _merged_spans(*unpack_columns(reported, 2), offsets)
     first_spans = np.searchsorted(starts, offsets)
     origins = offsets[owners(np.diff(first_spans))]
     spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
@@ -206,7 +199,7 @@ def _cut_block(_block: int, batches: Batches, folder: str) -> Batches:
     stays = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
     texts = pa.record_batch(
         {
-            "doc_id": pa.array(arrays["doc_ids"], mask=arrays["has_no_id"]),
+            "doc_id": stored_ids(arrays),
             "n_bytes": np.diff(offsets),
             "spans": pa.ListArray.from_arrays(first_spans.astype(np.int32), spans),
             "kept": binary_array(data[stays], offsets - offsets_of(stops - starts)[first_spans]),
@@ -216,7 +209,7 @@ def _cut_block(_block: int, batches: Batches, folder: str) -> Batches:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 100, block_bytes: int = 8 << 20, hot_suffixes: int = 100_000
+    docs: DataFrame, window: int = 100, block_bytes: int | None = None, hot_suffixes: int = 100_000
 ) -> DataFrame:
     """Cut out each byte that is covered by a string of ``window`` bytes which also starts earlier.
 
@@ -233,22 +226,15 @@ def remove_repeated_passages(
     """
     if not suffix_runs.MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"the window must have {suffix_runs.MIN_WINDOW} to {MAX_WINDOW} bytes")
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "substrings")
-    folder, mergers = qualified(spark, scratch.new_folder()), max(math.ceil(total_bytes(docs) / block_bytes), 1)
     texts = docs.select(doc_id(), text_hash(), whole_text().cast("binary").alias("text"))
-    schema = "block long, file string, census array<struct<merger: long, parcel: binary>>"
-    blocks = scratch.stage(map_batches(texts, _store_blocks, schema, folder, window, block_bytes, mergers))
-
-    def by_merger(rows: DataFrame, function: Callable, *arguments: object) -> DataFrame:
-        return map_groups(spread(rows, "merger", mergers), "merger", function, _TO_BLOCK, *arguments)
-
-    def by_block(parcels: DataFrame, function: Callable, result: str, *arguments: object) -> DataFrame:
-        mail = parcels.unionByName(blocks.select("block", "file"), allowMissingColumns=True)
-        dealt = mail.repartition(min(mergers, MAX_TASKS), "block")
-        return map_groups(dealt, "block", function, result, folder, *arguments)
-
-    replies = by_merger(blocks.select("block", F.inline("census")), _take_census, hot_suffixes)
-    spans = by_merger(by_block(replies, _send_runs, _TO_MERGER, window, mergers), _merge, window)
+    scratch, size = Scratch(docs.sparkSession, "substrings"), total_bytes(docs)
+    block_bytes = block_bytes or block_bytes_for(size)
+    folder, mergers = qualified(docs.sparkSession, scratch.new_folder()), max(math.ceil(size / block_bytes), 1)
+    listing = map_batches(texts, _store_blocks, LISTING, folder, window, block_bytes, mergers)
+    blocks = Blocks(scratch.stage(listing), folder)
+
+    census = map_groups(spread(blocks.parcels(), "owner", mergers), "owner", _take_census, PARCELS, hot_suffixes)
+    runs = blocks.deliver(census, _send_runs, _RUNS, window, mergers)
+    spans = map_groups(spread(runs, "owner", mergers), "owner", _merge, PARCELS, window)
     result = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return by_block(spans, _cut_block, result).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    return blocks.deliver(spans, _cut_block, result).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))

@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.arrays import run_bounds
+from cartlens.session import unless_configured
 from cartlens.sources.files import Scratch, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,6 +42,11 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark drops a job's shuffle files when the job ends, not at some later garbage collection."""
+    return unless_configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
     """Run ``function(batches, *arguments)`` over each partition."""
     ship_package(rows.sparkSession)

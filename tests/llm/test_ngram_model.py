@@ -49,20 +49,21 @@ def assert_scores_match(rows: list, texts: dict, plain: PlainModel, bits: int) -
     for row in rows:
         tokens, known, base, full = plain.scores(texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.base_score) == (tokens, known, pytest.approx(base))
-        assert row.score == pytest.approx(full, abs=tokens * (plain.order - 1) * DECADES / (2**bits - 1) / 2)
+        assert row.score == pytest.approx(full, abs=tokens * (plain.order - 1) * DECADES / (2**bits - 2) / 2)
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (3, 3_000), (5, 10_000)])
-def test_scores_of_seen_and_unseen_odd_rows(spark, tmp_path, order, shard_tokens):
+@pytest.mark.parametrize(("order", "block_bytes"), [(2, None), (3, 12_000), (5, 60_000)])
+def test_scores_of_seen_and_unseen_odd_rows(spark, tmp_path, order, block_bytes):
     training = odd_rows(20_000)
-    train_ngram_model(documents(spark, training), str(tmp_path), order, bits=16, shard_tokens=shard_tokens)
+    train_ngram_model(documents(spark, training), str(tmp_path), order, bits=16, block_bytes=block_bytes)
     model, plain = load_ngram_model(spark, str(tmp_path)), PlainModel([text for _key, text in training], order)
     assert (model.tokens, model.words) == (plain.totals[()], plain.followers[()])
 
     draw = random.Random(1)
     unseen = [prose(draw, size, language) for size in (1, 2, 3, 300) for language in ("ka", "ul")]
     texts = dict(enumerate([*(text for _key, text in training), *unseen, training[4][1].upper() + " ka"]))
-    assert_scores_match(score_texts(documents(spark, list(texts.items())), model).collect(), texts, plain, 16)
+    scores = score_texts(documents(spark, list(texts.items())), model, block_bytes=100)
+    assert_scores_match(scores.collect(), texts, plain, 16)
     assert score_texts(documents(spark, training), model).count() == len(training)
 
 
