@@ -30,6 +30,8 @@ from cartlens.sources.files import Scratch
 
 # A slot is template if less of its distinct text than this is peculiar to a page.
 _MIN_OWN_SHARE = 0.25
+# Fewer articles than this can all hold the same line by chance.
+_MIN_CONSTANT_PAGES = 5
 _MAX_LINK_SHARE = 0.7
 # How much more a slot counts as the article if the markup says so or the page's title stands beside it.
 _ARTICLE_BONUS = 4
@@ -74,7 +76,7 @@ class Slot:
     @cached_property
     def constant_lines(self) -> set[str]:
         """The lines that every page has amid its own. If they are most of the text, the pages are near copies."""
-        lines = {text for text, pages in self.pages_with.items() if pages == self.pages > 2}
+        lines = {text for text, pages in self.pages_with.items() if pages == self.pages >= _MIN_CONSTANT_PAGES}
         return lines if 2 * self.pages * sum(map(len, lines)) < self.chars else set()
 
     @property
