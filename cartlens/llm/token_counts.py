@@ -52,7 +52,7 @@ class PrefixCounter:
         self._remembered = 0
         special = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
-        self._memo = ChunkMemo(lambda chunks: map(self._steps, chunks))
+        self._memo = ChunkMemo(lambda chunks: pa.array(map(self._steps, chunks.to_pylist()), pa.binary()))
 
     def _may_follow(self, previous: int, token: int, verdicts: dict[int, bool]) -> bool:
         """Whether the merge rules leave these two tokens as they are."""

@@ -9,24 +9,25 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cartlens.llm.arrays import binary_array, text_bytes, translated
+from cartlens.llm.arrays import binary_array, hash_spans, offsets_of, share_of, text_bytes, translated
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
-_MEMO_CHUNKS = 1_000_000
+_MEMO_SLOTS = 1 << 22
+_MEMO_BYTES = 48 << 20
 _MEMO_CHUNK_LENGTH = 48
-_LIBRARY_BATCH = 2_048
+_LIBRARY_BATCH = 512
 
 
 def _byte_table(flags: Callable[[int], int]) -> bytes:
@@ -64,7 +65,7 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[2:-1] &= translated(data, _TWO_BEFORE_CUT)[:-2]
     cuts[offsets] = 1
     places = np.flatnonzero(cuts > 0)
-    return binary_array(data, places).view(pa.string()), np.searchsorted(places, offsets)
+    return binary_array(data, places), np.searchsorted(places, offsets)
 
 
 def respects_chunks(tokenizer: Tokenizer) -> bool:
@@ -74,6 +75,7 @@ def respects_chunks(tokenizer: Tokenizer) -> bool:
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and all(len(cut_into_chunks(pa.array([token.content]))[0]) == 1 for token in added)
@@ -81,31 +83,43 @@ def respects_chunks(tokenizer: Tokenizer) -> bool:
 
 
 class ChunkMemo:
-    """Applies a function from chunks to bytes to whole texts, and remembers a bounded number of its answers."""
+    """Applies a function from chunks to bytes to whole texts, and remembers its answers in bounded memory.
 
-    def __init__(self, function: Callable[[list[str]], Iterable[bytes]]) -> None:
+    A chunk's hash names one slot, which the first chunk to come keeps: those are the frequent ones.
+    Remembered chunks and their answers lie in one buffer, and a hit is confirmed on the bytes.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
         self._function = function
-        self._known: dict[str, bytes] = {}
-
-    def _answers(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > _MEMO_CHUNKS:
-            # The chunks that were met first are the frequent ones.
-            self._known = dict(islice(self._known.items(), _MEMO_CHUNKS // 2))
-        known = self._known
-        answers = list(map(known.get, chunks))
-        missing = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(missing, self._function([chunks[place] for place in missing])):
-            answers[place] = answer
-            if len(chunks[place]) <= _MEMO_CHUNK_LENGTH:
-                known[chunks[place]] = answer
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        # Value 2i is a chunk and value 2i + 1 its answer. Free slots point to the empty chunk, which never occurs.
+        self._data, self._offsets, self._values = np.empty(_MEMO_BYTES, np.uint8), np.zeros(_MEMO_SLOTS, np.int32), 2
+
+    def _remember(self, slots: np.ndarray, chunks: pa.Array, answers: pa.Array) -> None:
+        rows = np.flatnonzero((self._slots[slots] == 0) & (pc.binary_length(chunks).to_numpy() <= _MEMO_CHUNK_LENGTH))
+        data, offsets = text_bytes(pa.concat_arrays([chunks, answers]).take(np.ravel([rows, rows + len(chunks)], "F")))
+        first, used = self._values, int(self._offsets[self._values])
+        if used + len(data) <= len(self._data) and first + len(offsets) <= len(self._offsets):
+            self._data[used : used + len(data)], self._offsets[first : first + len(offsets)] = data, used + offsets
+            self._slots[slots[rows]] = first + 2 * np.arange(len(rows))
+            self._values += 2 * len(rows)
+
+    def _answers(self, chunks: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(chunks)
+        slots = share_of(hash_spans(data, offsets[:-1], np.diff(offsets)), _MEMO_SLOTS)
+        known = pa.Array.from_buffers(pa.binary(), self._values, [None, *map(pa.py_buffer, (self._offsets, self._data))])
+        is_new = pc.not_equal(known.take(self._slots[slots]), chunks)
+        new_chunks = chunks.filter(is_new)
+        new_answers = self._function(new_chunks.view(pa.string()))
+        answers = pc.replace_with_mask(known.take(self._slots[slots] + 1), is_new, new_answers)
+        self._remember(slots[np.asarray(is_new)], new_chunks, new_answers)
         return answers
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The answers for all chunks of all texts in a row, and each text's offset into those bytes."""
         chunks, first_chunks = cut_into_chunks(texts)
         coded = chunks.dictionary_encode()
-        answers = self._answers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = text_bytes(pa.array(answers, pa.large_binary()).take(coded.indices))
+        data, offsets = text_bytes(self._answers(coded.dictionary).cast(pa.large_binary()).take(coded.indices))
         return data, offsets[first_chunks]
 
 
@@ -114,21 +128,32 @@ class Encoder:
 
     def __init__(self, vocabulary: bytes) -> None:
         self._tokenizer = load_tokenizer(vocabulary)
-        self._memo = ChunkMemo(self._library_ids) if respects_chunks(self._tokenizer) else None
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-
-    def _library_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _LIBRARY_BATCH):
-            batch = texts[start : start + _LIBRARY_BATCH]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+        self._memo = ChunkMemo(self._chunk_ids) if respects_chunks(self._tokenizer) else None
+        ids = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(ids.values()) + 1
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes[list(ids.values())] = list(map(len, ids))
+        for token, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token] = len(added.content.encode())
+
+    def _library_ids(self, inputs: list, is_pretokenized: bool) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4") for encoding in encodings]
+
+    def _chunk_ids(self, chunks: pa.Array) -> pa.Array:
+        """Encode many chunks per call. The lengths of the tokens then show where each chunk's ids end."""
+        listed = chunks.to_numpy(zero_copy_only=False).tolist()
+        groups = [listed[start : start + _LIBRARY_BATCH] for start in range(0, len(listed), _LIBRARY_BATCH)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self._library_ids(groups, is_pretokenized=True)])
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(chunks)[1]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, each text's followed by ``end_id``, and the offsets of the texts."""
         if self._memo:
             data, offsets = self._memo(texts)
         else:
-            data, offsets = text_bytes(pa.array(self._library_ids(texts.to_pylist()), pa.large_binary()))
+            ids = self._library_ids(texts.to_pylist(), is_pretokenized=False)
+            data, offsets = text_bytes(pa.array([own.tobytes() for own in ids], pa.large_binary()))
         offsets = offsets // 4
         return np.insert(data.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
