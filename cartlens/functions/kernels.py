@@ -6,18 +6,27 @@ tasks, so the package need not be installed there, and it must not import the re
 
 from __future__ import annotations
 
+import heapq
+import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORIGINAL_SAMPLE = 0
+# In the rows of :func:`logit_derivatives`, the column that marks a part of the gradient.
+GRADIENT = -1
 
-_MAX_NEWTON_STEPS = 200
+# A state that joins more pairs of neighbours than this is left to the matrix routine.
+_MAX_SPARSE_FILL = 400
+_OUTCOMES_AT_ONCE = 64
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,31 +47,95 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
 
 
+def _eliminate_sparse_states(onward: dict[object, dict[object, float]]) -> list[tuple[object, dict[object, float]]]:
+    """Take states out of a chain, cheapest first, and send the moves into each to where it leads.
+
+    Returns them in that order, each with its chances of moving to what was left at the time. Moves
+    back to the same state are dropped, since they only delay. Nothing is subtracted, so a loop that
+    is almost never left loses no precision.
+    """
+    sources = defaultdict(set)
+    for state, targets in onward.items():
+        targets.pop(state, None)
+        for target in targets:
+            sources[target].add(state)
+
+    def fill(state: object) -> int:
+        return len(sources[state]) * len(onward[state])
+
+    queue, eliminated = sorted((fill(state), state) for state in onward), []
+    while queue and queue[0][0] <= _MAX_SPARSE_FILL:
+        cost, state = heapq.heappop(queue)
+        if state not in onward or cost != fill(state):
+            continue
+        total = sum(onward[state].values())
+        chances = {target: weight / total for target, weight in onward.pop(state).items()}
+        eliminated.append((state, chances))
+        for source in sorted(sources[state]):
+            weight = onward[source].pop(state)
+            for target, chance in chances.items():
+                if target != source:
+                    onward[source][target] = onward[source].get(target, 0.0) + weight * chance
+                    sources[target].add(source)
+        for neighbour in {*chances, *sources.pop(state)}:
+            sources[neighbour].discard(state)
+            if neighbour in onward:
+                heapq.heappush(queue, (fill(neighbour), neighbour))
+    return eliminated
+
+
 def absorption_chances(moves: pa.Table, goal: str) -> pa.Table:
     """For one month's counted moves, the chance of reaching ``goal`` from each event name.
 
-    Every observed session ends, so the system has a unique solution. Names from which the goal
-    cannot be reached are left out of it and get exactly 0.
+    This is Gaussian elimination, so its work does not depend on how long walks are. Rare names go
+    one by one on the sparse moves; the closely connected ones that remain go together as a matrix.
+    Names from which the goal cannot be reached count as leaving and get exactly 0.
     """
-    names = sorted(set(moves["event_name"].to_pylist()))
-    size = len(names)
-    index = {name: position for position, name in enumerate([*names, goal, None])}
-    origins, targets = ([index[name] for name in moves[end].to_pylist()] for end in ("event_name", "next_name"))
-    counts = np.zeros((size, size + 2))
-    counts[origins, targets] = moves["moves"].to_numpy()
-    between, to_goal = counts[:, :size], counts[:, size]
-
-    reaches = frontier = to_goal > 0
-    while frontier.any():
-        frontier = between[:, frontier].any(axis=1) & ~reaches
-        reaches = reaches | frontier
-
-    system = np.diag(counts.sum(axis=1)) - between
-    chances = np.zeros(size)
-    chances[reaches] = np.linalg.solve(system[np.ix_(reaches, reaches)], to_goal[reaches])
-    return pa.table(
-        {"month": pa.repeat(moves["month"][0], size), "event_name": names, "purchase_chance": chances.clip(0, 1)}
-    )
+    rows = sorted(zip(*(moves[name].to_pylist() for name in ("event_name", "next_name", "moves"))), key=str)
+    sources = defaultdict(list)
+    for name, following, _count in rows:
+        sources[following].append(name)
+    reached, onward = [goal], {}
+    for following in reached:
+        newly = {name: {} for name in sources[following] if name not in onward}
+        onward |= newly
+        reached += newly
+    for name, following, count in rows:
+        if name in onward:
+            target = following if following == goal or following in onward else None
+            onward[name][target] = onward[name].get(target, 0.0) + count
+
+    eliminated = _eliminate_sparse_states(onward)
+    index = {name: position for position, name in enumerate([*onward, goal, None])}
+    weights = np.zeros((len(onward), len(index)))
+    for row, targets in zip(weights, onward.values()):
+        row[[index[target] for target in targets]] = list(targets.values())
+    solved = np.linalg.solve(np.diag(weights.sum(axis=1)) - weights[:, :-2], weights[:, -2])
+
+    chance = {**dict(zip(onward, solved.tolist())), goal: 1.0, None: 0.0}
+    for name, chances in reversed(eliminated):
+        chance[name] = sum(share * chance[target] for target, share in chances.items())
+    names = list(dict.fromkeys(row[0] for row in rows))
+    found = np.clip([chance.get(name, 0.0) for name in names], 0, 1)
+    return pa.table({"month": pa.repeat(moves["month"][0], len(names)), "event_name": names, "purchase_chance": found})
+
+
+def _uniform_numbers(seeds: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``count`` numbers in [0, 1) for each seed, which depends on nothing but that seed."""
+    mixed = seeds.view(np.uint64)[:, None] + np.arange(count, dtype=np.uint64) * _MIXER
+    for shift in (30, 27):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= _MIXER
+    return (mixed >> np.uint64(11)) * 2.0**-53
+
+
+def _poisson_table(mean: int) -> tuple[int, np.ndarray]:
+    """The least count that is at all likely, and the cumulative chances from it on."""
+    reach = 9 * math.isqrt(mean) + 20
+    least = max(mean - reach, 0)
+    log_chances = np.cumsum(np.log(mean / np.arange(least, mean + reach).clip(1)))
+    cumulative = np.exp(log_chances - log_chances.max()).cumsum()
+    return least, cumulative / cumulative[-1]
 
 
 def poisson_totals(
@@ -70,47 +143,39 @@ def poisson_totals(
 ) -> Iterator[pa.RecordBatch]:
     """This task's share of the ``totals`` per ``group`` in the original sample and in each draw.
 
-    A row stands for ``count`` equal units and carries the ``seed`` of its own random numbers.
+    A row stands for ``count`` equal units and carries the ``seed`` of its own random numbers. Rows
+    of the same group and count are drawn together, as a matrix.
     """
-    sums: dict[object, np.ndarray] = {}
+    sums: dict[object, np.ndarray] = defaultdict(lambda: np.zeros((len(totals), draws + 1)))
     for batch in batches:
-        for row in batch.to_pylist():
-            taken = np.random.default_rng(row["seed"] % 2**64).poisson(row[count], draws + 1)
-            taken[ORIGINAL_SAMPLE] = row[count]
-            share = np.outer([row[name] / row[count] for name in totals], taken)
-            sums[row[group]] = sums.get(row[group], 0.0) + share
+        alike = pa.table(batch).group_by([group, count]).aggregate([(name, "list") for name in ("seed", *totals)])
+        for key, units, seeds, *values in zip(*alike.columns):
+            least, cumulative = _poisson_table(units.as_py())
+            per_unit = np.array([column.values.to_numpy() for column in values]) / units.as_py()
+            for first in range(0, len(seeds), _OUTCOMES_AT_ONCE):
+                rows = slice(first, first + _OUTCOMES_AT_ONCE)
+                taken = least + np.searchsorted(cumulative, _uniform_numbers(seeds.values[rows].to_numpy(), draws + 1))
+                taken[:, ORIGINAL_SAMPLE] = units.as_py()
+                sums[key.as_py()] += per_unit[:, rows] @ taken
     for key, values in sums.items():
         yield pa.record_batch({group: [key] * (draws + 1), "draw": np.arange(draws + 1), **dict(zip(totals, values))})
 
 
-def ridge_logit(cells: pa.Table, penalty: float) -> pa.Table:
-    """Newton's method on cells of ``trials``, ``successes`` and ``terms``: the intercept, then one per factor.
+def logit_derivatives(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each batch's share of the gradient and the curvature of the negative log likelihood.
 
-    Raising all of a factor's coefficients and lowering the intercept changes no prediction, so
-    only the penalty decides that direction: at the optimum each factor sums to 0. Against billions
-    of trials the penalty would drown in rounding, so that known sum is enforced with their weight.
+    Cells have ``trials``, ``successes`` and ``terms``: the key of the intercept, then one per factor.
+    ``model`` holds the ascending keys and their coefficients. Of two mirrored entries one is given.
     """
-    encoded = cells["terms"].combine_chunks().flatten().dictionary_encode()
-    terms = encoded.dictionary.to_pylist()
-    size = len(terms)
-    active = encoded.indices.to_numpy().astype(np.int64).reshape(cells.num_rows, -1).T
-    trials, successes = (cells[name].to_numpy().astype(float) for name in ("trials", "successes"))
-
-    in_factor = np.array([np.bincount(codes, minlength=size) > 0 for codes in active[1:]], dtype=float)
-    ridge = penalty * in_factor.sum(axis=0)
-    coefficients = np.zeros(size)
-    coefficients[active[0, 0]] = np.log(successes.sum() / (trials - successes).sum())
-    for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-coefficients[active].sum(axis=0)))
-        excess, weight = trials * chance - successes, trials * chance * (1 - chance)
-        gradient = ridge * coefficients + sum(np.bincount(codes, excess, size) for codes in active)
-        curvature = (np.diag(ridge) + weight.sum() / size * in_factor.T @ in_factor).ravel()
-        for codes in active:
-            curvature += np.bincount((codes * size + active).ravel(), np.tile(weight, len(active)), size * size)
-        step = np.linalg.solve(curvature.reshape(size, size), gradient)
-        # The curvature changes little while no cell's log odds move by more than 1.
-        largest_move = np.abs(step[active].sum(axis=0)).max()
-        coefficients -= step / max(largest_move, 1.0)
-        if largest_move < 1e-10:
-            return pa.table({"term": terms, "coefficient": coefficients})
-    raise ArithmeticError(f"the logistic fit did not converge in {_MAX_NEWTON_STEPS} steps")
+    keys, coefficients = model.value
+    for batch in batches:
+        active = np.searchsorted(keys, batch["terms"].flatten().to_numpy()).reshape(batch.num_rows, -1).T
+        trials, successes = (batch[name].to_numpy().astype(float) for name in ("trials", "successes"))
+        log_odds = coefficients[active].sum(axis=0)
+        chance, against = np.exp(-np.logaddexp(0, [-log_odds, log_odds]))
+        excess, weight = (trials - successes) * chance - successes * against, trials * chance * against
+        slopes = [(terms, np.full_like(terms, GRADIENT), excess) for terms in active]
+        bends = [(*pair, weight) for pair in combinations_with_replacement(active, 2)]
+        entries = pa.table(list(map(np.concatenate, zip(*slopes, *bends))), ["row", "column", "value"])
+        summed = entries.group_by(["row", "column"], use_threads=False).aggregate([("value", "sum")])
+        yield from summed.rename_columns(entries.column_names).to_batches()

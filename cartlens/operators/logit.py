@@ -1,17 +1,18 @@
 """Ridge logistic regression on categorical factors, fitted from counts.
 
 With categorical factors, trials and successes per combination of values say all there is to say
-about the rows. Spark reduces the rows to those cells; the fit itself then has the size of the
-model's vocabulary, not of the data.
+about the rows. Spark reduces the rows to those cells, and for each step of Newton's method it sums
+the gradient and the sparse curvature over them. Only the step itself, which has the size of the
+model, is solved locally.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,12 @@ from cartlens.sources.files import Scratch
 
 INTERCEPT = "intercept"
 
-# The largest problem that one task takes: about a second of work and 100 MB of memory per step.
-MAX_TASK_CELLS = 500_000
-MAX_TASK_TERMS = 2_000
+# Bounds the coefficients, which are collected and broadcast. A factor with more values should be hashed into buckets.
+MAX_TERMS = 1_000_000
 
-_COEFFICIENTS = "term string, coefficient double"
+_ENTRY = "row long, column long, value double"
+_MAX_NEWTON_STEPS = 200
+_MAX_SOLVER_STEPS = 2_000
 
 
 def _term(factor: str) -> Column:
@@ -34,67 +36,108 @@ def _term(factor: str) -> Column:
     return F.concat_ws("=", F.lit(factor), F.col(factor).cast("string"))
 
 
-def _fit_by_newton(cells: DataFrame, penalty: float) -> DataFrame:
-    def fit(table: pa.Table) -> pa.Table:
-        return kernels.ridge_logit(table, penalty)
+def _conjugate_gradient(multiply: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite system with the given diagonal."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    for _ in range(_MAX_SOLVER_STEPS):
+        if size <= 1e-26 * first_size:
+            break
+        image = multiply(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, size_before = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / size_before * direction
+    return solution
+
+
+class _Newton:
+    """The local part of the fit, for ``levels`` with a ``key``, a ``factor`` and their counts.
+
+    Raising all of a factor's coefficients and lowering the intercept changes no prediction, so only
+    the penalty decides that direction: at the optimum each factor sums to 0. Against billions of
+    trials the penalty would drown in rounding. Each factor's commonest value is therefore held at
+    0, the penalty applies to distances from the factor's mean, and the mean is moved out at the end.
+    """
 
-    return cells.select("terms", "trials", "successes").groupBy().applyInArrow(fit, _COEFFICIENTS)
+    def __init__(self, levels: pa.Table, penalty: float) -> None:
+        self.keys, self._factors, trials, successes = (column.to_numpy() for column in levels.sort_by("key").columns)
+        self._sizes, self._penalties = np.bincount(self._factors), penalty * (self._factors > 0)
+        self._is_free = np.ones(len(trials), bool)
+        self._is_free[[np.argmax(trials * (self._factors == factor)) for factor in range(1, len(self._sizes))]] = False
+        self.coefficients = (self._factors == 0) * np.log(successes.max() / (trials.max() - successes.max()))
 
+    def _means(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._factors, values) / self._sizes
 
-def _fit_with_mllib(cells: DataFrame, penalty: float, trials: int, terms: int) -> DataFrame:
-    outcomes = one_row_each(
-        [{"label": 1.0, "weight": F.col("successes")}, {"label": 0.0, "weight": F.col("trials") - F.col("successes")}]
-    )
-    examples = cells.select(F.array_remove("terms", INTERCEPT).alias("terms"), outcomes)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms).fit(examples)
-    model = LogisticRegression(
-        weightCol="weight", regParam=penalty / trials, standardization=False, maxIter=1_000, tol=1e-12
-    ).fit(encoder.transform(examples))
-    coefficients = [(INTERCEPT, model.intercept), *zip(encoder.vocabulary, model.coefficients.toArray().tolist())]
-    return cells.sparkSession.createDataFrame(coefficients, _COEFFICIENTS)
-
-
-def fit_logit(
-    rows: DataFrame,
-    factors: Sequence[str],
-    scratch: Scratch,
-    penalty: float = 1.0,
-    max_task_cells: int = MAX_TASK_CELLS,
-) -> DataFrame:
+    def _pull(self, values: np.ndarray) -> np.ndarray:
+        return self._penalties * (values - self._means(values)[self._factors])
+
+    def step(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> bool:
+        """Move towards the optimum, given the summed derivatives. Returns whether it has been reached."""
+
+        def summed(chosen: np.ndarray) -> np.ndarray:
+            return np.bincount(rows[chosen], values[chosen], len(self.keys))
+
+        gradient = (summed(columns == kernels.GRADIENT) + self._pull(self.coefficients)) * self._is_free
+        own, is_mixed = summed(rows == columns), (rows != columns) & (columns != kernels.GRADIENT)
+        ends, mixed = np.array([rows[is_mixed], columns[is_mixed]]), values[is_mixed]
+
+        def curvature_times(vector: np.ndarray) -> np.ndarray:
+            across = np.bincount(ends.ravel(), (mixed * vector[ends[::-1]]).ravel(), len(vector))
+            return (own * vector + across + self._pull(vector)) * self._is_free
+
+        step = _conjugate_gradient(curvature_times, own + self._penalties, gradient)
+        # The curvature holds only while log odds move little, so long steps are shortened.
+        longest = max(np.abs(step).max(), 1.0)
+        self.coefficients = self.coefficients - step * (1 + np.log(longest)) / longest
+        return np.abs(gradient / (own + self._penalties)).max() < 1e-7
+
+    def centred(self) -> np.ndarray:
+        """The coefficients with each factor's mean moved into the intercept."""
+        means = self._means(self.coefficients)
+        return np.where(self._factors == 0, means.sum(), self.coefficients - means[self._factors])
+
+
+def _fit(cells: DataFrame, levels: pa.Table, penalty: float) -> pa.Table:
+    newton = _Newton(levels, penalty)
+    for _ in range(_MAX_NEWTON_STEPS):
+        model = cells.sparkSession.sparkContext.broadcast((newton.keys, newton.coefficients))
+        shares = cells.mapInArrow(partial(kernels.logit_derivatives, model=model), _ENTRY)
+        derivatives = shares.groupBy("row", "column").agg(F.sum("value")).toArrow()
+        model.unpersist()
+        if newton.step(*(column.to_numpy() for column in derivatives.columns)):
+            return pa.table({"key": newton.keys, "coefficient": newton.centred()})
+    raise ArithmeticError(f"the logistic fit did not converge in {_MAX_NEWTON_STEPS} steps")
+
+
+def fit_logit(rows: DataFrame, factors: Sequence[str], scratch: Scratch, penalty: float = 1.0) -> DataFrame:
     """Fit the log odds of ``successes`` out of ``trials`` as a sum of one coefficient per factor.
 
     Minimizes the negative log likelihood plus ``penalty``/2 times the squared coefficients, the
     intercept excepted. Returns ``dimension``, ``value``, ``trials``, ``successes`` and
     ``coefficient`` for the intercept and every value, null included; no rows unless there are both
-    successes and failures. A model that a count shows to be small is solved to full precision by
-    Newton's method in one task, a larger one by MLlib. The result reads from ``scratch``.
+    successes and failures. The result reads from ``scratch``.
     """
     counts = [F.sum(name).alias(name) for name in ("trials", "successes")]
-    dimensions = [INTERCEPT, *factors]
-    cells = (
-        scratch.stage(rows.groupBy(*factors).agg(*counts).where(F.col("trials") > 0))
-        .withColumn(INTERCEPT, F.lit(None))
-        .withColumn("terms", F.array(*[_term(name) for name in dimensions]))
-    )
+    keys = {name: F.xxhash64(_term(name)) for name in (INTERCEPT, *factors)}
+    cells = scratch.stage(rows.groupBy(*factors).agg(*counts).where(F.col("trials") > 0))
+    cells = cells.withColumn(INTERCEPT, F.lit(None))
     values = one_row_each(
-        {"dimension": name, "value": F.col(name).cast("string"), "term": _term(name)} for name in dimensions
-    )
-    levels = (
-        cells.select("trials", "successes", values)
-        .groupBy("dimension", "value", "term")
-        .agg(*counts, F.count("*").alias("cells"))
+        {"key": key, "factor": factor, "dimension": name, "value": F.col(name).cast("string")}
+        for factor, (name, key) in enumerate(keys.items())
     )
-    size = levels.agg(
-        F.count("*").alias("terms"), *[or_zero(F.max(name)).alias(name) for name in ("cells", "trials", "successes")]
-    ).first()
-
-    if size.successes in (0, size.trials):
-        coefficients = levels.select("term", F.lit(0.0).alias("coefficient")).where(F.lit(False))
-    elif size.cells <= max_task_cells and size.terms <= MAX_TASK_TERMS:
-        coefficients = _fit_by_newton(cells, penalty)
-    else:
-        coefficients = _fit_with_mllib(cells, penalty, size.trials, size.terms)
-    return levels.join(coefficients, "term").select("dimension", "value", "trials", "successes", "coefficient")
+    levels = cells.select("trials", "successes", values).groupBy("key", "factor", "dimension", "value").agg(*counts)
+
+    known = levels.drop("dimension", "value").limit(MAX_TERMS + 1).toArrow()
+    if known.num_rows > MAX_TERMS:
+        raise ValueError(f"a model holds at most {MAX_TERMS} values of all its factors together")
+    trials, successes = (known[name].to_numpy().max(initial=0) for name in ("trials", "successes"))
+    if successes in (0, trials):
+        return levels.withColumn("coefficient", F.lit(0.0)).drop("key", "factor").where(F.lit(False))
+    fitted = _fit(cells.select(F.array(*keys.values()).alias("terms"), "trials", "successes"), known, penalty)
+    return levels.join(rows.sparkSession.createDataFrame(fitted), "key").drop("key", "factor")
 
 
 def with_score(rows: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from random import Random
 
 import pandas as pd
 import pytest
@@ -42,9 +43,9 @@ def largest_gradient(cells, factors, coefficients) -> float:
     return max(abs(slope[term] + (term[0] != "intercept") * value) / size[term] for term, value in coefficients.items())
 
 
-def fitted(spark, cells, **options) -> dict:
+def fitted(spark, cells) -> dict:
     with Scratch(spark, "test") as scratch:
-        model = fit_logit(frame(spark, cells, CELL_SCHEMA), ["a", "b"], scratch, **options)
+        model = fit_logit(frame(spark, cells, CELL_SCHEMA), ["a", "b"], scratch)
         return {(row.dimension, row.value): row.coefficient for row in model.collect()}
 
 
@@ -69,8 +70,14 @@ def test_the_fit_stays_exact_with_trillions_of_trials(spark):
         assert sum(value for term, value in coefficients.items() if term[0] == factor) == pytest.approx(0, abs=1e-9)
 
 
-def test_a_model_too_large_for_a_task_gets_the_same_fit(spark):
-    assert fitted(spark, CELLS, max_task_cells=0) == pytest.approx(fitted(spark, CELLS), abs=1e-3)
+def test_the_fit_stays_exact_with_thousands_of_terms_and_billions_of_trials(spark):
+    draw, cells = Random(1), []
+    for value in range(2_500):
+        for other in draw.sample(range(30), 3):
+            trials = 10 ** draw.randint(0, 10)
+            cells.append((str(value), str(other), trials, int(trials * draw.choice([0, 0.001, 0.02, 0.3, 1]))))
+    coefficients = fitted(spark, cells + CELLS)
+    assert largest_gradient(cells + CELLS, "ab", coefficients) < 1e-9
 
 
 def test_no_model_without_both_outcomes(spark):
