@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cartlens.functions.measures import TREND_METRICS
+from cartlens.operators.operations import operations_view
+from cartlens.operators.trends import BENCHMARKS, trend_view
 from cartlens.periods import Comparison, DateRange
+from cartlens.plans import reports
 from cartlens.plans.diagnosis import diagnose
-from cartlens.plans.late_events import IncrementalMarts
+from cartlens.plans.incremental import IncrementalMarts
 from cartlens.plans.marts import build_marts, export_marts
 from cartlens.plans.refresh import STAGES, Refresh
 from cartlens.queries.catalog import all_queries
@@ -21,7 +25,7 @@ from cartlens.session import build_session
 from cartlens.sources.event_log import EventShards, read_event_log
 from cartlens.sources.feed import FeedStore
 from cartlens.sources.marts import MartStore
-from cartlens.sources.schemas import CORE_EVENT, FEED_LINE
+from cartlens.sources.schemas import ALL, CORE_EVENT, FEED_LINE
 from cartlens.streaming import alerts, ingest, marts, visitors
 from cartlens.streaming.runner import read_folder_stream
 
@@ -36,11 +40,11 @@ def _months(args: argparse.Namespace) -> Comparison:
     return Comparison.of_months(args.month or args.end, args.compare_with)
 
 
-def _event_log(args: argparse.Namespace) -> DataFrame:
+def _event_log(args: argparse.Namespace, dates: DateRange | None = None) -> DataFrame:
     if args.layout == "table":
         return read_event_log(build_session(), args.events)
     store = EventShards if args.layout == "shards" else FeedStore
-    return store(build_session(), args.events).scan(_dates(args))
+    return store(build_session(), args.events).scan(dates or _dates(args))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -55,8 +59,45 @@ def _build(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Add a batch of events to incrementally kept marts: first the log, then late deliveries."""
-    IncrementalMarts(build_session(), _dates(args), _months(args), args.output).apply(_event_log(args), args.batch_id)
+    """Fold a batch of late events into built marts."""
+    job = IncrementalMarts(build_session(), args.marts)
+    job.merge(_event_log(args, job.dates), args.batch_id)
+
+
+def _advance(args: argparse.Namespace) -> None:
+    """Carry built marts forward to a later last day, from nested events, feed lines or both."""
+    spark = build_session()
+    job = IncrementalMarts(spark, args.marts)
+    events = _event_log(args, DateRange(job.dates.start, args.end)) if args.events else None
+    job.advance(args.end, events, spark.read.schema(FEED_LINE).parquet(args.lines) if args.lines else None)
+
+
+def _show(results: Mapping[str, DataFrame]) -> None:
+    for name, result in results.items():
+        print(name)
+        rows = result.drop("view_id")
+        rows.orderBy(*rows.columns).show(_SHOWN_ROWS, truncate=False)
+
+
+def _operations(args: argparse.Namespace) -> None:
+    """Show the operations page of a month and selection, from stored marts."""
+    spark = build_session()
+    view = operations_view(spark, args.month, args.channel, args.device, args.user_type)
+    _show(reports.operations_reports(MartStore(spark, args.marts), view))
+
+
+def _trends(args: argparse.Namespace) -> None:
+    """Show the trend page, from stored marts."""
+    spark = build_session()
+    _show(reports.trend_reports(MartStore(spark, args.marts), trend_view(spark, args.month, args.grain, args.metric)))
+
+
+def _range(args: argparse.Namespace) -> None:
+    """Show a selection's total, months and days within any dates, from stored marts."""
+    spark = build_session()
+    view = operations_view(spark, args.end, args.channel, args.device, args.user_type)
+    report = reports.range_report(MartStore(spark, args.marts), view, [_dates(args)]).drop("range_start", "range_end")
+    _show({panel: report.where(report.panel == panel).drop("panel") for panel in ("total", "month", "day")})
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -88,7 +129,7 @@ _STREAMS = {
     "monthly-funnel": (marts.keep_monthly_funnel, MartStore),
     "user-counts": (visitors.keep_user_counts, visitors.user_counts_table),
     "duplicate-transactions": (alerts.watch_duplicate_transactions, alerts.duplicate_alerts_table),
-    "abandoned-checkouts": (alerts.watch_checkouts, alerts.CheckoutStore),
+    "abandoned-checkouts": (alerts.watch_checkouts, alerts.checkouts_table),
 }
 
 
@@ -138,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     output = {"--output": _required("folder to write under")}
     stored_marts = {"--marts": _required("folder of the stored marts")}
     layout = {"choices": ("table", "shards", "feed"), "default": "table", "help": "what wrote --events"}
+    selection = {flag: {"default": ALL} for flag in ("--channel", "--device", "--user-type")}
     batch_job = {**events, "--layout": layout, **dates, **months, **output}
     stream_job = {
         "--inbox": _required("folder in which Parquet files arrive"),
@@ -152,7 +194,22 @@ def _parser() -> argparse.ArgumentParser:
             "--through": {"choices": list(STAGES), "default": "export", "help": "last stage to run"},
         },
         _build: batch_job,
-        _merge: {**batch_job, "--batch-id": _required("name of the batch; each counts once")},
+        _merge: {**events, "--layout": layout, **stored_marts, "--batch-id": _required("name; each batch counts once")},
+        _advance: {
+            **stored_marts,
+            "--end": dates["--end"],
+            "--events": {"help": "location of nested events"},
+            "--layout": layout,
+            "--lines": {"help": "location of feed lines"},
+        },
+        _operations: {**stored_marts, "--month": _required("month to show", **month), **selection},
+        _trends: {
+            **stored_marts,
+            "--month": {"help": "month to show (default: all)", **month},
+            "--grain": {"choices": list(BENCHMARKS), "default": "daily"},
+            "--metric": {"choices": TREND_METRICS, "default": "revenue"},
+        },
+        _range: {**stored_marts, **dates, **selection},
         _export: {**stored_marts, **output},
         _diagnose: {**stored_marts, **months, "--month": _required("current month", **month)},
         _shard: {**events, **output},

@@ -42,7 +42,11 @@ def event_param(key: str, field: str = "int_value") -> Column:
 
 
 def session_key(number: Column | str = "session_number") -> Column:
-    """The printable session id ``<user>-<number>``; null if either part is."""
+    """The session id ``<user>-<number>``; null if either part is.
+
+    This text, not the pair, is what identifies a session. A negative number can therefore give two
+    users the same session, so nothing may take a session to have just one user.
+    """
     return F.concat("user_pseudo_id", F.lit("-"), number)
 
 
@@ -79,10 +83,10 @@ def step_bit() -> Column:
     return F.expr(f"CASE event_name {bits} ELSE 0 END")
 
 
-def has_steps(*names: str) -> Column:
-    """Whether the ``steps`` mask holds all the named events; true when none is named."""
+def has_steps(*names: str, mask: str = "steps") -> Column:
+    """Whether a ``mask`` of steps holds all the named events; true when none is named."""
     wanted = sum(EVENT_BITS[name] for name in names)
-    return F.expr(f"steps & {wanted} = {wanted}")
+    return F.expr(f"{mask} & {wanted} = {wanted}")
 
 
 def time_slice(minutes: int = 10) -> Column:

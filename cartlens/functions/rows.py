@@ -1,4 +1,4 @@
-"""Making several rows out of one, and one table out of several."""
+"""Making several rows out of one, one table out of several, and several results out of one table."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def records(rows: Iterable[Mapping[str, object]]) -> Column:
 def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
     """For ``select``: turns each input row into the given fixed list of output rows."""
     return F.inline(records(rows))
+
+
+def computed_once(aggregated: DataFrame) -> DataFrame:
+    """The same rows, such that all branches of one plan that read them share their shuffle.
+
+    Spark reuses a shuffle only if the plans below it are equal, and each branch would push its own
+    filters and choice of columns down there. This condition is always true, but the optimizer can
+    move nothing past it, because it uses every column and counts as nondeterministic.
+    """
+    return aggregated.where(F.spark_partition_id() >= F.least(F.hash(*aggregated.columns), F.lit(0)))

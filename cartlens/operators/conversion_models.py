@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_label
-from cartlens.functions.events import PURCHASE, channel_group, has_steps, session_key
+from cartlens.functions.events import PURCHASE, channel_group, has_steps
 from cartlens.operators.events import SEGMENT, SESSION, TRAFFIC, USER, in_sessions, summarize_visits
 from cartlens.operators.logit import fit_logit, with_score
 from cartlens.periods import DateRange
@@ -72,13 +72,14 @@ def _session_starts(events: DataFrame) -> DataFrame:
     """Each session's first date, first purchase date, and how its earliest event came in."""
     return (
         summarize_visits(in_sessions(events))
-        .groupBy(*SESSION)
+        .groupBy(SESSION)
         .agg(
-            F.min(F.struct("event_dt", "event_timestamp", *TRAFFIC)).alias("entry"),
+            F.min(F.struct("event_dt", "event_timestamp", *TRAFFIC, USER)).alias("entry"),
             F.min(F.when(has_steps(PURCHASE), F.col("event_dt"))).alias("purchase_date"),
         )
         .select(
-            *SESSION,
+            SESSION,
+            f"entry.{USER}",
             F.col("entry.event_dt").alias("start_date"),
             "purchase_date",
             _text_bucket("entry.device_category").alias("device_bucket"),
@@ -104,5 +105,5 @@ def purchase_propensity(events: DataFrame, scored: DateRange, scratch: Scratch)
     )
     model = scratch.stage(fit_logit(training, PROPENSITY_FACTORS, scratch, PROPENSITY_PENALTY))
     return with_score(sessions.where(scored.contains("start_date")), model, PROPENSITY_FACTORS).select(
-        session_key().alias("session_id"), "start_date", F.isnotnull("purchase_date").alias("purchased"), "score"
+        SESSION, "start_date", F.isnotnull("purchase_date").alias("purchased"), "score"
     )

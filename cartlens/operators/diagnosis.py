@@ -23,6 +23,7 @@ from cartlens.operators.reshape import (
     compare_consecutive,
     compare_periods,
     difference,
+    mean_of_sides,
     sides_of,
     zero_where_absent,
 )
@@ -175,13 +176,11 @@ def cvr_mix_rate_split(segments: DataFrame, months: Comparison, by: Sequence[str
             *[F.max_by("cvr", F.col("side") == name).alias(f"{name}_cvr") for name in SIDES],
         )
     )
-
-    def mean(measure: str) -> Column:
-        current, previous = sides_of(measure)
-        return (current + previous) / 2
-
     return split.where(difference("share").isNotNull()).withColumns(
-        {"mix_effect": difference("share") * mean("cvr"), "rate_effect": difference("cvr") * mean("share")}
+        {
+            "mix_effect": difference("share") * mean_of_sides("cvr"),
+            "rate_effect": difference("cvr") * mean_of_sides("share"),
+        }
     )
 
 

@@ -1,7 +1,7 @@
 """From the nested log to the two shapes that the analytics read: flat events and visits.
 
-A *visit* is everything one session did on one date with one device, source and medium. Flat
-events and visits share the columns ``VISIT_GRAIN``, ``event_timestamp``, ``steps`` and ``TALLIES``.
+A *visit* is everything one user did in one session on one date with one device, source and medium.
+Flat events and visits share ``VISIT_GRAIN``, ``session_id``, ``event_timestamp``, ``steps`` and ``TALLIES``.
 An operator whose parameter is called ``activity`` accepts either, and gives the same result.
 """
 
@@ -24,13 +24,14 @@ from cartlens.functions.events import (
     step_bit,
     user_type,
 )
+from cartlens.functions.rows import computed_once
 from cartlens.periods import DateRange
 
 USER = "user_pseudo_id"
-SESSION = (USER, "session_number")
+SESSION = "session_id"
 TRAFFIC = ("device_category", "source", "medium")
 SEGMENT = ("channel_group", "device_category", "user_type")
-VISIT_GRAIN = (*SESSION, "event_dt", *TRAFFIC)
+VISIT_GRAIN = (USER, "session_number", "event_dt", *TRAFFIC)
 TALLIES = ("event_count", "purchase_events", "revenue")
 
 FLAT_EVENT_COLUMNS = (
@@ -43,7 +44,7 @@ FLAT_EVENT_COLUMNS = (
     "channel_group",
     "transaction_id",
     "purchase_revenue",
-    "session_id",
+    SESSION,
 )
 
 
@@ -63,7 +64,7 @@ def flatten_events(log: DataFrame, dates: DateRange, keep: Sequence[str] = ()) -
 
     Besides ``FLAT_EVENT_COLUMNS`` and the nested columns named in ``keep``, a row has:
 
-    - ``session_number``, which with the user identifies the session; null without a session;
+    - ``session_number``, the second part of ``session_id``; null without a session;
     - ``steps``, the event's bit in a mask of tracked events;
     - its share of the ``TALLIES``. ``revenue`` is the amount of a purchase and 0 for any other
       event, so a sum is null only over nothing but purchases without an amount.
@@ -88,7 +89,7 @@ def flatten_events(log: DataFrame, dates: DateRange, keep: Sequence[str] = ()) -
         F.when(is_purchase(), F.col("ecommerce.purchase_revenue")).otherwise(0.0).alias("revenue"),
         *keep,
     )
-    return flat.withColumns({**traffic_labels(), "session_id": session_key()})
+    return flat.withColumns({**traffic_labels(), SESSION: session_key()})
 
 
 def traffic_labels() -> dict[str, Column]:
@@ -111,15 +112,22 @@ def merged_activity() -> list[Column]:
     return [F.bit_or("steps").alias("steps"), *[F.sum(name).alias(name) for name in TALLIES]]
 
 
-def summarize_visits(activity: DataFrame) -> DataFrame:
+def summarize_visits(activity: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """One row per visit: all that the marts need, at a fraction of the size of the log.
 
     ``event_timestamp`` is that of the first event, where an unknown time comes before all others.
     Each task merges its own rows before the shuffle, so a session of any length moves at most
-    one row per task and visit.
+    one row per task and visit. Rows that differ in the columns ``apart`` are not merged.
     """
     first_time = F.when(F.bool_and(F.col("event_timestamp").isNotNull()), F.min("event_timestamp"))
-    return activity.groupBy(*VISIT_GRAIN).agg(first_time.alias("event_timestamp"), *merged_activity())
+    visits = activity.groupBy(*VISIT_GRAIN, *apart).agg(first_time.alias("event_timestamp"), *merged_activity())
+    return visits.withColumn(SESSION, session_key())
+
+
+def shared_visits(activity: DataFrame, measures: Sequence[str] = ("steps", *TALLIES)) -> DataFrame:
+    """Visits with the named ``measures``, from one scan for all the branches of a plan that read them."""
+    visits = summarize_visits(activity).select(*VISIT_GRAIN, *measures)
+    return computed_once(visits).withColumn(SESSION, session_key())
 
 
 def first_dates(activity: DataFrame) -> DataFrame:
@@ -127,17 +135,23 @@ def first_dates(activity: DataFrame) -> DataFrame:
     return activity.where(F.col(USER).isNotNull()).groupBy(USER).agg(F.min("event_dt").alias("event_dt"))
 
 
-def segmented_visits(activity: DataFrame) -> DataFrame:
-    """Visits with their ``source_medium``, ``channel_group`` and ``user_type``.
+def with_user_type(rows: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add ``user_type``. A user is new for the whole of their first date in ``activity``.
 
-    A user is new for the whole of their first date in ``activity``. The first dates are matched
-    by user *and* date, which spreads a very busy user over the calendar and leaves a plain
-    shuffle on both sides for adaptive execution to split further.
+    The first dates are matched by user *and* date, which spreads a very busy user over the calendar
+    and leaves a plain shuffle on both sides for adaptive execution to split further. Rows without a
+    user are never new, so they join under a key made of their segment, which only scatters them.
     """
-    debuts = first_dates(activity).withColumn("is_first_date", F.lit(True))
+    debuts = first_dates(activity).select(F.col(USER).alias("visitor"), "event_dt", F.lit(True).alias("is_first_date"))
+    scattering = F.concat_ws("", *[name for name in TRAFFIC if name in rows.columns])
     return (
-        summarize_visits(activity)
-        .join(debuts, [USER, "event_dt"], "left")
-        .withColumns({**traffic_labels(), "user_type": user_type(F.col("is_first_date"))})
-        .drop("is_first_date")
+        rows.withColumn("visitor", F.coalesce(USER, scattering))
+        .join(debuts, ["visitor", "event_dt"], "left")
+        .withColumn("user_type", user_type(F.isnotnull(USER) & F.col("is_first_date")))
+        .drop("visitor", "is_first_date")
     )
+
+
+def with_segments(reduced: DataFrame) -> DataFrame:
+    """Add ``source_medium``, ``channel_group`` and ``user_type``. Reads its input twice; see :func:`shared_visits`."""
+    return with_user_type(reduced, reduced).withColumns(traffic_labels())

@@ -12,7 +12,7 @@ towards it, so a session that crosses a boundary appears on both sides with part
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import week_start
-from cartlens.functions.events import FUNNEL_STEPS, PURCHASE, TRACKED_EVENTS, has_steps, session_key, time_slice
+from cartlens.functions.events import FUNNEL_STEPS, PURCHASE, TRACKED_EVENTS, has_steps, time_slice
 from cartlens.functions.measures import comparable_figure, mart_ratios
 from cartlens.functions.rows import one_row_each, records
 from cartlens.operators.events import (
@@ -30,10 +30,11 @@ from cartlens.operators.events import (
     TRAFFIC,
     in_sessions,
     merged_activity,
-    segmented_visits,
+    shared_visits,
     summarize_visits,
     traffic_labels,
     with_month,
+    with_segments,
 )
 from cartlens.operators.reshape import SIDES, compare_periods, difference, zero_where_absent
 from cartlens.periods import Comparison
@@ -45,6 +46,7 @@ LINK_RATES = tuple(f"{link}_rate" for link in LINKS)
 _UP_TO_CHECKOUT = ("sessions", "view_item_sessions", "add_to_cart_sessions", "checkout_sessions")
 INDEPENDENT_CHAIN = (*_UP_TO_CHECKOUT, "purchase_sessions")
 CUMULATIVE_CHAIN = (*_UP_TO_CHECKOUT, "funnel_purchase_sessions")
+_RANKED_CHANGE = ("previous_rate", "current_rate", "point_change", "fall_rank")
 
 
 def _rates(chain: Sequence[str]) -> dict[str, Column]:
@@ -94,8 +96,8 @@ def sessions_by_entry(visits: DataFrame, period: str, dimensions: Sequence[str])
     entry = F.min(F.struct("event_timestamp", *dimensions))
     return (
         in_sessions(visits)
-        .groupBy(*SESSION, period)
-        .agg(entry.alias("entry"), *merged_activity())
+        .groupBy(SESSION, period)
+        .agg(entry.alias("entry"), F.bit_or("steps").alias("steps"), F.sum("event_count").alias("event_count"))
         .select("*", "entry.*")
         .drop("entry")
     )
@@ -105,7 +107,7 @@ def session_step_flags(activity: DataFrame) -> DataFrame:
     """One row per date and session, with its entry segment and a flag per tracked event."""
     return sessions_by_entry(summarize_visits(activity), "event_dt", TRAFFIC).select(
         "event_dt",
-        session_key().alias("session_id"),
+        SESSION,
         *TRAFFIC,
         "event_count",
         *[has_steps(name).alias(f"has_{name}") for name in TRACKED_EVENTS],
@@ -124,7 +126,7 @@ def daily_funnel(visits: DataFrame) -> DataFrame:
 
 def monthly_funnel(activity: DataFrame) -> DataFrame:
     """The monthly funnel mart, with counts of the sessions that skipped a step."""
-    sessions = with_month(in_sessions(activity)).groupBy(*SESSION, "month").agg(*merged_activity())
+    sessions = with_month(in_sessions(activity)).groupBy(SESSION, "month").agg(*merged_activity())
     return cumulative_funnel(sessions, ["month"]).select(*MARTS["monthly_funnel_mart"].columns)
 
 
@@ -153,32 +155,65 @@ def funnel_dropoff(funnel: DataFrame, by: Sequence[str] = ("month",)) -> DataFra
     )
 
 
-def funnel_step_change(funnel: DataFrame, months: Comparison) -> DataFrame:
-    """The links of the monthly funnel ranked by the fall of their rate; no rows without both months."""
+def _ranked_by_fall(rows: DataFrame) -> DataFrame:
+    """Turn each row with lists of ``previous_rates`` and ``current_rates`` into one row per link, with its rank."""
+    changes = [F.col("current_rates")[link] - F.col("previous_rates")[link] for link in range(len(LINKS))]
     links = records(
-        {
-            "is_unknown": difference(rate).isNull(),
-            "rank_key": comparable_figure(difference(rate)),
-            "step_no": number,
-            "step": link,
-            "previous_rate": F.col(f"previous_{rate}"),
-            "current_rate": F.col(f"current_{rate}"),
-            "point_change": difference(rate),
-        }
-        for number, (link, rate) in enumerate(zip(LINKS, LINK_RATES), start=1)
+        {"is_unknown": change.isNull(), "rank_key": comparable_figure(change), "step_no": number, "step": link}
+        for number, (link, change) in enumerate(zip(LINKS, changes), start=1)
     )
     return (
-        compare_periods(funnel, "month", months, LINK_RATES)
-        .where(F.col("has_previous") & F.col("has_current"))
-        .select(F.posexplode(F.sort_array(links)).alias("place", "link"))
-        .select("link.*", (F.col("place") + 1).alias("fall_rank"))
-        .drop("is_unknown", "rank_key")
+        rows.select("*", F.posexplode(F.sort_array(links)).alias("place", "link"))
+        .select("*", "link.*", (F.col("place") + 1).alias("fall_rank"))
+        .withColumns({f"{side}_rate": F.element_at(f"{side}_rates", F.col("step_no")) for side in SIDES})
+        .withColumn("point_change", difference("rate"))
+    )
+
+
+def funnel_step_change(funnel: DataFrame, months: Comparison) -> DataFrame:
+    """The links of the monthly funnel ranked by the fall of their rate; no rows without both months."""
+    compared = compare_periods(funnel, "month", months, LINK_RATES).where(F.col("has_previous") & F.col("has_current"))
+    rates = {f"{side}_rates": F.array(*[f"{side}_{rate}" for rate in LINK_RATES]) for side in SIDES}
+    return _ranked_by_fall(compared.withColumns(rates)).select("step_no", "step", *_RANKED_CHANGE)
+
+
+def compare_period_funnels(activity: DataFrame, comparisons: Mapping[str, Comparison]) -> DataFrame:
+    """The links of the cumulative funnel in both periods of each named comparison, ranked by their fall.
+
+    A session counts once in every period in which it has events, with all its steps of that period.
+    Periods may have any length and may overlap: a session carries one mask of steps for each, so
+    the events are shuffled once for all of them.
+    """
+    periods = dict.fromkeys(getattr(comparison, side) for comparison in comparisons.values() for side in SIDES)
+    names = {period: f"period_{number}" for number, period in enumerate(periods)}
+    masks = [F.bit_or(F.when(period.contains("event_dt"), F.col("steps"))).alias(names[period]) for period in periods]
+    depths = range(len(CUMULATIVE_CHAIN))
+    counts = [
+        F.array(*[F.count_if(has_steps(*FUNNEL_STEPS[:depth], mask=name)) for depth in depths]).alias(name)
+        for name in names.values()
+    ]
+    sides = one_row_each(
+        {"comparison": name, **{side: F.col(names[getattr(comparison, side)]) for side in SIDES}}
+        for name, comparison in comparisons.items()
     )
+    rates = {
+        f"{side}_rates": F.array(*[F.try_divide(F.col(side)[depth], F.col(side)[depth - 1]) for depth in depths[1:]])
+        for side in SIDES
+    }
+    flows = {}
+    for side in SIDES:
+        entering, converting = F.get(side, F.col("step_no") - 1), F.get(side, F.col("step_no"))
+        flows |= {f"{side}_entering": entering, f"{side}_converting": converting, f"{side}_lost": entering - converting}
+
+    compared = in_sessions(activity).groupBy(SESSION).agg(*masks).agg(*counts).select(sides)
+    links = _ranked_by_fall(compared.withColumns(rates)).withColumns(flows)
+    return links.select("comparison", "step_no", "step", *flows, *_RANKED_CHANGE)
 
 
 def segment_funnel(activity: DataFrame, dimensions: Sequence[str] = SEGMENT) -> DataFrame:
     """The cumulative funnel per month and entry segment. Segments add up to the monthly mart."""
-    sessions = sessions_by_entry(with_month(segmented_visits(activity)), "month", dimensions)
+    visits = with_segments(shared_visits(activity, ["event_timestamp", "steps", "event_count"]))
+    sessions = sessions_by_entry(with_month(visits), "month", dimensions)
     return cumulative_funnel(sessions, ["month", *dimensions])
 
 
@@ -214,7 +249,7 @@ def _with_earliest_passes(events: DataFrame, group: WindowSpec, first_steps: Seq
 def _step_moments(events: DataFrame) -> DataFrame:
     """The distinct steps and times of each session and month. Other events only keep their month present."""
     is_step = F.col("event_name").isin(*FUNNEL_STEPS)
-    of_steps = [F.when(is_step, F.col(name)).alias(name) for name in (*SESSION, "steps", "event_timestamp")]
+    of_steps = [F.when(is_step, F.col(name)).alias(name) for name in (SESSION, "steps", "event_timestamp")]
     return with_month(in_sessions(events)).select(*of_steps, "month").distinct()
 
 
@@ -227,7 +262,7 @@ def _thinned(moments: DataFrame) -> DataFrame:
     steps = range(len(FUNNEL_STEPS))
     time = F.col("event_timestamp")
     is_used = [time == F.col(f"passed_{first}_{step}") for step in steps for first in range(step + 1)]
-    in_slice = Window.partitionBy(*SESSION, "month", "slice")
+    in_slice = Window.partitionBy(SESSION, "month", "slice")
     walked = _with_earliest_passes(moments.withColumn("slice", time_slice()), in_slice, steps)
     return walked.where(reduce(or_, is_used, time.isNull())).select(*moments.columns)
 
@@ -237,7 +272,7 @@ def compare_funnel_definitions(events: DataFrame) -> DataFrame:
 
     A session may be too long for one task, so it is thinned before it is walked as a whole.
     """
-    session = [*SESSION, "month"]
+    session = [SESSION, "month"]
     passes = [F.min(f"passed_0_{step}").alias(f"passed_{step}") for step in range(len(FUNNEL_STEPS))]
     sessions = (
         _with_earliest_passes(_thinned(_step_moments(events)), Window.partitionBy(*session), [0])

@@ -21,7 +21,7 @@ _TOTALS = ("sessions", "purchase_sessions", "revenue")
 
 def _outcome_counts(activity: DataFrame) -> DataFrame:
     """How many sessions of each month had each outcome: no purchase, or an order of some value."""
-    sessions = with_month(in_sessions(activity)).groupBy(*SESSION, "month").agg(*merged_activity())
+    sessions = with_month(in_sessions(activity)).groupBy(SESSION, "month").agg(*merged_activity())
     order_value = F.when(has_steps(PURCHASE), comparable_figure(or_zero("revenue")))
     return (
         sessions.withColumn("order_value", order_value)
@@ -48,7 +48,8 @@ def kpi_change_intervals(
     outcomes = _outcome_counts(activity).select(
         "month", F.xxhash64(F.lit(seed), "month", "order_value").alias("seed"), *_TOTALS
     )
-    redrawn = outcomes.mapInArrow(
+    # An outcome is a few bytes but thousands of draws, so sizing the tasks by bytes would leave too few.
+    redrawn = outcomes.repartition(activity.sparkSession.sparkContext.defaultParallelism, "seed").mapInArrow(
         partial(kernels.poisson_totals, group="month", count="sessions", totals=_TOTALS, draws=draws),
         "month date, draw bigint, sessions double, purchase_sessions double, revenue double",
     )

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import kernels
 from cartlens.functions.events import PURCHASE, is_purchase, time_slice
-from cartlens.functions.rows import one_row_each
+from cartlens.functions.rows import computed_once, one_row_each
 from cartlens.operators.events import SESSION, in_sessions, with_month
-from cartlens.sources.files import Scratch
 
 _STATE = ("month", "event_name")
-_UNDECIDED_LIMIT = 1e-12
 
 
 def _slice_summaries(events: DataFrame) -> DataFrame:
@@ -22,7 +20,7 @@ def _slice_summaries(events: DataFrame) -> DataFrame:
     A move has the number of times that it led ``onward`` to ``next_name``, which is null at the
     end of the slice, and the ``repeats`` that led from one copy of an event to the next.
     """
-    session = [*SESSION, "month"]
+    session = [SESSION, "month"]
     in_slice = Window.partitionBy(*session, "slice").orderBy("event_timestamp", "event_name")
     moments = (
         with_month(in_sessions(events).dropna(subset=["event_timestamp", "event_name"]))
@@ -57,7 +55,7 @@ def event_moves(events: DataFrame) -> DataFrame:
     a session is ordered one time slice at a time. A second window, over one row per slice, then
     connects the slices, so no task ever sorts a whole session.
     """
-    in_session = Window.partitionBy(*SESSION, "month").orderBy("slice")
+    in_session = Window.partitionBy(SESSION, "month").orderBy("slice")
     earlier_purchases = F.count_if("has_purchase").over(in_session.rowsBetween(Window.unboundedPreceding, -1))
     targets = one_row_each(
         [
@@ -77,42 +75,20 @@ def event_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    """Solve each month's linear system in a task."""
+def purchase_chances(events: DataFrame) -> DataFrame:
+    """Per month and event name, the chance that a walk along the observed moves ends in a purchase.
+
+    The moves form an absorbing Markov chain with one state per event name. Spark reduces the events
+    to one count per pair of names, and each month's sparse chain is then solved by elimination.
+    """
 
     def solve(month_moves: pa.Table) -> pa.Table:
         return kernels.absorption_chances(month_moves, PURCHASE)
 
-    return moves.groupBy("month").applyInArrow(solve, "month date, event_name string, purchase_chance double")
-
-
-def _solve_by_walking(moves: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lengthen the walks by one move per pass, as a join, until next to none is still undecided."""
-    onward = moves.where(~F.col("next_name").eqNullSafe(F.col("event_name")))
-    chances = onward.select(*_STATE).distinct().withColumns({"purchase_chance": F.lit(0.0), "undecided": F.lit(1.0)})
-    outcomes = {
-        "purchase_chance": F.coalesce("purchase_chance", F.col("next_name").eqNullSafe(PURCHASE).cast("double")),
-        "undecided": F.coalesce("undecided", F.lit(0.0)),
-    }
-    means = [(F.sum(F.col("moves") * outcome) / F.sum("moves")).alias(name) for name, outcome in outcomes.items()]
-    while not chances.where(F.col("undecided") > _UNDECIDED_LIMIT).isEmpty():
-        of_next = chances.withColumnRenamed("event_name", "next_name")
-        chances = scratch.stage(onward.join(of_next, ["month", "next_name"], "left").groupBy(*_STATE).agg(*means))
-    return chances.drop("undecided")
-
-
-def purchase_chances(events: DataFrame, scratch: Scratch, max_task_names: int = 2_000) -> DataFrame:
-    """Per month and event name, the chance that a walk along the observed moves ends in a purchase.
-
-    The moves form an absorbing Markov chain with one state per event name. A month with at most
-    ``max_task_names`` names is a small matrix; a larger vocabulary is solved across the cluster.
-    The result reads from ``scratch``.
-    """
-    moves = scratch.stage(event_moves(events))
+    moves = computed_once(event_moves(events))
     states = moves.groupBy(*_STATE).agg(
         F.sum("moves").alias("moves"),
         F.sum(F.when(F.isnull("next_name"), F.col("moves")).otherwise(0)).alias("exits"),
     )
-    is_small = states.groupBy("month").count().where(F.col("count") > max_task_names).isEmpty()
-    chances = _solve_directly(moves) if is_small else _solve_by_walking(moves, scratch)
+    chances = moves.groupBy("month").applyInArrow(solve, "month date, event_name string, purchase_chance double")
     return states.join(chances, list(_STATE))

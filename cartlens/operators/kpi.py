@@ -1,7 +1,7 @@
 """Exact KPIs at any grain, and the marts made of them.
 
-Distinct counts are taken in layers: events to sessions, sessions to users, users to the grain.
-Every layer is combined inside its tasks before it is shuffled, so no date, segment, user or
+Distinct counts are taken in two layers: events to sessions and users, and those to the grain.
+Both are combined inside their tasks before they are shuffled, so no date, segment, user or
 session is ever gathered in one place at the size of its events.
 """
 
@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import week_start
-from cartlens.functions.events import PURCHASE, has_steps, user_type
+from cartlens.functions.events import PURCHASE, has_steps
 from cartlens.functions.measures import (
     CARD_METRICS,
     KPI_COUNTS,
@@ -23,49 +23,29 @@ from cartlens.functions.measures import (
     mart_ratios,
     metric_change,
 )
-from cartlens.functions.rows import one_row_each
-from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, merged_activity, traffic_labels, with_month
+from cartlens.functions.rows import computed_once, one_row_each
+from cartlens.operators.events import (
+    SESSION,
+    TALLIES,
+    TRAFFIC,
+    USER,
+    merged_activity,
+    traffic_labels,
+    with_month,
+    with_segments,
+)
 from cartlens.operators.reshape import compare_consecutive, compare_periods, sides_of
 from cartlens.periods import Comparison
 from cartlens.sources.schemas import MARTS
 
 
-def _per_session(activity: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A user's events without a session form one more row, with a null session number."""
-    return activity.groupBy(*SESSION, *by).agg(*merged_activity())
+def _distinct_counts(member: str, total: str, buying: str) -> list[Column]:
+    """Counts over rows that are one per value of ``member``, which is null in all other rows."""
+    return [F.count(member).alias(total), F.count(F.when(has_steps(PURCHASE), F.col(member))).alias(buying)]
 
 
 def _session_counts() -> list[Column]:
-    return [
-        F.count("session_number").alias("sessions"),
-        F.count(F.when(has_steps(PURCHASE), F.col("session_number"))).alias("purchase_sessions"),
-    ]
-
-
-def _per_user(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Events without a user form one more row, with a null user."""
-    return sessions.groupBy(USER, *by).agg(*_session_counts(), *merged_activity())
-
-
-def _per_group(users: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``revenue_terms`` counts the non-null terms of the revenue sum, which is null without any."""
-    counts = users.groupBy(*by).agg(
-        F.count(USER).alias("users"),
-        F.count(F.when(has_steps(PURCHASE), F.col(USER))).alias("purchasers"),
-        *[F.sum(name).alias(name) for name in ("sessions", "purchase_sessions", *TALLIES)],
-        F.count("revenue").alias("revenue_terms"),
-    )
-    return with_orders_and_ratios(counts)
-
-
-def _with_user_type(users: DataFrame) -> DataFrame:
-    """Type rows that are one per user, date and segment.
-
-    At this grain even the busiest user has no more rows than the segment mart, so a window finds
-    the first dates, and the events need not be read again or joined.
-    """
-    first_date = F.min("event_dt").over(Window.partitionBy(USER))
-    return users.withColumn("user_type", user_type(F.isnotnull(USER) & (F.col("event_dt") == first_date)))
+    return _distinct_counts(SESSION, "sessions", "purchase_sessions")
 
 
 def with_orders_and_ratios(counts: DataFrame) -> DataFrame:
@@ -77,9 +57,26 @@ def with_orders_and_ratios(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"orders": F.col("purchase_sessions"), **mart_ratios(KPI_RATIOS)})
 
 
-def exact_kpis(activity: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ten KPI measures, the ``TALLIES`` and ``revenue_terms`` per value of ``by``."""
-    return _per_group(_per_user(_per_session(activity, by), by), by)
+def exact_kpis(activity: DataFrame, by: Sequence[str], masks: Sequence[str] = ()) -> DataFrame:
+    """The ten KPI measures and the ``TALLIES`` per value of ``by``, and the union of each of the bit ``masks``.
+
+    Each row counts towards its session and towards its user. The tallies go with the user.
+    """
+    members = one_row_each(
+        [
+            {SESSION: F.col(SESSION), USER: None, **dict.fromkeys(TALLIES)},
+            {SESSION: None, USER: F.col(USER), **{name: F.col(name) for name in TALLIES}},
+        ]
+    )
+    merged = [*merged_activity(), *[F.bit_or(name).alias(name) for name in masks]]
+    counts = (
+        activity.select(*by, *masks, "steps", members)
+        .groupBy(SESSION, USER, *by)
+        .agg(*merged)
+        .groupBy(*by)
+        .agg(*_session_counts(), *_distinct_counts(USER, "users", "purchasers"), *merged)
+    )
+    return with_orders_and_ratios(counts.drop("steps"))
 
 
 def daily_kpis(activity: DataFrame) -> DataFrame:
@@ -92,26 +89,22 @@ def monthly_kpis(activity: DataFrame) -> DataFrame:
     return exact_kpis(with_month(activity), ["month"]).select("month", *KPI_MEASURES)
 
 
-def segment_kpis(activity: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def segment_kpis(activity: DataFrame) -> DataFrame:
     """The daily segment mart: KPIs per date, device, source, medium and user type.
 
     Every event counts under its own device and source, so a session can appear in several rows.
-    ``extra`` names further columns of :func:`exact_kpis` to keep.
+    The input is read twice, so it should be visits that are shared or cached.
     """
-    by = ["event_dt", *TRAFFIC]
-    users = _with_user_type(_per_user(_per_session(activity, by), by))
-    return (
-        _per_group(users, [*by, "user_type"])
-        .withColumns({"date": F.col("event_dt"), **traffic_labels()})
-        .select(*MARTS["daily_segment_mart"].columns, *extra)
-    )
+    kpis = exact_kpis(with_segments(activity), ["event_dt", *TRAFFIC, "user_type"])
+    return kpis.withColumns({"date": F.col("event_dt"), **traffic_labels()}).select(MARTS["daily_segment_mart"].columns)
 
 
 def daily_session_sums(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sessions, orders and revenue per date and ``by``: a daily mart less the cost of counting users."""
     keys = ["event_dt", *by]
     return (
-        _per_session(activity, keys)
+        activity.groupBy(SESSION, *keys)
+        .agg(*merged_activity())
         .groupBy(F.col("event_dt").alias("date"), *by)
         .agg(*_session_counts(), F.sum("revenue").alias("revenue"))
         .withColumn("orders", F.col("purchase_sessions"))
@@ -122,7 +115,7 @@ def segment_revenue(activity: DataFrame) -> DataFrame:
     """The rows of the daily segment mart with revenue only, for which sessions need not be read."""
     by = ["event_dt", *TRAFFIC]
     revenue = F.sum("revenue").alias("revenue")
-    users = _with_user_type(activity.groupBy(USER, *by).agg(revenue))
+    users = with_segments(computed_once(activity.groupBy(USER, *by).agg(revenue)))
     totals = users.groupBy(*by, "user_type").agg(revenue)
     return totals.withColumnRenamed("event_dt", "date").withColumns(traffic_labels())
 
@@ -150,15 +143,15 @@ def month_scorecard(monthly: DataFrame, months: Comparison) -> DataFrame:
 
 def weekly_kpi_change(activity: DataFrame) -> DataFrame:
     """Exact KPIs per Monday-based week, with the change from the calendar week before."""
-    weekly = activity.withColumn("week_start", week_start("event_dt"))
-    day_counts = weekly.groupBy("week_start").agg(F.count_distinct("event_dt").alias("day_count"))
-    next_week = F.date_add("week_start", 7)
+    weekday = F.expr("shiftleft(1, weekday(event_dt))")
+    weekly = activity.withColumns({"week_start": week_start("event_dt"), "weekdays": weekday})
+    weeks = exact_kpis(weekly, ["week_start"], masks=["weekdays"])
     return (
-        compare_consecutive(exact_kpis(weekly, ["week_start"]), "week_start", next_week, KPI_MEASURES)
-        .join(day_counts, "week_start")
+        compare_consecutive(weeks, "week_start", F.date_add("week_start", 7), [*KPI_MEASURES, "weekdays"])
+        .where("has_current")
         .select(
             "week_start",
-            "day_count",
+            F.bit_count("current_weekdays").cast("long").alias("day_count"),
             *[F.col(f"current_{name}").alias(name) for name in KPI_MEASURES],
             *[_change_column(metric, "wow") for metric in ("revenue", "sessions", "aov", "session_cvr")],
         )

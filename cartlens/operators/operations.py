@@ -25,7 +25,7 @@ from cartlens.functions.measures import (
     or_zero,
     ratio_or_zero,
 )
-from cartlens.functions.rows import one_row_each
+from cartlens.functions.rows import one_row_each, union_all
 from cartlens.operators.events import SEGMENT
 from cartlens.operators.reshape import compare_consecutive, difference, sides_of, sum_measures, zero_where_absent
 from cartlens.periods import DateRange
@@ -211,6 +211,49 @@ def segment_risk(segments: DataFrame, views: DataFrame, top: int = 6) -> DataFra
     )
 
 
+def date_range_report(
+    daily: DataFrame, monthly: DataFrame, segments: DataFrame, views: DataFrame, ranges: Sequence[DateRange]
+) -> DataFrame:
+    """Per view and range: a ``total``, and a row for each ``month`` and ``day`` with figures.
+
+    The view's month plays no part, and user types stay as they are stored. An unfiltered view gets
+    exact days, and exact months where the range holds them whole (``is_exact``). Every other figure
+    is a sum of days, which counts a session once for each day and segment that it touched.
+    """
+    sums = ("sessions", "orders", "revenue")
+    bounds = one_row_each({"range_start": part.start, "range_end": part.end} for part in dict.fromkeys(ranges))
+    no_filters = dict.fromkeys(SEGMENT, F.lit(ALL))
+    panel, start = F.col("panel"), F.col("period_start")
+    is_whole = (F.col("range_start") <= start) & (F.last_day(start) <= F.col("range_end"))
+    is_exact_month = _is_unfiltered() & (panel == "month") & is_whole
+
+    starts = {"day": F.col("date"), "month": month_start("date"), "total": F.col("range_start")}
+    days = (
+        union_all([_under_each_filter(segments).where(~_is_unfiltered()), daily.withColumns(no_filters)])
+        .select("date", *SEGMENT, *sums, bounds)
+        .where(F.col("date").between(F.col("range_start"), F.col("range_end")))
+        .select("*", one_row_each({"panel": name, "period_start": first} for name, first in starts.items()))
+    )
+    months = monthly.select(*sums, F.lit("month").alias("panel"), F.col("month").alias("period_start"), bounds)
+    totals = views.select(*SEGMENT, bounds).withColumns({"panel": F.lit("total"), "period_start": starts["total"]})
+    keys = ["range_start", "range_end", "panel", "period_start"]
+    return (
+        union_all([days.where(~is_exact_month), months.withColumns(no_filters).where(is_exact_month), totals])
+        .groupBy(*SEGMENT, *keys)
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in sums])
+        .join(views, list(SEGMENT))
+        .select(
+            "view_id",
+            *keys,
+            (is_exact_month | _is_unfiltered() & (panel == "day")).alias("is_exact"),
+            *sums,
+            ratio_or_zero("orders", "sessions").alias("session_cvr"),
+            ratio_or_zero("revenue", "orders").alias("aov"),
+            ratio_or_zero("revenue", "sessions").alias("revenue_per_session"),
+        )
+    )
+
+
 def dimension_values(segments: DataFrame) -> DataFrame:
     """The months, channels, devices and user types that filters can offer, each list in order."""
     in_order = Window.partitionBy("dimension").orderBy("value")

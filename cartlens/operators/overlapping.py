@@ -12,10 +12,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.events import PURCHASE, has_steps, session_key
+from cartlens.functions.events import PURCHASE, has_steps
 from cartlens.functions.measures import KPI_MEASURES, KPI_RATIOS, mart_ratios, or_zero
 from cartlens.functions.rows import one_row_each
-from cartlens.operators.events import SEGMENT, SESSION, USER, segmented_visits, with_month
+from cartlens.operators.events import SEGMENT, SESSION, USER, shared_visits, with_month, with_segments
 from cartlens.operators.kpi import with_orders_and_ratios
 
 
@@ -30,10 +30,10 @@ def kpi_cube(activity: DataFrame) -> DataFrame:
     """
     bought = has_steps(PURCHASE)
     counted = {
-        "sessions": session_key(),
+        "sessions": F.col(SESSION),
         "users": F.col(USER),
         "purchasers": F.when(bought, F.col(USER)),
-        "purchase_sessions": F.when(bought, session_key()),
+        "purchase_sessions": F.when(bought, F.col(SESSION)),
     }
     members = one_row_each(
         [
@@ -42,7 +42,7 @@ def kpi_cube(activity: DataFrame) -> DataFrame:
         ]
     )
     footprints = (
-        with_month(segmented_visits(activity))
+        with_month(with_segments(shared_visits(activity)))
         .select("month", F.struct(*SEGMENT).alias("segment"), members)
         .where(F.isnotnull("member"))
         .groupBy("member", "measure", "month")
@@ -73,16 +73,19 @@ def rolling_kpis(activity: DataFrame, window_days: Sequence[int] = (7, 28)) -> D
     spread over the windows; the events are not copied once per window day.
     """
     longest = max(window_days)
-    active_days = activity.groupingSets(
-        [[*SESSION, "event_dt"], [USER, "event_dt"]], *SESSION, "event_dt"
-    ).agg((F.grouping("session_number") == 0).alias("is_session"), F.bit_or("steps").alias("steps"))
+    members = one_row_each({"is_session": name == SESSION, "member": F.col(name)} for name in (SESSION, USER))
+    active_days = (
+        activity.select("event_dt", "steps", members)
+        .groupBy("member", "is_session", "event_dt")
+        .agg(F.bit_or("steps").alias("steps"))
+    )
 
     later_days = (
-        Window.partitionBy(*SESSION, "is_session")
+        Window.partitionBy("member", "is_session")
         .orderBy(F.desc("event_dt"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    is_known = F.when(F.col("is_session"), F.isnotnull("session_number")).otherwise(F.isnotnull(USER))
+    is_known = F.isnotnull("member")
 
     def days_as_latest(counts: Column) -> Column:
         next_day = F.min(F.when(counts, F.col("event_dt"))).over(later_days)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.events import PURCHASE, has_steps, is_purchase, or_not_set
-from cartlens.functions.measures import comparable_money
-from cartlens.operators.events import SESSION, in_sessions, with_month
-from cartlens.operators.reshape import compare_periods, difference, zero_where_absent
+from cartlens.functions.measures import comparable_money, mart_ratios, or_zero
+from cartlens.functions.rows import computed_once, one_row_each
+from cartlens.operators.events import SEGMENT, SESSION, USER, in_sessions, with_month, with_user_type
+from cartlens.operators.reshape import SIDES, compare_periods, difference, mean_of_sides, zero_where_absent
 from cartlens.periods import Comparison
+from cartlens.sources.schemas import ALL
 
 
 def category_conversion(events: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def category_conversion(events: DataFrame) -> DataFrame:
     return (
         with_month(in_sessions(events.where(F.col("event_name").isin("view_item", PURCHASE))))
         .withColumn("category", F.explode(F.array_distinct("items.item_category")))
-        .groupBy(*SESSION, "month", or_not_set("category").alias("item_category"))
+        .groupBy(SESSION, "month", or_not_set("category").alias("item_category"))
         .agg(F.bit_or("steps").alias("steps"))
         .groupBy("month", "item_category")
         .agg(
@@ -31,6 +33,109 @@ def category_conversion(events: DataFrame) -> DataFrame:
     )
 
 
+def _category_visits(events: DataFrame, months: Comparison) -> DataFrame:
+    """The ``steps`` of each session per date, segment and category.
+
+    Every other event leaves only its user and date, which the user type needs, so one scan serves both.
+    """
+    is_view_or_purchase = F.col("event_name").isin("view_item", PURCHASE)
+    is_counted = is_view_or_purchase & F.isnotnull(SESSION) & months.span.contains("event_dt")
+    details = [F.when(is_counted, F.col(name)).alias(name) for name in (SESSION, "device_category", "channel_group")]
+    categories = F.posexplode_outer(F.when(is_counted, F.array_distinct("items.item_category")))
+    category = F.when(F.isnotnull("place"), or_not_set("category")).alias("item_category")
+    reduced = computed_once(
+        events.select(USER, "event_dt", "steps", *details, categories.alias("place", "category"))
+        .groupBy(USER, "event_dt", SESSION, "device_category", "channel_group", category)
+        .agg(F.bit_or("steps").alias("steps"))
+    )
+    return with_user_type(reduced.where(F.isnotnull("item_category")), reduced)
+
+
+def category_cvr_change(events: DataFrame, months: Comparison) -> DataFrame:
+    """How each category's conversion from view to purchase changed: overall, and by device, channel and user type.
+
+    ``order_impact`` is the change times the current viewing sessions, and ``problem_rank`` orders the
+    losses within each breakdown. ``events`` must cover the whole range that decides who is new.
+    """
+    keys = ["item_category", "breakdown", "segment"]
+    counts = {"view_sessions": "view_item", "purchase_sessions": PURCHASE}
+    breakdowns = one_row_each(
+        [{"breakdown": "all", "segment": None}, *[{"breakdown": name, "segment": F.col(name)} for name in SEGMENT]]
+    )
+    sessions = (
+        with_month(_category_visits(events, months))
+        .select(SESSION, "month", "item_category", "steps", breakdowns)
+        .groupBy(SESSION, "month", *keys)
+        .agg(*[F.max(has_steps(step).cast("int")).alias(name) for name, step in counts.items()])
+    )
+    rates = {f"{side}_cvr": (f"{side}_purchase_sessions", f"{side}_view_sessions") for side in SIDES}
+    impact = comparable_money("order_impact")
+    worst_first = Window.partitionBy("breakdown").orderBy(impact.asc_nulls_last(), "item_category", "segment")
+    return (
+        zero_where_absent(compare_periods(sessions, "month", months, list(counts), keys), list(counts))
+        .select(*keys, *[f"{side}_{name}" for side in SIDES for name in counts])
+        .withColumns(mart_ratios(rates))
+        .withColumn("point_change", difference("cvr"))
+        .withColumn("order_impact", F.col("point_change") * F.col("current_view_sessions"))
+        .withColumn("problem_rank", F.when(impact < 0, F.row_number().over(worst_first)))
+    )
+
+
+def _over_priced_items(term: str) -> Column:
+    """The sum of a term over the items that have both a price and a quantity."""
+    priced = "filter(items, item -> item.price IS NOT NULL AND item.quantity IS NOT NULL)"
+    return or_zero(F.expr(f"aggregate({priced}, 0D, (total, item) -> total + {term})"))
+
+
+def order_value_drivers(events: DataFrame, months: Comparison) -> DataFrame:
+    """Split the change in order value, per channel and for ``All``, into four effects that add up to it.
+
+    Two are real: more or fewer units per order, and dearer or cheaper units. Two lie between the items
+    and the recorded amount: purchases without an amount, and discounts, fees or errors on the rest.
+    Only channels with orders in both months appear.
+    """
+    amount = or_zero("revenue")
+    excess = amount - F.col("item_value")
+    terms = {
+        "amount": amount,
+        "units": _over_priced_items("item.quantity"),
+        "item_value": F.col("item_value"),
+        "missing_amount": F.when(amount == 0, excess).otherwise(0.0),
+        "adjustment": F.when(amount != 0, excess).otherwise(0.0),
+    }
+    sessions = (
+        with_month(events.where(is_purchase()))
+        .withColumn("item_value", _over_priced_items("item.price * item.quantity"))
+        .withColumns(terms)
+        .withColumn("channel_group", F.explode(F.array("channel_group", F.lit(ALL))))
+        .groupBy(SESSION, "month", "channel_group")
+        .agg(*[F.sum(name).alias(name) for name in terms])
+        .withColumn("orders", F.isnotnull(SESSION).cast("int"))
+    )
+    ratios = {
+        "aov": ("amount", "orders"),
+        "basket": ("units", "orders"),
+        "unit_value": ("item_value", "units"),
+        "missing_per_order": ("missing_amount", "orders"),
+        "adjustment_per_order": ("adjustment", "orders"),
+    }
+    of_sides = {f"{side}_{name}": (f"{side}_{a}", f"{side}_{b}") for name, (a, b) in ratios.items() for side in SIDES}
+    return (
+        compare_periods(sessions, "month", months, [*terms, "orders"], ["channel_group"])
+        .where((F.col("previous_orders") > 0) & (F.col("current_orders") > 0))
+        .withColumns(mart_ratios(of_sides))
+        .select(
+            "channel_group",
+            "previous_aov",
+            "current_aov",
+            (difference("basket") * mean_of_sides("unit_value")).alias("basket_effect"),
+            (difference("unit_value") * mean_of_sides("basket")).alias("unit_value_effect"),
+            difference("missing_per_order").alias("missing_amount_effect"),
+            difference("adjustment_per_order").alias("adjustment_effect"),
+        )
+    )
+
+
 def product_revenue_losses(events: DataFrame, months: Comparison, top: int = 5) -> DataFrame:
     """Per category, the ``top`` products whose revenue, as price times quantity, fell most.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import date_of_digits
@@ -13,8 +13,13 @@ from cartlens.operators.events import USER, traffic_labels, with_month
 from cartlens.operators.kpi import exact_kpis
 
 
+def _event_count() -> Column:
+    """Summed rather than counted, so that the profiles also take events that have been merged."""
+    return or_zero(F.sum("event_count")).alias("event_count")
+
+
 def _events_and_users(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    return events.groupBy(*by).agg(F.count("*").alias("event_count"), F.count_distinct(USER).alias("user_count"))
+    return events.groupBy(*by).agg(_event_count(), F.count_distinct(USER).alias("user_count"))
 
 
 def coverage(events: DataFrame) -> DataFrame:
@@ -23,7 +28,7 @@ def coverage(events: DataFrame) -> DataFrame:
         F.min("event_dt").alias("min_event_date"),
         F.max("event_dt").alias("max_event_date"),
         F.count_distinct("event_dt").alias("day_count"),
-        F.count("*").alias("event_count"),
+        _event_count(),
         F.count_distinct(USER).alias("user_count"),
     )
 

@@ -14,7 +14,6 @@ from cartlens.functions.events import (
     event_param,
     has_steps,
     is_purchase,
-    session_key,
 )
 from cartlens.functions.measures import or_zero
 from cartlens.functions.rows import one_row_each
@@ -49,7 +48,7 @@ def missing_identifiers(events: DataFrame) -> DataFrame:
     return events.agg(
         F.count("*").alias("events"),
         F.count_if(F.isnull(USER)).alias("null_user_pseudo_id_events"),
-        F.count_if(F.isnull("session_number")).alias("null_session_id_events"),
+        F.count_if(F.isnull(SESSION)).alias("null_session_id_events"),
     )
 
 
@@ -109,7 +108,7 @@ def session_grain(events: DataFrame) -> DataFrame:
     return (
         with_month(events)
         .groupBy("month")
-        .agg(F.count_distinct(*SESSION).alias("sessions"), F.count("*").alias("events"))
+        .agg(F.count_distinct(SESSION).alias("sessions"), F.count("*").alias("events"))
         .withColumn("events_per_session", F.try_divide("events", "sessions"))
     )
 
@@ -211,9 +210,9 @@ def split_sessions(activity: DataFrame) -> DataFrame:
     day = F.col("event_dt")
     return (
         summarize_visits(in_sessions(activity))
-        .withColumn("visits", F.count("*").over(Window.partitionBy(*SESSION)))
+        .withColumn("visits", F.count("*").over(Window.partitionBy(SESSION)))
         .where(F.col("visits") > 1)
-        .groupBy(session_key().alias("session_id"))
+        .groupBy(SESSION)
         .agg(
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
@@ -223,6 +222,7 @@ def split_sessions(activity: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*TRAFFIC)).alias("segment_count"),
             F.count_distinct(F.when(has_steps(PURCHASE), day)).alias("purchase_date_count"),
         )
+        .where((F.col("date_count") > 1) | (F.col("segment_count") > 1))
     )
 
 
@@ -235,7 +235,7 @@ def late_event_impact(on_time: DataFrame, late: DataFrame) -> DataFrame:
     sessions = (
         on_time.withColumn("is_on_time", F.lit(True))
         .unionByName(late.withColumn("is_on_time", F.lit(False)))
-        .groupBy(*SESSION, "event_dt")
+        .groupBy(SESSION, "event_dt")
         .agg(
             F.count_if(~is_on_time).alias("late_events"),
             F.bool_or(F.when(is_on_time, is_purchase())).alias("reported_purchase"),
@@ -246,7 +246,7 @@ def late_event_impact(on_time: DataFrame, late: DataFrame) -> DataFrame:
     )
     figures = []
     for version in ("reported", "restated"):
-        bought = F.when(F.isnotnull("session_number"), F.col(f"{version}_purchase"))
+        bought = F.when(F.isnotnull(SESSION), F.col(f"{version}_purchase"))
         figures += [
             F.count(bought).alias(f"{version}_sessions"),
             F.count_if(bought).alias(f"{version}_orders"),

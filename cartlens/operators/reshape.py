@@ -80,3 +80,9 @@ def difference(measure: str) -> Column:
     """Current minus previous value of a compared measure."""
     current, previous = sides_of(measure)
     return current - previous
+
+
+def mean_of_sides(measure: str) -> Column:
+    """The mean of the current and the previous value of a compared measure."""
+    current, previous = sides_of(measure)
+    return (current + previous) / 2

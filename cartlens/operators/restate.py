@@ -1,7 +1,9 @@
-"""Correcting a mart for some users without recounting the others.
+"""Correcting marts for a batch of new visits without recounting the others.
 
-Sessions, first dates and entry segments all follow from one user's own events, so every count in
-a mart is a sum over users. Replacing what a few users contributed is therefore exact.
+Every count in a mart is a sum over users or sessions. Counting a part of the history with and
+without the batch, and adding the difference, is therefore exact, as long as that part holds all that
+the batch can change. Revenue is never subtracted as a floating-point number: it only grows, except
+where a user stops being new, and there it comes from a ledger of integers.
 """
 
 from __future__ import annotations
@@ -9,41 +11,92 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.rows import union_all
 from cartlens.operators import funnel, kpi
+from cartlens.operators.events import (
+    SESSION,
+    TRAFFIC,
+    USER,
+    first_dates,
+    summarize_visits,
+    traffic_labels,
+    with_user_type,
+)
 from cartlens.sources.schemas import DATE, INTEGER, TEXT
 
+_LEDGER_KEYS = ("date", *TRAFFIC, "user_type", "exponent")
+_LEAST_EXPONENT = -1074
 
-def _replace_contribution(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Stored minus ``before`` plus ``after`` for each count and for revenue. Ratios are dropped."""
+
+def affected_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Reduce the earlier visits of the users in ``fresh`` to what a recount needs.
+
+    Visits stay as they are if the batch continues their session or takes their day's standing as
+    the user's first. Of all others, it is enough to know that the user was there and whether they
+    bought, so the sessions of a very busy user shrink to one row per date and segment.
+    """
+    earliest = first_dates(fresh).withColumnRenamed("event_dt", "fresh_date")
+    moved = first_dates(history).join(earliest, USER).where(F.col("fresh_date") < F.col("event_dt"))
+    continued = fresh.select(SESSION, F.lit(True).alias("is_continued")).distinct()
+    is_affected = F.isnotnull("fresh_date") | F.col("is_continued")
+    details = {name: F.when(is_affected, F.col(name)) for name in ("session_number", "revenue", "batch")}
+    marked = history.join(moved, [USER, "event_dt"], "left").join(continued, SESSION, "left")
+    return summarize_visits(marked.withColumns(details), apart=["batch"])
+
+
+def revenue_ledger(visits: DataFrame) -> DataFrame:
+    """The revenue of the segment mart's rows as sums of integer ``mantissas``, one per power of two.
+
+    Such sums do not round, so a visit's amount can be taken out again without a trace, however
+    large it is beside the rest. ``amounts`` counts the visits that have one.
+    """
+    revenue = F.col("revenue")
+    exponent = F.greatest(F.floor(F.log2(F.abs(revenue))) - 54, F.lit(_LEAST_EXPONENT))
+    mantissa = (revenue / F.pow(2.0, "exponent")).cast("long").cast("decimal(28, 0)")
+    return (
+        with_user_type(visits.where(revenue.isNotNull()), visits)
+        .withColumns({"date": F.col("event_dt"), "exponent": exponent})
+        .groupBy(*_LEDGER_KEYS)
+        .agg(F.sum(mantissa).alias("mantissas"), F.count("*").alias("amounts"))
+    )
+
+
+def restate_ledger(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The :func:`revenue_ledger`, given that ledger over the affected visits without and with the batch."""
+    sums = ("mantissas", "amounts")
+    terms = union_all([stored, before.withColumns({name: -F.col(name) for name in sums}), after])
+    return terms.groupBy(*_LEDGER_KEYS).agg(*[F.sum(name).alias(name) for name in sums]).where(F.col("amounts") > 0)
+
+
+def _replace_counts(stored: DataFrame, before: DataFrame, *added: DataFrame) -> DataFrame:
+    """Stored minus ``before`` plus ``added`` for each count. Revenue is only added, and ratios are dropped."""
     keys = [field.name for field in stored.schema if field.dataType in (DATE, TEXT)]
-    sums = [field.name for field in stored.schema if field.dataType == INTEGER or field.name == "revenue"]
-    taken_out = before.selectExpr(*keys, *[f"-{name} AS {name}" for name in sums])
-    terms = stored.select(*keys, *sums).union(taken_out).union(after.select(*keys, *sums))
-    return terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+    counts = [field.name for field in stored.schema if field.dataType == INTEGER]
+    terms = union_all([stored, before.selectExpr(*keys, *[f"-{name} AS {name}" for name in counts]), *added])
+    return terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in [*counts, "revenue"] if name in terms.columns])
 
 
 def restate_kpis(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The daily or monthly KPI mart, given that mart over the changed users before and after."""
-    return kpi.with_orders_and_ratios(_replace_contribution(stored, before, after))
+    """Likewise for the daily or monthly KPI mart. The revenue of ``after`` must be that of the batch alone."""
+    return kpi.with_orders_and_ratios(_replace_counts(stored, before, after))
 
 
-def restate_segments(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Likewise for the segment mart. All three need its ``revenue_terms``.
+def restate_segments(stored: DataFrame, before: DataFrame, after: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Likewise for the segment mart, whose revenue is summed afresh from the restated ``ledger``.
 
-    A user whose first date moves leaves the rows of new users, which hold only known users. Such
-    a row goes with its last user, and must not keep a rounding residue of its last purchaser.
+    A user whose first date moves leaves the rows of new users. Such a row goes with its last user.
     """
-    is_new = F.col("user_type") == "New"
-    revenue = F.when(is_new & (F.col("purchasers") == 0), 0.0).when(F.col("revenue_terms") > 0, F.col("revenue"))
-    counts = _replace_contribution(stored, before, after).where(~is_new | (F.col("users") > 0))
-    return kpi.with_orders_and_ratios(counts.withColumn("revenue", revenue))
+    amount = F.col("mantissas").cast("double") * F.pow(2.0, "exponent")
+    revenue = ledger.withColumns({"revenue": amount, **traffic_labels()})
+    counts = _replace_counts(stored.drop("revenue"), before, after.drop("revenue"), revenue)
+    return kpi.with_orders_and_ratios(counts.where((F.col("user_type") != "New") | (F.col("users") > 0)))
 
 
 def restate_daily_funnel(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Likewise for the daily funnel, where an earlier event can move a session to another segment."""
-    return funnel.with_independent_rates(_replace_contribution(stored, before, after).where(F.col("sessions") > 0))
+    return funnel.with_independent_rates(_replace_counts(stored, before, after).where(F.col("sessions") > 0))
 
 
 def restate_monthly_funnel(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Likewise for the monthly funnel."""
-    return funnel.with_cumulative_rates(_replace_contribution(stored, before, after))
+    return funnel.with_cumulative_rates(_replace_counts(stored, before, after))

@@ -29,7 +29,7 @@ def daily_sketches(events: DataFrame, precision: int = COUNT_PRECISION) -> DataF
     Ids go in as 64-bit hashes, because the sketch would ignore an id that is the empty string.
     """
     user = F.when(F.isnotnull(USER), F.xxhash64(USER))
-    session = F.when(F.isnotnull("session_number"), F.xxhash64(*SESSION))
+    session = F.when(F.isnotnull(SESSION), F.xxhash64(SESSION))
     hashed = events.select(
         "event_dt", "channel_group", is_purchase().alias("bought"), user.alias("user"), session.alias("session")
     )
@@ -96,7 +96,7 @@ def order_value_quantiles(
     """Per month, percentiles of the value of an order, off by at most 1/``accuracy`` in rank."""
     orders = (
         with_month(in_sessions(events.where(is_purchase())))
-        .groupBy(*SESSION, "month")
+        .groupBy(SESSION, "month")
         .agg(or_zero(F.sum("revenue")).alias("value"))
     )
     values = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)

@@ -41,6 +41,17 @@ def control_totals(mart: DataFrame, period: str) -> DataFrame:
     )
 
 
+def period_control_totals(mart: DataFrame, period: str) -> DataFrame:
+    """For any mart, its rows and sums per period and user type; null for what the mart has no column for."""
+    sums = {"sessions": "long", "users": "long", "purchase_sessions": "long", "revenue": "double"}
+    kinds = {"user_type": "string", **sums}
+    return (
+        mart.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items() if name not in mart.columns})
+        .groupBy(F.col(period).alias("period"), "user_type")
+        .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in sums])
+    )
+
+
 def mart_summary(daily: DataFrame) -> DataFrame:
     """One row: size, span and totals of the daily mart. Summed users overcount, hence the name."""
     return daily.agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -21,6 +22,9 @@ class DateRange:
         if self.end < self.start:
             raise ValueError(f"date range ends on {self.end}, before its start {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
     @classmethod
     def month_of(cls, day: date) -> DateRange:
         """The calendar month that holds ``day``."""
@@ -32,6 +36,11 @@ class DateRange:
         """The ``days`` days up to and including ``end``."""
         return cls(end - timedelta(days - 1), end)
 
+    @classmethod
+    def covering(cls, ranges: Collection[DateRange]) -> DateRange:
+        """The shortest range that holds all of ``ranges``."""
+        return cls(min(part.start for part in ranges), max(part.end for part in ranges))
+
     def days(self) -> list[date]:
         """Every day of the range, in order."""
         return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
@@ -66,6 +75,4 @@ class Comparison:
     @property
     def span(self) -> DateRange:
         """The shortest range that covers both periods."""
-        return DateRange(
-            min(self.previous.start, self.current.start), max(self.previous.end, self.current.end)
-        )
+        return DateRange.covering([self.previous, self.current])

@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.events import session_key
 from cartlens.functions.rows import one_row_each, union_all
 from cartlens.operators import profile, quality, validation
-from cartlens.operators.events import SESSION, flatten_events
+from cartlens.operators.events import SESSION, USER, flatten_events, merged_activity
 from cartlens.periods import DateRange
 from cartlens.plans.parallel import for_each
 from cartlens.sources.files import Scratch
@@ -35,7 +36,7 @@ QUALITY_CHECKS = {
 }
 VALIDATIONS = ("validate_mart_summary", "validate_monthly_rollup", "validate_raw_vs_mart")
 
-_AUDITED_COLUMNS = ("event_dt", "event_name", *SESSION, "transaction_id", "revenue")
+_AUDITED_COLUMNS = ("event_dt", "event_name", USER, SESSION, "transaction_id", "revenue")
 # A result set with several rows starts with one of these columns, which names its rows.
 _ROW_KEYS = ("event_name", "event_dt", "month", "transaction_id")
 
@@ -54,9 +55,10 @@ def store_results(
 
 
 def profile_source(log: DataFrame, dates: DateRange) -> dict[str, DataFrame]:
-    """The four :data:`PROFILES`. Three read just two or three flat columns, so nothing is staged."""
-    events = flatten_events(log, dates)
-    return {name: compute(events) for name, compute in PROFILES.items()}
+    """The four :data:`PROFILES`, from one pass over the log. They read from the shared folder."""
+    alike = flatten_events(log, dates).groupBy(USER, "session_number", "event_dt", "event_name")
+    merged = Scratch(log.sparkSession, "profile").stage(alike.agg(*merged_activity()))
+    return {name: compute(merged.withColumn(SESSION, session_key())) for name, compute in PROFILES.items()}
 
 
 def audit_quality(log: DataFrame, dates: DateRange, output: str, label: str = UNLABELLED) -> dict[str, DataFrame]:

@@ -13,5 +13,5 @@ DIAGNOSED_MARTS = ("monthly_kpi_mart", "monthly_funnel_mart", "daily_segment_mar
 
 def diagnose(marts: MartStore, months: Comparison) -> DataFrame:
     """What fell most from the comparison month to the current one, at each level of the diagnosis."""
-    monthly, funnel, segments = (marts.read(name) for name in DIAGNOSED_MARTS)
+    monthly, funnel, segments = (marts.read(name, months.span) for name in DIAGNOSED_MARTS)
     return revenue_drop_diagnosis(monthly, funnel, segments, months)

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from cartlens.operators import funnel, kpi
-from cartlens.operators.events import SESSION, flatten_events, summarize_visits
+from cartlens.operators import funnel, kpi, restate
+from cartlens.operators.events import flatten_events, summarize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans.parallel import for_each
-from cartlens.session import cached
-from cartlens.sources.marts import CsvMartStore, MartStore
+from cartlens.sources.files import Scratch
+from cartlens.sources.history import BUILD, Batch
+from cartlens.sources.marts import LEDGER, CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import UNLABELLED
 
-logger = logging.getLogger(__name__)
-
 # The marts that are computed from visits. The sixth, the scorecard, is computed from a mart.
 VISIT_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "daily_kpi_mart": kpi.daily_kpis,
@@ -27,6 +25,7 @@ VISIT_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_kpi_mart": kpi.monthly_kpis,
     "monthly_funnel_mart": funnel.monthly_funnel,
 }
+VISIT_TABLES = {**VISIT_MARTS, LEDGER: restate.revenue_ledger}
 SCORECARD = "current_month_kpi_mart"
 
 
@@ -35,38 +34,42 @@ def build_scorecard(marts: MartStore, months: Comparison, label: str = UNLABELLE
     marts.write(SCORECARD, kpi.month_scorecard(marts.read("monthly_kpi_mart"), months), label)
 
 
-@contextmanager
-def shared_by_session(visits: DataFrame) -> Iterator[DataFrame]:
-    """Compute visits once for several marts, for the length of a block.
+def build_from_events(log: DataFrame, dates: DateRange, marts: MartStore, names: Collection[str]) -> None:
+    """Replace just the named :data:`VISIT_MARTS`, with a single pass over the log for all of them."""
+    with Scratch(marts.spark, "visits") as scratch:
+        visits = scratch.stage(summarize_visits(flatten_events(log, dates)))
+        for_each(marts.spark, lambda name: marts.write(name, VISIT_MARTS[name](visits)), names)
 
-    Every mart first groups by session, so caching the visits partitioned by session spares each
-    of them that shuffle. Even an endless session has only one visit per date and segment.
-    """
-    with cached(visits.repartition(*SESSION)) as shared:
-        # Counting fills the cache before the marts compete for it.
-        visit_count = shared.count()
-        logger.info("computing marts from %d visits", visit_count)
-        yield shared
+
+def write_missing(marts: MartStore, names: Collection[str], rows_of: Callable[[str], DataFrame], label: str) -> None:
+    """Write, side by side, those of the named tables that an interrupted call has not written under ``label``."""
+    behind = [name for name in names if marts.table(name).current_label() != label]
+    for_each(marts.spark, lambda name: marts.write(name, rows_of(name), label), behind)
 
 
-def build_from_events(
-    log: DataFrame, dates: DateRange, marts: MartStore, names: Collection[str], label: str = UNLABELLED
-) -> None:
-    """Replace the named :data:`VISIT_MARTS`, with a single pass over the log for all of them."""
-    with shared_by_session(summarize_visits(flatten_events(log, dates))) as visits:
-        for_each(marts.spark, lambda name: marts.write(name, VISIT_MARTS[name](visits), label), names)
+def finish_build(marts: MartStore) -> None:
+    """Compute the marts from the visits that the latest build stored."""
+    build = marts.history.since_build()[0]
+    batch, visits = Batch.of(build), marts.history.visits([build])
+    write_missing(marts, VISIT_TABLES, lambda name: VISIT_TABLES[name](visits), batch.name)
+    build_scorecard(marts, batch.months, batch.name)
 
 
 def build_marts(
-    log: DataFrame, dates: DateRange, months: Comparison, output: str, label: str = UNLABELLED
+    log: DataFrame, dates: DateRange, months: Comparison, output: str, label: str | None = None
 ) -> MartStore:
-    """Rebuild all six marts under ``output`` from the nested events of ``dates``.
+    """Rebuild all six marts under ``output`` from the nested events of ``dates``, in one pass over the log.
 
-    Each mart switches to its new rows at once. After a stop, run the build again.
+    The visits are stored beside the marts, so that late events and further days can be added later.
+    Each mart switches to its new rows at once. After a stop, run the build again; under the same
+    ``label`` it goes on where it stopped.
     """
-    marts = MartStore(log.sparkSession, output)
-    build_from_events(log, dates, marts, VISIT_MARTS, label)
-    build_scorecard(marts, months, label)
+    marts, batch = MartStore(log.sparkSession, output), Batch(BUILD, label or uuid.uuid4().hex, dates, months)
+    if marts.history.current_label() != batch.label:
+        if any(marts.table(name).current_label() == batch.name for name in VISIT_TABLES):
+            raise ValueError(f"the marts under {output} hold another build named {batch.name!r}")
+        marts.history.add(summarize_visits(flatten_events(log, dates)), batch)
+    finish_build(marts)
     return marts
 
 

@@ -12,7 +12,7 @@ from cartlens.periods import Comparison, DateRange
 from cartlens.plans import audits
 from cartlens.plans.marts import build_marts, export_marts
 from cartlens.plans.parallel import for_each
-from cartlens.sources.marts import CsvMartStore, MartStore
+from cartlens.sources.marts import CsvExport, CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import SnapshotTable
 
@@ -44,7 +44,7 @@ class Refresh:
         self.marts = MartStore(self._spark, f"{output}/marts")
         self.exports = CsvMartStore(self._spark, f"{output}/exports")
 
-    def table(self, stage: str, name: str) -> SnapshotTable:
+    def table(self, stage: str, name: str) -> SnapshotTable | CsvExport:
         """Where a stage stores one of its outputs."""
         store = {"build": self.marts, "export": self.exports}.get(stage)
         return store.table(name) if store else SnapshotTable(self._spark, f"{self._checks}/{name}")

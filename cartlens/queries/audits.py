@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import profile, quality, validation
+from cartlens.operators import kpi, profile, quality, validation
 from cartlens.operators.events import flatten_events
 from cartlens.periods import DateRange
 from cartlens.plans import audits
@@ -123,7 +123,8 @@ def validate_monthly_rollup(spark: SparkSession, data_dir: str, dates: DateRange
 
 def validate_raw_vs_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Exact monthly counts from the events beside the summed daily mart."""
-    return validation.raw_versus_mart(inputs.events(spark, data_dir, dates), inputs.daily_kpis(spark, data_dir, dates))
+    visits = inputs.visits(spark, data_dir, dates)
+    return validation.raw_versus_mart(visits, kpi.daily_kpis(visits))
 
 
 def revenue_identity_check(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:

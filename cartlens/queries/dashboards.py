@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import kpi, operations, shop_pages, trends
 from cartlens.periods import Comparison, DateRange
+from cartlens.plans import reports
 from cartlens.queries import inputs
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.shop_exports import EXPORTED_MARTS, all_shop_marts, shop_mart
 
+# The whole season, the weeks around the holidays, and the last four weeks.
+REPORTED_RANGES = (SEASON, DateRange(date(2020, 11, 18), date(2021, 1, 10)), DateRange.ending(SEASON.end, 28))
+
 
 def _operations_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "operations_views")
@@ -86,6 +93,26 @@ def period_detail(spark: SparkSession, data_dir: str, dates: DateRange = SEASON)
     return trends.period_detail(inputs.daily_sums(spark, data_dir, dates), _trend_views(spark, data_dir))
 
 
+def mart_report_run(
+    spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
+) -> DataFrame:
+    """Store the marts, then serve both pages for all saved selections from them alone, with a row per cell."""
+    marts = inputs.built_marts(spark, data_dir, dates, months)
+    return reports.saved_reports(marts, _operations_views(spark, data_dir), _trend_views(spark, data_dir))
+
+
+def date_range_report(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = SEASON,
+    months: Comparison = LATEST_MONTHS,
+    ranges: Sequence[DateRange] = REPORTED_RANGES,
+) -> DataFrame:
+    """Store the marts, then give each saved selection's total, months and days within several date ranges."""
+    marts = inputs.built_marts(spark, data_dir, dates, months)
+    return reports.range_report(marts, _operations_views(spark, data_dir), ranges)
+
+
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's exported daily KPIs summed to weeks."""
     return trends.weekly_rollup(shop_mart(_exports(spark, data_dir), "daily_kpi"), ["shop_id"])

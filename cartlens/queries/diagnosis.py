@@ -59,7 +59,7 @@ def funnel_dropoff(spark: SparkSession, data_dir: str, dates: DateRange = SEASON
 
 def weekly_funnel_trend(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The funnel's step rates per week, channel and device, which dates the start of a fall."""
-    return funnel.weekly_funnel(funnel.daily_funnel(inputs.visits(spark, data_dir, dates)))
+    return funnel.weekly_funnel(inputs.daily_funnel(spark, data_dir, dates))
 
 
 def funnel_step_change(spark: SparkSession, data_dir: str, months: Comparison = LATEST_MONTHS) -> DataFrame:
@@ -67,6 +67,17 @@ def funnel_step_change(spark: SparkSession, data_dir: str, months: Comparison =
     return funnel.funnel_step_change(funnel.monthly_funnel(inputs.events(spark, data_dir, months.span)), months)
 
 
+def period_funnel_comparison(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
+    """The funnel of the last four weeks and the last week against those before, and against the whole range."""
+    four_weeks = Comparison.trailing(dates.end, 28)
+    comparisons = {
+        "four_weeks": four_weeks,
+        "week": Comparison.trailing(dates.end, 7),
+        "whole_range": Comparison(dates, four_weeks.current),
+    }
+    return funnel.compare_period_funnels(inputs.events(spark, data_dir, dates), comparisons)
+
+
 def segment_funnel_change(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
@@ -111,6 +122,18 @@ def item_category_drilldown(spark: SparkSession, data_dir: str, dates: DateRange
     return products.category_conversion(inputs.events(spark, data_dir, dates, keep=["items"]))
 
 
+def category_cvr_change(
+    spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
+) -> DataFrame:
+    """The change in each category's conversion, overall and per segment, with the worst losses ranked."""
+    return products.category_cvr_change(inputs.events(spark, data_dir, dates, keep=["items"]), months)
+
+
+def order_value_drivers(spark: SparkSession, data_dir: str, months: Comparison = LATEST_MONTHS) -> DataFrame:
+    """The change in order value, split into basket size, unit value, missing amounts and adjustments."""
+    return products.order_value_drivers(inputs.events(spark, data_dir, months.span, keep=["items"]), months)
+
+
 def product_revenue_losses(spark: SparkSession, data_dir: str, months: Comparison = LATEST_MONTHS) -> DataFrame:
     """The five products of each category that lost the most revenue."""
     return products.product_revenue_losses(inputs.events(spark, data_dir, months.span, keep=["items"]), months)

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import kpi
-from cartlens.operators.events import TRAFFIC, flatten_events, summarize_visits, traffic_labels
+from cartlens.operators import funnel, kpi
+from cartlens.operators.events import TRAFFIC, flatten_events, shared_visits, summarize_visits, traffic_labels
 from cartlens.periods import Comparison, DateRange
+from cartlens.plans.marts import build_marts
 from cartlens.sources import schemas
 from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
@@ -48,8 +49,8 @@ def events(spark: SparkSession, data_dir: str, dates: DateRange, keep: Sequence[
 
 
 def visits(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
-    """The visits of a date range. Two KPI marts built on them in one plan share the scan of the log."""
-    return summarize_visits(events(spark, data_dir, dates))
+    """The visits of a date range, without their times. All KPI marts in one plan share their scan of the log."""
+    return shared_visits(events(spark, data_dir, dates))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
@@ -59,7 +60,12 @@ def daily_kpis(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFram
 
 def segment_kpis(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
     """The rows of the daily segment mart, computed from the log."""
-    return kpi.segment_kpis(events(spark, data_dir, dates))
+    return kpi.segment_kpis(visits(spark, data_dir, dates))
+
+
+def daily_funnel(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The rows of the daily funnel mart, computed from the log."""
+    return funnel.daily_funnel(summarize_visits(events(spark, data_dir, dates)))
 
 
 def daily_sums(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
@@ -87,3 +93,8 @@ def new_mart_store(name: str, rows: DataFrame) -> MartStore:
     marts = MartStore(rows.sparkSession, new_output(rows.sparkSession, "marts"))
     marts.write(name, rows)
     return marts
+
+
+def built_marts(spark: SparkSession, data_dir: str, dates: DateRange, months: Comparison) -> MartStore:
+    """All six marts, built from the log into an unused folder."""
+    return build_marts(event_log(spark, data_dir), dates, months, new_output(spark, "marts"))

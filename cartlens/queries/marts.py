@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.rows import union_all
 from cartlens.operators import funnel, kpi
-from cartlens.operators.validation import control_totals, marts_agree
+from cartlens.operators.validation import control_totals, marts_agree, period_control_totals
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import marts as mart_jobs
-from cartlens.plans.late_events import IncrementalMarts
+from cartlens.plans.incremental import IncrementalMarts
 from cartlens.plans.refresh import Refresh
 from cartlens.queries import inputs
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
-from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import MARTS
 
 
@@ -29,7 +30,7 @@ def daily_kpi_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON
 
 def daily_funnel_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Sessions with each funnel step, counted independently, per date, device and traffic source."""
-    return _stored("daily_funnel_mart", funnel.daily_funnel(inputs.visits(spark, data_dir, dates)))
+    return _stored("daily_funnel_mart", inputs.daily_funnel(spark, data_dir, dates))
 
 
 def daily_segment_mart(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -56,15 +57,11 @@ def current_month_kpi_mart(
     return marts.read(mart_jobs.SCORECARD)
 
 
-def _built(spark: SparkSession, data_dir: str, dates: DateRange, months: Comparison) -> MartStore:
-    return mart_jobs.build_marts(inputs.event_log(spark, data_dir), dates, months, inputs.new_output(spark, "marts"))
-
-
 def build_marts(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
     """Build all six marts in one pass over the log, and give each one's size, span and totals."""
-    marts = _built(spark, data_dir, dates, months)
+    marts = inputs.built_marts(spark, data_dir, dates, months)
     return union_all(
         control_totals(marts.read(name), mart.period).select(F.lit(name).alias("mart"), "*")
         for name, mart in MARTS.items()
@@ -75,7 +72,7 @@ def validate_marts_agree(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
     """Build the marts and check that they agree with each other on revenue, sessions and orders."""
-    marts = _built(spark, data_dir, dates, months)
+    marts = inputs.built_marts(spark, data_dir, dates, months)
     return marts_agree({name: marts.read(name) for name in MARTS})
 
 
@@ -83,8 +80,8 @@ def export_marts_csv(
     spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS
 ) -> DataFrame:
     """Export all marts as CSV for BI tools, and read the segment mart back from its files."""
-    exports = mart_jobs.export_marts(_built(spark, data_dir, dates, months), inputs.new_output(spark, "exports"))
-    return exports.read("daily_segment_mart")
+    marts = inputs.built_marts(spark, data_dir, dates, months)
+    return mart_jobs.export_marts(marts, inputs.new_output(spark, "exports")).read("daily_segment_mart")
 
 
 def full_refresh_run(
@@ -106,12 +103,27 @@ def merge_late_events(
     The late events come as two batches, delivered during and after the range. The second is
     submitted twice, as a retrying scheduler would, and counts once.
     """
-    job = IncrementalMarts(spark, dates, months, inputs.new_output(spark, "marts"))
-    job.apply(inputs.event_log(spark, data_dir), "log")
-
+    job = IncrementalMarts(spark, inputs.built_marts(spark, data_dir, dates, months).root)
     late = inputs.table(spark, data_dir, "late_events")
     is_during_range = F.to_date("delivered_at") <= dates.end
-    job.apply(late.where(is_during_range), "late-during-range")
+    job.merge(late.where(is_during_range), "late-during-range")
     for _attempt in range(2):
-        job.apply(late.where(~is_during_range.eqNullSafe(True)), "late-after-range")
+        job.merge(late.where(~is_during_range.eqNullSafe(True)), "late-after-range")
     return job.marts.read("daily_segment_mart")
+
+
+def feed_to_marts_run(
+    spark: SparkSession, data_dir: str, dates: DateRange = SEASON, months: Comparison = LATEST_MONTHS, days: int = 9
+) -> DataFrame:
+    """Build the marts, carry them into the next days from log and feed, and give each one's totals per period.
+
+    The new days come in two runs. The second is repeated, as by a retrying scheduler, and counts once.
+    """
+    job = IncrementalMarts(spark, inputs.built_marts(spark, data_dir, dates, months).root)
+    log, lines = inputs.event_log(spark, data_dir), inputs.table(spark, data_dir, "event_feed")
+    for days_added in (days // 2, days, days):
+        job.advance(dates.end + timedelta(days_added), log, lines)
+    return union_all(
+        period_control_totals(job.marts.read(name), mart.period).select(F.lit(name).alias("mart"), "*")
+        for name, mart in MARTS.items()
+    )

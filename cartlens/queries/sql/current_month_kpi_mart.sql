@@ -1,4 +1,4 @@
--- January 2021 against December 2020.
+-- The season's last month against the one before.
 -- uses: monthly_kpi_mart
 SELECT
     new.month AS current_month, old.month AS comparison_month,
@@ -11,4 +11,4 @@ SELECT
     new.orders, new.orders / nullif(old.orders, 0) - 1 AS orders_mom_pct
 FROM monthly_kpi_mart new
 JOIN monthly_kpi_mart old ON old.month + INTERVAL 1 MONTH = new.month
-WHERE new.month = DATE '2021-01-01'
+WHERE new.month = (SELECT date_trunc('month', last_day) FROM season)

@@ -1,5 +1,5 @@
--- Every event of November 2020 to January 2021, with its flat columns beside the nested ones.
--- uses: event_log
+-- Every event of the season, with its flat columns beside the nested ones.
+-- uses: season, event_log
 SELECT
     *,
     try_strptime(event_date, '%Y%m%d')::DATE AS event_dt,
@@ -24,4 +24,5 @@ SELECT
     event_name IS NOT DISTINCT FROM 'purchase' AS is_purchase,
     if(is_purchase, purchase_revenue, 0) AS amount
 FROM event_log
-WHERE regexp_full_match(event_date, '[0-9]{8}') AND event_dt BETWEEN DATE '2020-11-01' AND DATE '2021-01-31'
+WHERE regexp_full_match(event_date, '[0-9]{8}')
+    AND event_dt BETWEEN (SELECT first_day FROM season) AND (SELECT last_day FROM season)

@@ -87,7 +87,7 @@ def stream_duplicate_transactions(spark: SparkSession, data_dir: str, dates: Dat
 
 def stream_abandoned_checkouts(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """The checkouts that no purchase followed within 30 minutes."""
-    store = alerts.CheckoutStore(spark, inputs.new_output(spark, "checkouts"))
+    table = alerts.checkouts_table(spark, inputs.new_output(spark, "checkouts"))
     needed = (*_SESSION_EVENT, "event_timestamp")
-    _replay_log(spark, data_dir, needed, lambda log: alerts.watch_checkouts(log, dates, store))
-    return store.abandoned()
+    _replay_log(spark, data_dir, needed, lambda log: alerts.watch_checkouts(log, dates, table))
+    return alerts.abandoned_checkouts(table)

@@ -34,7 +34,7 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str, dates: DateRange
 
 def purchase_chance_by_event(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """Per month, how likely a session is to go on to a purchase from each kind of event."""
-    return journeys.purchase_chances(inputs.events(spark, data_dir, dates), Scratch(spark, "moves"))
+    return journeys.purchase_chances(inputs.events(spark, data_dir, dates))
 
 
 def session_purchase_propensity(

@@ -88,6 +88,10 @@ def daily_intake(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _sharded(lines: DataFrame) -> DataFrame:
+    return parse_feed(lines).withColumn(SHARD, daily_shard())
+
+
 class FeedStore:
     """Ingested feed lines: accepted events in daily shards, the rest in a quarantine."""
 
@@ -100,13 +104,17 @@ class FeedStore:
         A second delivery equals the first, so it belongs to the same shard. Only the line ids of
         the shards that this load touches are checked, however long the history is.
         """
-        parsed = parse_feed(lines.select("line_id", "payload").distinct()).withColumn(SHARD, daily_shard())
-        if not self.table.versions():
-            self._append(parsed, label)
+        distinct, stored = lines.select("line_id", "payload").distinct(), self.table.shards()
+        if not stored:
+            self.append_unseen(distinct, label)
             return
-        with cached(parsed):
-            days = {row[SHARD] for row in parsed.select(SHARD).distinct().collect()}
-            self._append(parsed.join(self.table.read_shards(days), "line_id", "left_anti"), label)
+        with cached(_sharded(distinct)) as parsed:
+            touched = {row[SHARD] for row in parsed.select(SHARD).where(F.col(SHARD).isin(stored)).distinct().collect()}
+            self._append(parsed.join(self.table.read_shards(touched), "line_id", "left_anti"), label)
+
+    def append_unseen(self, lines: DataFrame, label: str = UNLABELLED) -> None:
+        """Add lines that are known to be distinct and not stored yet."""
+        self._append(_sharded(lines), label)
 
     def _append(self, parsed: DataFrame, label: str) -> None:
         self.table.append(parsed.hint("rebalance", SHARD), label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -19,9 +20,14 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+def literal(path: str) -> str:
+    """A path in the form that Spark's readers and Hadoop's globs, which take patterns, match exactly."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a Hadoop glob pattern, sorted."""
+    file_system, path = _resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
@@ -37,13 +43,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file. An existing one is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, rewrite: bool = False) -> None:
+    """Write a small file. Unless it is to be rewritten, an existing one is an error."""
     file_system, hadoop_path = _resolve(spark, path)
-    with closing(file_system.create(hadoop_path, False)) as stream:
+    with closing(file_system.create(hadoop_path, rewrite)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; nothing if it is missing."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return b""
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def copy_content(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``target``, new or not, the content of ``source``."""
+    (source_system, source_path), (target_system, target_path) = _resolve(spark, source), _resolve(spark, target)
+    with closing(source_system.open(source_path)) as reading, closing(target_system.create(target_path)) as writing:
+        reading.transferTo(writing)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return it."""
     file_system, path = _resolve(spark, folder)
@@ -86,7 +108,7 @@ class Scratch:
         """Compute ``rows`` once into Parquet. The copy has no lineage and outlives any executor."""
         folder = self.new_folder()
         rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(literal(folder))
 
     def __enter__(self) -> Scratch:
         return self

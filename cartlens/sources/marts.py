@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.sources.schemas import MARTS
+from cartlens.periods import DateRange
+from cartlens.sources.files import Scratch, copy_content, exists, glob, literal, read_bytes, write_bytes
+from cartlens.sources.history import VisitHistory
+from cartlens.sources.schemas import MARTS, REVENUE_LEDGER, Mart
 from cartlens.sources.tables import UNLABELLED, SnapshotTable
 
+LEDGER = "revenue_ledger"
+
+_TABLES = {**MARTS, LEDGER: REVENUE_LEDGER}
 # Doubled quotes instead of backslash escapes, and no trimming, so that any text survives.
 _CSV_DIALECT = {
     "header": True,
@@ -19,6 +27,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PARTS = "part-[0-9][0-9][0-9][0-9][0-9].csv"
 
 
 class MartStore:
@@ -28,41 +37,76 @@ class MartStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @property
+    def history(self) -> VisitHistory:
+        """The visits that the marts were computed from."""
+        return VisitHistory(self.spark, f"{self.root}/visits")
+
     def table(self, name: str) -> SnapshotTable:
         """The stored table of a mart."""
-        return SnapshotTable(self.spark, f"{self.root}/{name}", MARTS[name].schema)
+        return SnapshotTable(self.spark, f"{self.root}/{name}", _TABLES[name].schema)
 
     def write(self, name: str, rows: DataFrame, label: str = UNLABELLED) -> None:
         """Create or fully replace a mart."""
-        self.table(name).replace(rows.select(*MARTS[name].columns), label)
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a mart, with its declared schema."""
-        return self.table(name).read()
-
-
-class _CsvTable(SnapshotTable):
-    """Null is written as an empty cell and the empty string as ``""``."""
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**_CSV_DIALECT, nullValue="", emptyValue='""')
-
-    def _reader(self) -> DataFrameReader:
+        self.table(name).replace(rows.select(*_TABLES[name].columns), label)
+
+    def read(self, name: str, periods: DateRange | None = None) -> DataFrame:
+        """The current rows of a mart with its declared schema: all, or those whose period starts within a range."""
+        rows = self.table(name).read()
+        return rows.where(periods.contains(MARTS[name].period)) if periods else rows
+
+
+class CsvExport:
+    """One mart as the files ``part-00000.csv``, ``part-00001.csv``, ... of a folder that never moves.
+
+    Any tool that reads all the CSV files of the folder gets the latest export, in period order. A
+    new export is prepared elsewhere and then written into the same files; those that it does not
+    need keep only their header. No file is removed. ``_export.json`` marks the folder as an export,
+    and its ``label`` is null while the files are changing. Null is an empty cell, and the empty
+    string is ``""``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, mart: Mart) -> None:
+        self._spark, self._mart, self._marker = spark, mart, f"{path}/_export.json"
+        self.path = path
+
+    def current_label(self) -> str | None:
+        """The label of the export, if there is a whole one."""
+        return json.loads(read_bytes(self._spark, self._marker) or "{}").get("label")
+
+    def _mark(self, label: str | None) -> None:
+        write_bytes(self._spark, self._marker, json.dumps({"label": label}).encode(), rewrite=True)
+
+    def replace(self, rows: DataFrame, label: str = UNLABELLED) -> None:
+        """Make ``rows`` the export. Sorting by the whole grain lets one busy period span several files."""
+        published = glob(self._spark, self.path, _PARTS)
+        if glob(self._spark, self.path, "*") and not exists(self._spark, self._marker):
+            raise FileExistsError(f"{self.path} holds files that are not an export")
+        with Scratch(self._spark, "export") as scratch:
+            folder = scratch.new_folder()
+            rows.orderBy(*self._mart.grain).write.csv(folder, **_CSV_DIALECT, nullValue="", emptyValue='""')
+            self._mark(None)
+            for number, (part, _earlier) in enumerate(zip_longest(glob(self._spark, folder, "*.csv"), published)):
+                target = f"{self.path}/part-{number:05d}.csv"
+                if part:
+                    copy_content(self._spark, part, target)
+                else:
+                    write_bytes(self._spark, target, f"{','.join(self._mart.columns)}\n".encode(), rewrite=True)
+        self._mark(label)
+
+    def read(self) -> DataFrame:
+        """The exported rows, with the mart's schema."""
+        if self.current_label() is None:
+            raise FileNotFoundError(f"no finished export under {self.path}")
         # Spark reads an empty cell as null, and also any cell equal to nullValue. Setting that to
         # text that no cell holds keeps a quoted empty string from turning into null as well.
-        unused_text = uuid.uuid4().hex
-        return self.spark.read.format("csv").options(
-            **_CSV_DIALECT, nullValue=unused_text, multiLine=True, enforceSchema=False, mode="FAILFAST"
-        )
+        strict = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+        return self._spark.read.csv(f"{literal(self.path)}/{_PARTS}", self._mart.schema, **_CSV_DIALECT, **strict)
 
 
 class CsvMartStore(MartStore):
-    """The marts as CSV files with headers, in period order. Reading them back loses nothing."""
+    """The marts as CSV files with headers, one folder per mart. Reading them back loses nothing."""
 
-    def table(self, name: str) -> SnapshotTable:
-        """The stored CSV export of a mart."""
-        return _CsvTable(self.spark, f"{self.root}/{name}", MARTS[name].schema)
-
-    def write(self, name: str, rows: DataFrame, label: str = UNLABELLED) -> None:
-        """Replace an export. Sorting by the whole grain lets one busy period span several files."""
-        super().write(name, rows.orderBy(*MARTS[name].grain), label)
+    def table(self, name: str) -> CsvExport:
+        """The CSV export of a mart."""
+        return CsvExport(self.spark, f"{self.root}/{name}", MARTS[name])

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -155,3 +156,15 @@ MARTS = {
         ),
     ),
 }
+
+# Kept beside the marts, so that the segment mart's revenue can be restated without rounding.
+REVENUE_LEDGER = Mart(
+    ("date", "device_category", "source", "medium", "user_type", "exponent"),
+    struct(
+        date=DATE,
+        **dict.fromkeys(("device_category", "source", "medium", "user_type"), TEXT),
+        exponent=INTEGER,
+        mantissas=DecimalType(38, 0),
+        amounts=INTEGER,
+    ),
+)

@@ -11,14 +11,15 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import glob
+from cartlens.sources.files import exists, glob, literal
 
 SHARD = "shard"
 UNLABELLED = "write"
@@ -57,38 +58,48 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/_SUCCESS")
+        markers = glob(self.spark, self.path, f"{_ANY_NUMBER}_*/_SUCCESS")
         return [Version.at(marker.rsplit("/", 1)[0]) for marker in markers]
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(glob(self.spark, f"{self.path}/{_ANY_NUMBER}_{_checked(label)}/_SUCCESS"))
+        return bool(glob(self.spark, self.path, f"{_ANY_NUMBER}_{_checked(label)}/_SUCCESS"))
+
+    def current_label(self) -> str | None:
+        """The label of the newest finished write, if there is one."""
+        return next((version.label for version in self._newest_first()), None)
+
+    def _started(self) -> list[Version]:
+        return list(map(Version.at, glob(self.spark, self.path, f"{_ANY_NUMBER}_*")))
+
+    def _is_finished(self, version: Version) -> bool:
+        return exists(self.spark, f"{version.folder}/_SUCCESS")
+
+    def _newest_first(self) -> Iterator[Version]:
+        """The finished writes. A folder is only looked into when its turn comes."""
+        return filter(self._is_finished, reversed(self._started()))
 
     def _next_number(self) -> int:
-        started = glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*")
-        return Version.at(started[-1]).number + 1 if started else 1
+        return max((version.number for version in self._started()), default=0) + 1
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("parquet")
         return writer.partitionBy(SHARD) if SHARD in rows.columns else writer
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
     def _write(self, rows: DataFrame, label: str) -> None:
         folder = f"{self.path}/{self._next_number():0{_NUMBER_DIGITS}d}_{_checked(label)}"
         self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
-            return self._reader().load(list(folders), schema=self.schema)
+            return self.spark.read.load(list(map(literal, folders)), "parquet", self.schema)
         return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
     def _shard_folders(self, shards: Collection[str] | None = None) -> list[tuple[str, str]]:
         """Name and folder of the wanted shards in every finished write, oldest write first."""
         finished = {version.folder for version in self.versions()}
         found = []
-        for folder in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*/{SHARD}=*"):
+        for folder in glob(self.spark, self.path, f"{_ANY_NUMBER}_*/{SHARD}=*"):
             write, shard = folder.rsplit(f"/{SHARD}=", 1)
             if write in finished and (shards is None or shard in shards):
                 found.append((shard, folder))
@@ -102,22 +113,16 @@ class SnapshotTable(Table):
         """Make ``rows`` the content of the table."""
         self._write(rows, label)
 
-    def current_label(self) -> str | None:
-        """The label of the newest finished write, if there is one."""
-        versions = self.versions()
-        return versions[-1].label if versions else None
-
     def current_folder(self) -> str:
         """The folder of the newest finished write, for tools that read the files directly."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no finished write under {self.path}")
-        return versions[-1].folder
+        for version in self._newest_first():
+            return version.folder
+        raise FileNotFoundError(f"no finished write under {self.path}")
 
     def superseded_folders(self) -> list[str]:
         """The writes, finished or not, that no new reader will open, for a retention job to expire."""
         current = self.current_folder()
-        return [folder for folder in glob(self.spark, f"{self.path}/{_ANY_NUMBER}_*") if folder < current]
+        return [version.folder for version in self._started() if version.folder < current]
 
     def read(self) -> DataFrame:
         """The rows of the newest finished write."""
@@ -125,7 +130,7 @@ class SnapshotTable(Table):
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows."""
-        return self._load([version.folder for version in self.versions()[-1:]])
+        return self._load([version.folder for version in islice(self._newest_first(), 1)])
 
 
 class ShardedTable(Table):
@@ -161,26 +166,58 @@ class AppendTable(Table):
         """The rows that the given writes added to a table without shards."""
         return self._load([version.folder for version in versions])
 
+    def shards(self) -> set[str]:
+        """The names of the shards that have rows."""
+        return {shard for shard, _folder in self._shard_folders()}
+
     def read_shards(self, shards: Collection[str] | None = None) -> DataFrame:
         """The rows of the named shards, or of every shard."""
         return self._load([folder for _shard, folder in self._shard_folders(shards)])
 
 
 class UpsertTable(Table):
-    """A keyed table that stores only the changed rows of each write; the newest row of a key wins."""
+    """A keyed table to which a write adds only the changed rows; the newest row of a key wins.
+
+    Every 8th write also takes in the 7 before it, every 64th the 63 before it, and so on. A read
+    thus opens a few folders per power of 8, and a row is rewritten once per power.
+    """
+
+    _FAN_IN = 8
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
         super().__init__(spark, path, StructType(list(schema)).add("write_number", "long"))
         self._keys = list(keys)
         self._columns = schema.fieldNames()
 
+    def _oldest_taken_in(self, number: int) -> int:
+        span = 1
+        while number % (span * self._FAN_IN) == 0:
+            span *= self._FAN_IN
+        return number - span + 1
+
+    def _live(self) -> list[Version]:
+        """The finished writes that no later one has taken in."""
+        live: list[Version] = []
+        for version in reversed(self._started()):
+            if (not live or version.number < self._oldest_taken_in(live[-1].number)) and self._is_finished(version):
+                live.append(version)
+        return live
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(F.max_by(F.struct("*"), "write_number").alias("row")).select("row.*")
+
     def upsert(self, changes: DataFrame, label: str = UNLABELLED) -> None:
         """Insert or update the rows of ``changes``, which has at most one row per key."""
-        number = F.lit(self._next_number()).cast("long")
-        self._write(changes.select(*self._columns, number.alias("write_number")), label)
+        number = self._next_number()
+        rows = changes.select(*self._columns, F.lit(number).cast("long").alias("write_number"))
+        taken_in = [version.folder for version in self._live() if version.number >= self._oldest_taken_in(number)]
+        self._write(self._newest(rows.union(self._load(taken_in))) if taken_in else rows, label)
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        changes = self._load([version.folder for version in self.versions()])
-        newest = F.max_by(F.struct(*self._columns), "write_number")
-        return changes.groupBy(*self._keys).agg(newest.alias("row")).select("row.*")
+        return self._newest(self._load([version.folder for version in self._live()])).drop("write_number")
+
+    def superseded_folders(self) -> list[str]:
+        """The writes that no new reader will open, for a retention job to expire."""
+        live = self._live()
+        return [version.folder for version in self._started() if live and version < live[0] and version not in live]

@@ -2,37 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.functions.events import MICROS_PER_MINUTE, PURCHASE, is_purchase, session_key, time_slice
+from cartlens.functions.events import MICROS_PER_MINUTE, PURCHASE, is_purchase, time_slice
 from cartlens.functions.rows import records
 from cartlens.operators.events import SESSION, flatten_events, in_sessions
 from cartlens.operators.quality import transaction_totals
 from cartlens.periods import DateRange
-from cartlens.session import cached
 from cartlens.sources.schemas import DATE, FLAG, INTEGER, REAL, TEXT, struct
-from cartlens.sources.tables import SHARD, UNLABELLED, ShardedTable, UpsertTable
+from cartlens.sources.tables import UpsertTable
 from cartlens.streaming.runner import start
 
 DUPLICATE_ALERT = struct(
     transaction_id=TEXT, purchase_event_count=INTEGER, revenue_sum=REAL, first_date=DATE, last_date=DATE
 )
-
-_CHECKOUT_RECORD = struct(
-    user_pseudo_id=TEXT,
-    session_number=INTEGER,
-    slice=INTEGER,
-    checkout_timestamp=INTEGER,
-    event_dt=DATE,
-    last_purchase=INTEGER,
-    next_purchase=INTEGER,
-    is_abandoned=FLAG,
-)
-_MINUTES_PER_WEEK = 7 * 24 * 60
-# Weeks share shards after ten years, so that even absurd timestamps cannot multiply the shards.
-_WEEK_SHARDS = 520
+CHECKOUT = struct(session_id=TEXT, checkout_timestamp=INTEGER, event_dt=DATE, is_abandoned=FLAG)
 
 
 def duplicate_alerts_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -45,70 +31,54 @@ def watch_duplicate_transactions(
 ) -> StreamingQuery:
     """Raise an alert at a transaction id's second purchase, and update it at every further one."""
     repeated = transaction_totals(flatten_events(log, dates)).where(F.col("purchase_event_count") > 1)
-    return start(repeated, alerts, alerts.upsert, interval)
+    return start(f"duplicate transactions, {dates}", repeated, alerts, alerts.upsert, interval)
 
 
-class CheckoutStore:
-    """The checkouts that no purchase of the same session follows within ``minutes``.
+def checkouts_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that :func:`watch_checkouts` maintains."""
+    return UpsertTable(spark, path, CHECKOUT, [SESSION, "checkout_timestamp"])
 
-    A checkout is listed as soon as it is seen and withdrawn when its purchase arrives, however
-    late. Time is cut into slices as long as the wait. Only two purchases can then decide a
-    checkout, the last of its own slice and the first of the next, so that is all that is kept
-    of them, and checkouts are never paired with purchases.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, minutes: int = 30) -> None:
-        self.table = ShardedTable(spark, path, _CHECKOUT_RECORD)
-        self._minutes = minutes
-
-    def add(self, events: DataFrame, label: str = UNLABELLED) -> None:
-        """Take in flat events, rewriting only the weeks they fall in. Repeats change nothing."""
-        week = F.floor(F.col("slice") * self._minutes / _MINUTES_PER_WEEK)
-        shard = F.pmod(week, F.lit(_WEEK_SHARDS)).cast("string").alias(SHARD)
-        with cached(self._records(_checkout_events(events))) as fresh:
-            touched = {row[SHARD] for row in fresh.select(shard).distinct().collect()}
-            known = self.table.read(touched).drop("is_abandoned")
-            self.table.replace_shards(self._flagged(known.unionByName(fresh)).select("*", shard), label)
-
-    def abandoned(self) -> DataFrame:
-        """The checkouts that are abandoned by all that has arrived so far."""
-        stored = self.table.read().where("is_abandoned")
-        return stored.select(session_key().alias("session_id"), "checkout_timestamp", "event_dt")
-
-    def _records(self, events: DataFrame) -> DataFrame:
-        """A checkout gives one record. A purchase gives one to its slice and one to the slice before."""
-        time, here = F.col("event_timestamp"), time_slice(self._minutes)
-        blank = {"slice": here, "checkout_timestamp": None, "last_purchase": None, "next_purchase": None}
-        of_purchase = records([{**blank, "last_purchase": time}, {**blank, "slice": here - 1, "next_purchase": time}])
-        of_checkout = records([{**blank, "checkout_timestamp": time}])
-        own_records = F.when(is_purchase(), of_purchase).otherwise(of_checkout)
-        return events.select(*SESSION, "event_dt", F.inline(own_records))
-
-    def _flagged(self, rows: DataFrame) -> DataFrame:
-        """Merge the records to one per checkout and one per slice with purchases, and flag them."""
-        in_slice = Window.partitionBy(*SESSION, "slice")
-        time = F.col("checkout_timestamp")
-        is_completed = (F.max("last_purchase").over(in_slice) >= time) | (
-            F.min("next_purchase").over(in_slice) - time <= self._minutes * MICROS_PER_MINUTE
-        )
-        return (
-            rows.groupBy(*SESSION, "slice", "checkout_timestamp")
-            .agg(
-                F.min("event_dt").alias("event_dt"),
-                F.max("last_purchase").alias("last_purchase"),
-                F.min("next_purchase").alias("next_purchase"),
-            )
-            .withColumn("is_abandoned", time.isNotNull() & ~is_completed.eqNullSafe(True))
-        )
+def abandoned_checkouts(checkouts: UpsertTable) -> DataFrame:
+    """The checkouts that are abandoned by all that has arrived so far."""
+    return checkouts.read().where("is_abandoned").drop("is_abandoned")
 
 
-def _checkout_events(events: DataFrame) -> DataFrame:
-    is_relevant = F.col("event_name").isin("begin_checkout", PURCHASE) & F.isnotnull("event_timestamp")
-    return in_sessions(events.where(is_relevant)).select(*SESSION, "event_dt", "event_name", "event_timestamp")
+def _slice_records(events: DataFrame, minutes: int) -> DataFrame:
+    """A checkout gives one record. A purchase gives one to its slice of time and one to the slice before."""
+    time, here = F.col("event_timestamp"), time_slice(minutes)
+    blank = {"slice": here, "checkout": None, "last_purchase": None, "next_purchase": None}
+    of_purchase = records([{**blank, "last_purchase": time}, {**blank, "slice": here - 1, "next_purchase": time}])
+    of_checkout = records([{**blank, "checkout": F.struct(time.alias("checkout_timestamp"), "event_dt")}])
+    is_relevant = F.col("event_name").isin("begin_checkout", PURCHASE) & time.isNotNull()
+    own_records = F.when(is_purchase(), of_purchase).otherwise(of_checkout)
+    return in_sessions(events.where(is_relevant)).select(SESSION, F.inline(own_records))
 
 
 def watch_checkouts(
-    log: DataFrame, dates: DateRange, store: CheckoutStore, interval: str | None = None
+    log: DataFrame, dates: DateRange, checkouts: UpsertTable, interval: str | None = None, minutes: int = 30
 ) -> StreamingQuery:
-    """Keep the abandoned checkouts current. The store is the only state."""
-    return start(_checkout_events(flatten_events(log, dates)), store.table, store.add, interval)
+    """Keep track of the checkouts that no purchase of the same session follows within ``minutes``.
+
+    A checkout is listed as soon as it is seen and withdrawn when its purchase arrives, however
+    late. Time is cut into slices as long as the wait. Only two purchases can then decide a
+    checkout, the last of its own slice and the first of the next, so the state of a session's slice
+    is those two and its checkouts. A batch writes only the checkouts of the slices that it changed.
+    """
+    slices = (
+        _slice_records(flatten_events(log, dates), minutes)
+        .groupBy(SESSION, "slice")
+        .agg(
+            F.collect_set("checkout").alias("checkouts"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.min("next_purchase").alias("next_purchase"),
+        )
+    )
+
+    def store_batch(changed: DataFrame, label: str) -> None:
+        time = F.col("checkout_timestamp")
+        is_completed = (F.col("last_purchase") >= time) | (F.col("next_purchase") - time <= minutes * MICROS_PER_MINUTE)
+        flagged = changed.select("*", F.inline("checkouts")).withColumn("is_abandoned", ~is_completed.eqNullSafe(True))
+        checkouts.upsert(flagged.groupBy(SESSION, time, "is_abandoned").agg(F.min("event_dt").alias("event_dt")), label)
+
+    return start(f"checkouts, {dates}, {minutes} minutes", slices, checkouts, store_batch, interval)

@@ -12,7 +12,8 @@ from cartlens.streaming.runner import start
 def ingest_feed(lines: DataFrame, store: FeedStore, interval: str | None = None) -> StreamingQuery:
     """Append a stream of feed lines to the daily shards and the quarantine, each line once.
 
-    The stored shards are the memory of what has been seen, so a second delivery is recognized
-    after any delay, and the stream itself needs no state and no watermark.
+    The stream's state holds the ids that it has seen, without a watermark. A second delivery is
+    therefore recognized after any delay, and a batch never reads what earlier ones stored.
     """
-    return start(lines, store.table, store.ingest, interval)
+    unseen = lines.select("line_id", "payload").dropDuplicates(["line_id"])
+    return start("feed", unseen, store.table, store.append_unseen, interval)

@@ -22,19 +22,18 @@ from cartlens.streaming.runner import start
 def keep_daily_kpis(log: DataFrame, dates: DateRange, marts: MartStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_kpi_mart`` current. The state has a row per date and session and per date and user."""
     name = "daily_kpi_mart"
-    keys = [*SESSION, "is_session", "date"]
+    keys = [SESSION, USER, "date"]
     counters = ["event_count", "purchase_events"]
     members = one_row_each(
         [
-            {"is_session": True, "session_number": F.col("session_number"), "revenue": F.col("revenue")},
-            {"is_session": False, "session_number": None, "revenue": None},
+            {SESSION: F.col(SESSION), USER: None, "revenue": F.col("revenue")},
+            {SESSION: None, USER: F.col(USER), "revenue": None},
         ]
     )
-    rows = flatten_events(log, dates).select(USER, F.col("event_dt").alias("date"), *counters, members)
+    rows = flatten_events(log, dates).select(F.col("event_dt").alias("date"), *counters, members)
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        is_session = F.isnotnull("session_number")
-        is_user = ~F.col("is_session") & F.isnotnull(USER)
+        is_session, is_user = F.isnotnull(SESSION), F.isnotnull(USER)
         newcomers = {
             "sessions": is_session & began("event_count"),
             "users": is_user & began("event_count"),
@@ -47,7 +46,7 @@ def keep_daily_kpis(log: DataFrame, dates: DateRange, marts: MartStore, interval
         counts = add_increments(marts.table(name), increments, "date")
         marts.write(name, with_orders_and_ratios(counts), label)
 
-    return start(running_counters(rows, keys, counters), marts.table(name), store_batch, interval)
+    return start(f"{name}, {dates}", running_counters(rows, keys, counters), marts.table(name), store_batch, interval)
 
 
 def _steps_mask(moment: str) -> Column:
@@ -64,7 +63,7 @@ def keep_monthly_funnel(
     ones, so a late step can raise some counts and lower others.
     """
     name = "monthly_funnel_mart"
-    keys = [*SESSION, "month"]
+    keys = [SESSION, "month"]
     counters = ["event_count", *FUNNEL_STEPS]
     rows = with_month(in_sessions(flatten_events(log, dates))).select(
         *keys, "event_count", *[has_steps(step).cast("long").alias(step) for step in FUNNEL_STEPS]
@@ -85,4 +84,4 @@ def keep_monthly_funnel(
         counts = add_increments(marts.table(name), increments, "month")
         marts.write(name, with_cumulative_rates(counts), label)
 
-    return start(running_counters(rows, keys, counters), marts.table(name), store_batch, interval)
+    return start(f"{name}, {dates}", running_counters(rows, keys, counters), marts.table(name), store_batch, interval)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartlens.session import is_local, unless_configured
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import Scratch, read_bytes, write_bytes
 from cartlens.sources.tables import Table
 
 BATCH_LABEL = "stream-batch-"
@@ -61,15 +61,29 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
+def _claim(table: Table, job: str) -> None:
+    """Refuse a table that the job's state does not describe: another job's, or its own under other parameters."""
+    if not (table.current_label() or BATCH_LABEL).startswith(BATCH_LABEL):
+        raise ValueError(f"{table.path} was written by another job; a stream needs a table of its own")
+    record = f"{table.path}/_job"
+    if not (claimed := read_bytes(table.spark, record).decode()):
+        write_bytes(table.spark, record, job.encode(), rewrite=True)
+    elif claimed != job:
+        raise ValueError(f"{table.path} belongs to '{claimed}' and cannot be resumed as '{job}'")
+
+
 def start(
-    stream: DataFrame, table: Table, store_batch: Callable[[DataFrame, str], None], interval: str | None
+    job: str, stream: DataFrame, table: Table, store_batch: Callable[[DataFrame, str], None], interval: str | None
 ) -> StreamingQuery:
     """Feed ``stream`` to ``store_batch(rows, label)``, which makes one labelled write to ``table``.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without, it ends when it
     has caught up. The checkpoint lives in the table's folder. After a stop Spark repeats the last
     batch under the same number, and its label shows whether the write had finished.
+
+    ``job`` names the job and its parameters. It is kept beside the checkpoint and must not change.
     """
+    _claim(table, job)
 
     def store_once(rows: DataFrame, batch_id: int) -> None:
         label = f"{BATCH_LABEL}{batch_id}"

@@ -83,7 +83,7 @@ def keep_user_counts(
 
     The state has a counter per user and date, which shows the dates that a batch adds, and one
     more row per user, with a null ``day``, that holds the set of all their dates. That set is laid
-    out by ``dates``, so a resumed job must be given the same range.
+    out by ``dates``, which is one reason why a job cannot be resumed with another range.
     """
     days = _DayBits(dates)
     roles = one_row_each([{"day": F.col("event_dt"), "member": None}, {"day": None, "member": F.col("event_dt")}])
@@ -93,4 +93,5 @@ def keep_user_counts(
     def store_batch(batch: DataFrame, label: str) -> None:
         table.replace(add_increments(table, _increments(batch, days), "date"), label)
 
-    return start(running_counters(rows, _KEYS, _COUNTERS, *day_sets), table, store_batch, interval)
+    changes = running_counters(rows, _KEYS, _COUNTERS, *day_sets)
+    return start(f"user counts, {dates}", changes, table, store_batch, interval)

@@ -14,7 +14,7 @@ from cartlens.functions.measures import TREND_METRICS
 from cartlens.sources.schemas import MARTS, OPERATIONS_VIEW, TREND_VIEW
 from tests.shop import event, micros, session_param
 
-DAYS = ["20201031", "20201101", "20201102", "20201130", "20201231", "20210131", "20210201"] + [
+DAYS = ["20201031", "20201101", "20201102", "20201130", "20201231", "20210131", "20210201", "20210209"] + [
     f"{month}{day:02d}" for month in ("202012", "202101") for day in range(1, 12)
 ]
 BAD_DAYS = [None, "", "20201131", "2020-12-01", "202012011", "2020121", " 20201201", "20201201\n", "00001201"]
@@ -38,6 +38,8 @@ TRAFFIC = [
     ("a / b", "c"),
     ("a", "b / c"),
 ]
+# Two users whose sessions have the same id, "twin--1", and whose first dates differ.
+TWIN_SESSIONS = [*[("twin", -1, day) for day in DAYS[3:7]], *[("twin-", 1, day) for day in DAYS[4:7]]]
 AMOUNTS = [None, None, 0.0, -12.5, 12.5, 12.5, 40.25, 99.0]
 
 
@@ -58,6 +60,7 @@ def _item(rng: Random) -> dict | None:
 def _session(rng: Random) -> list[dict]:
     user = _sometimes(rng, f"u{rng.randrange(90)}", None, "", "terminal", "terminal", rate=0.25)
     number, day, device, via = rng.randrange(4), rng.choice(DAYS), rng.choice(DEVICES), rng.choice(TRAFFIC)
+    user, number, day = _sometimes(rng, (user, number, day), *TWIN_SESSIONS)
     page = {"key": "page_location", "value": {"string_value": "/", "int_value": 5}}
     odd_params = [
         None,

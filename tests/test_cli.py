@@ -32,6 +32,15 @@ def test_shard_build_export_and_diagnose(spark, tmp_path, capsys):
     assert CsvMartStore(spark, exports).read("current_month_kpi_mart").first().revenue_mom_pct == -0.75
     assert "|device_category|desktop|80.0|0.0|-80.0|" in capsys.readouterr().out.replace(" ", "")
 
+    shown = {
+        ("operations", "--month", "2023-03", "--device", "mobile"): "|revenue|25.0|0.25|true|false|",
+        ("trends", "--grain", "monthly"): "|revenue|2023-03-01|25.0|100.0|-0.75|relative|MoM|",
+        ("range", "--start", "2023-02-28", "--end", "2023-03-01"): "|2023-02-28|false|3|3|125.0|",
+    }
+    for command, line in shown.items():
+        main([*command, "--marts", marts])
+        assert line in capsys.readouterr().out.replace(" ", "")
+
 
 def test_ingest_a_feed_and_merge_it_into_marts(spark, tmp_path):
     inbox, feed, marts = (tmp_path / name for name in ("inbox", "feed", "marts"))
@@ -40,7 +49,10 @@ def test_ingest_a_feed_and_merge_it_into_marts(spark, tmp_path):
     pq.write_table(arrow_table(lines + lines, FEED_LINE), inbox / "lines.parquet")
 
     main(["ingest", "--inbox", str(inbox), "--output", str(feed)])
-    main(["merge", "--events", str(feed), "--layout", "feed", *SPRING, "--output", str(marts), "--batch-id", "first"])
+    nothing = f"{write_tables(tmp_path)}/shop_events.parquet"
+    main(["build", "--events", nothing, "--start", "2023-02-01", "--end", "2023-02-28", "--output", str(marts)])
+    main(["merge", "--events", str(feed), "--layout", "feed", "--marts", str(marts), "--batch-id", "late"])
+    main(["advance", "--lines", str(inbox), "--end", "2023-03-31", "--marts", str(marts)])
     assert sorted(row.revenue for row in MartStore(spark, str(marts)).read("monthly_kpi_mart").collect()) == [25, 100]
 
 

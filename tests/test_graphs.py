@@ -1,7 +1,8 @@
-"""Connected components and purchase chances against brute force, on both of their routes."""
+"""Connected components and purchase chances against brute force."""
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
@@ -61,15 +62,34 @@ def test_purchase_chances_match_a_plain_walk(spark, request, data):
     assert_same_rows(purchase_chance_by_event(spark, data_dir).collect(), walked_chances(data_dir))
 
 
-@pytest.mark.parametrize("max_task_names", [0, 10])
-def test_both_solvers_handle_loops_dead_ends_and_events_after_the_purchase(spark, max_task_names):
+def test_loops_dead_ends_and_events_after_the_purchase(spark):
     journeys = {"A": ["home", "home", "item", "purchase", "help", "purchase"], "B": ["home", "help"], "C": ["item"]}
     rows = [
         event("20201201", name, user, clock=f"{10 + hour}:00")
         for user, names in journeys.items()
         for hour, name in enumerate(names)
     ]
-    with Scratch(spark, "test") as scratch:
-        chances = purchase_chances(flat(spark, rows), scratch, max_task_names).drop("month").collect()
+    chances = purchase_chances(flat(spark, rows)).drop("month").collect()
     assert_same_rows(chances, [("home", 3, 0, 0.25), ("item", 2, 1, 0.5), ("help", 1, 1, 0.0)])
     assert min(row.purchase_chance for row in chances) == 0.0
+
+
+def test_thousands_of_names_and_long_loops_are_solved_in_seconds(spark):
+    draw = Random(1)
+    names = [f"name{number}" for number in range(2_500)]
+    journeys = [draw.choices(names, k=30) + ["purchase"] * (number % 2) for number in range(400)]
+    journeys += [["ping", "pong"] * 200 + names[:1], [f"step{number}" for number in range(3_000)] + ["purchase"]]
+    rows = [
+        event("20201201", name, session=number, event_timestamp=place)
+        for number, journey in enumerate(journeys)
+        for place, name in enumerate(journey)
+    ]
+    started = time.monotonic()
+    chance = {row.event_name: row.purchase_chance for row in purchase_chances(flat(spark, rows)).collect()}
+    assert time.monotonic() - started < 60
+
+    outcomes, following = {**chance, "purchase": 1.0, None: 0.0}, defaultdict(list)
+    for name, after in (move for journey in journeys for move in pairwise([*journey, None])):
+        following[name].append(outcomes[after])
+    assert chance == pytest.approx({name: sum(following[name]) / len(following[name]) for name in chance}, abs=1e-12)
+    assert chance["ping"] == pytest.approx(chance["name0"]) and chance["step0"] == 1.0

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
 
-from cartlens.plans.late_events import IncrementalMarts
-from cartlens.plans.marts import build_scorecard
+from cartlens.periods import Comparison, DateRange
+from cartlens.plans import reports
+from cartlens.plans.incremental import IncrementalMarts
+from cartlens.plans.marts import build_marts, build_scorecard
 from cartlens.plans.refresh import STAGES, Refresh
 from cartlens.queries import inputs
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.schemas import MARTS
 from tests.compare import assert_same_rows
 from tests.messy_shop import messy_tables
-from tests.shop import event, log_of, sql_rows, write_tables
+from tests.shop import event, frame, log_of, sql_rows, write_tables
 from tests.stops import stopped_after_write
 
 
@@ -32,17 +35,28 @@ def test_an_interrupted_refresh_resumes_and_stores_every_result(spark, messy_dir
             assert_same_rows(refresh("monday").table(stage, name).read().collect(), sql_rows(messy_dir, name))
     assert refresh("tuesday").run(through="profile") == ["profile"]
 
+    merging = IncrementalMarts(spark, refresh("monday").marts.root)
+    merging.merge(inputs.table(spark, messy_dir, "late_events"), "late")
+    assert_same_rows(merging.marts.read("daily_segment_mart").collect(), sql_rows(messy_dir, "merge_late_events"))
+
+
+def built(spark, events, folder) -> IncrementalMarts:
+    return IncrementalMarts(spark, build_marts(log_of(spark, events), SEASON, LATEST_MONTHS, str(folder)).root)
+
 
 def test_all_six_marts_equal_a_rebuild_despite_a_stop_and_repeated_batches(spark, tmp_path):
     events = messy_tables(seed=2)["shop_events"]
     batches = [log_of(spark, events[start::3]) for start in range(3)]
-    job = IncrementalMarts(spark, SEASON, LATEST_MONTHS, str(tmp_path / "marts"))
+    job = IncrementalMarts(spark, str(tmp_path / "marts"))
+    with pytest.raises(FileNotFoundError, match="no marts"):
+        job.merge(batches[1], "b")
 
-    job.apply(batches[0], "a")
-    with stopped_after_write("daily_segment_mart", "b"):
-        job.apply(batches[1], "b")
-    job.apply(batches[2], "c")
-    job.apply(batches[1], "b")
+    with stopped_after_write("monthly_kpi_mart", ""):
+        build_marts(batches[0], SEASON, LATEST_MONTHS, job.marts.root)
+    with stopped_after_write("revenue_ledger", "late"):
+        job.merge(batches[1], "late")
+    job.merge(batches[2], "later")
+    job.merge(batches[1], "late")
 
     whole = write_tables(tmp_path, shop_events=events)
     for name in MARTS:
@@ -57,16 +71,48 @@ def test_an_earlier_event_takes_its_user_out_of_the_new_rows_without_a_trace(spa
         event("20201205", "page_view", "C", device="unpaid"),
         event("20201205", "purchase", "A", device="unpriced", amount=4.0),
         event("20201205", "purchase", "C", device="unpriced"),
+        event("20201205", "purchase", "A", device="huge", amount=1e17),
+        event("20201205", "purchase", "A", device="large", amount=1e12),
+        *[event("20201205", "purchase", "C", device=device, amount=19.99) for device in ("huge", "large")],
+        *[event("20201205", "purchase", user, device="free", amount=paid) for user, paid in zip("ABC", (0.1, 0.2, 0.0))],
+        *[event("20201205", "purchase", user, device="ends", amount=paid) for user, paid in zip("AC", (1e308, -5e-324))],
     ]
-    job = IncrementalMarts(spark, SEASON, LATEST_MONTHS, str(tmp_path))
-    job.apply(log_of(spark, log), "log")
+    job = built(spark, log, tmp_path)
     for user in "AB":
-        job.apply(log_of(spark, [event("20201201", user=user)]), user)
+        job.merge(log_of(spark, [event("20201201", user=user)]), user)
 
     rows = job.marts.read("daily_segment_mart").collect()
     new = {row.device_category: row.revenue for row in rows if (row.date, row.user_type) == (date(2020, 12, 5), "New")}
-    assert new == {"unpaid": 0.0, "unpriced": None}
+    assert new == {"unpaid": 0.0, "unpriced": None, "huge": 19.99, "large": 19.99, "free": 0.0, "ends": -5e-324}
 
     build_scorecard(job.marts, LATEST_MONTHS, "other")
     with pytest.raises(ValueError, match="another job"):
-        job.apply(log_of(spark, log), "more")
+        job.merge(log_of(spark, log), "more")
+
+
+def test_marts_carried_forward_equal_a_rebuild_despite_a_stop_and_take_late_events_of_the_new_days(spark, tmp_path):
+    old = [event("20210131", "view_item", "A"), event("20210131", "purchase", "B", amount=8.0)]
+    logged, late = event("20210201", "add_to_cart", "A"), event("20210202", "view_item", "C")
+    fed = [event("20210203", "purchase", "A", amount=5.0), event("20210207", "purchase", "C", amount=7.0)]
+    payloads = [*map(json.dumps, [*fed, old[1], event("20210210")]), "{broken"]
+    lines = frame(spark, list(enumerate(payloads)) * 2, "line_id long, payload string")
+    job, end = built(spark, old, tmp_path / "carried"), date(2021, 2, 9)
+
+    with stopped_after_write("daily_kpi_mart", "through"):
+        job.advance(date(2021, 2, 4), log_of(spark, [*old, logged]), lines)
+    for _attempt in range(2):
+        job.advance(end, feed_lines=lines)
+    job.merge(log_of(spark, [late]), "late")
+
+    everything = log_of(spark, [*old, logged, *fed, late])
+    rebuilt = build_marts(everything, DateRange(SEASON.start, end), Comparison.of_months(end), str(tmp_path / "rebuilt"))
+    for name in MARTS:
+        assert_same_rows(job.marts.read(name).collect(), rebuilt.read(name).collect())
+    assert job.feed.quarantined().collect() == [(4, "malformed", "{broken")]
+
+
+def test_reports_read_only_marts_and_views(spark, messy_dir):
+    marts = inputs.built_marts(spark, messy_dir, SEASON, LATEST_MONTHS)
+    views = [inputs.table(spark, messy_dir, name) for name in ("operations_views", "trend_views")]
+    for report in (reports.saved_reports(marts, *views), reports.range_report(marts, views[0], [SEASON])):
+        assert all("_mart/" in file or file.endswith("_views.parquet") for file in report.inputFiles())

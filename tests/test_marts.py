@@ -171,3 +171,12 @@ def test_a_rebuild_replaces_every_mart_and_a_stale_mart_is_noticed(spark, tmp_pa
     assert all(row.agrees for row in validation.marts_agree(current).collect())
     mixed = validation.marts_agree({**current, "monthly_kpi_mart": stale}).where("NOT agrees")
     assert {row.month.month for row in mixed.collect()} == {12, 1}
+
+
+def test_two_users_with_one_session_id_have_one_session(spark):
+    twins = flat(spark, [event("20210105", user="a-", session=1), event("20210105", user="a", session=-1, device="tv")])
+    (monthly,) = kpi.monthly_kpis(twins).collect()
+    assert (monthly.sessions, monthly.users) == (1, 2)
+    assert overlapping.kpi_cube(twins).where("rollup_level = 7").select(*monthly.asDict()).collect() == [monthly]
+    assert funnel.session_step_flags(twins).select("session_id", "event_count").collect() == [("a--1", 2)]
+    assert quality.split_sessions(twins).select("session_id", "segment_count").collect() == [("a--1", 2)]

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators import funnel, journeys, kpi, overlapping, quality, visitors
-from cartlens.operators.events import flatten_events
-from cartlens.plans.late_events import IncrementalMarts
-from cartlens.plans.marts import shared_by_session
-from cartlens.queries import audits, dashboards, inputs
+from cartlens.operators import funnel, journeys, kpi, overlapping, quality, restate, visitors
+from cartlens.operators.events import flatten_events, summarize_visits
+from cartlens.plans.incremental import IncrementalMarts
+from cartlens.plans.marts import build_marts
+from cartlens.queries import audits, dashboards, diagnosis, inputs, monitoring
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.event_log import read_event_log
 from cartlens.sources.files import Scratch
@@ -24,22 +24,21 @@ from tests.shop import event, log_of, micros
 HOT_ROWS = 60_000
 
 
-def scans(result: DataFrame) -> list[str]:
-    """The full description of each scan of the event log in a plan."""
+def scans(result: DataFrame, naming: str = "event_date") -> list[str]:
+    """The full description of each scan in a plan that has this text: by default, those of the event log."""
     plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-    return [node for node in plan.split("\n\n") if "ReadSchema" in node and "event_date" in node]
+    return [node for node in plan.split("\n\n") if "ReadSchema" in node and naming in node]
 
 
 def test_the_date_range_reaches_the_scan_and_bulky_fields_stay_on_disk(spark, sample_dir):
-    (scan,) = scans(inputs.segment_kpis(spark, sample_dir, SEASON))
+    scan = scans(inputs.segment_kpis(spark, sample_dir, SEASON))[0]
     assert "GreaterThanOrEqual(event_date,20201101), LessThanOrEqual(event_date,20210131)" in scan
     assert not re.search("string_value|items|transaction_id|event_timestamp", scan)
 
 
 def test_reports_without_sessions_do_not_read_the_parameters(spark, sample_dir):
     for query in (audits.profile_event_mix, dashboards.segment_risk):
-        (scan,) = scans(query(spark, sample_dir))
-        assert "event_params" not in scan
+        assert {"event_params" in scan for scan in scans(query(spark, sample_dir))} == {False}
 
 
 def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
@@ -51,22 +50,35 @@ def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
     assert daily.count() == 1
 
 
-@pytest.mark.parametrize("query", [dashboards.kpi_context, dashboards.daily_trend])
-def test_two_marts_in_one_report_share_one_scan(spark, sample_dir, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.validate_raw_vs_mart,
+        dashboards.daily_trend,
+        dashboards.kpi_context,
+        dashboards.segment_risk,
+        diagnosis.category_cvr_change,
+        diagnosis.diagnosis_action_list,
+        diagnosis.period_funnel_comparison,
+        diagnosis.segment_funnel_change,
+        monitoring.exact_kpi_cube,
+        monitoring.weekly_kpi_change,
+    ],
+)
+def test_all_branches_of_a_report_share_one_scan(spark, sample_dir, query):
     result = query(spark, sample_dir)
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan parquet [event_date") == 1
 
 
-def test_shared_visits_fit_their_size_and_spare_the_shuffle_by_session(spark, sample_dir):
-    generous = spark.newSession()
-    generous.conf.set("spark.sql.shuffle.partitions", "200")
-    with shared_by_session(inputs.visits(generous, sample_dir, SEASON)) as visits:
-        assert visits.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
-        plan = funnel.monthly_funnel(visits)._jdf.queryExecution().executedPlan().toString()
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan.split("InMemoryRelation")[0]) == ["month"]
-    assert not visits.storageLevel.useMemory
+def test_the_profiles_read_one_reduced_copy_of_the_log(spark, sample_dir):
+    assert not scans(audits.source_profile_run(spark, sample_dir))
+
+
+def test_a_diagnosis_reads_only_its_two_months_of_the_marts(spark, sample_dir):
+    result = diagnosis.revenue_drop_diagnosis(spark, sample_dir)
+    assert [bool(re.search(r"GreaterThanOrEqual\(\w+,2020-12-01\)", scan)) for scan in scans(result, "_mart")] == [True] * 3
 
 
 @pytest.fixture(scope="module")
@@ -79,28 +91,33 @@ def unaided(spark):
 
 
 def hot_log(spark, shape: str) -> DataFrame:
-    """Events that all share one session, one user, one account, or every column."""
+    """Events that all share one session, one user, one account, or every column.
+
+    Under ``sources`` one user, and under ``nobody`` no user, comes from a new source every time.
+    """
     number = F.lit(0) if shape == "copies" else F.col("id")
     constant = F.lit(1).cast("long")
     parameter = F.struct(
         F.lit("ga_session_id").alias("key"),
         F.struct((number if shape == "user" else constant).alias("int_value")).alias("value"),
     )
+    source = number.cast("string") if shape in ("sources", "nobody") else F.lit("search")
     names = F.lit(["purchase", "view_item", "add_to_cart", "begin_checkout"])
     return spark.range(HOT_ROWS, numPartitions=4).select(
         F.lit("20201201").alias("event_date"),
         (micros("20201201", "00:00") + number * 1_000_000).alias("event_timestamp"),
         F.get(names, (number % 4).cast("int")).alias("event_name"),
-        (number if shape == "account" else constant).cast("string").alias("user_pseudo_id"),
+        {"account": number, "nobody": F.lit(None)}.get(shape, constant).cast("string").alias("user_pseudo_id"),
         F.lit("shared").alias("user_id"),
         F.array(parameter).alias("event_params"),
         F.expr("struct('desktop' AS category) AS device"),
-        F.expr("struct('search' AS source, 'organic' AS medium) AS traffic_source"),
+        F.struct(source.alias("source"), F.lit("organic").alias("medium")).alias("traffic_source"),
         F.expr("struct('T1' AS transaction_id, 1D AS purchase_revenue) AS ecommerce"),
     )
 
 
-def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> float:
+def task_maxima(spark, action: Callable[[], object]) -> list:
+    """For each stage of an action, the largest value that any task had of each metric."""
     context, job_group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", job_group)
     action()
@@ -111,7 +128,11 @@ def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> float:
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
     summaries = [context._jsc.sc().statusStore().taskSummary(stage, 0, maximum) for stage in stages]
-    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
+    return [found.get() for found in summaries if found.isDefined()]
+
+
+def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> float:
+    return max(stage.shuffleReadMetrics().readRecords().head() for stage in task_maxima(spark, action))
 
 
 @pytest.mark.parametrize(
@@ -148,6 +169,8 @@ def splitting(spark):
     # A graph pass shuffles three rows per event; an even share of those must be under the tests' bound.
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # A skewed partition is split by the tasks that wrote it, whose number would otherwise follow the machine's cores.
+    session.conf.set("spark.sql.files.minPartitionNum", "16")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     return session
@@ -159,6 +182,14 @@ def test_the_join_to_first_dates_splits_a_user_with_all_sessions(splitting, oper
     assert most_rows_shuffled_to_a_task(splitting, result.collect) < HOT_ROWS / 3
 
 
+@pytest.mark.parametrize("operator", [kpi.segment_kpis, kpi.segment_revenue])
+@pytest.mark.parametrize("shape", ["sources", "nobody"])
+def test_the_segments_of_one_user_or_of_none_are_not_gathered(splitting, operator, shape):
+    with Scratch(splitting, "test") as scratch:
+        result = operator(flatten_events(scratch.stage(hot_log(splitting, shape)), SEASON))
+        assert most_rows_shuffled_to_a_task(splitting, result.toArrow) < HOT_ROWS / 3
+
+
 def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
     events = flatten_events(hot_log(splitting, "account"), SEASON, keep=["user_id"])
 
@@ -171,11 +202,24 @@ def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
 
 
 def test_a_late_event_of_the_busiest_user_does_not_gather_their_history(splitting, tmp_path):
-    log = hot_log(splitting, "user")
-    job = IncrementalMarts(splitting, SEASON, LATEST_MONTHS, str(tmp_path))
-    job.apply(log, "log")
+    job = IncrementalMarts(splitting, build_marts(hot_log(splitting, "user"), SEASON, LATEST_MONTHS, str(tmp_path)).root)
     late = log_of(splitting, [event("20201101", user="1")])
-    assert most_rows_shuffled_to_a_task(splitting, lambda: job.apply(late, "late")) < HOT_ROWS / 3
+    assert most_rows_shuffled_to_a_task(splitting, lambda: job.merge(late, "late")) < HOT_ROWS / 3
+
+
+def test_a_late_event_recounts_only_its_own_session_of_a_busy_user(spark):
+    history = summarize_visits(flatten_events(hot_log(spark, "user"), SEASON)).withColumn("batch", F.lit("log"))
+    fresh = summarize_visits(flatten_events(log_of(spark, [event("20201202", user="1", session=7)]), SEASON))
+    assert {row.session_id for row in restate.affected_history(history, fresh).collect()} == {"1-7", None}
+
+
+def test_a_small_batch_reads_a_small_part_of_the_visits(spark, tmp_path):
+    marts = build_marts(hot_log(spark, "account"), SEASON, LATEST_MONTHS, str(tmp_path))
+    stored = marts.history.visits(marts.history.since_build())
+    late = log_of(spark, [event("20201101", user="77")])
+    stages = task_maxima(spark, lambda: IncrementalMarts(spark, marts.root).merge(late, "late"))
+    assert max(stage.inputMetrics().recordsRead().head() for stage in stages) < HOT_ROWS / len(stored.inputFiles()) / 3
+    assert marts.read("daily_segment_mart").where("user_type = 'Returning'").first().users == 1
 
 
 def test_one_day_with_all_events_is_written_by_several_tasks(splitting, tmp_path):

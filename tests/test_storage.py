@@ -15,7 +15,7 @@ from cartlens.periods import DateRange
 from cartlens.sources.event_log import EventShards, read_event_log
 from cartlens.sources.feed import FeedStore, parse_feed
 from cartlens.sources.files import Scratch, shared_folder
-from cartlens.sources.marts import CsvMartStore
+from cartlens.sources.marts import CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.shop_exports import read_mart_csv
 from cartlens.sources.tables import ShardedTable, SnapshotTable, UpsertTable
@@ -155,7 +155,7 @@ def test_a_csv_export_loses_nothing_and_other_tools_can_read_it(spark, tmp_path)
     assert sorted(exports.read(name).collect()) == sorted(rows)
 
     cells = []
-    for file in sorted(local(exports.table(name).current_folder()).glob("*.csv")):
+    for file in sorted((tmp_path / name).rglob("*.csv")):
         with file.open(encoding="utf-8", newline="") as text:
             header, *lines = csv.reader(text)
         assert header == MARTS[name].columns
@@ -163,6 +163,43 @@ def test_a_csv_export_loses_nothing_and_other_tools_can_read_it(spark, tmp_path)
     assert cells == [[row[0].isoformat(), row[1] or ""] for row in sorted(rows)]
 
 
+def test_a_smaller_export_replaces_a_larger_one_in_place_and_spares_other_files(spark, tmp_path):
+    name, scattered = "monthly_kpi_mart", spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.enabled", "false")
+    months = [(date(2020, month, 1), month) for month in range(1, 13)]
+    for session, rows in ((scattered, months), (spark, months[:2])):
+        CsvMartStore(session, str(tmp_path)).write(name, frame(session, rows, MARTS[name].schema))
+
+    files = sorted((tmp_path / name).rglob("*.csv"))
+    assert len(files) > 2
+    assert [line["sessions"] for file in files for line in csv.DictReader(file.read_text().splitlines())] == ["1", "2"]
+
+    (tmp_path / "daily_kpi_mart").mkdir()
+    (tmp_path / "daily_kpi_mart" / "part-00000.csv").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        CsvMartStore(spark, str(tmp_path)).write("daily_kpi_mart", frame(spark, months, MARTS["daily_kpi_mart"].schema))
+
+
+@pytest.mark.parametrize("store", [MartStore, CsvMartStore])
+def test_a_folder_name_may_hold_pattern_characters(spark, tmp_path, store):
+    name, marts = "monthly_kpi_mart", store(spark, str(tmp_path / "shop[eu] {a,b}*?"))
+    marts.write(name, frame(spark, [(date(2020, 1, 1), 5)], MARTS[name].schema))
+    assert marts.read(name).first().sessions == 5
+
+
+def test_upserts_are_merged_over_time_even_if_a_merging_write_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "_FAN_IN", 2)
+    table, expected = UpsertTable(spark, str(tmp_path), frame(spark, [], "k long, v long").schema, ["k"]), {}
+    for number in range(1, 10):
+        if number == 4:
+            (tmp_path / "000000004_killed").mkdir()
+        else:
+            expected[number % 6] = number
+            table.upsert(frame(spark, [(number % 6, number)], "k long, v long"))
+        assert dict(table.read().collect()) == expected
+    assert len(table.superseded_folders()) == 7
+
+
 def test_dashboard_files_may_differ_in_column_order_and_month_format(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"month,sessions,revenue\r\n2020-11,3,1.5\r\n")
     (tmp_path / "b.csv").write_bytes(b"revenue,note,month\n\nn/a,x,2020-11-01\n")

@@ -8,18 +8,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from cartlens.periods import DateRange
 from cartlens.queries.inputs import SEASON
 from cartlens.sources.feed import FeedStore, daily_intake
 from cartlens.sources.files import Scratch
 from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import CORE_EVENT, EVENT, FEED_LINE
+from cartlens.sources.tables import Table
 from cartlens.streaming import alerts, ingest, marts, visitors
 from cartlens.streaming.runner import BATCH_LABEL, read_folder_stream, replay
 from tests.compare import assert_same_rows
 from tests.messy_shop import messy_tables
-from tests.shop import arrow_table, event, flat, frame, micros, sql_rows, write_tables
+from tests.shop import arrow_table, event, frame, micros, sql_rows, write_tables
 from tests.stops import stopped_after_write
 
 # Each job with the way to open its table and to read the result from it.
@@ -32,7 +33,7 @@ JOBS = {
         alerts.duplicate_alerts_table,
         lambda table: table.read(),
     ),
-    "stream_abandoned_checkouts": (alerts.watch_checkouts, alerts.CheckoutStore, lambda store: store.abandoned()),
+    "stream_abandoned_checkouts": (alerts.watch_checkouts, alerts.checkouts_table, alerts.abandoned_checkouts),
 }
 
 
@@ -100,23 +101,59 @@ def test_a_stream_does_not_add_to_the_counts_of_another_job(spark, tmp_path):
     table = visitors.user_counts_table(spark, str(tmp_path / "table"))
     table.replace(frame(spark, [(date(2021, 1, 20), 1, 0)], table.schema))
     stream = read_folder_stream(spark, deliver(tmp_path / "inbox", [event("20210120")]), CORE_EVENT)
-    with pytest.raises(StreamingQueryException, match="another job"):
+    with pytest.raises(ValueError, match="another job"):
         visitors.keep_user_counts(stream, SEASON, table).awaitTermination()
 
 
 def test_a_late_purchase_withdraws_the_checkouts_of_the_half_hour_before_it(spark, tmp_path):
     bought, half_hour = micros("20201203", "00:10"), 30 * 60_000_000
     offsets = [-half_hour - 1, -half_hour, -1, 0, 1]
-    store = alerts.CheckoutStore(spark, str(tmp_path))
+    table = alerts.checkouts_table(spark, str(tmp_path / "table"))
 
-    def open_offsets() -> list[int]:
-        return sorted(row.checkout_timestamp - bought for row in store.abandoned().collect())
+    def open_after(events: list[dict]) -> list[int]:
+        stream = read_folder_stream(spark, deliver(tmp_path / "inbox", events), CORE_EVENT)
+        alerts.watch_checkouts(stream, SEASON, table).awaitTermination()
+        return sorted(row.checkout_timestamp - bought for row in alerts.abandoned_checkouts(table).collect())
 
-    store.add(flat(spark, [event("20201202", "begin_checkout", event_timestamp=bought + offset) for offset in offsets]))
-    assert open_offsets() == offsets
+    checkouts = [event("20201202", "begin_checkout", event_timestamp=bought + offset) for offset in offsets]
+    assert open_after(checkouts) == offsets
     other_session = event("20201203", "purchase", session=2, clock="00:11")
-    store.add(flat(spark, [event("20201203", "purchase", event_timestamp=bought), other_session]))
-    assert open_offsets() == [-half_hour - 1, 1]
+    assert open_after([event("20201203", "purchase", event_timestamp=bought), other_session]) == [-half_hour - 1, 1]
+
+
+def test_a_job_is_not_resumed_with_other_dates(spark, tmp_path):
+    table = visitors.user_counts_table(spark, str(tmp_path / "table"))
+    stream = read_folder_stream(spark, deliver(tmp_path / "inbox", [event("20210120")]), CORE_EVENT)
+    visitors.keep_user_counts(stream, SEASON, table).awaitTermination()
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        visitors.keep_user_counts(stream, DateRange(date(2020, 11, 2), SEASON.end), table)
+
+
+@pytest.mark.parametrize("name", ["stream_abandoned_checkouts", "stream_duplicate_transactions"])
+def test_a_batch_writes_what_it_changed_and_a_read_opens_few_folders(spark, tmp_path, name):
+    def alerted(number: int) -> list[dict]:
+        purchase = event("20201202", "purchase", session=None, order=f"T{number}")
+        return [event("20201202", "begin_checkout", session=number), purchase, purchase]
+
+    job, open_table, result_of = JOBS[name]
+    inbox = deliver(tmp_path / "inbox", sum(map(alerted, range(100, 1_100)), []), *map(alerted, range(9)))
+    table = open_table(spark, str(tmp_path / "table"))
+    job(read_folder_stream(spark, inbox, CORE_EVENT, files_per_batch=1), SEASON, table).awaitTermination()
+
+    written = [pq.read_table(version.folder.removeprefix("file:")).num_rows for version in table.versions()]
+    assert written == [1_000, *[1] * 6, 1_007, 1, 1]
+    assert result_of(table).count() == 1_009
+    assert len({Path(file).parent for file in result_of(table).inputFiles()}) == 3
+
+
+def test_a_feed_batch_reads_nothing_that_is_stored(spark, tmp_path, monkeypatch):
+    batches = [[{"line_id": line_id, "payload": "{}"} for line_id in (0, number)] for number in range(4)]
+    lines = read_folder_stream(spark, deliver(tmp_path / "inbox", *batches, schema=FEED_LINE), FEED_LINE, 1)
+    store = FeedStore(spark, str(tmp_path / "store"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_load")
+        ingest.ingest_feed(lines, store).awaitTermination()
+    assert store.lines().count() == 4
 
 
 @pytest.mark.parametrize(("files", "expected"), [(1, [4, 4, 4]), (4, [3, 3, 3, 3]), (6, [4, 4, 4])])
