@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import groupby, islice
 from operator import itemgetter
@@ -24,17 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import unicode_text
-from cartlens.llm.page_trees import CONTENT, GROUPINGS, HEADER, HEADINGS, PROSE, Node, parse_page
+from cartlens.llm.page_trees import CONTENT, GROUPINGS, HEADER, HEADINGS, PROSE, Block, Node, parse_page
 from cartlens.llm.tasks import Batches, column_values, map_batches
 from cartlens.sources.files import Scratch
 
 # A slot is template if less of its distinct text than this is peculiar to a page.
 _MIN_OWN_SHARE = 0.25
-# Fewer articles than this can all hold the same line by chance.
+# Fewer articles than this can all hold the same line by chance, so there the markup has the last word.
 _MIN_CONSTANT_PAGES = 5
 _MAX_LINK_SHARE = 0.7
-# How much more a slot counts as the article if the markup says so or the page's title stands beside it.
+# A slot counts so much more for each of: being marked up as the article, following a title, sharing its container.
 _ARTICLE_BONUS = 4
+_TITLE_REACH = 4
 _TEXT_PARTS = PROSE | GROUPINGS
 
 
@@ -45,13 +46,16 @@ class Slot:
         self.label = label
         self.children: list[Slot] = []
         self.pages_with: Counter[str] = Counter()
-        self.pages = self.chars = self.link_chars = 0
+        self.pages = self.blocks = self.chars = self.link_chars = 0
+        self.repeats = False
 
     def absorb(self, node: Node) -> None:
         """Take in a page's node and its subtree, adding slots for the nodes that match none."""
         node.slot = self
+        self.repeats |= node.elements > 1
         if node.blocks:
             self.pages += 1
+            self.blocks += len(node.blocks)
             self.pages_with.update({block.text for block in node.blocks})
             self.chars += sum(len(block.text) for block in node.blocks)
             self.link_chars += sum(block.link_chars for block in node.blocks)
@@ -76,7 +80,7 @@ class Slot:
     @cached_property
     def constant_lines(self) -> set[str]:
         """The lines that every page has amid its own. If they are most of the text, the pages are near copies."""
-        lines = {text for text, pages in self.pages_with.items() if pages == self.pages >= _MIN_CONSTANT_PAGES}
+        lines = {text for text, pages in self.pages_with.items() if pages == self.pages > 1}
         return lines if 2 * self.pages * sum(map(len, lines)) < self.chars else set()
 
     @property
@@ -133,21 +137,51 @@ def _readable(page: Node) -> list[Node]:
     return [node for node in found if node.blocks]
 
 
-def _article_weight(node: Node) -> float:
-    """Much distinct text speaks for the article. Many repeated containers speak for a list of comments."""
+def _is_own_title(node: Node) -> bool:
+    """A site's name is often a top heading too. It recurs or, on a lone page, stands in the page's header."""
+    if node.tag != "h1" or node.slot.is_template:
+        return False
     above = list(node.ancestors())
-    is_titled = any(child.tag == "h1" for holder in above[:2] for child in holder.children)
-    bonus = _ARTICLE_BONUS if is_titled or any(holder.tag in ("article", "main") for holder in above) else 1
-    repeats = max(holder.elements if holder.tag not in _TEXT_PARTS else 1 for holder in above)
-    return bonus * node.slot.distinct_chars * (1 - node.slot.link_share) / math.sqrt(repeats)
+    return node.slot.pages > 1 or all(holder.role != HEADER for holder in above) or _is_marked_up(above)
+
+
+def _is_marked_up(ancestors: Iterable[Node]) -> bool:
+    return any(holder.tag in ("article", "main") for holder in ancestors)
+
+
+def _article_weights(readable: Sequence[Node]) -> Iterator[tuple[Node, float]]:
+    """Much distinct text speaks for the article. Many repeated containers speak for a list of comments."""
+    title = min(filter(_is_own_title, readable), key=lambda node: node.blocks[0].place, default=None)
+    for node in readable:
+        above = list(node.ancestors())
+        hints = _is_marked_up(above)
+        if title:
+            hints += (0 <= node.blocks[0].place - title.blocks[0].place <= _TITLE_REACH) + (title.parent in above)
+        repeats = max(holder.elements if holder.tag not in _TEXT_PARTS else 1 for holder in above)
+        weight = node.slot.distinct_chars * (1 - node.slot.link_share) / math.sqrt(repeats)
+        yield node, weight * _ARTICLE_BONUS**hints
 
 
-def _article_root(main: Node) -> Node:
-    """The enclosing ``article`` element, or else the nearest container that is more than a part of a text."""
-    for node in main.ancestors():
-        if node.tag == "article":
-            return node
-    return next(node for node in main.ancestors() if node.tag not in _TEXT_PARTS and node.elements == 1)
+def _shape(node: Node) -> list[tuple]:
+    return [inner.label for inner in node.descendants()]
+
+
+def _article_parts(main: Node) -> list[Node]:
+    """The subtrees that make up the article around its main slot."""
+    above = list(main.ancestors())
+    nearest = next(node for node in above if node.tag not in _TEXT_PARTS and not node.slot.repeats)
+    root = next((node for node in above if node.tag == "article"), nearest)
+    if root.parent and main.slot.blocks == main.slot.pages and _chars(root.descendants()) == _chars([main]):
+        # The container holds one paragraph only, so the others lie beside it.
+        alike = [node for node in root.parent.children if _shape(node) == _shape(root)]
+        return alike + [node for node in root.parent.children if len(alike) > 1 and node.tag in _TEXT_PARTS]
+    return [root]
+
+
+def _own_blocks(node: Node) -> list[Block]:
+    if node.slot.pages < _MIN_CONSTANT_PAGES and _is_marked_up(node.ancestors()):
+        return node.blocks
+    return [block for block in node.blocks if block.text not in node.slot.constant_lines]
 
 
 def _main_text(readable: Sequence[Node], weights: dict[Node, float], article_slot: Slot) -> str:
@@ -155,22 +189,22 @@ def _main_text(readable: Sequence[Node], weights: dict[Node, float], article_slo
     main = max(filter(weights.get, varying), key=weights.get, default=None)
     if not main:
         return ""
-    root = _article_root(main)
-    inside = set(root.descendants())
+    parts, around_main = _article_parts(main), set(main.ancestors())
+    inside = {node for part in parts for node in part.descendants()}
+    end = (_own_blocks(main) or main.blocks)[-1].place
 
     def is_content(node: Node) -> bool:
-        # Where the article itself recurs, the pages are copies, and recurring proves nothing.
-        recurs = node.slot.is_template and not main.slot.is_template
         if node not in inside:
-            in_header = any(holder.role == HEADER for holder in node.ancestors())
-            is_own = not node.slot.is_template if node.slot.pages > 1 else not in_header
-            return node.tag == "h1" and is_own and not any(inner.tag == "h1" for inner in inside)
-        if node.tag == "h1":
-            return not recurs or node.slot.pages < 3 and root.parent is not None
-        return node is main or not recurs and (node.tag in HEADINGS or node.slot.link_share <= _MAX_LINK_SHARE)
-
-    chosen = filter(is_content, readable)
-    blocks = sorted(block for node in chosen for block in node.blocks if block.text not in node.slot.constant_lines)
+            return _is_own_title(node) and not any(inner.tag == "h1" for inner in inside)
+        # Where the article itself recurs, the pages are copies, and recurring proves nothing.
+        if node.slot.is_template and not main.slot.is_template:
+            return node.tag == "h1" and node.slot.pages < 3 and parts[0].parent is not None
+        in_records = any(holder.tag == "div" and holder.slot.repeats for holder in set(node.ancestors()) - around_main)
+        if in_records and node.blocks[0].place > end:
+            return False
+        return node is main or node.tag in HEADINGS or node.slot.link_share <= _MAX_LINK_SHARE
+
+    blocks = sorted(block for node in filter(is_content, readable) for block in _own_blocks(node))
     return "\n".join(block.text for block in blocks)
 
 
@@ -181,7 +215,7 @@ def extract_cohort(htmls: Sequence[str]) -> list[str]:
     for page in pages.values():
         wrapper.absorb(page)
     readable = {html: _readable(page) for html, page in pages.items()}
-    weights = {node: _article_weight(node) for nodes in readable.values() for node in nodes}
+    weights = {node: weight for nodes in readable.values() for node, weight in _article_weights(nodes)}
     article_slot = max(weights, key=weights.get).slot if weights else wrapper
     texts = {html: _main_text(nodes, weights, article_slot) for html, nodes in readable.items()}
     return [texts[html] for html in htmls]

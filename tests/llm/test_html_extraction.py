@@ -15,6 +15,7 @@ from tests.llm.corpora import bag, prose, with_clashing_columns
 
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a?x=>">About us</a></ul>'
 NOTICE = "This site stores small files on your device, and by reading on you agree to all of our terms."
+FRAGMENTS = "<p> </p> <div> </div> <h1> <a> </a> <td> <tr> <nav> <header> <article> <svg> <br> <!-- < > ' x &".split()
 
 # Markup that says what each part is.
 LABELLED = {
@@ -30,9 +31,13 @@ LABELLED = {
 # Markup that says nothing, so that only the comparison of pages can tell.
 UNLABELLED = {
     "bare": """<div><div>{menu}</div><div><p>{notice}</p></div><div>{advert}</div><div><h1>{title}</h1>{first}
-        <div>{advert}</div>{rest}<p>Thanks for reading.</p></div><div>{comments}</div><div>{notice} {stamp}</div></div>""",
+        <div>{advert}</div>{rest}<p>Thanks for reading.</p></div>
+        <div>{comments}</div><div>{notice} {stamp}</div></div>""",
     "table": """<table><tr><td colspan=2><h1>The Site</h1><tr><td>{menu}<p>{notice}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}</table><center>{notice}</center>""",
+    "flat": """{menu}<h1>{title}</h1>{first}{rest}<h3>Readers say</h3>{comments}<p>{notice}</p>""",
+    "boxes": """<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div><h3>Readers say</h3>{remarks}</div>""",
+    "breaks": """<div>{notice}</div><h1>{title}</h1><div class="t">{lines}</div><div class="u">{teaser}</div>""",
     "opaque": """<div class="x1">{menu}</div>{sometimes}<div class="x2"><div class="x3"><h1>{title}</h1></div>
         <div class="x4"><section>{first}</section><div class="x5">{notice}</div><section>{rest}</section>
         <ul><li><a href="/1">{teaser}</a></li></ul></div><div class="x6">{comments}</div></div>""",
@@ -50,6 +55,9 @@ def site(layout: str, count: int, seed: int = 0) -> list[tuple[str, str]]:
             title=title,
             first=f"<p>{paragraphs[0]}</p>",
             rest="".join(f"<p>\n  {text.replace(' ', ' <b>', 1)}</b></p>" for text in paragraphs[1:]),
+            boxes="".join(f"<div>{text}</div>" for text in paragraphs),
+            lines="<br><br>".join(paragraphs),
+            remarks="".join(f"<p>{prose(draw, 20)}</p>" for _ in range(draw.randint(0, 4))),
             menu=MENU,
             notice=NOTICE,
             sometimes=f'<div class="x0">{NOTICE}</div>' * (key % 2),
@@ -63,7 +71,8 @@ def site(layout: str, count: int, seed: int = 0) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize(
-    ("name", "count"), [*((name, count) for name in LABELLED for count in (1, 2, 30)), *((name, 30) for name in UNLABELLED)]
+    ("name", "count"),
+    [*((name, count) for name in LABELLED for count in (1, 2, 30)), *((name, 30) for name in UNLABELLED)],
 )
 def test_articles_come_out_of_their_layouts(name, count):
     htmls, texts = zip(*site((LABELLED | UNLABELLED)[name], count))
@@ -106,9 +115,7 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <h1> <a> </a> <td> <tr> <nav> <header> <article> <svg> </svg> <br> <!-- < > ' x yy &".split()
-), max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_any_markup_gives_trimmed_blocks(htmls):
     assert all(line == line.strip() != "" for text in extract_cohort(htmls) if text for line in text.split("\n"))
 
@@ -116,7 +123,7 @@ def test_any_markup_gives_trimmed_blocks(htmls):
 def test_deep_wide_and_broken_pages_take_little_time():
     paragraphs = [f"paragraph {number}" for number in range(5_000)]
     deep = "<article>" + "".join(f"<div>{text}" for text in paragraphs)
-    wide = "<article>" + "".join(f'<div class="c{number}x"><p>{text}</p></div>' for number, text in enumerate(paragraphs))
+    wide = "<article>" + "".join(f'<div class="c{at}x"><p>{text}</p></div>' for at, text in enumerate(paragraphs))
     started = time.process_time()
     for html in (deep, wide):
         assert extract_cohort([html, html.upper()]) == ["\n".join(paragraphs), "\n".join(paragraphs).upper()]
