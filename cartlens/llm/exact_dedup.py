@@ -183,7 +183,8 @@ class HashIndex:
         plan = self._spark.sparkContext.broadcast((directory, buckets))
         texts = fresh.union(stored.select(*_CARRIED)).select(_prefix(), *_CARRIED)
         routed = spread(map_batches(texts, _route, f"owner long, {_CARRIED_TYPES}", plan), "owner", len(buckets))
-        filled = map_groups(routed, "owner", _fill_bucket, f"{SHARD} string, is_chained boolean, {_CARRIED_TYPES}", plan)
+        schema = f"{SHARD} string, is_chained boolean, {_CARRIED_TYPES}"
+        filled = map_groups(routed, "owner", _fill_bucket, schema, plan)
         described = {
             "n_bytes": F.octet_length("text").cast("long"),
             "chain_digest": F.when(F.col("is_chained"), F.sha2("text", 256)),

@@ -107,7 +107,8 @@ class ChunkMemo:
     def _answers(self, chunks: pa.Array) -> pa.Array:
         data, offsets = text_bytes(chunks)
         slots = share_of(hash_spans(data, offsets[:-1], np.diff(offsets)), _MEMO_SLOTS)
-        known = pa.Array.from_buffers(pa.binary(), self._values, [None, *map(pa.py_buffer, (self._offsets, self._data))])
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        known = pa.Array.from_buffers(pa.binary(), self._values, buffers)
         is_new = pc.not_equal(known.take(self._slots[slots]), chunks)
         new_chunks = chunks.filter(is_new)
         new_answers = self._function(new_chunks.view(pa.string()))

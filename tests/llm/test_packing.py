@@ -33,9 +33,9 @@ def checked_sequences(pieces: list, capacity: int) -> dict[int, list]:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.integers(1, 40).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top), min_size=1, max_size=7))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case
+@given(st.integers(1, 40), st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=7))
     ordered = np.sort(lengths)[::-1]
     sequences = best_fit(ordered, capacity)
     assert np.bincount(sequences, ordered).max() <= capacity

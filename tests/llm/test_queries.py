@@ -86,14 +86,16 @@ def test_packed_sequences(spark, sample_dir, token_ids):
 def test_exact_duplicates(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    assert bag(queries.exact_duplicates(spark, sample_dir)) == bag(connection.sql(duckdb_sql.EXACT_DUPLICATES).fetchall())
+    expected = connection.sql(duckdb_sql.EXACT_DUPLICATES).fetchall()
+    assert bag(queries.exact_duplicates(spark, sample_dir)) == bag(expected)
 
 
 def test_repeated_passages(spark, sample_dir, texts):
     expected = all_windows_result(list(texts.items()), 100)
     found = queries.repeated_passages(spark, sample_dir)
     assert bag(found) == bag(
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in expected
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in expected
     )
 
 
@@ -112,7 +114,8 @@ def test_token_shards(spark, sample_dir, token_ids):
 
 
 def test_near_duplicates(spark, sample_dir, texts):
-    assert bag(queries.near_duplicates(spark, sample_dir).select("doc_id", "component_id")) == bag(components(texts).items())
+    found = queries.near_duplicates(spark, sample_dir)
+    assert bag(found.select("doc_id", "component_id")) == bag(components(texts).items())
 
 
 def test_page_texts(spark, sample_dir):

@@ -32,7 +32,8 @@ def all_windows_result(rows: list[tuple], window: int) -> list[tuple]:
 
 def assert_matches_all_windows(spark, rows: list[tuple], window: int, **settings: int) -> None:
     found = remove_repeated_passages(documents(spark, rows), window, **settings).collect()
-    assert bag((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in found) == bag(all_windows_result(rows, window))
+    expected = all_windows_result(rows, window)
+    assert bag((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in found) == bag(expected)
 
 
 def patchwork(window: int) -> list[tuple]:
