@@ -73,7 +73,8 @@ def _replace_counts(stored: DataFrame, before: DataFrame, *added: DataFrame) ->
     keys = [field.name for field in stored.schema if field.dataType in (DATE, TEXT)]
     counts = [field.name for field in stored.schema if field.dataType == INTEGER]
     terms = union_all([stored, before.selectExpr(*keys, *[f"-{name} AS {name}" for name in counts]), *added])
-    return terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in [*counts, "revenue"] if name in terms.columns])
+    sums = [F.sum(name).alias(name) for name in [*counts, "revenue"] if name in terms.columns]
+    return terms.groupBy(*keys).agg(*sums)
 
 
 def restate_kpis(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 -- The total, the months and the days of each operations view in three date ranges.
 -- uses: selected_segments, daily_kpi_mart, monthly_kpi_mart
 WITH asked AS (
-    SELECT view_id, range_start, range_end, [channel_group, device_category, user_type] = ['All', 'All', 'All'] AS is_all
+    SELECT
+        view_id, range_start, range_end,
+        [channel_group, device_category, user_type] = ['All', 'All', 'All'] AS is_all
     FROM operations_views, (
         VALUES (DATE '2020-11-01', DATE '2021-01-31'), (DATE '2020-11-18', DATE '2021-01-10'),
             (DATE '2021-01-04', DATE '2021-01-31')
@@ -9,7 +11,8 @@ WITH asked AS (
 ),
 days AS (
     SELECT * FROM (
-        SELECT asked.*, date, sessions, orders, revenue FROM asked JOIN selected_segments USING (view_id) WHERE NOT is_all
+        SELECT asked.*, date, sessions, orders, revenue
+        FROM asked JOIN selected_segments USING (view_id) WHERE NOT is_all
         UNION ALL
         SELECT asked.*, date, sessions, orders, revenue FROM asked, daily_kpi_mart WHERE is_all
     )

@@ -1,7 +1,8 @@
 -- The links of the cumulative funnel in three pairs of periods.
 -- uses: season_events
 WITH periods (comparison, side, first_day, last_day) AS (
-    VALUES ('four_weeks', 'current', '2021-01-04', '2021-01-31'), ('four_weeks', 'previous', '2020-12-07', '2021-01-03'),
+    VALUES
+        ('four_weeks', 'current', '2021-01-04', '2021-01-31'), ('four_weeks', 'previous', '2020-12-07', '2021-01-03'),
         ('week', 'current', '2021-01-25', '2021-01-31'), ('week', 'previous', '2021-01-18', '2021-01-24'),
         ('whole_range', 'current', '2021-01-04', '2021-01-31'), ('whole_range', 'previous', '2020-11-01', '2021-01-31')
 ),

@@ -74,8 +74,11 @@ def test_an_earlier_event_takes_its_user_out_of_the_new_rows_without_a_trace(spa
         event("20201205", "purchase", "A", device="huge", amount=1e17),
         event("20201205", "purchase", "A", device="large", amount=1e12),
         *[event("20201205", "purchase", "C", device=device, amount=19.99) for device in ("huge", "large")],
-        *[event("20201205", "purchase", user, device="free", amount=paid) for user, paid in zip("ABC", (0.1, 0.2, 0.0))],
-        *[event("20201205", "purchase", user, device="ends", amount=paid) for user, paid in zip("AC", (1e308, -5e-324))],
+        event("20201205", "purchase", "A", device="free", amount=0.1),
+        event("20201205", "purchase", "B", device="free", amount=0.2),
+        event("20201205", "purchase", "C", device="free", amount=0.0),
+        event("20201205", "purchase", "A", device="ends", amount=1e308),
+        event("20201205", "purchase", "C", device="ends", amount=-5e-324),
     ]
     job = built(spark, log, tmp_path)
     for user in "AB":
@@ -104,8 +107,8 @@ def test_marts_carried_forward_equal_a_rebuild_despite_a_stop_and_take_late_even
         job.advance(end, feed_lines=lines)
     job.merge(log_of(spark, [late]), "late")
 
-    everything = log_of(spark, [*old, logged, *fed, late])
-    rebuilt = build_marts(everything, DateRange(SEASON.start, end), Comparison.of_months(end), str(tmp_path / "rebuilt"))
+    everything, dates = log_of(spark, [*old, logged, *fed, late]), DateRange(SEASON.start, end)
+    rebuilt = build_marts(everything, dates, Comparison.of_months(end), str(tmp_path / "rebuilt"))
     for name in MARTS:
         assert_same_rows(job.marts.read(name).collect(), rebuilt.read(name).collect())
     assert job.feed.quarantined().collect() == [(4, "malformed", "{broken")]

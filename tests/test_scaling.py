@@ -77,8 +77,8 @@ def test_the_profiles_read_one_reduced_copy_of_the_log(spark, sample_dir):
 
 
 def test_a_diagnosis_reads_only_its_two_months_of_the_marts(spark, sample_dir):
-    result = diagnosis.revenue_drop_diagnosis(spark, sample_dir)
-    assert [bool(re.search(r"GreaterThanOrEqual\(\w+,2020-12-01\)", scan)) for scan in scans(result, "_mart")] == [True] * 3
+    found = scans(diagnosis.revenue_drop_diagnosis(spark, sample_dir), "_mart")
+    assert [bool(re.search(r"GreaterThanOrEqual\(\w+,2020-12-01\)", scan)) for scan in found] == [True] * 3
 
 
 @pytest.fixture(scope="module")
@@ -202,7 +202,8 @@ def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
 
 
 def test_a_late_event_of_the_busiest_user_does_not_gather_their_history(splitting, tmp_path):
-    job = IncrementalMarts(splitting, build_marts(hot_log(splitting, "user"), SEASON, LATEST_MONTHS, str(tmp_path)).root)
+    build_marts(hot_log(splitting, "user"), SEASON, LATEST_MONTHS, str(tmp_path))
+    job = IncrementalMarts(splitting, str(tmp_path))
     late = log_of(splitting, [event("20201101", user="1")])
     assert most_rows_shuffled_to_a_task(splitting, lambda: job.merge(late, "late")) < HOT_ROWS / 3
 

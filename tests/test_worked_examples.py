@@ -17,6 +17,7 @@ from tests.compare import assert_same_rows
 from tests.shop import event, flat, write_tables
 
 SEARCH, LETTER = ("search", "organic"), ("letter", "email")
+WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
 DECEMBER, JANUARY = date(2020, 12, 1), date(2021, 1, 1)
 
 # Day, user, device, source, funnel steps taken after the start, and amount. The days are Mondays and Tuesdays.
@@ -170,7 +171,7 @@ def test_period_detail(query):
 
 
 def test_weekday_seasonality(query):
-    quiet = [(1, index, name, 0, 0.0, 0.0, 0.0) for index, name in enumerate("Wed Thu Fri Sat Sun".split(), start=2)]
+    quiet = [(1, index, name, 0, 0.0, 0.0, 0.0) for index, name in enumerate(WEEKDAYS[2:], start=2)]
     assert_same_rows(
         query("weekday_seasonality", "view_id = 1").collect(),
         [(1, 0, "Mon", 2, 250.0, 125.0, 1.0), (1, 1, "Tue", 2, 65.0, 32.5, 0.26), *quiet],
@@ -303,7 +304,7 @@ def test_trend_dashboard(query):
         "card": [(*total, None) for total in totals.items()],
         "trend": [("2020-12-31", 0.0, 0.0), ("2021-01-01", 90.0, 45.0), ("2021-01-08", 30.0, 40.0)],
         "mark": [("2021-01-08", 30.0, None), ("2021-01-01", 90.0, None), ("2020-12-31", 0.0, None)],
-        "detail": [("revenue", 30.0, -2 / 3), ("sessions", 10.0, -0.5), ("session_cvr", 0.3, 0.2), ("aov", 10.0, -7 / 9)],
-        "weekday": [(name, 60.0 * (name == "Fri"), float(name == "Fri")) for name in "Mon Tue Wed Thu Fri Sat Sun".split()],
+        "detail": list(zip(CARD_METRICS, [30.0, 10.0, 0.3, 10.0], [-2 / 3, -0.5, 0.2, -7 / 9])),
+        "weekday": [(name, 60.0 * (name == "Fri"), float(name == "Fri")) for name in WEEKDAYS],
     }
     assert_same_rows(query("trend_dashboard").collect(), page(panels))
