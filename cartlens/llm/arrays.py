@@ -116,28 +116,33 @@ def pack_columns(*columns: np.ndarray) -> bytes:
     """Equally long integer columns as one value for a shuffle or a file.
 
     Each column is cut into the planes of its bytes, less those that are all zero. The planes differ
-    widely in how much they vary, so each is compressed on its own.
+    widely in how much they vary, so each is compressed on its own. An ascending first column is
+    stored as its differences.
     """
     columns = [np.ascontiguousarray(column).astype("<u8") for column in columns]
+    ascends = bool(np.all(columns[0][1:] >= columns[0][:-1]))
+    if ascends:
+        columns[0] = np.diff(columns[0], prepend=np.uint64(0))
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
     planes = [column.view(np.uint8)[byte::8].copy() for column, width in zip(columns, widths) for byte in range(width)]
     if len(columns[0]) >= _LEAST_COMPRESSED_ROWS:
         planes = [min(plane, _CODEC.compress(plane), key=len) for plane in planes]
-    header = np.array([len(columns[0]), len(columns), *widths, *map(len, planes)], "<u4")
+    header = np.array([len(columns[0]), len(columns), ascends, *widths, *map(len, planes)], "<u4")
     return b"".join([header, *planes])
 
 
 def unpack_columns(packed: Sequence[bytes | np.ndarray], columns_if_none: int = 0) -> np.ndarray:
     """The columns of any number of packed values, concatenated, as the rows of a signed 64-bit matrix."""
-    shapes = [np.frombuffer(value, "<u4", 2).tolist() for value in packed]
-    bounds = offsets_of([rows for rows, _columns in shapes])
-    matrix = np.zeros((shapes[0][1] if shapes else columns_if_none, bounds[-1], 8), np.uint8)
-    for value, (rows, columns), first in zip(packed, shapes, bounds):
-        widths = np.frombuffer(value, "<u4", columns, 8).tolist()
-        places = [(column, byte) for column, width in enumerate(widths) for byte in range(width)]
-        start = 4 * (2 + columns + len(places))
-        for (column, byte), size in zip(places, np.frombuffer(value, "<u4", len(places), 8 + 4 * columns).tolist()):
-            plane, start = memoryview(value)[start : start + size], start + size
-            plane = plane if size == rows else _CODEC.decompress(plane, rows)
-            matrix[column, first : first + rows, byte] = np.frombuffer(plane, np.uint8)
-    return matrix.view("<i8")[:, :, 0]
+    shapes = [np.frombuffer(value, "<u4", 3).tolist() for value in packed]
+    bounds = offsets_of([shape[0] for shape in shapes])
+    matrix = np.zeros((shapes[0][1] if shapes else columns_if_none, bounds[-1]), "<i8")
+    for value, (rows, columns, ascends), first in zip(packed, shapes, bounds):
+        own, widths = matrix[:, first : first + rows], np.frombuffer(value, "<u4", columns, 12).tolist()
+        planes = [column.view(np.uint8)[byte::8] for column, width in zip(own, widths) for byte in range(width)]
+        start = 4 * (3 + columns + len(planes))
+        for plane, size in zip(planes, np.frombuffer(value, "<u4", len(planes), 12 + 4 * columns).tolist()):
+            stored, start = memoryview(value)[start : start + size], start + size
+            plane[:] = np.frombuffer(stored if size == rows else _CODEC.decompress(stored, rows), np.uint8)
+        if ascends:
+            np.cumsum(own[0], out=own[0])
+    return matrix

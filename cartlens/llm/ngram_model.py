@@ -100,13 +100,17 @@ def _received(batches: Batches, columns: int) -> np.ndarray:
     return unpack_columns([parcel for (parcel,) in column_values(batches, "parcel") if parcel], columns)
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _write_vocabulary(shard: int, batches: Batches, folder: str) -> Batches:
     """Words are ranked by frequency, so that common words get small ids, which take fewer bits."""
     hashes, counts = _received(batches, 2)
     hashes, positions = np.unique(hashes, return_inverse=True)
     totals = np.bincount(positions, counts).astype(np.int64)
     by_rank = np.argsort(-totals, kind="stable")
-    arrays = {"hashes": hashes, "ranks": np.argsort(by_rank).astype(np.uint32), "counts": totals[by_rank]}
+    arrays = {"hashes": hashes, "ranks": _narrowed(np.argsort(by_rank)), "counts": _narrowed(totals[by_rank])}
     file = write_arrays(folder, f"vocabulary-{shard:06d}", arrays)
     yield file_row(shard=shard, file=file, words=len(hashes), tokens=int(totals.sum()))
 
@@ -166,7 +170,7 @@ def _write_trie(shard: int, batches: Batches, shared: Broadcast) -> Batches:
 
 
 def _write_followers(shard: int, batches: Batches, folder: str) -> Batches:
-    followers = np.bincount(*_received(batches, 2)).astype(np.int64)
+    followers = _narrowed(np.bincount(*_received(batches, 2)))
     file = write_arrays(folder, f"followers-{shard:06d}", {"followers": followers})
     yield file_row(shard=shard, file=file, words=len(followers), tokens=0)
 

@@ -29,10 +29,25 @@ def code_book(bits: int) -> np.ndarray:
     return np.append(np.logspace(0, -DECADES, (1 << bits) - 1), 0)
 
 
-def quantise(probabilities: np.ndarray, bits: int) -> np.ndarray:
-    """Probabilities above 0 as packed codes of ``bits`` bits."""
+def quantise(probabilities: np.ndarray, bits: int) -> dict[str, np.ndarray]:
+    """Probabilities above 0 as codes of ``bits`` bits.
+
+    Most n-grams occur once and have the same code. So a bitmap marks the others, and only theirs are stored.
+    """
     steps = (1 << bits) - 2
-    return pack_fields(np.rint(-np.log10(probabilities) * steps / DECADES).clip(0, steps), bits)
+    codes = np.rint(-np.log10(probabilities) * steps / DECADES).clip(0, steps).astype(np.int64)
+    usual = np.bincount(codes, minlength=1).argmax(keepdims=True)
+    unusual = np.packbits(np.pad(codes != usual, (0, -len(codes) % 64)), bitorder="little").view("<u8")
+    before = offsets_of(np.bitwise_count(unusual)).astype("<u4")
+    return {"usual": usual, "unusual": unusual, "before": before, "codes": pack_fields(codes[codes != usual], bits)}
+
+
+def read_codes(arrays: Arrays, bits: int, positions: np.ndarray) -> np.ndarray:
+    """The codes at some positions of what :func:`quantise` made."""
+    up_to_here = arrays["unusual"][positions >> 6] << (63 - (positions & 63)).view(np.uint64)
+    stored = arrays["before"][positions >> 6].astype(np.int64) + np.bitwise_count(up_to_here << np.uint64(1))
+    codes = read_fields(arrays["codes"], bits, stored).view(np.int64)
+    return np.where(up_to_here >> np.uint64(63), codes, arrays["usual"])
 
 
 def lexical_order(grams: np.ndarray) -> np.ndarray:
@@ -71,11 +86,12 @@ def build_trie(
         bases = offsets_of(np.append(0, words)[pointers[1:]] * (children > 0))
         arrays |= nested(f"pointers{level}", elias_fano.encode(pointers))
         arrays |= nested(f"words{level}", elias_fano.encode(np.append(0, bases[parents] + words), searchable=True))
-        arrays[f"shares{level}"] = quantise((own - discount) / totals[parents], bits)
+        arrays |= nested(f"shares{level}", quantise((own - discount) / totals[parents], bits))
         if level == 2:
             followers = children
         else:
-            arrays[f"leftovers{level - 1}"] = quantise(np.where(children, discount * children / totals, 1), bits)
+            leftovers = np.where(children, discount * children / totals, 1)
+            arrays |= nested(f"leftovers{level - 1}", quantise(leftovers, bits))
         totals = own
     return arrays, followers
 
@@ -112,7 +128,7 @@ class TrieShard:
             nodes = self._children(level, parents[is_new], words[is_new])[np.cumsum(is_new) - 1]
             found, parents = found[nodes >= 0], nodes[nodes >= 0]
             for name, if_unseen in ((f"shares{level}", (1 << self._bits) - 1), (f"leftovers{level}", 0)):
-                if name in self._arrays:
+                if codes := section(name, self._arrays):
                     rows.append(np.full(grams.shape[1], if_unseen, np.uint16))
-                    rows[-1][found] = read_fields(self._arrays[name], self._bits, parents)
+                    rows[-1][found] = read_codes(codes, self._bits, parents)
         return np.array(rows)
