@@ -26,6 +26,14 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def document(text_hashes: Column | str) -> Column:
+    """``document``: the id and the text hash as one join key, in which null ids are equal.
+
+    The type is fixed, since a cast on one side of a join would cost that side another shuffle.
+    """
+    return F.struct(doc_id(), text_hashes).cast("struct<doc_id: long, text_hash: long>").alias("document")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the printed id leaves ``fold`` when divided by ``folds``; false without an id."""
     return (F.crc32(doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -39,9 +47,11 @@ def total_bytes(docs: DataFrame) -> int:
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` of ``chosen``.
 
-    Repeats are merged inside each task first, and the join reuses that one shuffle of the texts.
+    Of repeats that differ in other columns, the one stays whose other columns come first as JSON.
+    They are merged inside each task first, and the join reuses that one shuffle of the texts.
     """
-    whole_row = F.struct("*").alias("row")
-    distinct = docs.select(F.struct(doc_id(), text_hash()).alias("document"), whole_row).dropDuplicates(["document"])
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias("document"))
-    return distinct.join(wanted, "document", "left_semi").select("row.*")
+    keyed = docs.select(document(text_hash()), F.struct("*").alias("row"))
+    distinct = keyed.groupBy("document").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+    wanted = chosen.select(document("text_hash")).distinct()
+    # A semi join would be pushed below the merging, and the texts would be shuffled for each.
+    return distinct.join(wanted, "document").select("row.*")

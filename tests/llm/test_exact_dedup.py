@@ -11,20 +11,21 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact_dedup
+from cartlens.llm.corpus import keep_documents
 from cartlens.llm.exact_dedup import MAX_DEPTH, Directory, HashIndex, drop_exact_duplicates, find_exact_duplicates
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 
-def expected_verdicts(rows: list[tuple]) -> list[tuple]:
+def expected_outcomes(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for key, text in rows:
         groups[text or ""].append(key)
-    verdicts = []
+    outcomes = []
     for text, keys in groups.items():
         keys.sort(key=lambda key: (key is None, -(key or 0)))
         digest = hashlib.sha256(text.encode()).hexdigest()
-        verdicts += [(key, keys[0], len(keys), place == 0, digest) for place, key in enumerate(keys)]
-    return verdicts
+        outcomes += [(key, keys[0], len(keys), place == 0, digest) for place, key in enumerate(keys)]
+    return outcomes
 
 
 def copied_rows(keys: range) -> list[tuple]:
@@ -32,13 +33,26 @@ def copied_rows(keys: range) -> list[tuple]:
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (20, "Same"), (21, "same"), (22, "same "), (23, "é"), (24, "é")]
-    docs, expected = documents(spark, rows), expected_verdicts(rows)
+    rows = [*odd_rows(), (20, "Same"), (21, "same"), (22, "same "), (23, "é"), (24, "e\u0301")]
+    docs, expected = documents(spark, rows), expected_outcomes(rows)
     assert bag(find_exact_duplicates(docs).drop("text_hash")) == bag(expected)
 
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id")) == bag(verdict[:1] for verdict in expected if verdict[3])
+    assert bag(kept.select("doc_id")) == bag(outcome[:1] for outcome in expected if outcome[3])
+
+
+def test_of_repeats_that_differ_elsewhere_always_the_same_one_stays(spark):
+    rows = [(1, "same", language) for language in ("ul", "ka", "ze")]
+    assert [drop_exact_duplicates(documents(spark, given)).first().lang for given in (rows, rows[::-1])] == ["ka"] * 2
+
+
+def test_choosing_documents_shuffles_their_texts_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chosen = session.createDataFrame([(1, 2)], "doc_id long, text_hash long")
+    kept = keep_documents(session.read.parquet(f"{sample_dir}/documents.parquet"), chosen)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
 def test_an_empty_table(spark):
@@ -47,7 +61,7 @@ def test_an_empty_table(spark):
 
 def test_colliding_hashes_are_told_apart_by_their_bytes(spark, tmp_path):
     rows, index = copied_rows(range(500)), HashIndex(spark, str(tmp_path), bucket_bytes=4_000, key_bits=2)
-    assert bag(index.add(documents(spark, rows), "all").drop("text_hash")) == bag(expected_verdicts(rows))
+    assert bag(index.add(documents(spark, rows), "all").drop("text_hash")) == bag(expected_outcomes(rows))
     assert index.entries().select("key").distinct().count() == 4
 
 
@@ -64,7 +78,7 @@ def test_the_index_grows_batch_by_batch(spark, tmp_path):
     index.add(documents(spark, first), "first")
     depth = index.directory().depth
 
-    expected = [verdict for verdict in expected_verdicts(first + second) if verdict[0] >= 60]
+    expected = [outcome for outcome in expected_outcomes(first + second) if outcome[0] >= 60]
     for _attempt in range(2):
         assert bag(index.add(documents(spark, second), "second").drop("text_hash")) == bag(expected)
     assert index.directory().depth > depth
