@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -17,29 +18,37 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.arrays import run_bounds
 from cartlens.session import unless_configured
-from cartlens.sources.files import Scratch, write_bytes
+from cartlens.sources.files import Scratch, qualified, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
 MAX_TASKS = 100_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: weakref.WeakSet = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
+def _archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{Scratch(spark, 'code').new_folder()}/{_PACKAGE.name}-tasks.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
+    return content.getvalue()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and keep batches of text small unless their size is set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    with _supplying:
+        # Imported from an archive, the library has been sent with the application already.
+        if spark.sparkContext not in _supplied and _PACKAGE.is_dir():
+            path = qualified(spark, f"{Scratch(spark, 'code').new_folder()}/{_PACKAGE.name}-tasks.zip")
+            write_bytes(spark, path, _archive())
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -47,27 +56,33 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return unless_configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def _then_release(batches: Batches) -> Batches:
+    """A worker outlives its task, and Arrow would keep the task's memory from the workers of later ones."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, *arguments: object) -> DataFrame:
     """Run ``function(batches, *arguments)`` over each partition."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(function(batches, *arguments)), schema)
 
 
 def map_groups(
     rows: DataFrame, key: str, function: Callable[..., Batches], schema: str, *arguments: object
 ) -> DataFrame:
     """Run ``function(value, batches, *arguments)`` over the stream of rows of each value of ``key``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def apply(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(values[0].as_py(), batches, *arguments)
+        yield from _then_release(function(values[0].as_py(), batches, *arguments))
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
 def map_column(spark: SparkSession, column: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """``function`` of a column, as a column of type ``kind`` that is computed once however often it is used."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
