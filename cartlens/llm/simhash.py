@@ -5,7 +5,11 @@ point. A differing bit moves one coordinate by one, so the Manhattan distance of
 lower bound on the Hamming distance of their fingerprints. Points within distance ``r`` differ in at
 most ``r`` coordinates. With the coordinates in ``g`` groups, they therefore share a unit cell in one
 of the grids that leave out ``r`` groups. Only points of one cell are compared: first by the lower
-bound, then exactly. No link is lost.
+bound, then exactly.
+
+Near copies of one text crowd into a few cells, where comparing every pair would cost the square of
+their number. Such a cell is first compared in separate blocks, which already connects most of it.
+Only the points outside its largest group are then compared with all the others. No connection is lost.
 """
 
 from __future__ import annotations
@@ -78,16 +82,24 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
     return [int(np.bitwise_or.reduce(np.concatenate(chosen))) for chosen in combinations(groups, kept)]
 
 
-def _tiles(cells: DataFrame, tile_points: int, scratch: Scratch) -> DataFrame:
-    """Give each point the ``tile`` in which it is compared. A crowded cell gets one for each two of its blocks."""
-    crowded = cells.groupBy("cell").count().where(F.col("count") > tile_points)
-    sizes = scratch.stage(crowded.select("cell", F.ceil(2 * F.col("count") / tile_points).alias("blocks")))
-    own = F.pmod(F.xxhash64("bits"), "blocks")
-    other = (own + F.col("step")) % F.col("blocks")
+def _remaining_tiles(members: DataFrame, tile_points: int, scratch: Scratch) -> DataFrame:
+    """Tiles in which every two points of a cell meet, unless both are in the cell's largest ``component``.
+
+    The other points, the strays, fill the first blocks of the cell. A tile is one of those and any other block.
+    """
+    groups = members.groupBy("cell", "component").count()
+    sizes = groups.groupBy("cell").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.ceil(2 * (F.sum("count") - F.max("count")) / tile_points).alias("stray_blocks"),
+        F.ceil(2 * F.max("count") / tile_points).alias("main_blocks"),
+    )
+    strays, is_stray, draw = F.col("stray_blocks"), F.col("component") != F.col("largest"), F.xxhash64("bits")
+    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "main_blocks"))
+    partners = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
     return (
-        cells.join(sizes, "cell", "left")
-        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.col("blocks") - 1)))
-        .select(F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"), "bits")
+        members.join(scratch.stage(sizes.where(strays > 0)), "cell")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "bits")
     )
 
 
@@ -136,17 +148,39 @@ def _hex(bits: str) -> Column:
     return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
+def _edges(tiles: DataFrame, max_distance: int) -> DataFrame:
+    point = segment_counts(F.col("bits")).alias("point")
+    points = tiles.repartition("tile").sortWithinPartitions("tile").select("tile", point, "bits")
+    links = map_batches(points, _link_tiles, "a long, b long", max_distance)
+    return links.distinct().select(_hex("a").alias("a"), _hex("b").alias("b"))
+
+
+def _with_component(prints: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``component``; a fingerprint without a label is a component of its own."""
+    labelled = prints.withColumn("node", _hex("bits")).join(labels, "node", "left")
+    return labelled.select(*prints.columns, F.coalesce("component", "node").alias("component"))
+
+
 def link_fingerprints(distinct: DataFrame, max_distance: int, scratch: Scratch, tile_points: int = 1_024) -> DataFrame:
-    """The ``component`` of each of the ``distinct`` ``bits`` that has a link, by its hexadecimal ``fingerprint``."""
-    point = segment_counts(F.col("bits"))
+    """The ``component`` of each of the ``distinct`` ``bits`` that has a link, by its hexadecimal form ``node``."""
     masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(distinct.count(), max_distance)])
-    cells = distinct.select("bits", F.explode(masks).alias("mask")).select(
-        F.xxhash64("mask", point.bitwiseAND(F.col("mask"))).alias("cell"), "bits"
-    )
-    tiles = _tiles(cells, tile_points, scratch).repartition("tile").sortWithinPartitions("tile")
-    links = map_batches(tiles.select("tile", point.alias("point"), "bits"), _link_tiles, "a long, b long", max_distance)
-    edges = links.distinct().select(_hex("a").alias("a"), _hex("b").alias("b"))
-    return scratch.stage(connected_components(edges, scratch).withColumnRenamed("node", "fingerprint"))
+    cell = F.xxhash64("mask", segment_counts(F.col("bits")).bitwiseAND(F.col("mask")))
+
+    def in_cells(points: DataFrame) -> DataFrame:
+        return points.withColumn("mask", F.explode(masks)).withColumn("cell", cell)
+
+    counts = in_cells(distinct).groupBy("cell").count().where(F.col("count") > tile_points)
+    crowded = scratch.stage(counts.select("cell", F.ceil(F.col("count") / tile_points).alias("blocks")))
+    tile = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "bits"), "blocks")).alias("tile")
+    edges = _edges(in_cells(distinct).join(crowded, "cell", "left").select(tile, "bits"), max_distance)
+    labels = scratch.stage(connected_components(edges, scratch))
+    if crowded.isEmpty():
+        return labels
+
+    members = in_cells(_with_component(distinct, labels)).join(crowded, "cell").select("cell", "bits", "component")
+    further = _edges(_remaining_tiles(scratch.stage(members), tile_points, scratch), max_distance)
+    known = labels.where(F.col("node") != F.col("component"))
+    return scratch.stage(connected_components(further.union(known), scratch))
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -163,11 +197,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     document = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
     prints = scratch.stage(fingerprints(docs, shingle_words))
     distinct = scratch.stage(prints.groupBy("bits").agg(F.min(document).alias("first")))
-    labelled = scratch.stage(
-        distinct.withColumn("fingerprint", _hex("bits"))
-        .join(link_fingerprints(distinct, max_distance, scratch), "fingerprint", "left")
-        .select("bits", "first", F.coalesce("component", "fingerprint").alias("component"))
-    )
+    labelled = scratch.stage(_with_component(distinct, link_fingerprints(distinct, max_distance, scratch)))
     # Staged, so that both sides of the joins are plain shuffles and a large group's rows can be split.
     leaders = scratch.stage(labelled.groupBy("component").agg(F.min("first").alias("leader")))
     return prints.join(labelled.join(leaders, "component"), "bits").select(

@@ -65,7 +65,7 @@ def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("max_distance", "tile_points"), [(4, 1_024), (4, 20), (7, 1_024)])
+@pytest.mark.parametrize(("max_distance", "tile_points"), [(4, 1_024), (4, 20), (3, 2), (7, 1_024)])
 def test_no_link_is_lost_or_invented(spark, max_distance, tile_points):
     draw = random.Random(max_distance)
 
@@ -81,7 +81,7 @@ def test_no_link_is_lost_or_invented(spark, max_distance, tile_points):
     groups = defaultdict(set)
     with Scratch(spark, "test") as scratch:
         for row in link_fingerprints(fingerprint_table(spark, prints), max_distance, scratch, tile_points).collect():
-            groups[row.component].add(int(row.fingerprint, 16))
+            groups[row.component].add(int(row.node, 16))
     expected = [group for group in all_pairs_groups(prints, max_distance) if len(group) > 1]
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
@@ -99,7 +99,10 @@ def test_points_are_the_bit_counts_of_the_segments(spark):
         assert all(point >> at & 3 == (1 << (bits >> at & 3).bit_count()) - 1 for at in range(0, 64, 2))
 
 
-def test_a_crowded_cell_is_spread_over_bounded_tiles(spark):
-    cells = spark.range(3_000).select(F.lit(7).alias("cell"), F.col("id").alias("bits"))
+@pytest.mark.parametrize(("strays", "most_rows"), [(0, 0), (10, 3_200), (3_000, 50_000)])
+def test_a_crowded_cell_makes_bounded_tiles_and_few_if_it_is_mostly_connected(spark, strays, most_rows):
+    members = spark.range(3_000).selectExpr("7 AS cell", "id AS bits", f"least(id, {strays}) AS component")
     with Scratch(spark, "test") as scratch:
-        assert simhash._tiles(cells, 400, scratch).groupBy("tile").count().agg(F.max("count")).first()[0] < 500
+        sizes = bag(simhash._remaining_tiles(members, 400, scratch).select("tile")).values()
+    assert max(sizes, default=0) < 500
+    assert sum(sizes) <= most_rows
