@@ -161,7 +161,7 @@ class HashIndex:
         if not self._table.holds(batch):
             text, one = whole_text().cast("binary"), F.lit(1).cast("long")
             self._insert(docs.select(key, text, doc_id(), one).toDF(*_CARRIED), rows, batch)
-        return self._verdicts(rows)
+        return self._outcomes(rows)
 
     @staticmethod
     def _loads(sizes: DataFrame, depth: int) -> np.ndarray:
@@ -191,7 +191,7 @@ class HashIndex:
         }
         self._table.replace_buckets(filled.withColumns(described).drop("is_chained"), batch)
 
-    def _verdicts(self, rows: DataFrame) -> DataFrame:
+    def _outcomes(self, rows: DataFrame) -> DataFrame:
         """Match rows with their entries without moving a text again.
 
         The owner has compared every row's bytes, so a key with one entry needs no second look. Only

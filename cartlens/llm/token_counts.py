@@ -54,23 +54,23 @@ class PrefixCounter:
         self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
         self._memo = ChunkMemo(lambda chunks: pa.array(map(self._steps, chunks.to_pylist()), pa.binary()))
 
-    def _may_follow(self, previous: int, token: int, verdicts: dict[int, bool]) -> bool:
+    def _may_follow(self, previous: int, token: int, outcomes: dict[int, bool]) -> bool:
         """Whether the merge rules leave these two tokens as they are."""
         merged = self._model.tokenize(self._spellings[previous] + self._spellings[token])
-        verdict = [part.id for part in merged] == ([token] if previous == _NO_TOKEN else [previous, token])
+        outcome = [part.id for part in merged] == ([token] if previous == _NO_TOKEN else [previous, token])
         if self._remembered < _REMEMBERED_PAIRS:
-            verdicts[previous] = verdict
+            outcomes[previous] = outcome
             self._remembered += 1
-        return verdict
+        return outcome
 
     def _piece_counts(self, piece: str, spelling: str, before: int) -> list[int]:
         """The count after each character of a piece that the split pattern leaves whole."""
         last, counts, done = [_NO_TOKEN], [before], 0
-        for end, (token, reach, verdicts) in self._tokens.iter(spelling):
+        for end, (token, reach, outcomes) in self._tokens.iter(spelling):
             if end == done:
                 previous = last[end - reach]
-                verdict = verdicts.get(previous)
-                if verdict or verdict is None and self._may_follow(previous, token, verdicts):
+                outcome = outcomes.get(previous)
+                if outcome or outcome is None and self._may_follow(previous, token, outcomes):
                     last.append(token)
                     counts.append(counts[end - reach] + 1)
                     done += 1

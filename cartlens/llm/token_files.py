@@ -122,6 +122,7 @@ def write_token_files(
     settings = (folder, share_vocabulary(spark, vocabulary_path), end_id, shard_tokens)
     with Scratch(spark, "token-files") as scratch:
         shards = scratch.stage(map_batches(ordered, _write_shards, f"place long, {_SHARD}", *settings))
+        # One row per shard, so a single window is enough.
         in_order = Window.orderBy("place")
         numbered = {
             "shard": F.row_number().over(in_order) - 1,

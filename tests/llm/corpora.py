@@ -54,7 +54,7 @@ def odd_rows(long_words: int = 30_000) -> list[tuple[int | None, str | None]]:
         (None, orphan),
         (None, orphan),
         (None, None),
-        (8, "Üñí 中文 😀\x00 it's  we'll <|endoftext|>\r\n\n x"),
+        (8, "Üñí 中文 😀\x00 it's  we'll\u00a0<|endoftext|>\r\n\n x"),
         (-(2**63), prose(draw, 30)),
         (2**63 - 2, prose(draw, 30)),
         (9, prose(draw, long_words)),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -153,3 +156,9 @@ def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows, left):
         docs = spark.read.parquet(str(tmp_path / name))
         assert (docs.dtypes, docs.count()) == (given.dtypes, count)
     assert packing(spark, docs, str(tmp_path)).where("piece = 0").count() == left[-1]
+
+
+def test_the_operators_that_write_files_from_tasks_survive_lost_work(data_root):
+    names = ["ngram_scores", "repeated_passages", "token_shards", "exact_duplicates"]
+    command = [sys.executable, "-m", "tests.llm.losing_work", f"{data_root}/sf0.001", *names]
+    subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=900)

@@ -58,7 +58,7 @@ def test_array_files_round_trip_under_names_of_their_own(tmp_path):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("abAÉé\x00\x1c  \t\n\v\f\r", max_size=60) | st.text("ab", min_size=15, max_size=26)))
+@given(st.lists(st.text("abAÉé\x00\x1c\u00a0 \t\n\v\f\r", max_size=60) | st.text("ab", min_size=15, max_size=26)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     expected = [text.encode().lower().split() for text in texts]
     hashes, offsets = literal_words(pa.array(texts, pa.string()))

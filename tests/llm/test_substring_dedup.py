@@ -75,7 +75,7 @@ def test_one_character_repeated_at_length(spark):
 def test_matches_do_not_cross_documents_and_the_rest_is_text(spark):
     rows = [(1, "abcdef"), (2, "ghijkl"), (3, "abcdefghijkl"), (4, "01234567é"), (5, "-01234567è")]
     found = remove_repeated_passages(documents(spark, rows, partitions=1), window=8).select("doc_id", "text")
-    assert bag(found) == bag([*rows[:4], (5, "-�")])
+    assert bag(found) == bag([*rows[:4], (5, "-\ufffd")])
 
 
 def test_an_empty_table_and_a_window_too_short(spark):

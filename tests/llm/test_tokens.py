@@ -18,7 +18,7 @@ from tests.llm.corpora import bag, documents, library_ids, odd_rows, prose, voca
 
 # Pieces around which the tokenizer's split pattern changes its mind.
 PIECES = [
-    *[" ", "  ", "\n", "\n\n", "\t", "\r\n", "\v", "\x1c", "\x00", "\x85", " ", " ", "　", "​"],
+    *[" ", "  ", "\n", "\n\n", "\t", "\r\n", "\v", "\x1c", "\x00", "\x85", "\u00a0", "\u2003", "\u3000", "\u200b"],
     *["'", "'re", "re", "ll", "ve", "s", "a", "A", "the", "é", "à", "中文", "😀", "1", "23", ".", ",", "!!", "-"],
     *["<|endoftext|>", "<|", "|>"],
 ]
