@@ -17,7 +17,7 @@ from cartlens.functions.events import (
 )
 from cartlens.functions.measures import or_zero
 from cartlens.functions.rows import one_row_each
-from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, in_sessions, summarize_visits, with_month
+from cartlens.operators.events import SESSION, TALLIES, TRAFFIC, USER, in_sessions, shared_visits, with_month
 from cartlens.periods import DateRange
 
 
@@ -207,11 +207,11 @@ def duplicate_revenue_impact(events: DataFrame) -> DataFrame:
 
 def split_sessions(activity: DataFrame) -> DataFrame:
     """The sessions with several dates or segments, which summed mart rows count more than once."""
-    day = F.col("event_dt")
+    day, visits = F.col("event_dt"), shared_visits(in_sessions(activity), ["steps", "event_count"])
+    # Matching by a hash leaves a plain shuffle on both sides, so that one session's visits can be split.
+    several = visits.groupBy(SESSION).count().where(F.col("count") > 1).select(F.xxhash64(SESSION).alias("hash"))
     return (
-        summarize_visits(in_sessions(activity))
-        .withColumn("visits", F.count("*").over(Window.partitionBy(SESSION)))
-        .where(F.col("visits") > 1)
+        visits.join(several, F.xxhash64(SESSION) == F.col("hash"), "left_semi")
         .groupBy(SESSION)
         .agg(
             F.min(day).alias("first_date"),

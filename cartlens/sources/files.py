@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -76,7 +77,7 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder for the life of the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -84,7 +85,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-"))
+    made_here = tempfile.TemporaryDirectory(prefix="cartlens-", ignore_cleanup_errors=True)
+    atexit.register(made_here.cleanup)
+    context.setCheckpointDir(made_here.name)
     return context.getCheckpointDir()
 
 

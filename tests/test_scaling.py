@@ -53,6 +53,7 @@ def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
 @pytest.mark.parametrize(
     "query",
     [
+        audits.split_sessions,
         audits.validate_raw_vs_mart,
         dashboards.daily_trend,
         dashboards.kpi_context,
@@ -190,6 +191,12 @@ def test_the_segments_of_one_user_or_of_none_are_not_gathered(splitting, operato
         assert most_rows_shuffled_to_a_task(splitting, result.toArrow) < HOT_ROWS / 3
 
 
+def test_the_segments_of_one_session_are_not_gathered(splitting):
+    with Scratch(splitting, "test") as scratch:
+        result = quality.split_sessions(flatten_events(scratch.stage(hot_log(splitting, "sources")), SEASON))
+        assert most_rows_shuffled_to_a_task(splitting, result.collect) < HOT_ROWS / 3
+
+
 def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
     events = flatten_events(hot_log(splitting, "account"), SEASON, keep=["user_id"])
 
