@@ -2,8 +2,9 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. Dual
 feasible functions give a number of sequences that no packing of the partition can beat. A partition
-that meets this bound is final. The others keep their full sequences and exchange the rest, which
-are packed again in new company.
+that meets this bound is final. In the others, the sequences first trade pieces among themselves so
+that many become exactly full. Partitions that still have a gap keep their full sequences and exchange
+the rest, which are packed again in new company.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import binary_array, owners, ranges
+from cartlens.llm.arrays import binary_array, groups_of, owners, ranges
 from cartlens.llm.corpus import doc_id, unicode_text
 from cartlens.llm.tasks import Batches, map_batches, map_groups, spread, text_slices
 from cartlens.llm.tokenizing import SLICE_BYTES, share_vocabulary, worker_encoder
@@ -86,6 +87,61 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
+class _Pool:
+    """Pieces that wait for a sequence. Their lengths are kept as a bit set, and as its mirror image."""
+
+    def __init__(self, lengths: np.ndarray, capacity: int) -> None:
+        self._capacity = capacity
+        self._pieces = {length: pieces[::-1].tolist() for length, pieces in groups_of(lengths)}
+        self._lengths = sum(1 << length for length in self._pieces)
+        self._mirrored = sum(1 << capacity - length for length in self._pieces)
+
+    def longest(self, room: int) -> int:
+        """The greatest length that fits into ``room``; 0 if none does."""
+        fitting = self._lengths & (2 << max(room, 0)) - 1
+        return max(fitting.bit_length() - 1, 0)
+
+    def next_lengths(self, room: int) -> list[int]:
+        """One or two lengths that fill ``room`` exactly, or else one that leaves room for two more if it can.
+
+        Of several pairs the most even is chosen, which saves the short pieces for the smallest holes.
+        """
+        if self._lengths >> room & 1:
+            return [room]
+        half = room // 2 if len(self._pieces.get(room // 2, ())) > 1 else (room - 1) // 2
+        if paired := self._lengths & (self._mirrored >> self._capacity - room) & (2 << half) - 1:
+            shorter = paired.bit_length() - 1
+            return [room - shorter, shorter]
+        shortest = (self._lengths & -self._lengths).bit_length() - 1
+        length = self.longest(room - 2 * shortest) or self.longest(room)
+        return [length] if length else []
+
+    def take(self, length: int) -> int:
+        """Remove the first piece of this length, and return its position."""
+        piece = self._pieces[length].pop()
+        if not self._pieces[length]:
+            self._lengths ^= 1 << length
+            self._mirrored ^= 1 << self._capacity - length
+        return piece
+
+
+def trade_pieces(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The sequence of each piece, if exactly full ones are put together first and :func:`best_fit` packs the rest.
+
+    Best fit looks one piece ahead, so where short pieces are scarce it leaves holes that nothing fits.
+    """
+    pool, chosen, full = _Pool(lengths, capacity), np.full(len(lengths), -1), 0
+    while first := pool.longest(capacity):
+        members, room = [pool.take(first)], capacity - first
+        while room and (more := pool.next_lengths(room)):
+            members += map(pool.take, more)
+            room -= sum(more)
+        if not room:
+            chosen[members], full = full, full + 1
+    chosen[chosen < 0] = full + best_fit(lengths[chosen < 0], capacity)
+    return chosen
+
+
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """A number of sequences that every packing of ``lengths`` needs.
 
@@ -117,13 +173,16 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _pack_partition(part: int, batches: Batches, capacity: int) -> Batches:
-    """Pack by best-fit decreasing, unless the sequences that the pieces came in are fewer."""
+    """Pack by best-fit decreasing, and trade pieces if that misses the bound. Never add to the sequences that came."""
     pieces = pa.Table.from_batches(batches).sort_by([("length", "descending"), ("row", "ascending")])
     lengths = pieces["length"].to_numpy()
     inherited = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)[1]
     sequence = min(best_fit(lengths, capacity), inherited, key=np.max)
+    bound = lower_bound(lengths, capacity)
+    if sequence.max() + 1 > bound:
+        sequence = min(sequence, trade_pieces(lengths, capacity), key=np.max)
     fills = np.bincount(sequence, lengths).astype(np.int64)
-    gap = len(fills) - lower_bound(lengths, capacity)
+    gap = len(fills) - bound
 
     order = np.argsort(sequence, kind="stable")
     sequence, lengths = sequence[order], lengths[order]

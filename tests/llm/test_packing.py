@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlens.llm.packing import assemble_sequences, best_fit, lower_bound, pack_pieces, token_pieces
+from cartlens.llm.packing import assemble_sequences, best_fit, lower_bound, pack_pieces, token_pieces, trade_pieces
 from tests.llm.corpora import bag, documents, library_ids, odd_rows
 
 
@@ -52,6 +52,27 @@ def test_best_fit_takes_the_fullest_sequence():
     assert best_fit(np.array([7, 5, 4, 1]), 10).tolist() == [0, 1, 1, 1]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.integers(1, 60), st.data())
+def test_trading_places_every_piece_and_overfills_nothing(capacity, data):
+    lengths = np.sort(data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=40)))[::-1]
+    fills = np.bincount(trade_pieces(lengths, capacity), lengths)
+    assert 0 < fills.min() <= fills.max() <= capacity
+
+
+def test_trading_finds_the_pairs_that_best_fit_misses():
+    lengths = np.array([5, 4, 4, 3, 2, 2])
+    assert best_fit(lengths, 10).max() + 1 == 3
+    assert trade_pieces(lengths, 10).tolist() == [0, 1, 1, 0, 0, 1]
+
+
+def test_a_corpus_with_few_short_pieces_meets_its_bound(spark):
+    lengths = np.sort(np.random.default_rng(6).lognormal(6, 0.5, 5_000).clip(1, 2_048).astype(int))[::-1]
+    packing = pack_pieces(spark.createDataFrame(lengths[:, None].tolist(), "length long"), 2_048)
+    sequences = checked_sequences(packing.pieces.collect(), 2_048)
+    assert len(sequences) == lower_bound(lengths, 2_048) < best_fit(lengths, 2_048).max() + 1
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark):
     rows, capacity = odd_rows(), 256
     expected = []
