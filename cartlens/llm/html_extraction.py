@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -24,7 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import unicode_text
-from cartlens.llm.page_trees import CONTENT, GROUPINGS, HEADER, HEADINGS, PROSE, Block, Node, parse_page
+from cartlens.llm.page_trees import (
+    CONTENT,
+    DOUBTFUL,
+    GROUPINGS,
+    HEADER,
+    HEADINGS,
+    PROSE,
+    Block,
+    Node,
+    Shape,
+    parse_page,
+)
 from cartlens.llm.tasks import Batches, column_values, map_batches
 from cartlens.sources.files import Scratch
 
@@ -43,7 +54,7 @@ class Slot:
     """A node of the wrapper, with the texts that the pages put into it."""
 
     def __init__(self, label: tuple) -> None:
-        self.label = label
+        self.label, self.shape = label, Shape(label)
         self.children: list[Slot] = []
         self.pages_with: Counter[str] = Counter()
         self.pages = self.blocks = self.chars = self.link_chars = 0
@@ -65,6 +76,8 @@ class Slot:
                 self.children.insert(after, partners.setdefault(child, Slot(child.label)))
             after = self.children.index(partners[child], after) + 1
             partners[child].absorb(child)
+        if node.children:
+            self.shape = Shape(self.label, tuple(child.shape for child in self.children))
 
     @cached_property
     def distinct_chars(self) -> int:
@@ -89,22 +102,21 @@ class Slot:
         return self.link_chars / self.chars
 
 
-def match_children(node: Node, slot: Slot) -> tuple[int, dict[Node, Slot]]:
-    """Simple tree matching: the most nodes that can be paired below two roots, keeping labels, levels and order.
+@lru_cache(maxsize=100_000)
+def _match_shapes(left: tuple[Shape, ...], right: tuple[Shape, ...]) -> tuple[int, list[tuple[int, int]]]:
+    """The size of the best matching of two rows of subtrees, and the positions that it pairs.
 
-    Also returns the pairs of children in such a matching.
+    Menus and tables repeat a few shapes many times, so each two shapes are matched only once.
     """
-    if not (node.children and slot.children):
-        return 0, {}
-    best = [[0] * (len(slot.children) + 1)]
-    for child in node.children:
+    best = [[0] * (len(right) + 1)]
+    for label, children in left:
         above, row = best[-1], [0]
-        for column, other in enumerate(slot.children):
-            paired = above[column] + 1 + match_children(child, other)[0] if child.label == other.label else 0
+        for column, other in enumerate(right):
+            paired = above[column] + 1 + _match_shapes(children, other.children)[0] if label == other.label else 0
             row.append(max(paired, row[-1], above[column + 1]))
         best.append(row)
 
-    partners, row, column = {}, len(node.children), len(slot.children)
+    pairs, row, column = [], len(left), len(right)
     while best[row][column]:
         if best[row][column] == best[row][column - 1]:
             column -= 1
@@ -112,28 +124,48 @@ def match_children(node: Node, slot: Slot) -> tuple[int, dict[Node, Slot]]:
             row -= 1
         else:
             row, column = row - 1, column - 1
-            partners[node.children[row]] = slot.children[column]
-    return best[-1][-1], partners
+            pairs.append((row, column))
+    return best[-1][-1], pairs
+
+
+def match_children(node: Node, slot: Slot) -> tuple[int, dict[Node, Slot]]:
+    """Simple tree matching: the most nodes that can be paired below two roots, keeping labels, levels and order.
+
+    Also returns the pairs of children in such a matching.
+    """
+    size, pairs = _match_shapes(node.shape.children, slot.shape.children)
+    return size, {node.children[row]: slot.children[column] for row, column in pairs}
 
 
 def _chars(nodes: Iterable[Node]) -> int:
     return sum(len(block.text) for node in nodes for block in node.blocks)
 
 
-def _readable(page: Node) -> list[Node]:
-    """The nodes with text that the markup does not rule out. Of a header, only headings remain.
+def _is_free_paragraph(node: Node) -> bool:
+    return node.tag == "p" and bool(node.blocks) and all(holder.role == CONTENT for holder in node.ancestors())
 
-    A claim is ignored on an element that wraps the article, such as a form around the whole page.
-    """
+
+def _wraps_article(node: Node, page: Node) -> bool:
+    """Whether an element holds the article whatever it claims to be, as a form around the whole page does."""
+    inside = node.descendants()
+    tags = {inner.tag for inner in inside}
+    if "main" in tags:
+        return True
+    titles = {"h1", "h2", "article"} if node.role == DOUBTFUL else {"h1"}
+    if "p" not in tags or not titles & tags or 2 * _chars(inside) <= _chars(page.descendants()):
+        return False
+    return "h1" in tags or not any(map(_is_free_paragraph, page.descendants()))
+
+
+def _readable(page: Node) -> list[Node]:
+    """The nodes with text that the markup does not rule out. Of a header, only headings remain."""
     nodes, found = [page], []
     for node in nodes:
-        inside = node.descendants() if node.role != CONTENT else ()
-        tags = {inner.tag for inner in inside}
-        if not inside or "main" in tags or {"h1", "p"} <= tags and 2 * _chars(inside) > _chars(page.descendants()):
+        if node.role == CONTENT or _wraps_article(node, page):
             nodes += node.children
             found.append(node)
         elif node.role == HEADER:
-            found += [inner for inner in inside if inner.tag in HEADINGS]
+            found += [inner for inner in node.descendants() if inner.tag in HEADINGS]
     return [node for node in found if node.blocks]
 
 
@@ -162,10 +194,6 @@ def _article_weights(readable: Sequence[Node]) -> Iterator[tuple[Node, float]]:
         yield node, weight * _ARTICLE_BONUS**hints
 
 
-def _shape(node: Node) -> list[tuple]:
-    return [inner.label for inner in node.descendants()]
-
-
 def _article_parts(main: Node) -> list[Node]:
     """The subtrees that make up the article around its main slot."""
     above = list(main.ancestors())
@@ -173,7 +201,7 @@ def _article_parts(main: Node) -> list[Node]:
     root = next((node for node in above if node.tag == "article"), nearest)
     if root.parent and main.slot.blocks == main.slot.pages and _chars(root.descendants()) == _chars([main]):
         # The container holds one paragraph only, so the others lie beside it.
-        alike = [node for node in root.parent.children if _shape(node) == _shape(root)]
+        alike = [node for node in root.parent.children if node.shape == root.shape]
         return alike + [node for node in root.parent.children if len(alike) > 1 and node.tag in _TEXT_PARTS]
     return [root]
 
@@ -214,6 +242,7 @@ def extract_cohort(htmls: Sequence[str]) -> list[str]:
     wrapper = Slot(())
     for page in pages.values():
         wrapper.absorb(page)
+    _match_shapes.cache_clear()
     readable = {html: _readable(page) for html, page in pages.items()}
     weights = {node: weight for nodes in readable.values() for node, weight in _article_weights(nodes)}
     article_slot = max(weights, key=weights.get).slot if weights else wrapper

@@ -30,13 +30,18 @@ _FURNITURE_WORDS = re.compile(
     r"pagination|popup|related|replies|reply|share|sharing|sidebar|signup|social|subscribe|toolbar"
 )
 _HEADER_WORDS = re.compile(r"header|masthead")
+# Names that tell what an element has, or what state it is in, and not what it is.
+_STATE_NAME = re.compile(r"(has|with|no|tag|category)[-_].*|.*[-_](open|closed|enabled|disabled|free)", re.IGNORECASE)
+# Names that are given to sidebars, but also to the layouts around an article and its sidebar.
+_LAYOUT_NAME = re.compile(r"(content|layout|main|page)[-_].*sidebar.*", re.IGNORECASE)
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MAY_HIDE = re.compile(r"hidden|none|class|id\s*=", re.IGNORECASE)
 
 # Beyond these, elements share a node with their parent or with a sibling, which bounds the cost of
@@ -44,7 +49,15 @@ _MAY_HIDE = re.compile(r"hidden|none|class|id\s*=", re.IGNORECASE)
 _MAX_DEPTH = 60
 _MAX_CHILDREN = 40
 
-CONTENT, HEADER, FURNITURE, HIDDEN = range(4)
+# What an element's markup claims it to be. A doubtful one is furniture unless the page has no other article.
+CONTENT, HEADER, DOUBTFUL, FURNITURE, HIDDEN = range(5)
+
+
+class Shape(NamedTuple):
+    """A subtree without its texts."""
+
+    label: tuple
+    children: tuple[Shape, ...] = ()
 
 
 class Block(NamedTuple):
@@ -58,7 +71,7 @@ class Block(NamedTuple):
 class Node:
     """All sibling elements of one ``label``. Containers with no name of their own stay apart."""
 
-    __slots__ = ("tag", "role", "label", "parent", "children", "blocks", "elements", "slot")
+    __slots__ = ("tag", "role", "label", "parent", "children", "blocks", "elements", "shape", "slot")
 
     def __init__(self, tag: str, name: str, role: int, parent: Node | None) -> None:
         self.tag, self.role, self.label, self.parent = tag, role, (tag, name, role), parent
@@ -93,21 +106,35 @@ class Node:
             node = node.parent
 
 
+def _claimed_words(names: list[str]) -> list[str]:
+    """The words in an element's names. Of a name in camel case, the first word counts on its own as well."""
+    claims = " ".join(name for name in names if not _STATE_NAME.fullmatch(name))
+    return re.findall("[a-z]+", claims.lower()) + re.findall(r"(?<!\S)[a-z]+(?=[A-Z][a-z]{2})", claims)
+
+
 @lru_cache(maxsize=4_096)
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
     """An element's first class or its id, less any serial number, and the role that its markup claims."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    claims = " ".join(name for name in names if not re.match(r"(has|with|no|tag|category)[-_]", name))
-    words = re.findall("[a-z]+", claims)
-    is_hidden = "hidden" in values or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # A heading's id only spells its text, for links to point at.
+    own_id = "" if tag in HEADINGS else values.get("id", "")
+    names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
+    words, style = _claimed_words(names), values.get("style", "").lower()
+    is_hidden = "hidden" in values or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", style)
     if is_hidden or tag in _UNREAD or tag not in _BLOCKS and any(map(_ADVERT_WORDS.fullmatch, words)):
         role = HIDDEN
+    elif tag == "form" or tag == "div" and any(map(_LAYOUT_NAME.fullmatch, names)):
+        role = DOUBTFUL
     elif tag in _FURNITURE or any(map(_FURNITURE_WORDS.fullmatch, words)):
         role = FURNITURE
     else:
         role = HEADER if tag == "header" or any(map(_HEADER_WORDS.fullmatch, words)) else CONTENT
-    return re.sub(r"[-_]\d+", "", names[0]) if names else "", role
+    return re.sub(r"[-_]\d+", "", names[0].lower()) if names else "", role
+
+
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are enough to show that one is no code point."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -123,7 +150,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if self._nodes[-1]:
             self._holder = self._nodes[-1]
-            self._pending.append(unescape(text))
+            self._pending.append(_decoded(text))
             self._link_chars += len(text) * self._in_link
 
     def end_block(self) -> None:
@@ -173,4 +200,6 @@ def parse_page(html: str) -> Node:
             else:
                 builder.open(tag, attributes)
     builder.end_block()
+    for node in reversed(builder.root.descendants()):
+        node.shape = Shape(node.label, tuple(child.shape for child in node.children))
     return builder.root

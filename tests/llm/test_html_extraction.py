@@ -27,6 +27,13 @@ LABELLED = {
     "classes": """<body><form><div class="page has-sidebar"><div id="top-nav">{menu}</div><div class="post post-{key}">
         <h1>{title}</h1><div class="entry">{first}<div hidden><p>{teaser}</p></div>{rest}</div></div>
         <div class="comments">{comments}</div><div class="sidebar"><p>{teaser}</p></div></div></form></body>""",
+    "layout": """<div class="content-sidebar-wrap"><article><h2>{title}</h2>{first}{rest}</article>
+        <aside>{teaser}</aside></div><footer><p>{notice}</p></footer>""",
+    "states": """<article class="post comments-open"><h2 id="related-work">{title}</h2>{first}{rest}</article>
+        <div class="main-sidebar"><h2>{teaser}</h2>{comments}</div>""",
+    "form": """<nav>{menu}</nav><form id="all"><div id="content"><h2>{title}</h2>{first}{rest}</div></form>""",
+    "camel": """<article><h1>{title}</h1>{first}<div CLASS="adSlot">{teaser}</div><iframe src="/clip"/>{rest}
+        <div class="commentList">{remarks}</div><form><h2>{stamp}</h2>{comments}</form></article>""",
 }
 # Markup that says nothing, so that only the comparison of pages can tell.
 UNLABELLED = {
@@ -101,6 +108,8 @@ def test_a_page_with_only_template_gives_nothing():
         ("<article><h2>A</h2><ul><li>b<li>c</ul>d<blockquote><p>e</blockquote></article>", "A\nb\nc\nd\ne"),
         ("<p>a<span style='display: none'>b<span>c</span></span><svg/>d<script>never closed", "ad"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
+        ("<form><p>Sign in to go on</p></form>", ""),
+        pytest.param(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;</p>", "\ufffd A", id="endless references"),
     ],
 )
 def test_text_rules(html, text):
@@ -131,6 +140,16 @@ def test_deep_wide_and_broken_pages_take_little_time():
     assert time.process_time() - started < 20
 
 
+def test_large_menus_of_unnamed_boxes_take_little_time():
+    menu = '<div><a href="/">link</a></div>'
+    for _level in range(3):
+        menu = f"<div>{menu * 12}</div>"
+    htmls, texts = zip(*site(menu + LABELLED["semantic"], 12))
+    started = time.process_time()
+    assert extract_cohort(htmls) == list(texts)
+    assert time.process_time() - started < 5
+
+
 def _pages(spark, rows: list[tuple]):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
 
