@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from cartlens.llm.arrays import hash_spans, text_bytes, translated
 
+# The first and last of the common Han characters, which are written without spaces between words.
+HAN = ("\u3400", "\u9fff")
+# Typographic spaces, dashes and quotes, East Asian punctuation, and the full-width forms of ASCII marks.
+_WIDE_MARKS = [("\u2000", "\u203f"), ("\u3000", "\u303f"), ("\uff01", "\uff0f"), ("\uff1a", "\uff20")]
+
 _SPACE = 0x20
 _BYTES = [bytes([byte]) for byte in range(256)]
 _BLANKS_TO_SPACES = b"".join(b" " if byte.isspace() else byte.lower() for byte in _BYTES)
@@ -21,24 +28,37 @@ def _spaced(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     return translated(data, table), offsets
 
 
-def _hashed(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of marked bytes starts, and its length."""
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts = np.ascontiguousarray(edges[::2])
-    return hash_spans(data, starts, edges[1::2] - starts), np.searchsorted(starts, offsets)
+    return starts, edges[1::2] - starts
+
+
+def _characters_in(data: np.ndarray, leads: np.ndarray, spans: Iterable[tuple[str, str]]) -> np.ndarray:
+    """Those ``leads`` at which a three-byte character of one of the inclusive ``spans`` starts."""
+    codes = sum(data[leads + byte].astype(np.int32) << 16 - 8 * byte for byte in range(3))
+    limits = [[int.from_bytes(character.encode(), "big") for character in span] for span in spans]
+    return leads[np.any([(first <= codes) & (codes <= last) for first, last in limits], axis=0)]
 
 
 def literal_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Whatever stands between ASCII white space, with A to Z in lower case; and each text's offset into the words."""
     data, offsets = _spaced(texts, _BLANKS_TO_SPACES)
-    return _hashed(data, offsets, data != _SPACE)
+    starts, lengths = _runs(data != _SPACE)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`literal_words`, but blind to all case and to punctuation."""
+    """Like :func:`literal_words`, but blind to all case and to punctuation. Each Han character is a word."""
     data, offsets = _spaced(pc.utf8_lower(texts), _MARKS_TO_SPACES)
     in_word = data != _SPACE
-    # In UTF-8, the Latin-1 signs start with C2, and typographic spaces, dashes and quotes with E2 80.
-    signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    marks = marks[data[marks + 1] == 0x80]
-    in_word[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return _hashed(data, offsets, in_word)
+    # In UTF-8, the Latin-1 signs start with C2, and the other marks and the Han characters with E2 or more.
+    signs, leads = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE2)
+    marks, han = (_characters_in(data, leads, spans) for spans in (_WIDE_MARKS, [HAN]))
+    in_word[signs[:, None] + np.arange(2)] = in_word[np.append(marks, han)[:, None] + np.arange(3)] = False
+    starts, lengths = _runs(in_word)
+    if len(han):
+        places = np.searchsorted(starts, han)
+        starts, lengths = np.insert(starts, places, han), np.insert(lengths, places, 3)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
