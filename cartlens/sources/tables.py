@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.sources.files import exists, glob, literal
+from cartlens.sources.files import exists, glob, literal, read_bytes, write_bytes
 
 SHARD = "shard"
 UNLABELLED = "write"
@@ -69,6 +69,14 @@ class Table:
         """The label of the newest finished write, if there is one."""
         return next((version.label for version in self._newest_first()), None)
 
+    def claim(self, job: str) -> None:
+        """Record the job that keeps this table, with its parameters, and refuse any other from then on."""
+        record = f"{self.path}/_job"
+        if not (claimed := read_bytes(self.spark, record).decode()):
+            write_bytes(self.spark, record, job.encode(), rewrite=True)
+        elif claimed != job:
+            raise ValueError(f"{self.path} belongs to '{claimed}' and cannot be resumed as '{job}'")
+
     def _started(self) -> list[Version]:
         return list(map(Version.at, glob(self.spark, self.path, f"{_ANY_NUMBER}_*")))
 

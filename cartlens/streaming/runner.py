@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartlens.session import is_local, unless_configured
-from cartlens.sources.files import Scratch, read_bytes, write_bytes
+from cartlens.sources.files import Scratch
 from cartlens.sources.tables import Table
 
 BATCH_LABEL = "stream-batch-"
@@ -65,11 +65,7 @@ def _claim(table: Table, job: str) -> None:
     """Refuse a table that the job's state does not describe: another job's, or its own under other parameters."""
     if not (table.current_label() or BATCH_LABEL).startswith(BATCH_LABEL):
         raise ValueError(f"{table.path} was written by another job; a stream needs a table of its own")
-    record = f"{table.path}/_job"
-    if not (claimed := read_bytes(table.spark, record).decode()):
-        write_bytes(table.spark, record, job.encode(), rewrite=True)
-    elif claimed != job:
-        raise ValueError(f"{table.path} belongs to '{claimed}' and cannot be resumed as '{job}'")
+    table.claim(job)
 
 
 def start(
