@@ -124,11 +124,11 @@ class HashIndex:
     """The distinct texts of all batches added so far, stored under ``folder``.
 
     ``bucket_bytes`` bounds what one task holds, except that a text is never cut. ``key_bits`` is the
-    length of the hash and must stay the same for an index; fewer bits only make the chains longer.
+    length of the hash; fewer bits only make the chains longer. An index refuses batches with another length.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = 32 << 20, key_bits: int = 64) -> None:
-        self._spark, self._bucket_bytes, self._key_mask = spark, bucket_bytes, -1 << 64 - key_bits
+        self._spark, self._bucket_bytes, self._key_bits = spark, bucket_bytes, key_bits
         self._table = _BucketTable(spark, folder, _ENTRY)
 
     def directory(self) -> Directory:
@@ -147,7 +147,8 @@ class HashIndex:
         empty. Of equal texts the largest id stays, and a null id only if all are null. Repeats
         each count towards ``group_size``, and just one of them is ``kept``.
         """
-        key = text_hash().bitwiseAND(self._key_mask).alias("key")
+        self._table.claim(f"hash index with keys of {self._key_bits} bits")
+        key = text_hash().bitwiseAND(-1 << 64 - self._key_bits).alias("key")
         rows = Scratch(self._spark, "exact-dedup").stage(
             docs.select(
                 F.monotonically_increasing_id().alias("row"),

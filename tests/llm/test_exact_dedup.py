@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact_dedup
@@ -63,6 +64,8 @@ def test_colliding_hashes_are_told_apart_by_their_bytes(spark, tmp_path):
     rows, index = copied_rows(range(500)), HashIndex(spark, str(tmp_path), bucket_bytes=4_000, key_bits=2)
     assert bag(index.add(documents(spark, rows), "all").drop("text_hash")) == bag(expected_outcomes(rows))
     assert index.entries().select("key").distinct().count() == 4
+    with pytest.raises(ValueError, match="keys of 2 bits"):
+        HashIndex(spark, str(tmp_path)).add(documents(spark, rows), "more")
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
