@@ -9,6 +9,7 @@ weights never see then fixes the temperature that turns their scores into probab
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass, replace
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import doc_id, unicode_text
 from cartlens.llm.tasks import Batches, column_values, map_batches, map_column, map_groups, spread
-from cartlens.sources.files import Scratch
+from cartlens.sources.files import Scratch, read_bytes, write_bytes
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -207,6 +208,22 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return _calibrated(LanguageModel(tuple(counts), idf, rows, sparse), examples.where(is_unseen))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model as a new file of NumPy arrays, so that one labelled corpus can serve any number of others."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **vars(model))
+    write_bytes(spark, path, content.getvalue())
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save_language_model` left at ``path``."""
+    if not (content := read_bytes(spark, path)):
+        raise FileNotFoundError(f"no language model at {path}")
+    with np.load(io.BytesIO(content)) as stored:
+        arrays = [stored[name] for name in ("idf", "rows", "weights")]
+        return LanguageModel(tuple(stored["languages"].tolist()), *arrays, float(stored["temperature"]))
+
+
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
     kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})

@@ -50,6 +50,15 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    path = str(tmp_path / "languages.npz")
+    with pytest.raises(FileNotFoundError):
+        language_id.load_language_model(spark, path)
+    language_id.save_language_model(spark, model, path)
+    loaded = language_id.load_language_model(spark, path)
+    assert all(loaded.predict(text) == model.predict(text) for _key, text, _language in labelled_rows(50, seed=5))
+
+
 def test_a_script_that_was_never_seen_is_rejected(spark, model):
     assert keep_identified(documents(spark, [(1, "これは日本語の文章です")]), model).collect() == []
 
