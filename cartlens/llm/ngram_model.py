@@ -52,7 +52,8 @@ from cartlens.llm.corpus import doc_id, total_bytes, whole_text
 from cartlens.llm.ngram_trie import NO_WORD, TrieShard, build_trie, code_book, lexical_order
 from cartlens.llm.tasks import Batches, column_values, freeing_shuffles, map_batches, map_groups, spread
 from cartlens.llm.words import literal_words
-from cartlens.sources.files import Scratch, exists, literal, qualified
+from cartlens.sources.files import Scratch, qualified
+from cartlens.sources.tables import SnapshotTable
 
 _END = np.uint64(0)
 # A trie shard gets the tokens of about one block, and a vocabulary shard the distinct words of several.
@@ -272,7 +273,8 @@ def train_ngram_model(
         raise ValueError("the order must be at least 2, the discount between 0 and 1, and bits from 2 to 16")
     spark = docs.sparkSession
     folder, texts = qualified(spark, folder), docs.select(F.lit(0).cast("long").alias("doc_id"), whole_text())
-    if exists(spark, f"{folder}/manifest"):
+    manifest = SnapshotTable(spark, f"{folder}/manifest")
+    if manifest.versions():
         raise FileExistsError(f"{folder} already holds a model")
     size = total_bytes(texts)
     block_bytes = block_bytes or block_bytes_for(size)
@@ -291,13 +293,13 @@ def train_ngram_model(
         tries = scratch.stage(_write_shards(grams, shards, _write_trie, shared))
         followers = _write_shards(tries.select(F.inline("parcels")), word_shards, _write_followers, folder)
         model = model._replace(follower_files=_listed(followers)["file"], trie_files=_listed(tries)["file"])
-    spark.createDataFrame([model[1:]], _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
+    manifest.replace(spark.createDataFrame([model[1:]], _MANIFEST).coalesce(1))
     return model
 
 
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that :func:`train_ngram_model` left in ``folder``."""
-    return NgramModel(qualified(spark, folder), *spark.read.parquet(f"{literal(folder)}/manifest").first())
+    return NgramModel(qualified(spark, folder), *SnapshotTable(spark, f"{folder}/manifest").read().first())
 
 
 def score_texts(docs: DataFrame, model: NgramModel, block_bytes: int | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import models
 
 from cartlens.llm.corpus import doc_id, unicode_text
-from cartlens.llm.tasks import Batches, map_batches, text_slices
+from cartlens.llm.tasks import Batches, map_batches, map_column, slice_bounds, text_slices
 from cartlens.llm.tokenizing import SLICE_BYTES, ChunkMemo, load_tokenizer, respects_chunks, share_vocabulary
 
 _REMEMBERED_PAIRS = 1_000_000
@@ -121,10 +121,19 @@ def _worker_counter(vocabulary: bytes) -> PrefixCounter:
     return PrefixCounter(vocabulary)
 
 
+def _chars_within(table: np.ndarray, budget: int) -> int:
+    return int(np.flatnonzero(table <= budget)[-1])
+
+
+def _check_budgets(*budgets: int) -> None:
+    if any(budget < 0 for budget in budgets):
+        raise ValueError("a budget cannot be negative")
+
+
 def _count(batches: Batches, vocabulary: Broadcast, budgets: Sequence[int], with_table: bool) -> Batches:
     for batch in text_slices(batches, SLICE_BYTES):
         tables = _worker_counter(vocabulary.value).tables(batch["text"])
-        longest = [[int(np.flatnonzero(table <= budget)[-1]) for budget in budgets] for table in tables]
+        longest = [[_chars_within(table, budget) for budget in budgets] for table in tables]
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
@@ -148,14 +157,31 @@ def count_prefix_tokens(
     A null or empty text has no tokens and the table ``[0]``. Ids are only passed on, so repeats and
     rows without an id are counted like any other. Texts of any length are counted whole.
     """
-    if any(budget < 0 for budget in budgets):
-        raise ValueError("a budget cannot be negative")
+    _check_budgets(*budgets)
     schema = "doc_id long, n_bytes long, n_tokens long, chars_within array<long>"
     schema += ", prefix_tokens array<int>" if with_table else ""
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
     return map_batches(docs.select(doc_id(), unicode_text()), _count, schema, vocabulary, tuple(budgets), with_table)
 
 
+def truncate_texts(docs: DataFrame, budget: int, vocabulary_path: str | None = None) -> DataFrame:
+    """Every row of ``docs``, with its ``text`` cut to the longest prefix that encodes to at most ``budget`` tokens.
+
+    Unlike decoding the first ids, this never splits a character. A null text becomes empty, other
+    columns stay as they are, and nothing is shuffled.
+    """
+    _check_budgets(budget)
+    vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
+
+    def fitting_chars(texts: pa.Array) -> pa.Array:
+        counter = _worker_counter(vocabulary.value)
+        slices = (counter.tables(texts[start:stop]) for start, stop in slice_bounds(texts, SLICE_BYTES))
+        return pa.array([_chars_within(table, budget) for tables in slices for table in tables], pa.int32())
+
+    n_chars = map_column(docs.sparkSession, unicode_text(), fitting_chars, "int")
+    return docs.withColumn("text", F.substring(unicode_text(), 1, n_chars))
+
+
 def tokens_in_prefix(n_chars: Column | int, table: str = "prefix_tokens") -> Column:
     """From a stored table, the token count of the first ``n_chars`` characters, or of all if there are fewer."""
     return F.get(table, F.least(F.lit(n_chars), F.size(table) - 1).cast("int"))

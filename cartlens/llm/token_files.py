@@ -3,7 +3,8 @@
 A shard is an array file (see :mod:`cartlens.llm.array_files`) with the concatenated ``ids`` of its
 documents, in 16 bits if the vocabulary allows. Their ``bounds`` and their ascending ``doc_ids`` are
 Elias-Fano sequences, so a document costs about two bytes of index where two 64-bit tables would
-take sixteen. The Parquet table ``manifest`` lists the shards in order; it is written last.
+take sixteen. The table ``manifest`` lists the shards in order. It is written last, and the corpus
+counts only once that write has finished.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from cartlens.llm.corpus import doc_id, unicode_text
 from cartlens.llm.elias_fano import EliasFano
 from cartlens.llm.tasks import Batches, column_values, map_batches, spread, text_slices
 from cartlens.llm.tokenizing import SLICE_BYTES, share_vocabulary, worker_encoder
-from cartlens.sources.files import Scratch, exists, qualified
+from cartlens.sources.files import Scratch, qualified
+from cartlens.sources.tables import SnapshotTable
 
 _SHARD = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _READ_TOKENS = 2 << 20
@@ -106,11 +108,12 @@ def write_token_files(
     A shard is closed once it has ``shard_tokens`` ids; no document is split, however long. A null
     or empty text is the end id alone. Rows without an id come first, rows that share an id are
     ordered by a hash of their text, and repeats are each written. A folder that already holds a
-    finished corpus is refused.
+    finished corpus is refused; after a stop, the same call can be made again.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
-    if exists(spark, f"{folder}/manifest"):
+    manifest = SnapshotTable(spark, f"{folder}/manifest")
+    if manifest.versions():
         raise FileExistsError(f"{folder} already holds token files")
     # The last key lets a range boundary fall between the repeats of one document.
     order = ["doc_id", F.xxhash64("text"), "origin"]
@@ -125,15 +128,15 @@ def write_token_files(
         # One row per shard, so a single window is enough.
         in_order = Window.orderBy("place")
         numbered = {
-            "shard": F.row_number().over(in_order) - 1,
+            "number": F.row_number().over(in_order) - 1,
             "start": F.sum("n_tokens").over(in_order) - F.col("n_tokens"),
         }
-        shards.withColumns(numbered).drop("place").write.parquet(f"{folder}/manifest")
+        manifest.replace(shards.withColumns(numbered).drop("place"))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``shard``: its ``file``, its range of ids, its sizes, and the ``start`` of its tokens."""
-    return spark.read.schema(f"{_SHARD}, shard int, start long").parquet(f"{folder}/manifest")
+    """One row per shard: its ``number`` and ``file``, its range of ids, its sizes, and the ``start`` of its tokens."""
+    return SnapshotTable(spark, f"{folder}/manifest").read()
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
@@ -159,6 +162,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers. Each shard is read by a task of its own.
     """
     manifest = read_manifest(spark, folder)
-    shards = spread(manifest, "shard", manifest.count())
+    shards = spread(manifest, "number", manifest.count())
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_batches(shards, _read_shards, schema, qualified(spark, folder))

@@ -11,7 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlens.llm.token_counts import PrefixCounter, count_prefix_tokens, longest_prefix, tokens_in_prefix
+from cartlens.llm.token_counts import (
+    PrefixCounter,
+    count_prefix_tokens,
+    longest_prefix,
+    tokens_in_prefix,
+    truncate_texts,
+)
 from cartlens.llm.token_files import TokenShard, read_manifest, read_token_files, write_token_files
 from cartlens.llm.tokenizing import Encoder
 from tests.llm.corpora import bag, documents, library_ids, odd_rows, prose, vocabulary_path
@@ -84,6 +90,19 @@ def test_a_stored_table_answers_truncation_and_budget_questions(spark, tmp_path)
     assert list(stored.select(*map(tokens_in_prefix, (0, 25, 999))).first()) == [0, expected[25], expected[-1]]
 
 
+@pytest.mark.parametrize("budget", [0, 9])
+def test_odd_rows_are_truncated_to_the_longest_prefix_that_fits(spark, budget):
+    def cut(text: str) -> str:
+        return text[: max(length for length, count in enumerate(prefix_counts(text)) if count <= budget)]
+
+    rows = odd_rows(long_words=100)
+    docs = documents(spark, rows)
+    truncated = truncate_texts(docs, budget)
+    assert truncated.columns == docs.columns
+    assert bag(truncated.select("doc_id", "text")) == bag((key, cut(text or "")) for key, text in rows)
+    assert truncate_texts(documents(spark, []), budget).collect() == []
+
+
 def _read_back(spark, folder: str) -> list[tuple]:
     """The documents in stored order, after checking that they leave no gap."""
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
@@ -119,3 +138,12 @@ def test_an_empty_corpus_is_stored_and_a_finished_one_is_not_overwritten(spark,
     assert _read_back(spark, str(tmp_path)) == []
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, [(1, "a")]), str(tmp_path), end_id=2)
+
+
+def test_a_stopped_write_is_not_read_and_can_be_made_again(spark, tmp_path):
+    folder = tmp_path / "corpus[eu]"
+    (folder / "manifest" / "000000001_write" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, str(folder))
+    write_token_files(documents(spark, [(1, "a")]), str(folder), end_id=2)
+    assert _read_back(spark, str(folder)) == [(1, (*library_ids("a"), 2))]
