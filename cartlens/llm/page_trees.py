@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
-from itertools import zip_longest
+from itertools import islice, zip_longest
 from typing import NamedTuple
 
 # HTML elements by what they mean for a page's text.
@@ -44,8 +45,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MAY_HIDE = re.compile(r"hidden|none|class|id\s*=", re.IGNORECASE)
 
-# Beyond these, elements share a node with their parent or with a sibling, which bounds the cost of
-# aligning two trees. No text is lost by that.
+# Beyond these, elements may share a node with their parent or with a sibling, which bounds the cost of
+# aligning two trees. No text and no role is lost by that.
 _MAX_DEPTH = 60
 _MAX_CHILDREN = 40
 
@@ -71,16 +72,25 @@ class Block(NamedTuple):
 class Node:
     """All sibling elements of one ``label``. Containers with no name of their own stay apart."""
 
-    __slots__ = ("tag", "role", "label", "parent", "children", "blocks", "elements", "shape", "slot")
+    __slots__ = ("tag", "role", "label", "parent", "depth", "children", "blocks", "elements", "shape", "slot")
 
     def __init__(self, tag: str, name: str, role: int, parent: Node | None) -> None:
         self.tag, self.role, self.label, self.parent = tag, role, (tag, name, role), parent
+        self.depth = parent.depth + 1 if parent else 0
         self.children: list[Node] = []
         self.blocks: list[Block] = []
         self.elements = 1
 
     def child(self, tag: str, name: str, role: int) -> Node:
-        """The node for one more element under this one."""
+        """The node for one more element under this one.
+
+        Below ``_MAX_DEPTH`` a path holds each tag and role once. Content that would repeat one joins
+        its parent, and any other element goes beside the one that it repeats.
+        """
+        if self.depth > _MAX_DEPTH:
+            for holder in islice(self.ancestors(), self.depth - _MAX_DEPTH):
+                if (holder.tag, holder.role) == (tag, role):
+                    return self if role == CONTENT else holder.parent.child(tag, name, role)
         is_crowded = len(self.children) >= _MAX_CHILDREN
         label = (tag, "" if is_crowded else name, role)
         if is_crowded or name or tag not in _BARE_CONTAINERS:
@@ -143,6 +153,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.root = self._holder = Node("body", "", CONTENT, None)
         self._tags = [""]
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._nodes: list[Node | None] = [self.root]  # None for an element whose text nobody sees.
         self._pending: list[str] = []
         self._link_chars, self._in_link, self._blocks = 0, False, 0
@@ -159,30 +170,36 @@ class _TreeBuilder:
                 self._holder.blocks.append(Block(self._blocks, line, min(self._link_chars, len(line))))
             self._pending, self._link_chars, self._blocks = [], 0, self._blocks + 1
 
+    def _close_innermost(self) -> str:
+        self._nodes.pop()
+        tag = self._tags.pop()
+        self._open_counts[tag] -= 1
+        return tag
+
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
         if not is_block and (tag in _VOID or attributes.endswith("/")):
             return
         self._in_link |= tag == "a"
         while tag in _CLOSED_BY.get(self._tags[-1], ()):
-            del self._tags[-1], self._nodes[-1]
+            self._close_innermost()
         node = self._nodes[-1]
         if node and (is_block or tag in _UNREAD or _MAY_HIDE.search(attributes)):
             name, role = _describe(tag, attributes)
             if role == HIDDEN:
                 node = None
-            elif is_block and len(self._tags) < _MAX_DEPTH:
+            elif is_block:
                 node = node.child(tag, name, role)
         if is_block or not node:
             self._tags.append(tag)
             self._nodes.append(node)
+            self._open_counts[tag] += 1
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a" and tag not in PROSE
-        innermost = self._tags[:-_MAX_DEPTH:-1]
-        if tag in innermost:
-            closed = innermost.index(tag) + 1
-            del self._tags[-closed:], self._nodes[-closed:]
+        is_open = self._open_counts.get(tag, 0) > 0
+        while is_open:
+            is_open = self._close_innermost() != tag
 
 
 def parse_page(html: str) -> Node:

@@ -116,6 +116,30 @@ def test_text_rules(html, text):
     assert extract_cohort([html]) == [text]
 
 
+@pytest.mark.parametrize("place", ["<main>", '<div class="ad">'])
+def test_a_picker_with_unclosed_options_hides_only_itself(place):
+    ((html, text),) = site(LABELLED["semantic"], 1)
+    picker = "<select>" + "".join(f"<option>{year}" for year in range(1_800, 2_000)) + "</select>"
+    assert extract_cohort([html.replace(place, picker + place)]) == [text]
+
+
+def test_an_end_tag_closes_its_element_at_any_depth():
+    assert extract_cohort([f"<nav>{'<div>menu' * 200}</nav><p>the article</p>"]) == ["the article"]
+
+
+@pytest.mark.parametrize("count", [1, 30])
+@pytest.mark.parametrize("name", LABELLED)
+def test_markup_keeps_its_meaning_at_any_depth(name, count):
+    htmls, texts = zip(*site("<div>" * 200 + LABELLED[name], count))
+    assert extract_cohort(htmls) == list(texts)
+
+
+def test_deeply_nested_replies_stay_out_of_an_article_in_a_misnamed_box():
+    replies = "".join(f'<div class="r{at}x reply">' for at in range(5_000)) + "<p>me too</p>"
+    html = f'{"<div>" * 200}<div class="modal"><h1>Title</h1><p>the whole article</p>{replies}'
+    assert extract_cohort([html]) == ["Title\nthe whole article"]
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     wrapper = Slot(())
     wrapper.absorb(parse_page("<div><p></div><div><h1></h1><p></p><ul></ul></div><nav></nav>"))
