@@ -9,8 +9,8 @@ import pandas as pd
 
 from cartlens.llm.arrays import groups_of, ranges, run_bounds
 
-# A phrase is looked up by this many of its first words, so the cost is the same however many lengths there are.
-_KEY_WORDS = 20
+# A phrase is looked up by up to this many of its first words, which bounds the lookups per word of a text.
+_KEY_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -59,9 +59,12 @@ class PhraseIndex:
 
 
 def index_of_runs(words: np.ndarray, offsets: np.ndarray, length: int) -> PhraseIndex:
-    """All runs of ``length`` words in some texts. A run that one text repeats is listed once for it."""
-    starts = ranges(offsets[:-1], (np.diff(offsets) - length + 1).clip(0))
+    """All runs of ``length`` words in some texts, once per text that has them, and each shorter text whole."""
+    lengths = np.diff(offsets)
+    starts = ranges(offsets[:-1], (lengths - length + 1).clip(0))
     text = np.searchsorted(offsets, starts, side="right")
     runs = pd.DataFrame({"text": text, "hash": _RunHashes(words).of_length(length)[starts]})
     starts = starts[~runs.duplicated().to_numpy()]
-    return PhraseIndex(words, starts, np.full(len(starts), length))
+    short = np.flatnonzero((lengths > 0) & (lengths < length))
+    sizes = np.append(np.full_like(starts, length), lengths[short])
+    return PhraseIndex(words, np.append(starts, offsets[short]), sizes)

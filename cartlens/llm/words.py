@@ -12,6 +12,8 @@ from cartlens.llm.arrays import hash_spans, text_bytes, translated
 
 # The first and last of the common Han characters, which are written without spaces between words.
 HAN = ("\u3400", "\u9fff")
+# Those, and other scripts without spaces: Thai, Lao, Tibetan and Burmese; Khmer; kana in full and half width.
+UNSPACED = (HAN, ("\u0e00", "\u109f"), ("\u1780", "\u17ff"), ("\u3040", "\u30ff"), ("\uff66", "\uff9f"))
 # Typographic spaces, dashes and quotes, East Asian punctuation, and the full-width forms of ASCII marks.
 _WIDE_MARKS = [("\u2000", "\u203f"), ("\u3000", "\u303f"), ("\uff01", "\uff0f"), ("\uff1a", "\uff20")]
 
@@ -49,16 +51,16 @@ def literal_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`literal_words`, but blind to all case and to punctuation. Each Han character is a word."""
+def plain_words(texts: pa.Array, unspaced: Iterable[tuple[str, str]] = (HAN,)) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`literal_words`, but blind to all case and to punctuation. Each ``unspaced`` character is a word."""
     data, offsets = _spaced(pc.utf8_lower(texts), _MARKS_TO_SPACES)
     in_word = data != _SPACE
-    # In UTF-8, the Latin-1 signs start with C2, and the other marks and the Han characters with E2 or more.
-    signs, leads = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE2)
-    marks, han = (_characters_in(data, leads, spans) for spans in (_WIDE_MARKS, [HAN]))
-    in_word[signs[:, None] + np.arange(2)] = in_word[np.append(marks, han)[:, None] + np.arange(3)] = False
+    # In UTF-8, the Latin-1 signs start with C2, and the other marks and the unspaced characters with E0 or more.
+    signs, leads = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE0)
+    marks, single = (_characters_in(data, leads, spans) for spans in (_WIDE_MARKS, unspaced))
+    in_word[signs[:, None] + np.arange(2)] = in_word[np.append(marks, single)[:, None] + np.arange(3)] = False
     starts, lengths = _runs(in_word)
-    if len(han):
-        places = np.searchsorted(starts, han)
-        starts, lengths = np.insert(starts, places, han), np.insert(lengths, places, 3)
+    if len(single):
+        places = np.searchsorted(starts, single)
+        starts, lengths = np.insert(starts, places, single), np.insert(lengths, places, 3)
     return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
