@@ -6,15 +6,20 @@ import atexit
 import re
 import tempfile
 import uuid
+import warnings
+from collections.abc import Sequence
 from contextlib import closing
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.session import is_local
+from cartlens.sources.copying import copy_pairs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PAIR = "source string, target string"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -67,6 +72,26 @@ def copy_content(spark: SparkSession, source: str, target: str) -> None:
         reading.transferTo(writing)
 
 
+def copy_in_tasks(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> None:
+    """Copy each source to its target in an existing folder, one task per file.
+
+    Some stores, or their credentials, are known to Hadoop alone. What a task cannot copy goes
+    through :func:`copy_content` instead, with a warning. So does everything under speculative
+    execution, where a task's second attempt could truncate the file that the first has finished.
+    """
+    if not pairs:
+        return
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        remaining = [(*pair, "spark.speculation is on") for pair in pairs]
+    else:
+        paths = [[qualified(spark, path) for path in pair] for pair in pairs]
+        listed = spark.createDataFrame(spark.sparkContext.parallelize(paths, len(paths)), _PAIR)
+        remaining = listed.mapInArrow(copy_pairs, f"{_PAIR}, error string").collect()
+    for source, target, error in remaining:
+        warnings.warn(f"no task could write {target}, so it is copied through Hadoop: {error}", stacklevel=2)
+        copy_content(spark, source, target)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return it."""
     file_system, path = _resolve(spark, folder)

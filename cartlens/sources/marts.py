@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.periods import DateRange
-from cartlens.sources.files import Scratch, copy_content, exists, glob, literal, read_bytes, write_bytes
+from cartlens.sources.files import Scratch, copy_in_tasks, exists, glob, literal, read_bytes, write_bytes
 from cartlens.sources.history import VisitHistory
 from cartlens.sources.schemas import MARTS, REVENUE_LEDGER, Mart
 from cartlens.sources.tables import UNLABELLED, SnapshotTable
@@ -86,12 +85,11 @@ class CsvExport:
             folder = scratch.new_folder()
             rows.orderBy(*self._mart.grain).write.csv(folder, **_CSV_DIALECT, nullValue="", emptyValue='""')
             self._mark(None)
-            for number, (part, _earlier) in enumerate(zip_longest(glob(self._spark, folder, "*.csv"), published)):
-                target = f"{self.path}/part-{number:05d}.csv"
-                if part:
-                    copy_content(self._spark, part, target)
-                else:
-                    write_bytes(self._spark, target, f"{','.join(self._mart.columns)}\n".encode(), rewrite=True)
+            parts = glob(self._spark, folder, "*.csv")
+            targets = [f"{self.path}/part-{number:05d}.csv" for number in range(max(len(parts), len(published)))]
+            copy_in_tasks(self._spark, list(zip(parts, targets)))
+            for target in targets[len(parts) :]:
+                write_bytes(self._spark, target, f"{','.join(self._mart.columns)}\n".encode(), rewrite=True)
         self._mark(label)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cartlens.periods import DateRange
+from cartlens.sources import files as hadoop_files
 from cartlens.sources.event_log import EventShards, read_event_log
 from cartlens.sources.feed import FeedStore, parse_feed
 from cartlens.sources.files import Scratch, shared_folder
@@ -180,6 +181,27 @@ def test_a_smaller_export_replaces_a_larger_one_in_place_and_spares_other_files(
         CsvMartStore(spark, str(tmp_path)).write("daily_kpi_mart", frame(spark, months, MARTS["daily_kpi_mart"].schema))
 
 
+def test_tasks_copy_an_export_as_it_shrinks_and_grows(spark, tmp_path, monkeypatch):
+    name, scattered = "monthly_kpi_mart", spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(hadoop_files, "copy_content", lambda *_paths: pytest.fail("copied outside a task"))
+    exports = CsvMartStore(scattered, str(tmp_path))
+    for count in (11, 2, 12):
+        months = [(date(2020, month, 1), month) for month in range(1, count + 1)]
+        exports.write(name, frame(scattered, months, MARTS[name].schema))
+        assert sorted(exports.read(name).select("month", "sessions").collect()) == months
+        # Hadoop leaves checksums beside whatever it writes, and the first export has no spare files for it to write.
+        assert count != 11 or not list((tmp_path / name).glob(".part-*.crc"))
+
+
+def test_an_export_reaches_a_store_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./exports", tmp_path.as_uri())
+    name, exports = "monthly_kpi_mart", CsvMartStore(spark, "viewfs://shop/exports")
+    with pytest.warns(UserWarning, match="through Hadoop"):
+        exports.write(name, frame(spark, [(date(2020, 1, 1), 5)], MARTS[name].schema))
+    assert exports.read(name).first().sessions == 5
+
+
 @pytest.mark.parametrize("store", [MartStore, CsvMartStore])
 def test_a_folder_name_may_hold_pattern_characters(spark, tmp_path, store):
     name, marts = "monthly_kpi_mart", store(spark, str(tmp_path / "shop[eu] {a,b}*?"))
