@@ -186,8 +186,8 @@ class AppendTable(Table):
 class UpsertTable(Table):
     """A keyed table to which a write adds only the changed rows; the newest row of a key wins.
 
-    Every 8th write also takes in the 7 before it, every 64th the 63 before it, and so on. A read
-    thus opens a few folders per power of 8, and a row is rewritten once per power.
+    A read opens the latest full snapshot and the changes since. Every 8th write is a snapshot, or the
+    next one if that fails. It is marked as one when it has finished, and counts as changes until then.
     """
 
     _FAN_IN = 8
@@ -197,18 +197,13 @@ class UpsertTable(Table):
         self._keys = list(keys)
         self._columns = schema.fieldNames()
 
-    def _oldest_taken_in(self, number: int) -> int:
-        span = 1
-        while number % (span * self._FAN_IN) == 0:
-            span *= self._FAN_IN
-        return number - span + 1
-
     def _live(self) -> list[Version]:
-        """The finished writes that no later one has taken in."""
+        """The finished writes back to the latest snapshot, newest first."""
         live: list[Version] = []
-        for version in reversed(self._started()):
-            if (not live or version.number < self._oldest_taken_in(live[-1].number)) and self._is_finished(version):
-                live.append(version)
+        for version in self._newest_first():
+            live.append(version)
+            if exists(self.spark, f"{version.folder}/_SNAPSHOT"):
+                break
         return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -218,8 +213,12 @@ class UpsertTable(Table):
         """Insert or update the rows of ``changes``, which has at most one row per key."""
         number = self._next_number()
         rows = changes.select(*self._columns, F.lit(number).cast("long").alias("write_number"))
-        taken_in = [version.folder for version in self._live() if version.number >= self._oldest_taken_in(number)]
-        self._write(self._newest(rows.union(self._load(taken_in))) if taken_in else rows, label)
+        live = [version.folder for version in self._live()]
+        if number % self._FAN_IN and len(live) < self._FAN_IN:
+            self._write(rows, label)
+        else:
+            self._write(self._newest(rows.union(self._load(live))), label)
+            write_bytes(self.spark, f"{next(self._newest_first()).folder}/_SNAPSHOT", b"")
 
     def read(self) -> DataFrame:
         """The newest row of every key."""

@@ -222,6 +222,14 @@ def test_upserts_are_merged_over_time_even_if_a_merging_write_fails(spark, tmp_p
     assert len(table.superseded_folders()) == 7
 
 
+def test_a_snapshot_holds_every_key_and_supersedes_all_before_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
+    for key in range(16):
+        table.upsert(spark.range(key, key + 1, numPartitions=1))
+    assert {local(file).parent.name for file in table.read().inputFiles()} == {"000000016_write"}
+    assert sorted(row.id for row in table.read().collect()) == list(range(16))
+
+
 def test_dashboard_files_may_differ_in_column_order_and_month_format(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"month,sessions,revenue\r\n2020-11,3,1.5\r\n")
     (tmp_path / "b.csv").write_bytes(b"revenue,note,month\n\nn/a,x,2020-11-01\n")
