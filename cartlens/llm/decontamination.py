@@ -45,7 +45,6 @@ _LEAK = "doc_id long, text_hash long, item_id long, first_word long, cosine doub
 _LEAK_TYPES = (pa.int64(),) * 4 + (pa.float64(),) * 2 + (pa.bool_(),)
 # A long item is judged by this many words on either side of the retrieved passage's start.
 _EXCERPT_REACH = 64
-_FIT_TASKS = 8
 # So many words, such as "the answer is", may stand between a short item and its answer.
 _ANSWER_GAP = 8
 _CHARS_PER_WORD = 8
@@ -56,9 +55,9 @@ _SENTENCE_BORDER = re.compile(r'[\r\n\t.?!:;"“”«»。？！：「」]')
 class Search:
     """The settings of :func:`find_leaks`.
 
-    ``sample_documents`` bounds the documents that take part in the decomposition; frequencies and
-    the search cover all. A pass over the corpus serves ``blocks_per_pass`` blocks of about
-    ``block_words`` benchmark words, which bounds what is collected and broadcast.
+    Frequencies, the decomposition and the search each cover all documents. A pass over the corpus
+    serves ``blocks_per_pass`` blocks of about ``block_words`` benchmark words, which bounds what is
+    collected and broadcast.
     """
 
     copy_overlap: float = 0.7
@@ -69,7 +68,6 @@ class Search:
     min_cosine: float = 0.4
     min_presence: float = 0.4
     rank: int = 128
-    sample_documents: int = 500
     block_words: int = 10_000
     blocks_per_pass: int = 16
 
@@ -217,21 +215,14 @@ def _word_count(column: str) -> Column:
     return F.regexp_count(column, F.lit(rf"[{han}]|[\p{{L}}\p{{M}}\p{{N}}&&[^\x80-\xBF{han}]]+"))
 
 
-def _corpus_sample(texts: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` texts. The filter spares the tasks from sending their own best to the last step."""
-    draw = F.xxhash64("doc_id", "text_hash")
-    thinned = texts.where(F.pmod(draw, F.lit(max(texts.count() // max(2 * size, 1), 1))) == 0)
-    return thinned.orderBy(draw).limit(size).select("text", F.lit(None).cast("long").alias("block"))
-
-
-def _search_pass(texts: DataFrame, items: DataFrame, sample: DataFrame, search: Search) -> DataFrame:
+def _search_pass(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     listed = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     blocks = {
         number: BenchmarkBlock(listed.take(rows).combine_chunks().to_batches()[0])
         for number, rows in groups_of(listed["block"].to_numpy())
     }
     idf = inverse_frequencies(texts, blocks)
-    rows = items.select("text", "block").union(sample).repartition(_FIT_TASKS)
+    rows = items.select("text", "block").unionByName(texts.select("text"), allowMissingColumns=True)
     bases = latent_bases(rows, blocks, idf, search.rank)
     latent = [LatentIndex(blocks[number], idf[number], basis) for number, basis in bases.items()]
     indexes = [(own, index_of_runs(own.block.words, own.block.item_offsets, search.quotation_words)) for own in latent]
@@ -287,11 +278,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     texts = docs.select(doc_id(), text_hash(), unicode_text())
     draw, found = F.xxhash64("item_id", "text"), []
     if blocks:
-        sample = scratch.stage(_corpus_sample(texts, search.sample_documents))
         long_items = items.where(is_long).withColumn("block", F.pmod(draw, F.lit(blocks)))
         for first in range(0, blocks, search.blocks_per_pass):
             own = long_items.where(F.col("block").between(first, first + search.blocks_per_pass - 1))
-            found.append(scratch.stage(_search_pass(texts, own, sample, search)))
+            found.append(scratch.stage(_search_pass(texts, own, search)))
     for number in range(exact_passes):
         own = items.where(~is_long & (F.pmod(draw, F.lit(exact_passes)) == number))
         found.append(scratch.stage(_exact_pass(texts, own, search)))

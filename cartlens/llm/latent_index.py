@@ -1,7 +1,7 @@
 """Latent semantic retrieval of benchmark passages.
 
 A benchmark is cut into blocks of items, and each block gets a latent space over its own words: the
-leading right singular vectors of the TF-IDF matrix of its passages and of a sample of corpus
+leading right singular vectors of the TF-IDF matrix of its passages and of all corpus
 passages. The decomposition is randomised (Halko, Martinsson and Tropp, 2011). The matrix stays on
 the executors, which multiply it with thin matrices; only those are ever collected. Blocks keep the
 space rich enough to tell all their passages apart, however large the benchmark is.
@@ -9,7 +9,7 @@ space rich enough to tell all their passages apart, however large the benchmark
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import offsets_of, owners, ranges
+from cartlens.llm.arrays import groups_of, offsets_of, owners, ranges
+from cartlens.llm.corpus import total_bytes
 from cartlens.llm.tasks import Batches, column_values, map_batches, map_groups, text_slices
 from cartlens.llm.words import plain_words
 
@@ -29,8 +30,9 @@ PASSAGE_WORDS = 2 * STRIDE_WORDS
 SLICE_BYTES = 1 << 18
 
 _OVERSAMPLING = 10
-_DENSE_CELLS = 4 << 20
-# The weight of the corpus sample in the decomposition, as a share of that of a block's own passages.
+# A task sends its whole product however little it has read, so it is given this much text for each cell.
+_TEXT_BYTES_PER_CELL = 128
+# The weight of the corpus in the decomposition, as a share of that of a block's own passages.
 _CORPUS_WEIGHT = 0.25
 
 
@@ -157,31 +159,61 @@ def inverse_frequencies(texts: DataFrame, blocks: Mapping[int, BenchmarkBlock])
     return weights
 
 
-def _unit_rows(terms: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
-    """The TF-IDF rows of passages at unit length, a bounded number at a time."""
-    step = max(_DENSE_CELLS // len(idf), 1)
-    for first in range(0, len(bounds) - 1, step):
-        own = bounds[first : first + step + 1]
-        present = terms[own[0] : own[-1]]
-        rows = np.zeros((len(own) - 1, len(idf)), np.float32)
-        np.add.at(rows, (owners(np.diff(own)), present), idf[present])
-        rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows)).clip(1e-12)[:, None]
-        yield rows
+def _sparse_product(lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """A sparse matrix times ``thin``. Its entries are listed row by row, and each row has ``lengths`` of them."""
+    product, starts = np.zeros((len(lengths), thin.shape[1]), np.float32), offsets_of(lengths)
+    for length, rows in groups_of(lengths):
+        if length:
+            entries = starts[rows, None] + np.arange(length)
+            product[rows] = (values[entries][:, None] @ thin.take(columns[entries], axis=0))[:, 0]
+    return product
 
 
-def _multiply(batches: Batches, factors: Broadcast, sample_passages: float) -> Batches:
-    """Per block, this task's share of ``A.T @ A @ thin``. Rows without a block are the corpus sample."""
-    products = {}
+class _UnitRows:
+    """The sparse matrix ``A`` of the TF-IDF rows of some passages at unit length."""
+
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> None:
+        self.count = len(bounds) - 1
+        cells, repeats = np.unique((owners(np.diff(bounds)) * len(idf) + terms)[terms > 0], return_counts=True)
+        self._rows, self._terms = np.divmod(cells, len(idf))
+        weights = repeats * idf[self._terms]
+        lengths = np.sqrt(np.bincount(self._rows, weights**2)).clip(1e-12)
+        self._values = (weights / lengths[self._rows]).astype(np.float32)
+
+    def _times(self, thin: np.ndarray) -> np.ndarray:
+        return _sparse_product(np.bincount(self._rows, minlength=self.count), self._terms, self._values, thin)
+
+    def gram_product(self, thin: np.ndarray) -> np.ndarray:
+        """``A.T @ A @ thin``."""
+        lengths, by_term = np.bincount(self._terms, minlength=len(thin)), np.argsort(self._terms)
+        return _sparse_product(lengths, self._rows[by_term], self._values[by_term], self._times(thin))
+
+    def projected_gram(self, thin: np.ndarray) -> np.ndarray:
+        """``thin.T @ A.T @ A @ thin``."""
+        projected = self._times(thin)
+        return projected.T @ projected
+
+
+def _multiply(batches: Batches, factors: Broadcast, product_of: Callable) -> Batches:
+    """This task's number of passages, followed by the sum of their products. Rows without a block are the corpus.
+
+    Block ``n`` has its own passages under the key ``2 * n`` and those of the corpus under ``2 * n + 1``.
+    """
+    sums = {}
     for batch in text_slices(batches, SLICE_BYTES):
         row_blocks = batch["block"].fill_null(-1).to_numpy()
-        sample = plain_words(batch["text"].filter(row_blocks < 0))
-        for number, (block, idf, thin) in factors.value.items():
-            own = plain_words(batch["text"].filter(row_blocks == number))
-            sample_weight = _CORPUS_WEIGHT * min(len(block.passage_bounds) / sample_passages, 1)
-            for (words, offsets), weight in ((own, 1.0), (sample, sample_weight)):
-                for rows in _unit_rows(block.terms_of(words), even_passages(offsets), idf):
-                    products[number] = products.get(number, 0.0) + rows.T @ (weight * (rows @ thin))
-    yield from (_block_row(number, product) for number, product in products.items())
+        for owner in np.unique(row_blocks).tolist():
+            words, offsets = plain_words(batch["text"].filter(row_blocks == owner))
+            bounds, is_corpus = even_passages(offsets), owner < 0
+            for number in factors.value if is_corpus else factors.value.keys() & {owner}:
+                block, idf, thin = factors.value[number]
+                passages = _UnitRows(block.terms_of(words), bounds, idf)
+                key, product = 2 * number + is_corpus, product_of(passages, thin)
+                if key not in sums:
+                    sums[key] = np.zeros(1 + product.size)
+                sums[key][0] += passages.count
+                sums[key][1:] += product.ravel()
+    yield from (_block_row(key, values) for key, values in sums.items())
 
 
 def latent_bases(
@@ -189,28 +221,33 @@ def latent_bases(
 ) -> dict[int, np.ndarray]:
     """Per block, up to ``rank`` leading right singular vectors, as the columns of a matrix.
 
-    ``rows`` has the ``text`` and ``block`` of the benchmark items, and the corpus sample with a null
+    ``rows`` has the ``text`` and ``block`` of the benchmark items, and the whole corpus with a null
     block. Each of the ``passes`` sharpens a random subspace, and one more rotates it into place.
     """
-    spark = rows.sparkSession
-    words = rows.where(F.isnull("block")).agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0]
-    sample_passages = max((words or 0) / PASSAGE_WORDS, 1)
-
-    def gram_products(thin: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        factors = spark.sparkContext.broadcast({n: (blocks[n], idf[n], thin[n].astype(np.float32)) for n in blocks})
-        sums = _sums_by_block(map_batches(rows, _multiply, "block long, values binary", factors, sample_passages))
-        factors.unpersist()
-        return {number: values.reshape(thin[number].shape) for number, values in sums.items()}
-
+    context = rows.sparkSession.sparkContext
     spaces = {
         number: np.random.default_rng(number).standard_normal((block.size, min(rank + _OVERSAMPLING, block.size)))
         for number, block in blocks.items()
     }
+    task_bytes = _TEXT_BYTES_PER_CELL * max(sum(space.size for space in spaces.values()), 1)
+    rows = rows.coalesce(max(total_bytes(rows) // task_bytes, context.defaultParallelism))
+
+    def products(product_of: Callable, thin: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        factors = context.broadcast({n: (blocks[n], idf[n], thin[n].astype(np.float32, "C")) for n in blocks})
+        sums = _sums_by_block(map_batches(rows, _multiply, "block long, values binary", factors, product_of))
+        factors.unpersist()
+        totals = {}
+        for key, values in sorted(sums.items()):
+            number, is_corpus = divmod(key, 2)
+            weight = _CORPUS_WEIGHT / max(values[0] / len(blocks[number].passage_bounds), 1) if is_corpus else 1.0
+            totals[number] = totals.get(number, 0.0) + weight * values[1:].reshape(-1, thin[number].shape[1])
+        return totals
+
     for _ in range(passes):
-        spaces = {number: np.linalg.qr(product).Q for number, product in gram_products(spaces).items()}
+        spaces = {n: np.linalg.qr(product).Q for n, product in products(_UnitRows.gram_product, spaces).items()}
     bases = {}
-    for number, product in gram_products(spaces).items():
-        energies, rotation = np.linalg.eigh(spaces[number].T @ product)
+    for number, gram in products(_UnitRows.projected_gram, spaces).items():
+        energies, rotation = np.linalg.eigh(gram)
         is_spanned = energies > 1e-5 * energies[-1]
         bases[number] = spaces[number] @ rotation[:, is_spanned][:, ::-1][:, :rank]
     return bases

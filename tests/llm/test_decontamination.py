@@ -80,6 +80,24 @@ def test_the_randomised_basis_captures_as_much_as_the_exact_one(spark):
     assert np.sum((matrix @ basis) ** 2) > 0.999 * np.sum(np.linalg.svdvals(matrix)[:8] ** 2)
 
 
+def test_cosines_are_those_of_the_exact_decomposition_of_all_documents(spark):
+    draw, item = random.Random(10), [f"word{at}" for at in range(12)]
+    texts = [item + 4 * [word] for word in item]
+    texts += [draw.choices([*item, "other"], range(1, 14), k=draw.randint(1, 4)) for _ in range(2_000)]
+    counts = np.array([[text.count(word) for word in item] for text in [item, *texts]])
+    matrix = counts * (1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts[1:], axis=0))))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-12)
+    # Against an item of one passage, the whole corpus weighs half a passage.
+    matrix[1:] *= np.sqrt(0.5 / len(texts))
+    latent = matrix[: 1 + len(item)] @ np.linalg.svd(matrix, full_matrices=False).Vh[:4].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    leaks = sorted(find_leaks(docs, benchmark(spark, [(1, " ".join(item))]), Search(rank=4)).collect())
+    assert [leak.doc_id for leak in leaks] == list(range(len(item)))
+    np.testing.assert_allclose([leak.cosine for leak in leaks], latent[1:] @ latent[0], atol=1e-5)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_words=3_500, blocks_per_pass=2)])
 def test_recall_of_copies_and_paraphrases_without_false_alarms(spark, search):
     draw = random.Random(2)
