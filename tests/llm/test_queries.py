@@ -9,6 +9,7 @@ import subprocess
 import sys
 import zlib
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ import pytest
 
 import corpus_pipeline
 from cartlens.llm import duckdb_sql, queries
+from cartlens.llm.latent_index import LatentIndex
 from tests.llm.corpora import bag, documents, library_ids, odd_rows
 from tests.llm.test_ngram_model import PlainModel, assert_scores_match
 from tests.llm.test_packing import checked_sequences
@@ -145,6 +147,19 @@ def test_the_pipeline_packs_exactly_the_clean_documents(spark, sample_dir, texts
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == sorted(survivors)
 
 
+def test_the_decontamination_stage_learns_from_every_document(spark, tmp_path):
+    # The item and the documents are made up for the test. Only its one document can give a word of the answer a vector.
+    question, answer = " ".join(f"word{at}" for at in range(12)), [f"own{at}" for at in range(800)]
+    items = spark.createDataFrame([(1, question, " ".join(answer))], "item_id long, text string, answer string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, list(enumerate([*(f"word0 {word}" for word in answer), question])))
+    with patch("cartlens.llm.decontamination.LatentIndex", wraps=LatentIndex) as index:
+        kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()
+    block, _idf, basis = index.call_args.args
+    assert np.count_nonzero(np.linalg.norm(basis[block.answer_terms], axis=1) > 1e-6) == len(answer)
+    assert sorted(row.doc_id for row in kept) == list(range(len(answer)))
+
+
 @pytest.mark.parametrize(("rows", "left"), [(odd_rows(), [12, 8, 8, 7]), ([], [0, 0, 0, 0])], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows, left):
     items = spark.createDataFrame([(1, odd_rows()[4][1]), (None, None)], "item_id long, text string")
