@@ -1,17 +1,20 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 Features are the hashed n-grams of a whole text, weighted by TF-IDF and scaled to unit length. The
-document frequencies come from all labelled texts. The weights are learned from a bounded sample by
-follow-the-regularised-leader with an elastic net (McMahan and others, 2013): in each epoch every
-shard continues from the common state, and Spark averages the changes. A part of the sample that the
-weights never see then fixes the temperature that turns their scores into probabilities.
+document frequencies come from all labelled texts, and all of them are dealt into shards. The weights
+are learned by follow-the-regularised-leader with an elastic net (McMahan and others, 2013): in each
+epoch every shard continues from the common state, and Spark averages the changes. Every eighth text
+is kept from the weights and fixes the temperature that turns their scores into probabilities.
 """
 
 from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import doc_id, unicode_text
-from cartlens.llm.tasks import Batches, column_values, map_batches, map_column, map_groups, spread
+from cartlens.llm.tasks import Batches, column_values, freeing_shuffles, map_batches, map_column, spread
+from cartlens.session import unless_configured
 from cartlens.sources.files import Scratch, read_bytes, write_bytes
 
 UNDETERMINED = "und"
@@ -35,14 +39,15 @@ _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for
 _SHARD_EXAMPLES = 2_000
 _CALIBRATION_FOLDS = 8
 _TEMPERATURES = np.geomspace(0.02, 20, 241)
-_DRAWS = 1 << 52
+_FILE_TEXT_BYTES = 16 << 20
+# A task may send the whole state however little it has read, so it is given this much text for each cell.
+_TEXT_BYTES_PER_CELL = 16
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` bounds the labelled rows behind weights and temperature; languages get equal shares of it."""
+    """The settings of :func:`train_language_model`. Each of the ``epochs`` is a pass over all shards."""
 
-    max_examples: int = 12_000
     epochs: int = 3
     learning_rate: float = 0.5
     damping: float = 0.1
@@ -116,26 +121,43 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + documents))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int, shards: int) -> DataFrame:
-    """At most ``max_examples`` distinct texts, with their ``label``, ``shard`` and ``place`` in it."""
-    label = F.array_position(F.lit(list(counts)), F.col("lang")) - 1
-    limits = F.lit([_DRAWS * max_examples / len(counts) / count for count in counts.values()])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) < F.get(limits, label.cast("int")))
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("text"), "label")
+def _merge_copies(batches: Batches) -> Batches:
+    """A much repeated text then reaches its shard only once from each batch."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _examples(labelled: DataFrame, counts: dict[str, int], shards: int, tasks: int) -> DataFrame:
+    """Every distinct text with its ``label``, ``shard`` and ``is_unseen``, shard after shard in shuffled order.
+
+    ``counts`` has the distinct texts of each language. Averaging would lose a language that most shards
+    hardly see, so one with under half an equal share is cut into fewer parts, each for several shards.
+    """
+    label = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
+    merged = map_batches(labelled.select("text", label.alias("label")), _merge_copies, "text string, label int")
+    least = sum(counts.values()) / (2 * len(counts) * shards)
+    parts = F.lit([min(math.ceil(count / least), shards) for count in counts.values()])
+    dealt = merged.withColumn("parts", F.get(parts, "label")).withColumn(
+        "shard", F.explode(F.sequence(F.pmod(F.xxhash64("text"), "parts"), F.lit(shards - 1), "parts"))
+    )
+    # Counted by parts, a text has the same place in all its shards, so the weights see it in all or in none.
+    place = F.row_number().over(Window.partitionBy("shard", "parts").orderBy("draw", "label"))
     return (
-        drawn.select("text", label.alias("label"))
+        spread(dealt, "shard", min(shards, tasks))
         .distinct()
-        .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
-        .withColumn("place", F.row_number().over(shuffled))
-        .where(F.col("place") <= max_examples // shards)
+        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("is_unseen", place % _CALIBRATION_FOLDS == 0)
+        .where(~F.col("is_unseen") | (F.col("shard") < F.col("parts")))
+        .sortWithinPartitions("shard", "draw", "label")
+        .select("text", "label", "shard", "is_unseen")
     )
 
 
-def _run_epoch(_shard: int, batches: Batches, state: Broadcast, idf: Broadcast, training: Training) -> Batches:
-    """One pass over a shard. Emits by how much it changed each cell of the state."""
-    pull, squares = changed = state.value.copy()
-    for text, label in column_values(pa.Table.from_batches(batches).sort_by("place").to_batches(), "text", "label"):
-        features, values = _tf_idf(text, idf.value)
+def _run_shard(examples: Iterable[tuple], state: np.ndarray, idf: np.ndarray, training: Training) -> np.ndarray:
+    """By how much one pass over a shard changes each cell of the state."""
+    pull, squares = changed = state.copy()
+    for _shard, text, label in examples:
+        features, values = _tf_idf(text, idf)
         own_pull, before = pull.take(features, axis=0), squares.take(features, axis=0)
         weights = training.weights(own_pull, before)
         error = _softmax(values @ weights)
@@ -143,18 +165,26 @@ def _run_epoch(_shard: int, batches: Batches, state: Broadcast, idf: Broadcast,
         gradient = np.outer(values, error)
         squares[features] = after = before + gradient**2
         pull[features] = own_pull + gradient - weights * (np.sqrt(after) - np.sqrt(before)) / training.learning_rate
-    changed -= state.value
-    cells = np.flatnonzero(changed)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "change": changed.ravel()[cells]})
+    changed -= state
+    return changed
+
 
+def _run_epoch(batches: Batches, state: Broadcast, idf: Broadcast, training: Training) -> Batches:
+    """One pass over each of this task's shards. Emits the sum of their changes."""
+    changes = np.zeros(state.value.shape)
+    for _shard, examples in groupby(column_values(batches, "shard", "text", "label"), itemgetter(0)):
+        changes += _run_shard(examples, state.value, idf.value, training)
+    cells = np.flatnonzero(changes)
+    yield pa.record_batch({"cell": cells.astype(np.int32), "change": changes.ravel()[cells]})
 
-def _fit(examples: DataFrame, shards: int, classes: int, idf: np.ndarray, training: Training) -> np.ndarray:
+
+def _fit(examples: DataFrame, shards: int, size: int, classes: int, idf: np.ndarray, training: Training) -> np.ndarray:
     context = examples.sparkSession.sparkContext
     state, shared_idf = np.zeros((2, _FEATURES, classes), np.float32), context.broadcast(idf)
+    examples = examples.coalesce(max(size // (_TEXT_BYTES_PER_CELL * state.size), context.defaultParallelism))
     for _ in range(training.epochs):
         shared = context.broadcast(state)
-        settings = ("cell int, change float", shared, shared_idf, training)
-        changes = map_groups(spread(examples, "shard", shards), "shard", _run_epoch, *settings)
+        changes = map_batches(examples, _run_epoch, "cell int, change double", shared, shared_idf, training)
         cells, means = changes.groupBy("cell").agg((F.sum("change") / shards).cast("float")).toArrow().columns
         shared.unpersist()
         state.ravel()[cells.to_numpy()] += means.to_numpy()
@@ -182,30 +212,37 @@ def _calibrated(model: LanguageModel, unseen: DataFrame) -> LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
+    """Learn from the ``text`` and ``lang`` of all rows that have a label and a letter. They are shuffled once.
 
-    ``doc_id`` only serves to draw the sample, in which copies of a text count once. Without any such
-    row the model knows no language.
+    For weights and temperature, copies of a text count once. Without any such row the model knows no
+    language.
     """
-    has_label = docs.select(doc_id(), unicode_text(), F.col("lang").cast("string")).where(F.isnotnull("lang"))
+    spark = docs.sparkSession
+    has_label = docs.select(unicode_text(), F.col("lang").cast("string")).where(F.isnotnull("lang"))
     labelled = has_label.where(F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
+    by_language = labelled.groupBy("lang").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(F.xxhash64("text")).alias("texts"),
+        F.sum(F.octet_length("text")).alias("size"),
+    )
+    languages = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    if not counts:
+    if not languages:
         return LanguageModel((), np.ones(0), np.zeros(0, np.int32), np.zeros((1, 0)))
 
-    total = sum(counts.values())
-    idf = _inverse_frequencies(labelled, total)
-    shards = math.ceil(min(total, training.max_examples) / _SHARD_EXAMPLES)
-    with Scratch(docs.sparkSession, "language-id") as scratch:
-        examples = scratch.stage(_sample(labelled, counts, training.max_examples, shards))
-        is_unseen = F.col("place") % _CALIBRATION_FOLDS == 0
-        weights = _fit(examples.where(~is_unseen), shards, len(counts), idf, training)
+    counts, size = {own.lang: own.texts for own in languages}, sum(own.size for own in languages)
+    idf = _inverse_frequencies(labelled, sum(own.rows for own in languages))
+    shards = math.ceil(sum(counts.values()) / _SHARD_EXAMPLES)
+    files = max(size // _FILE_TEXT_BYTES, spark.sparkContext.defaultParallelism)
+    with Scratch(spark, "language-id") as scratch:
+        with freeing_shuffles(spark), unless_configured(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+            examples = scratch.stage(_examples(labelled, counts, shards, files))
+        weights = _fit(examples.where(~F.col("is_unseen")), shards, size, len(counts), idf, training)
         used = weights.any(axis=1)
         rows = (np.cumsum(used) * used).astype(np.int32)
         sparse = np.vstack([np.zeros_like(weights[:1]), weights[used]])
-        return _calibrated(LanguageModel(tuple(counts), idf, rows, sparse), examples.where(is_unseen))
+        return _calibrated(LanguageModel(tuple(counts), idf, rows, sparse), examples.where("is_unseen"))
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:

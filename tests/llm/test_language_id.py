@@ -90,6 +90,24 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, model):
 def test_the_sample_is_bounded_and_keeps_rare_languages(spark):
     rows = labelled_rows(3_000, seed=6)
     counts = {language: sum(row[2] == language for row in rows) for language in SYLLABLES}
-    labels = bag(language_id._sample(documents(spark, rows), counts, max_examples=300, shards=2).select("label"))
-    assert labels.total() <= 300
-    assert min(labels.values()) > 70
+    examples = language_id._examples(documents(spark, rows), counts, shards=2, tasks=2)
+    assert bag(examples.select("text", "label")) == bag((text, list(counts).index(lang)) for _key, text, lang in rows)
+    assert min(bag(examples.select("shard", "label")).values()) > 70
+
+
+def test_a_rare_language_reaches_every_shard_but_its_unseen_texts_reach_none(spark):
+    counts = {"ka": 2_000, "ul": 40}
+    rows = [(None, f"{lang} {number}", lang) for lang, count in counts.items() for number in range(count)]
+    examples = language_id._examples(documents(spark, rows * 2), counts, shards=10, tasks=3).collect()
+    fitted, unseen = (bag((row.text,) for row in examples if row.is_unseen == flag) for flag in (False, True))
+    assert bag(fitted.keys()) + unseen == bag((text,) for _key, text, _lang in rows)
+    assert {(text[:2], shards) for (text,), shards in fitted.items()} == {("ka", 1), ("ul", 10)}
+
+
+def test_the_model_does_not_depend_on_ids_order_or_partitions(spark):
+    rows = labelled_rows(20_000, seed=7)
+    by_language = [(None, text, lang) for _key, text, lang in sorted(rows, key=lambda row: row[2])]
+    first = train_language_model(documents(spark, rows).repartition(5))
+    second = train_language_model(documents(spark, by_language))
+    assert first.temperature == second.temperature
+    np.testing.assert_allclose(first.weights[first.rows], second.weights[second.rows], atol=1e-6)

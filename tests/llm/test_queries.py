@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cartlens.llm import duckdb_sql, queries
+from cartlens.llm import duckdb_sql, language_id, queries
 from cartlens.llm.latent_index import LatentIndex
 from tests.llm.corpora import bag, documents, library_ids, odd_rows
 from tests.llm.test_ngram_model import PlainModel, assert_scores_match
@@ -147,6 +147,24 @@ def test_the_pipeline_packs_exactly_the_clean_documents(spark, sample_dir, texts
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == sorted(survivors)
 
 
+def test_the_language_stage_learns_from_every_labelled_document(spark, tmp_path):
+    docs = documents(spark, [(key, f"{lang} {key}", lang) for key, lang in enumerate(["ka", "ka", "ul"] * 5_000)])
+    fit, calibrate, fitted, unseen = language_id._fit, language_id._calibrated, [], []
+
+    def noting_fit(examples, *settings):
+        fitted.extend(examples.select("text").collect())
+        return fit(examples, *settings)
+
+    def noting_calibration(model, examples):
+        unseen.extend(examples.select("text").collect())
+        return calibrate(model, examples)
+
+    with patch.multiple(language_id, _fit=noting_fit, _calibrated=noting_calibration):
+        assert corpus_pipeline.language_id(spark, docs, str(tmp_path)).count() == 15_000
+    assert len(fitted) + len(unseen) == 15_000
+    assert bag(fitted + unseen) == bag(docs.select("text"))
+
+
 def test_the_decontamination_stage_learns_from_every_document(spark, tmp_path):
     # The item and the documents are made up for the test. Only its one document can give a word of the answer a vector.
     question, answer = " ".join(f"word{at}" for at in range(12)), [f"own{at}" for at in range(800)]
