full_refresh_run: share one reduced copy of the log

Symptom: A refresh scanned the event log four times and read twelve rows for every event.
Evidence: Over 3.04 million events it read 37.9 million rows: 12.2 from the log, 14.7 from the audit's unreduced copy and 7.3 from the profile's own copy.
Fix: Reduce the log once to visits with their purchases kept apart, and let profile, audit and build read those. The quality checks sum event counts instead of counting rows. The event mix still reads three columns of the log, and the validation still recounts from raw events.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 982 s, shuffle 5.40 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.43 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 319 MB; at 6 GB of input CPU 5664 -> 3253 s, shuffle 32.56 -> 23.94 GB, spill 5.22 -> 0.00 GB, read 25.21 -> 14.40 GB, longest task 48 -> 17 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1335 -> 1048 s, shuffle 5.85 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.66 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 394 MB.

@@ -124,6 +124,16 @@ def summarize_visits(activity: DataFrame, apart: Sequence[str] = ()) -> DataFram
     return visits.withColumn(SESSION, session_key())
 
 
+def itemize_visits(events: DataFrame) -> DataFrame:
+    """Visits in parts: one row for the purchases of each ``transaction_id``, and one for all other events.
+
+    Only purchases keep their ``event_name`` and ``transaction_id``. That is enough for the quality checks as
+    well as the marts, and :func:`summarize_visits` puts the parts together.
+    """
+    of_purchases = {name: F.when(is_purchase(), F.col(name)) for name in ("event_name", "transaction_id")}
+    return summarize_visits(events.withColumns(of_purchases), apart=list(of_purchases))
+
+
 def shared_visits(activity: DataFrame, measures: Sequence[str] = ("steps", *TALLIES)) -> DataFrame:
     """Visits with the named ``measures``, from one scan for all the branches of a plan that read them."""
     visits = summarize_visits(activity).select(*VISIT_GRAIN, *measures)

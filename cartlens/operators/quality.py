@@ -43,12 +43,17 @@ def event_date_status(log: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
+def _events(condition: Column | bool = True) -> Column:
+    """How many events meet a condition. Summed rather than counted, so that a row may stand for several."""
+    return or_zero(F.sum(F.when(F.lit(condition), F.col("event_count"))))
+
+
 def missing_identifiers(events: DataFrame) -> DataFrame:
     """One row: how many events cannot be counted towards a user or towards a session."""
     return events.agg(
-        F.count("*").alias("events"),
-        F.count_if(F.isnull(USER)).alias("null_user_pseudo_id_events"),
-        F.count_if(F.isnull(SESSION)).alias("null_session_id_events"),
+        _events().alias("events"),
+        _events(F.isnull(USER)).alias("null_user_pseudo_id_events"),
+        _events(F.isnull(SESSION)).alias("null_session_id_events"),
     )
 
 
@@ -59,8 +64,8 @@ def _distinct_transactions() -> Column:
 def purchase_quality(events: DataFrame) -> DataFrame:
     """One row: purchase events against their transaction ids. Placeholder ids count as ids."""
     return events.agg(
-        F.count_if(is_purchase()).alias("purchase_events"),
-        F.count_if(is_purchase() & F.isnull("transaction_id")).alias("purchase_events_without_transaction_id"),
+        _events(is_purchase()).alias("purchase_events"),
+        _events(is_purchase() & F.isnull("transaction_id")).alias("purchase_events_without_transaction_id"),
         _distinct_transactions(),
         F.sum("revenue").alias("purchase_revenue"),
     )
@@ -72,7 +77,7 @@ def transaction_totals(events: DataFrame) -> DataFrame:
         events.where(is_purchase() & F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
-            F.count("*").alias("purchase_event_count"),
+            _events().alias("purchase_event_count"),
             F.sum("revenue").alias("revenue_sum"),
             F.min("event_dt").alias("first_date"),
             F.max("event_dt").alias("last_date"),
@@ -96,7 +101,7 @@ def revenue_reconciliation(events: DataFrame) -> DataFrame:
         with_month(events)
         .groupBy("month")
         .agg(
-            F.count_if(is_purchase()).alias("purchase_events"),
+            _events(is_purchase()).alias("purchase_events"),
             _distinct_transactions(),
             F.sum("revenue").alias("revenue_from_events"),
         )
@@ -108,7 +113,7 @@ def session_grain(events: DataFrame) -> DataFrame:
     return (
         with_month(events)
         .groupBy("month")
-        .agg(F.count_distinct(SESSION).alias("sessions"), F.count("*").alias("events"))
+        .agg(F.count_distinct(SESSION).alias("sessions"), _events().alias("events"))
         .withColumn("events_per_session", F.try_divide("events", "sessions"))
     )
 

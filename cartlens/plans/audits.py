@@ -21,9 +21,11 @@ from cartlens.sources.marts import MartStore
 from cartlens.sources.schemas import DATE
 from cartlens.sources.tables import UNLABELLED, SnapshotTable
 
+_EVENT_MIX = "profile_event_mix"
+
 PROFILES = {
     "profile_coverage": profile.coverage,
-    "profile_event_mix": profile.event_mix,
+    _EVENT_MIX: profile.event_mix,
     "profile_monthly_kpi": profile.monthly_kpis_by_event,
     "profile_daily_completeness": profile.daily_completeness,
 }
@@ -36,7 +38,7 @@ QUALITY_CHECKS = {
 }
 VALIDATIONS = ("validate_mart_summary", "validate_monthly_rollup", "validate_raw_vs_mart")
 
-_AUDITED_COLUMNS = ("event_dt", "event_name", USER, SESSION, "transaction_id", "revenue")
+_AUDITED_COLUMNS = ("event_dt", "event_name", USER, SESSION, "transaction_id", "event_count", "revenue")
 # A result set with several rows starts with one of these columns, which names its rows.
 _ROW_KEYS = ("event_name", "event_dt", "month", "transaction_id")
 
@@ -54,20 +56,30 @@ def store_results(
     return dict(zip(results, for_each(spark, store, results)))
 
 
-def profile_source(log: DataFrame, dates: DateRange) -> dict[str, DataFrame]:
-    """The four :data:`PROFILES`, from one pass over the log. They read from the shared folder."""
-    alike = flatten_events(log, dates).groupBy(USER, "session_number", "event_dt", "event_name")
+def profile_source(log: DataFrame, dates: DateRange, itemized: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four :data:`PROFILES`, from one pass over the log. They read from the shared folder.
+
+    A caller that has stored the ``itemized`` visits of these events spares that copy. Visits lack the event
+    names, so the event mix then reads the date, name and user columns of the log.
+    """
+    events = flatten_events(log, dates)
+    if itemized is not None:
+        return {name: compute(events if name == _EVENT_MIX else itemized) for name, compute in PROFILES.items()}
+    alike = events.groupBy(USER, "session_number", "event_dt", "event_name")
     merged = Scratch(log.sparkSession, "profile").stage(alike.agg(*merged_activity()))
     return {name: compute(merged.withColumn(SESSION, session_key())) for name, compute in PROFILES.items()}
 
 
-def audit_quality(log: DataFrame, dates: DateRange, output: str, label: str = UNLABELLED) -> dict[str, DataFrame]:
+def audit_quality(
+    log: DataFrame, dates: DateRange, output: str, label: str = UNLABELLED, itemized: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Store the five :data:`QUALITY_CHECKS` under ``output``.
 
-    All five see the same events: a narrow flat copy that is staged once and removed afterwards.
+    All five see the same events: a narrow flat copy that is staged once and removed afterwards, or
+    their ``itemized`` visits if the caller has stored those.
     """
     with Scratch(log.sparkSession, "audit") as scratch:
-        events = scratch.stage(flatten_events(log, dates).select(*_AUDITED_COLUMNS))
+        events = scratch.stage(flatten_events(log, dates).select(*_AUDITED_COLUMNS)) if itemized is None else itemized
         results = {name: check(events) for name, check in QUALITY_CHECKS.items()}
         return store_results(log.sparkSession, results, output, label)
 

@@ -56,19 +56,25 @@ def finish_build(marts: MartStore) -> None:
 
 
 def build_marts(
-    log: DataFrame, dates: DateRange, months: Comparison, output: str, label: str | None = None
+    log: DataFrame,
+    dates: DateRange,
+    months: Comparison,
+    output: str,
+    label: str | None = None,
+    itemized: DataFrame | None = None,
 ) -> MartStore:
     """Rebuild all six marts under ``output`` from the nested events of ``dates``, in one pass over the log.
 
     The visits are stored beside the marts, so that late events and further days can be added later.
     Each mart switches to its new rows at once. After a stop, run the build again; under the same
-    ``label`` it goes on where it stopped.
+    ``label`` it goes on where it stopped. A caller that has stored the ``itemized`` visits of these
+    events spares the pass over the log.
     """
     marts, batch = MartStore(log.sparkSession, output), Batch(BUILD, label or uuid.uuid4().hex, dates, months)
     if marts.history.current_label() != batch.label:
         if any(marts.table(name).current_label() == batch.name for name in VISIT_TABLES):
             raise ValueError(f"the marts under {output} hold another build named {batch.name!r}")
-        marts.history.add(summarize_visits(flatten_events(log, dates)), batch)
+        marts.history.add(summarize_visits(flatten_events(log, dates) if itemized is None else itemized), batch)
     finish_build(marts)
     return marts
 

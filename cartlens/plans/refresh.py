@@ -7,11 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.events import session_key
 from cartlens.functions.rows import union_all
+from cartlens.operators.events import SESSION, flatten_events, itemize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import audits
 from cartlens.plans.marts import build_marts, export_marts
 from cartlens.plans.parallel import for_each
+from cartlens.sources.files import Scratch
 from cartlens.sources.marts import CsvExport, CsvMartStore, MartStore
 from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import SnapshotTable
@@ -34,6 +37,9 @@ class Refresh:
     Every table is written under a label made of ``run_id`` and the parameters, and a stage is
     finished when all its tables carry that label. Starting the same run again therefore goes on
     at the first unfinished stage, while a new ``run_id`` refreshes everything.
+
+    Profile, audit and build share one reduced copy of the log, which is removed when the call ends.
+    The validation recounts from the log itself, so that it also checks that reduction.
     """
 
     def __init__(self, log: DataFrame, dates: DateRange, months: Comparison, output: str, run_id: str) -> None:
@@ -51,24 +57,34 @@ class Refresh:
 
     def run(self, through: str = "export") -> list[str]:
         """Run the unfinished stages up to and including ``through``, and return their names."""
+        wanted = list(STAGES)[: list(STAGES).index(through) + 1]
+        unfinished = [stage for stage in wanted if not self._is_finished(stage)]
+        with Scratch(self._spark, "itemized") as scratch:
+            # A build on its own reads the log at most once, and gains nothing from a copy.
+            itemized = self._itemized_visits(scratch) if {"profile", "audit"} & set(unfinished) else None
+            for stage in unfinished:
+                logger.info("refresh %s: starting stage %s", self._label, stage)
+                self._run_stage(stage, itemized)
+        return unfinished
+
+    def _itemized_visits(self, scratch: Scratch) -> DataFrame:
+        itemized = itemize_visits(flatten_events(self._log, self._dates))
+        return scratch.stage(itemized.drop(SESSION)).withColumn(SESSION, session_key())
+
+    def _run_stage(self, stage: str, itemized: DataFrame | None) -> None:
         log, dates, label = self._log, self._dates, self._label
 
         def store(results: dict[str, DataFrame]) -> None:
             audits.store_results(self._spark, results, self._checks, label)
 
         actions = {
-            "profile": lambda: store(audits.profile_source(log, dates)),
-            "audit": lambda: audits.audit_quality(log, dates, self._checks, label),
-            "build": lambda: build_marts(log, dates, self._months, self.marts.root, label),
+            "profile": lambda: store(audits.profile_source(log, dates, itemized)),
+            "audit": lambda: audits.audit_quality(log, dates, self._checks, label, itemized),
+            "build": lambda: build_marts(log, dates, self._months, self.marts.root, label, itemized),
             "validate": lambda: store(audits.validate_daily_mart(log, dates, self.marts)),
             "export": lambda: export_marts(self.marts, self.exports.root, label),
         }
-        wanted = list(STAGES)[: list(STAGES).index(through) + 1]
-        unfinished = [stage for stage in wanted if not self._is_finished(stage)]
-        for stage in unfinished:
-            logger.info("refresh %s: starting stage %s", label, stage)
-            actions[stage]()
-        return unfinished
+        actions[stage]()
 
     def _is_finished(self, stage: str) -> bool:
         return all(self.table(stage, name).current_label() == self._label for name in STAGES[stage])

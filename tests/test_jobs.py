@@ -7,8 +7,10 @@ from datetime import date
 
 import pytest
 
+from cartlens.operators.events import itemize_visits, summarize_visits
 from cartlens.periods import Comparison, DateRange
 from cartlens.plans import reports
+from cartlens.plans.audits import QUALITY_CHECKS
 from cartlens.plans.incremental import IncrementalMarts
 from cartlens.plans.marts import build_marts, build_scorecard
 from cartlens.plans.refresh import STAGES, Refresh
@@ -17,7 +19,7 @@ from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.schemas import MARTS
 from tests.compare import assert_same_rows
 from tests.messy_shop import messy_tables
-from tests.shop import event, frame, log_of, sql_rows, write_tables
+from tests.shop import event, flat, frame, log_of, sql_rows, write_tables
 from tests.stops import stopped_after_write
 
 
@@ -40,6 +42,29 @@ def test_an_interrupted_refresh_resumes_and_stores_every_result(spark, messy_dir
     assert_same_rows(merging.marts.read("daily_segment_mart").collect(), sql_rows(messy_dir, "merge_late_events"))
 
 
+def test_itemized_visits_count_repeated_events_and_those_without_identifiers(spark):
+    once = [
+        event("20201201", "purchase", order="T1", amount=2.0),
+        event("20201201", "view_item", order="T2", amount=9.0),
+        event("20201201", None, event_timestamp=None),
+        event("20201201", "purchase", user=None, amount=0.5),
+        event("20210101", "purchase", session=None, order=""),
+    ]
+    events, december, january = flat(spark, once * 2), date(2020, 12, 1), date(2021, 1, 1)
+    expected = {
+        "dq_missing_identifiers": [(10, 2, 4)],
+        "dq_purchase_quality": [(6, 2, 2, 5.0)],
+        "dq_duplicate_transactions": [("T1", 2, 4.0), ("", 2, None)],
+        "dq_revenue_reconciliation": [(december, 4, 1, 5.0), (january, 2, 1, None)],
+        "dq_session_grain": [(december, 1, 8, 8.0), (january, 0, 2, None)],
+    }
+    without_events = {"dq_missing_identifiers": [(0, 0, 0)], "dq_purchase_quality": [(0, 0, 0, None)]}
+    for name, check in QUALITY_CHECKS.items():
+        assert_same_rows(check(itemize_visits(events)).collect(), expected[name])
+        assert check(itemize_visits(events.limit(0))).collect() == without_events.get(name, [])
+    assert_same_rows(summarize_visits(itemize_visits(events)).collect(), summarize_visits(events).collect())
+
+
 def built(spark, events, folder) -> IncrementalMarts:
     return IncrementalMarts(spark, build_marts(log_of(spark, events), SEASON, LATEST_MONTHS, str(folder)).root)
 

@@ -14,6 +14,7 @@ from cartlens.operators import funnel, journeys, kpi, overlapping, quality, rest
 from cartlens.operators.events import flatten_events, summarize_visits
 from cartlens.plans.incremental import IncrementalMarts
 from cartlens.plans.marts import build_marts
+from cartlens.plans.refresh import Refresh
 from cartlens.queries import audits, dashboards, diagnosis, inputs, monitoring
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
 from cartlens.sources.event_log import read_event_log
@@ -117,17 +118,28 @@ def hot_log(spark, shape: str) -> DataFrame:
     )
 
 
-def task_maxima(spark, action: Callable[[], object]) -> list:
-    """For each stage of an action, the largest value that any task had of each metric."""
+def stages_of(spark, action: Callable[[], object]) -> list[int]:
+    """Run an action and give the ids of its stages."""
     context, job_group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", job_group)
     action()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    return [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
+
+
+def stage_totals(spark, action: Callable[[], object]) -> list:
+    """For each stage of an action, the sum of each metric over its tasks."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return [store.lastStageAttempt(stage) for stage in set(stages_of(spark, action))]
+
+
+def task_maxima(spark, action: Callable[[], object]) -> list:
+    """For each stage of an action, the largest value that any task had of each metric."""
+    context, stages = spark.sparkContext, stages_of(spark, action)
     maximum = context._gateway.new_array(context._jvm.double, 1)
     maximum[0] = 1.0
-    tracker = context.statusTracker()
-    stages = [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
     summaries = [context._jsc.sc().statusStore().taskSummary(stage, 0, maximum) for stage in stages]
     return [found.get() for found in summaries if found.isDefined()]
 
@@ -208,6 +220,13 @@ def test_one_account_on_every_browser_is_neither_paired_nor_gathered(splitting):
     assert most_rows_shuffled_to_a_task(splitting, link) < HOT_ROWS / 3
 
 
+def test_only_two_stages_of_a_refresh_up_to_the_build_read_every_event(spark, tmp_path):
+    with Scratch(spark, "test") as scratch:
+        refresh = Refresh(scratch.stage(hot_log(spark, "session")), SEASON, LATEST_MONTHS, str(tmp_path), "run")
+        stages = stage_totals(spark, lambda: refresh.run(through="build"))
+    assert sum(stage.inputRecords() for stage in stages) // HOT_ROWS == 2
+
+
 def test_a_late_event_of_the_busiest_user_does_not_gather_their_history(splitting, tmp_path):
     build_marts(hot_log(splitting, "user"), SEASON, LATEST_MONTHS, str(tmp_path))
     job = IncrementalMarts(splitting, str(tmp_path))
