@@ -28,15 +28,19 @@ _LEDGER_KEYS = ("date", *TRAFFIC, "user_type", "exponent")
 _LEAST_EXPONENT = -1074
 
 
-def affected_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
+def affected_history(history: DataFrame, fresh: DataFrame, only_new_days: bool = False) -> DataFrame:
     """Reduce the earlier visits of the users in ``fresh`` to what a recount needs.
 
     Visits stay as they are if the batch continues their session or takes their day's standing as
     the user's first. Of all others, it is enough to know that the user was there and whether they
     bought, so the sessions of a very busy user shrink to one row per date and segment.
+
+    A batch of ``only_new_days``, all after the history, moves no first date. That spares a pass over the history.
     """
     earliest = first_dates(fresh).withColumnRenamed("event_dt", "fresh_date")
     moved = first_dates(history).join(earliest, USER).where(F.col("fresh_date") < F.col("event_dt"))
+    if only_new_days:
+        moved = moved.limit(0)
     continued = fresh.select(SESSION, F.lit(True).alias("is_continued")).distinct()
     is_affected = F.isnotnull("fresh_date") | F.col("is_continued")
     details = {name: F.when(is_affected, F.col(name)) for name in ("session_number", "revenue", "batch")}

@@ -17,6 +17,7 @@ from cartlens.sources.feed import FeedStore
 from cartlens.sources.files import Scratch
 from cartlens.sources.history import MERGE, Batch
 from cartlens.sources.marts import LEDGER, MartStore
+from cartlens.sources.schemas import MARTS
 from cartlens.sources.tables import Version
 
 _SEGMENTS = "daily_segment_mart"
@@ -29,12 +30,34 @@ _RESTATE = {
 }
 
 
+def _recounts(
+    name: str, history: DataFrame, fresh: DataFrame, first_new_day: date | None
+) -> tuple[DataFrame, DataFrame]:
+    """A table over the affected visits, without and with the batch.
+
+    Late events can change any period. A batch that starts at a ``first_new_day`` cannot change those that
+    ended before it, so they are left out of both counts, where they would only cancel.
+    """
+    compute = VISIT_TABLES[name]
+    if first_new_day is None:
+        counted = history
+    elif name in (LEDGER, _SEGMENTS):
+        # These go by date, but the earlier visits still tell who is new.
+        return compute(history.limit(0)), compute(union_all([history, fresh])).where(F.col("date") >= first_new_day)
+    elif MARTS[name].period == "month" and first_new_day.day > 1:
+        counted = history.where(F.col("event_dt") >= first_new_day.replace(day=1))
+    else:
+        counted = history.limit(0)
+    return compute(counted), compute(union_all([counted, fresh]))
+
+
 class IncrementalMarts:
     """The marts that a build or a refresh left under ``output``. Their dates and months are stored with them.
 
     Each batch is reduced to visits and kept. It looks up the earlier visits of its own users, and
-    recounts only the sessions that it continues and the first dates that it moves. The log is never
-    read again. Every call first completes whatever a stop cut short.
+    recounts only the sessions that it continues and the first dates that it moves. Further days
+    recount no period that has ended. The log is never read again. Every call first completes whatever
+    a stop cut short.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -94,13 +117,15 @@ class IncrementalMarts:
 
     def _restate(self, earlier: Sequence[Version], version: Version) -> None:
         marts, batch, fresh = self.marts, Batch.of(version), self.marts.history.visits([version])
+        covered = Batch.of(earlier[-1]).dates
+        first_new_day = covered.end + timedelta(1) if batch.dates.end > covered.end else None
         with Scratch(self._spark, "merge") as scratch:
-            history = scratch.stage(restate.affected_history(marts.history.visits_near(earlier, fresh, scratch), fresh))
+            near = marts.history.visits_near(earlier, fresh, scratch)
+            history = scratch.stage(restate.affected_history(near, fresh, only_new_days=first_new_day is not None))
 
             def restated(name: str) -> DataFrame:
                 counted = history if name == LEDGER else history.withColumn("revenue", F.lit(None).cast("double"))
-                compute = VISIT_TABLES[name]
-                sides = marts.read(name), compute(counted), compute(union_all([counted, fresh]))
+                sides = marts.read(name), *_recounts(name, counted, fresh, first_new_day)
                 if name == _SEGMENTS:
                     return restate.restate_segments(*sides, marts.read(LEDGER))
                 return _RESTATE[name](*sides)

@@ -139,6 +139,29 @@ def test_marts_carried_forward_equal_a_rebuild_despite_a_stop_and_take_late_even
     assert job.feed.quarantined().collect() == [(4, "malformed", "{broken")]
 
 
+def test_days_added_in_mid_month_count_known_users_and_sessions_once(spark, tmp_path):
+    once = [
+        event("20201101", "purchase", "A", amount=3.0),
+        event("20201229", "view_item", "B"),
+        event("20201230", "add_to_cart", "B", device=None, event_timestamp=None),
+        event("20210101", "purchase", "B"),
+        event("20201230", None, "A", session=None),
+        *[event(day, "purchase", "C", amount=0.1) for day in ("20201230", "20201231")],
+        *[event(day, "purchase", None, via=(None, None), amount=1.5) for day in ("20201229", "20201230")],
+        # Two users whose session id is the same text.
+        event("20201201", "view_item", "D-", session=1),
+        event("20201231", "add_to_cart", "D", session=-1),
+    ]
+    log, built_days = log_of(spark, once * 2), DateRange(SEASON.start, date(2020, 12, 29))
+    marts = build_marts(log, built_days, Comparison.of_months(built_days.end), str(tmp_path / "marts"))
+    for end in (date(2021, 1, 1), SEASON.end):
+        IncrementalMarts(spark, marts.root).advance(end, log)
+
+    whole = write_tables(tmp_path, shop_events=once * 2)
+    for name in MARTS:
+        assert_same_rows(marts.read(name).collect(), sql_rows(whole, name))
+
+
 def test_reports_read_only_marts_and_views(spark, messy_dir):
     marts = inputs.built_marts(spark, messy_dir, SEASON, LATEST_MONTHS)
     views = [inputs.table(spark, messy_dir, name) for name in ("operations_views", "trend_views")]

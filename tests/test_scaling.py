@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -249,6 +250,14 @@ def test_a_small_batch_reads_a_small_part_of_the_visits(spark, tmp_path):
     assert marts.read("daily_segment_mart").where("user_type = 'Returning'").first().users == 1
 
 
+def test_further_days_read_the_earlier_visits_of_their_users_once(spark, tmp_path):
+    marts = build_marts(hot_log(spark, "user"), SEASON, LATEST_MONTHS, str(tmp_path))
+    new = log_of(spark, [event("20210201", user="1")])
+    stages = stage_totals(spark, lambda: IncrementalMarts(spark, marts.root).advance(date(2021, 2, 1), new))
+    assert sum(stage.inputRecords() for stage in stages) // HOT_ROWS == 1
+    assert marts.read("daily_segment_mart").where("user_type = 'Returning'").first().users == 1
+
+
 def test_one_day_with_all_events_is_written_by_several_tasks(splitting, tmp_path):
     rows = hot_log(splitting, "session").withColumn(SHARD, F.col("event_date"))
     table = ShardedTable(splitting, str(tmp_path))
