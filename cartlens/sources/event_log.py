@@ -24,6 +24,13 @@ def daily_shard() -> Column:
     return F.when(compact_date(text).isNotNull(), text).otherwise(QUARANTINE)
 
 
+def _shards_per_task(log: DataFrame) -> int | None:
+    """The most shards that one task's events belong to; None without events. Only the dates are read."""
+    dates = log.select(F.spark_partition_id().alias("task"), "event_date").distinct()
+    tasks = dates.groupBy("task").agg(F.count_distinct(daily_shard()).alias("shards"))
+    return tasks.agg(F.max("shards")).first()[0]
+
+
 class EventShards:
     """The event log laid out as one shard per ``event_date``, so that a scan opens only its days."""
 
@@ -36,12 +43,14 @@ class EventShards:
         Rows without a real date join those already in the quarantine. They belong to no day that
         could replace them, so the ones it holds are recognized by value: storing the same events
         twice changes nothing.
+
+        A log in order of arrival gives each task only a few days, and is stored without shuffling its events.
         """
         rows = log.select(*EVENT.fieldNames())
         if self._table.current_folders([QUARANTINE]):
             undated = rows.where(daily_shard() == QUARANTINE)
             rows = rows.unionByName(self.quarantined().exceptAll(undated))
-        self._table.replace_shards(rows.withColumn(SHARD, daily_shard()))
+        self._table.replace_shards(rows.withColumn(SHARD, daily_shard()), shards_per_task=_shards_per_task(log))
 
     def scan(self, dates: DateRange) -> DataFrame:
         """The nested events of the given days."""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.session import unless_configured
 from cartlens.sources.files import exists, glob, literal, read_bytes, write_bytes
 
 SHARD = "shard"
@@ -27,6 +28,10 @@ UNLABELLED = "write"
 _NUMBER_DIGITS = 9
 _ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
 
+# A task that has opened this many files sorts the rest of its rows. Each open file costs a buffer or two of 1 MB.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = "64"
+
 
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
@@ -144,9 +149,18 @@ class SnapshotTable(Table):
 class ShardedTable(Table):
     """A table in which a write replaces the shards it has rows for and leaves the others."""
 
-    def replace_shards(self, rows: DataFrame, label: str = UNLABELLED) -> None:
-        """Store ``rows`` by their ``shard`` column. Large shards are split over several tasks."""
-        self._write(rows.hint("rebalance", SHARD), label)
+    def replace_shards(self, rows: DataFrame, label: str = UNLABELLED, shards_per_task: int | None = None) -> None:
+        """Store ``rows`` by their ``shard`` column.
+
+        If ``shards_per_task``, the most that any task has rows for, is known and small, each task streams
+        its rows into one open file per shard, with neither a shuffle nor a sort. Rows that are more scattered
+        would make many tiny files that way. They are gathered first, and large shards split over several tasks.
+        """
+        if shards_per_task is not None and shards_per_task < int(self.spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES)):
+            with unless_configured(self.spark, {_OPEN_FILES_SETTING: _OPEN_FILES}):
+                self._write(rows, label)
+        else:
+            self._write(rows.hint("rebalance", SHARD), label)
 
     def current_folders(self, shards: Collection[str] | None = None) -> list[str]:
         """The newest folder of each of the named shards that exists, or of every shard."""

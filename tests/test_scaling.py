@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators import funnel, journeys, kpi, overlapping, quality, restate, visitors
@@ -18,8 +18,9 @@ from cartlens.plans.marts import build_marts
 from cartlens.plans.refresh import Refresh
 from cartlens.queries import audits, dashboards, diagnosis, inputs, monitoring
 from cartlens.queries.inputs import LATEST_MONTHS, SEASON
-from cartlens.sources.event_log import read_event_log
+from cartlens.sources.event_log import EventShards, read_event_log
 from cartlens.sources.files import Scratch
+from cartlens.sources.schemas import EVENT
 from cartlens.sources.tables import SHARD, ShardedTable
 from tests.shop import event, log_of, micros
 
@@ -262,3 +263,26 @@ def test_one_day_with_all_events_is_written_by_several_tasks(splitting, tmp_path
     rows = hot_log(splitting, "session").withColumn(SHARD, F.col("event_date"))
     table = ShardedTable(splitting, str(tmp_path))
     assert most_rows_shuffled_to_a_task(splitting, lambda: table.replace_shards(rows)) < HOT_ROWS / 3
+
+
+def season_log(spark, day_number: Column) -> DataFrame:
+    """Events with every column of the log, on the day of the season that ``day_number`` gives for each ``id``."""
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in EVENT}
+    day = F.get(F.lit(SEASON.shard_names()), day_number.cast("int"))
+    return spark.range(HOT_ROWS, numPartitions=4).withColumns({**nulls, "event_date": day})
+
+
+@pytest.mark.parametrize("days", [1, 92])
+def test_a_log_in_date_order_is_sharded_by_all_tasks_without_a_shuffle_or_sort(spark, tmp_path, days):
+    shards, log = EventShards(spark, str(tmp_path)), season_log(spark, F.col("id") * days / HOT_ROWS)
+    (writing,) = [stage for stage in stage_totals(spark, lambda: shards.store(log)) if stage.outputRecords()]
+    assert (writing.numTasks(), writing.shuffleReadRecords(), writing.peakExecutionMemory()) == (4, 0, 0)
+    assert shards.scan(SEASON).count() == HOT_ROWS
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_log_with_every_day_in_every_task_is_not_cut_into_tiny_files(spark, tmp_path):
+    shards = EventShards(spark, str(tmp_path))
+    shards.store(season_log(spark, F.col("id") % 92))
+    assert len(shards.scan(SEASON).inputFiles()) == 92
+    assert shards.scan(SEASON).count() == HOT_ROWS

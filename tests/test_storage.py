@@ -111,6 +111,17 @@ def test_storing_a_day_again_replaces_that_day_only(spark, tmp_path):
     assert {local(file).parent.name for file in files} == {"shard=20201201"}
 
 
+def test_interleaved_days_keep_their_repeated_and_undated_rows_and_an_empty_log_changes_nothing(spark, tmp_path):
+    dated = [event("20201201", user=None), event("20201202", None, event_params=None)]
+    undated = [event("20201201", event_date=text) for text in (None, "", "20201232", "2020-12-01")]
+    shards = EventShards(spark, str(tmp_path))
+    shards.store(log_of(spark, [*dated, *undated] * 2).coalesce(1))
+    shards.store(log_of(spark, []))
+
+    assert_same_rows(shards.scan(ALL_YEARS).collect(), log_of(spark, dated * 2).collect())
+    assert_same_rows(shards.quarantined().collect(), log_of(spark, undated * 2).collect())
+
+
 def test_only_one_whole_json_object_is_accepted(spark):
     good = '{"event_date": "20210203"}'
     # The broken payloads are made up for the test.
