@@ -28,9 +28,16 @@ UNLABELLED = "write"
 _NUMBER_DIGITS = 9
 _ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
 
-# A task that has opened this many files sorts the rest of its rows. Each open file costs a buffer or two of 1 MB.
+# A task that has opened this many files sorts the rest of its rows.
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = "64"
+# Parquet's default limits on what one file buffers, outside the memory that Spark manages and can spill.
+_FILE_BUFFERS = {
+    "parquet.block.size": 128 * 2**20,
+    "parquet.page.size": 2**20,
+    "parquet.dictionary.page.size": 2**20,
+    "parquet.page.row.count.limit": 20_000,
+}
 
 
 def _checked(label: str) -> str:
@@ -153,11 +160,13 @@ class ShardedTable(Table):
         """Store ``rows`` by their ``shard`` column.
 
         If ``shards_per_task``, the most that any task has rows for, is known and small, each task streams
-        its rows into one open file per shard, with neither a shuffle nor a sort. Rows that are more scattered
-        would make many tiny files that way. They are gathered first, and large shards split over several tasks.
+        its rows into one open file per shard, with neither a shuffle nor a sort. Those files divide the buffers
+        of a single file among them. Rows that are more scattered would make many tiny files that way. They are
+        gathered first, and large shards split over several tasks.
         """
-        if shards_per_task is not None and shards_per_task < int(self.spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES)):
-            with unless_configured(self.spark, {_OPEN_FILES_SETTING: _OPEN_FILES}):
+        if shards_per_task and shards_per_task < int(self.spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES)):
+            buffers = {setting: str(limit // shards_per_task) for setting, limit in _FILE_BUFFERS.items()}
+            with unless_configured(self.spark, {_OPEN_FILES_SETTING: _OPEN_FILES, **buffers}):
                 self._write(rows, label)
         else:
             self._write(rows.hint("rebalance", SHARD), label)

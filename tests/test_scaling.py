@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from datetime import date
 
 import pytest
@@ -286,3 +287,23 @@ def test_a_log_with_every_day_in_every_task_is_not_cut_into_tiny_files(spark, tm
     shards.store(season_log(spark, F.col("id") % 92))
     assert len(shards.scan(SEASON).inputFiles()) == 92
     assert shards.scan(SEASON).count() == HOT_ROWS
+
+
+def rows_per_page(spark, file: str) -> float:
+    """How many rows of its first column a Parquet file buffered at a time, on average."""
+    apache = spark._jvm.org.apache
+    opened = apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), apache.hadoop.fs.Path(file))
+    with closing(opened) as reader:
+        group = reader.getRowGroups().get(0)
+        return group.getRowCount() / reader.readOffsetIndex(group.getColumns().get(0)).getPageCount()
+
+
+def test_the_open_files_of_a_task_together_buffer_no_more_rows_than_one_file(spark, tmp_path):
+    buffered = {}
+    for days in (1, 10):
+        shards = EventShards(spark, str(tmp_path / str(days)))
+        shards.store(season_log(spark, F.col("id") % days).coalesce(1))
+        assert shards.scan(SEASON).count() == HOT_ROWS
+        buffered[days] = sum(rows_per_page(spark, file) for file in shards.scan(SEASON).inputFiles())
+    assert buffered[10] <= buffered[1]
+    assert spark.conf.get("parquet.page.size", None) is None
