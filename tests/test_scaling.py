@@ -133,9 +133,10 @@ def stages_of(spark, action: Callable[[], object]) -> list[int]:
 
 
 def stage_totals(spark, action: Callable[[], object]) -> list:
-    """For each stage of an action, the sum of each metric over its tasks."""
-    store = spark.sparkContext._jsc.sc().statusStore()
-    return [store.lastStageAttempt(stage) for stage in set(stages_of(spark, action))]
+    """For each stage that an action ran, the sum of each metric over its tasks. Spark may forget skipped stages."""
+    store, tracker = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext.statusTracker()
+    known = filter(None, map(tracker.getStageInfo, set(stages_of(spark, action))))
+    return [store.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
 
 
 def task_maxima(spark, action: Callable[[], object]) -> list:
